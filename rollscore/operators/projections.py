@@ -1,0 +1,37 @@
+"""Projections that stay fast when they are costly or wide.
+
+Both helpers pass each row through a generator that yields it once. That changes no result and
+moves no data, but Spark does not merge what lies before a generator with what lies after it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# As many per-election expressions as fit comfortably into one compiled method.
+COLUMNS_PER_METHOD = 16
+
+
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, such as a parsed date, so that it is computed once per row.
+
+    With a plain projection, a later filter would get a copy of the expression for every use.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_many_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace any number of columns, given as SQL, in groups that compile separately.
+
+    Spark fuses projections into one Java method, and the JVM merely interprets a method of more
+    than 8,000 bytes. Scoring twelve elections in one method is past that, and takes twice as long.
+    """
+    names = list(expressions)
+    for start in range(0, len(names), COLUMNS_PER_METHOD):
+        group = names[start : start + COLUMNS_PER_METHOD]
+        rows = rows.withColumns({name: F.expr(expressions[name]) for name in group})
+        rows = rows.selectExpr("*", "explode(array(0)) AS _end_of_method").drop("_end_of_method")
+    return rows
