@@ -69,14 +69,14 @@ class Calendar(tuple[Election, ...]):
         """The weighted vote columns, in calendar order."""
         return [election.weighted for election in self]
 
-    def named(self, name: str) -> Election:
-        """Return the election of that name."""
-        return self[self.names.index(name)]
-
     def before(self, day: date) -> Calendar:
         """Return the elections held strictly before ``day``."""
         return Calendar(election for election in self if election.held_on < day)
 
+    def since(self, day: date) -> Calendar:
+        """Return the elections held on or after ``day``."""
+        return Calendar(election for election in self if election.held_on >= day)
+
     def of_kind(self, prefix: str) -> Calendar:
         """Return the elections whose name starts with ``prefix``, such as ``gen_``."""
         return Calendar(election for election in self if election.name.startswith(prefix))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollscore.elections import PerElection
-from rollscore.functions.cells import is_missing
+from datetime import date
+from rollscore.elections import Calendar, PerElection
+from rollscore.functions.cells import is_missing, is_recorded
 from rollscore.functions.sql_text import date_literal, first_match, text_literal
 from rollscore.spec import ScoringSpec
 
@@ -28,6 +29,11 @@ def year_of_birth_from(text_column: str, born_on: Column, today: date) -> Column
     return assumed.otherwise(F.year(born_on)).cast("string")
 
 
+def has_bad_dob(spec: ScoringSpec) -> Column:
+    """Test whether the birth date is there but cannot be read."""
+    return F.expr(is_recorded(spec.dob_column)) & spec.dob_format.parse(spec.dob_column).isNull()
+
+
 def registration_date(spec: ScoringSpec) -> Column:
     """Return the registration date, or null if it cannot be read.
 
@@ -62,6 +68,15 @@ def effective_date_text(spec: ScoringSpec) -> Column:
     return F.expr(first_match(branches, text_literal(date_format.write(spec.today))))
 
 
+def elections_since(column: str, calendar: Calendar) -> Column:
+    """Return the number of elections held on or after the date in a column; 0 if that is null."""
+    branches = (
+        (f"{column} <= {date_literal(day)}", str(len(calendar) - position))
+        for position, day in enumerate(calendar.dates)
+    )
+    return F.expr(first_match(branches, "0"))
+
+
 def score_band(score: str = "normalized_turnout") -> Column:
     """Return the band of a score, from 0 to 9; -1 without a score."""
     band = F.least(F.floor(F.col(score) * SCORE_BANDS), F.lit(SCORE_BANDS - 1))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollscore.elections import Calendar
-from rollscore.functions.sql_text import array_of, quote_all
+from rollscore.functions.election_sets import Votes
+from rollscore.functions.sql_text import array_of
 from rollscore.operators.relational import attach
 
 _GROUP = ["n_eligible", "n_voted"]
@@ -33,8 +34,8 @@ class PropensityModel:
 
     @classmethod
     def fit(cls, history: DataFrame, calendar: Calendar) -> PropensityModel:
-        """Fit the model, in one scan, to a history with ``n_eligible`` and ``n_voted``."""
-        votes = array_of(f"count_if({vote} = 1)" for vote in quote_all(calendar.cleaned))
+        """Fit the model, in one scan, to a history."""
+        votes = array_of(f"sum({vote})" for vote in map(Votes(calendar).bit, calendar))
         grouped = history.groupBy(*_GROUP).agg(F.count("*").alias("records"), F.expr(votes))
         groups = grouped.toDF(*_GROUP, "records", "votes").toArrow()
         votes_cast = np.array(groups["votes"].to_pylist(), float).reshape(-1, len(calendar))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rollscore.elections import Calendar, Election
 from rollscore.functions.cells import is_one_of
-from rollscore.functions.sql_text import quote, quote_all, total
+from rollscore.functions.election_sets import Votes
+from rollscore.functions.sql_text import quote, total
 from rollscore.operators.history import with_history
 from rollscore.operators.relational import attach
 from rollscore.sources.folders import materialize
@@ -65,16 +66,16 @@ def vote_inputs(voters: DataFrame, spec: ScoringSpec, election: Election, kind:
     ``kind``. The election's own cells reach nothing but ``voted``.
     """
     past = spec.before(election.held_on)
-    like_it = past.calendar.of_kind(kind)
-    last = quote(like_it[-1].cleaned) if like_it else "int(NULL)"
+    votes, like_it = Votes(past.calendar), past.calendar.of_kind(kind)
+    last = votes.cleaned(like_it[-1]) if like_it else "int(NULL)"
     age = election.held_on.year - F.year(spec.dob_format.parse(spec.dob_column))
     registered = with_history(voters, past).where(F.col("registered_on") <= election.held_on)
     youngest, oldest = PLAUSIBLE_AGES
     # Numbers are scaled up against the 0 or 1 of a category, and so are shrunk much less.
     return registered.withColumn("_age", age).selectExpr(
         "record_id",
-        f"4 * {_log_odds(past.calendar)} AS habit",
-        f"4 * {_log_odds(like_it)} AS habit_in_kind",
+        f"4 * {_log_odds(votes, past.calendar)} AS habit",
+        f"4 * {_log_odds(votes, like_it)} AS habit_in_kind",
         f"coalesce(2 * {last} - 1, 0) AS last_of_kind",
         f"4 * int({last} IS NULL) AS newcomer",
         f"IF(_age BETWEEN {youngest} AND {oldest}, (_age - 50) div {AGE_BAND_YEARS}, 0) AS age",
@@ -101,12 +102,11 @@ def predict_vote(model: PipelineModel, voters: DataFrame) -> DataFrame:
     return model.transform(voters).withColumn("probability", vector_to_array("probability")[1])
 
 
-def _log_odds(calendar: Calendar) -> str:
+def _log_odds(votes: Votes, elections: Calendar) -> str:
     """Return the SQL for a voter's smoothed log odds of voting in the given elections."""
-    votes = quote_all(calendar.cleaned)
-    voted = total(f"coalesce({vote}, 0)" for vote in votes)
-    missed = total(f"coalesce(1 - {vote}, 0)" for vote in votes)
-    return f"ln(({voted} + 1) / ({missed} + 1))"
+    voted = votes.size(among=elections)
+    eligible = total(f"int({votes.eligible(election)})" for election in elections)
+    return f"ln(({voted} + 1) / ({eligible} - {voted} + 1))"
 
 
 def _fit(

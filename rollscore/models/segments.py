@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollscore.elections import Calendar
-from rollscore.functions.sql_text import array_of, quote_all
-from rollscore.operators.history import turnout_rate, vote_pattern
+from rollscore.functions.election_sets import Votes
+from rollscore.functions.sql_text import array_of
 from rollscore.operators.relational import attach
 from rollscore.sources.folders import materialize
 
@@ -22,8 +22,8 @@ def with_segments(history: DataFrame, calendar: Calendar, segments: int) -> Data
     A row's vector has its cleaned votes, and an election's turnout where it was not eligible.
     Clustering the patterns, weighted by their records, is the same as clustering all rows.
     """
-    eligible = history.where(F.isnotnull(quote_all(calendar.cleaned)[-1]))
-    patterns = materialize(_pattern_vectors(eligible, calendar))
+    eligible, pattern = history.where("n_eligible > 0"), ["n_eligible", *Votes(calendar).columns]
+    patterns = materialize(_pattern_vectors(eligible, calendar, pattern))
     if patterns.isEmpty():
         return eligible.selectExpr("*", "int(NULL) AS segment", "double(NULL) AS distance")
     points = patterns.withColumn("features", array_to_vector("vector"))
@@ -35,19 +35,18 @@ def with_segments(history: DataFrame, calendar: Calendar, segments: int) -> Data
     means = assigned.groupBy("segment").agg(F.expr(f"{mean} AS mean"))
     squares = "zip_with(vector, mean, (own, typical) -> pow(own - typical, 2))"
     placed = attach(assigned, means, ["segment"], at_most=segments).selectExpr(
-        "pattern", "segment", f"aggregate({squares}, 0D, (sum, square) -> sum + square) AS distance"
+        *pattern, "segment", f"aggregate({squares}, 0D, (sum, square) -> sum + square) AS distance"
     )
-    keyed = eligible.withColumn("pattern", vote_pattern(calendar))
-    return attach(keyed, materialize(placed), ["pattern"]).drop("pattern")
+    return attach(eligible, materialize(placed), pattern)
 
 
-def _pattern_vectors(history: DataFrame, calendar: Calendar) -> DataFrame:
-    votes = quote_all(calendar.cleaned)
-    patterns = history.groupBy(*votes).agg(F.count("*").alias("records"))
-    rates = patterns.agg(F.expr(array_of(map(turnout_rate, calendar))))
-    vector = array_of(f"coalesce({vote}, rates[{i}], 0)" for i, vote in enumerate(votes))
-    vectors = patterns.withColumn("rates", rates.scalar()).select(
-        vote_pattern(calendar).alias("pattern"), "records", F.expr(f"{vector} AS vector")
+def _pattern_vectors(history: DataFrame, calendar: Calendar, pattern: list[str]) -> DataFrame:
+    votes = Votes(calendar)
+    patterns = history.groupBy(*pattern).agg(F.count("*").alias("records"))
+    rates = patterns.agg(F.expr(array_of(map(votes.turnout_rate, calendar))))
+    places = (f"coalesce({votes.cleaned(e)}, rates[{i}], 0)" for i, e in enumerate(calendar))
+    vectors = patterns.withColumn("rates", rates.scalar()).selectExpr(
+        *pattern, "records", f"{array_of(places)} AS vector"
     )
     # A fixed order makes the seeded start, and with it the segments, repeatable.
-    return vectors.sortWithinPartitions("pattern")
+    return vectors.sortWithinPartitions(*pattern)

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollscore import errors
+from rollscore.elections import Calendar
 from rollscore.functions.cells import is_one_of
-from rollscore.functions.sql_text import array_of, quote, quote_all, text_literal
-from rollscore.functions.voters import year_of_birth
-from rollscore.operators.history import with_history
-from rollscore.operators.projections import evaluate_once
-from rollscore.operators.relational import attach
+from rollscore.functions.election_sets import Votes
+from rollscore.functions.sql_text import array_of, quote_all, text_literal
+from rollscore.functions.voters import has_bad_dob, year_of_birth
+from rollscore.operators.history import profile_columns, with_history
+from rollscore.operators.relational import attach, evaluate_once, with_shared_key
+from rollscore.operators.scoring import ScoreModel
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
@@ -36,11 +38,6 @@ class Audit:
     no_eligible_voter: Sequence[str]
     zero_turnout: Sequence[str]
 
-    @classmethod
-    def of(cls, voters: DataFrame, spec: ScoringSpec) -> Audit:
-        """Run all checks in one pass over the voter file."""
-        return cls(**audit_table(voters, spec).collect()[0].asDict())
-
     def faults(self) -> list[errors.RunRefused]:
         """Return the reasons to refuse the file, the most basic first."""
         if self.rows_kept == 0:
@@ -72,6 +69,27 @@ class Audit:
         )
 
 
+def audit(voters: DataFrame, spec: ScoringSpec) -> Audit:
+    """Run all checks on a voter file.
+
+    Raises:
+        MissingColumns: If the file lacks a column of the spec.
+    """
+    return Audit(**audit_table(voters, spec).first().asDict())
+
+
+def audit_table(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Return what ``audit`` finds as a table of one row."""
+    return _findings(_audited_profiles(voters, spec), spec.calendar)
+
+
+def audit_and_fit(voters: DataFrame, spec: ScoringSpec) -> tuple[Audit, ScoreModel]:
+    """Check a voter file and, from the same scan, fit a model to the rows of the spec's parties."""
+    audited = materialize(_audited_profiles(voters, spec))
+    findings = Audit(**_findings(audited, spec.calendar).first().asDict())
+    return findings, ScoreModel.fit_profiles(audited.where("_kept"), spec.calendar)
+
+
 def require_columns(present: Collection[str], wanted: Sequence[str]) -> None:
     """Raise ``MissingColumns`` with every wanted name that is not present. Case counts."""
     if missing := [name for name in wanted if name not in present]:
@@ -86,22 +104,29 @@ def keep_parties(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
 def report_party_filter(voters: DataFrame, spec: ScoringSpec, subject: str) -> None:
     """Log the row counts before and after the party filter, from the party column alone."""
     counts = voters.agg(F.count("*"), F.count_if(F.expr(_party_is_kept(spec))))
-    rows_read, rows_kept = counts.collect()[0]
+    rows_read, rows_kept = counts.first()
     _log_counts(subject, rows_read, rows_kept)
     if rows_kept == 0:
         log.warning("%s: no row is left for the parties %s", subject, spec.parties)
 
 
-def distinct_rows(voters: DataFrame, spec: ScoringSpec, *measures: Column) -> DataFrame:
-    """Count the ``copies`` of each combination of the columns that scoring reads."""
-    return voters.groupBy(*quote_all(spec.columns)).agg(F.count("*").alias("copies"), *measures)
+def versions_of_repeated_ids(records: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Group the records whose id repeats by all columns that scoring reads.
+
+    Gives each group's ``copies``, ``first_record_id`` and ``last_record_id``. Ids that do not
+    repeat may be among them.
+    """
+    suspects = with_shared_key(records, [spec.id_column]).where("shares_key")
+    return suspects.groupBy(*quote_all(spec.columns)).agg(
+        F.count("*").alias("copies"),
+        F.min("record_id").alias("first_record_id"),
+        F.max("record_id").alias("last_record_id"),
+    )
 
 
-def duplicate_groups(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Return the combinations that several records share, with their first and last record."""
-    first, last = F.min("record_id"), F.max("record_id")
-    span = first.alias("first_record_id"), last.alias("last_record_id")
-    return distinct_rows(voters, spec, *span).where("copies > 1")
+def duplicate_groups(records: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Return the versions that several records share, with their first and last record."""
+    return versions_of_repeated_ids(records, spec).where("copies > 1")
 
 
 def prepare(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
@@ -113,38 +138,56 @@ def prepare(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     columns = ["record_id", *spec.columns]
     require_columns(voters.columns, columns)
     kept = keep_parties(voters.select(*quote_all(columns)), spec)
-    # Only groups with copies are joined back, so a nearly clean file is not shuffled again.
+    # Only groups with copies are joined back, so a nearly clean file is not shuffled at all.
     originals = materialize(duplicate_groups(kept, spec).drop("copies", "last_record_id"))
-    marked = evaluate_once(
-        attach(kept, originals, spec.columns), "year_of_birth", year_of_birth(spec)
-    )
+    dated = evaluate_once(kept, "year_of_birth", year_of_birth(spec))
     problem = F.when(F.col("record_id") > F.col("first_record_id"), "duplicate")
     problem = problem.when(F.isnull("year_of_birth"), "bad_dob")
+    marked = attach(dated, originals, spec.columns)
     return marked.select(*quote_all(columns), "year_of_birth", problem.alias("problem"))
 
 
-def audit_table(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Return the one row that ``Audit`` holds, at the cost of one scan and one shuffle."""
-    require_columns(voters.columns, spec.columns)
-    # Rows of other parties are blanked, so that they are counted but leave each task as one row.
-    blanked = voters.withColumn("_kept", F.expr(_party_is_kept(spec))).selectExpr(
-        "_kept", *(f"IF(_kept, {column}, NULL) AS {column}" for column in quote_all(spec.columns))
+def with_fault_marks(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Add what ``count_faults`` needs to know of each row."""
+    version = f"IF(shares_key, struct({', '.join(quote_all(spec.columns))}), NULL)"
+    versioned = with_shared_key(voters, [spec.id_column]).withColumn("_version", F.expr(version))
+    return evaluate_once(versioned, "_bad_dob", has_bad_dob(spec))
+
+
+def count_faults(marked: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+    """Count ``records``, ``surplus_copies`` and ``bad_dobs`` by values that all copies share.
+
+    Rows that are alone with their id have no version, so they are added up before the shuffle.
+    """
+    versions = marked.groupBy(*by, "_bad_dob", "_version").agg(F.count("*").alias("_copies"))
+    return versions.groupBy(*by).agg(
+        F.expr("sum(_copies) AS records"),
+        F.expr("sum(IF(_version IS NULL, 0, _copies - 1)) AS surplus_copies"),
+        F.expr("sum(IF(_bad_dob, _copies, 0)) AS bad_dobs"),
     )
-    distinct = blanked.groupBy(*quote_all(blanked.columns)).agg(F.count("*").alias("_copies"))
-    history = with_history(distinct, spec).withColumn("_year", year_of_birth(spec))
+
+
+def _audited_profiles(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
+    require_columns(voters.columns, spec.columns)
+    marked = with_fault_marks(voters, spec).withColumn("_kept", F.expr(_party_is_kept(spec)))
+    return count_faults(with_history(marked, spec), ["_kept", *profile_columns(spec.calendar)])
+
+
+def _findings(audited: DataFrame, calendar: Calendar) -> DataFrame:
+    votes = Votes(calendar)
 
     def elections_whose_best_vote(test: str) -> str:
         names = (
-            f"IF(max({quote(e.cleaned)}) FILTER (WHERE _kept) {test}, {text_literal(e.name)}, NULL)"
-            for e in spec.calendar
+            f"IF(max({votes.cleaned(e)}) FILTER (WHERE _kept) {test}, {text_literal(e.name)}, NULL)"
+            for e in calendar
         )
         return f"array_compact({array_of(names, 'STRING')})"
 
-    return history.selectExpr(
-        "coalesce(sum(_copies), 0) AS rows_read",
-        "coalesce(sum(_copies) FILTER (WHERE _kept), 0) AS rows_kept",
-        "coalesce(sum(_copies - 1) FILTER (WHERE _kept), 0) AS surplus_copies",
-        "coalesce(sum(_copies) FILTER (WHERE _kept AND _year IS NULL), 0) AS bad_dobs",
+    return audited.selectExpr(
+        "coalesce(sum(records), 0) AS rows_read",
+        "coalesce(sum(records) FILTER (WHERE _kept), 0) AS rows_kept",
+        "coalesce(sum(surplus_copies) FILTER (WHERE _kept), 0) AS surplus_copies",
+        "coalesce(sum(bad_dobs) FILTER (WHERE _kept), 0) AS bad_dobs",
         f"{elections_whose_best_vote('IS NULL')} AS no_eligible_voter",
         f"{elections_whose_best_vote('= 0')} AS zero_turnout",
     )

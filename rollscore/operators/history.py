@@ -1,4 +1,8 @@
-"""Vote histories: which elections a voter could take part in, and in which they did."""
+"""Vote histories: which elections a voter could take part in, and in which they did.
+
+A history is a table with ``effective_reg_date``, ``n_eligible``, ``n_voted`` and the columns of
+``Votes``. Everything that scores or counts voters starts from one.
+"""
 
 from __future__ import annotations
 
@@ -9,31 +13,20 @@ from pyspark.sql import functions as F
 
 from rollscore.elections import Calendar, PerElection
 from rollscore.functions.cells import is_one_of, is_recorded
-from rollscore.functions.sql_text import (
-    array_of,
-    date_literal,
-    quote,
-    quote_all,
-    struct_of,
-    text_literal,
-    total,
-)
-from rollscore.functions.voters import effective_date, registration_date
-from rollscore.operators.projections import evaluate_once, with_many_columns
+from rollscore.functions.election_sets import Votes
+from rollscore.functions.sql_text import array_of, quote_all, struct_of, text_literal
+from rollscore.functions.voters import effective_date, elections_since, registration_date
+from rollscore.operators.relational import evaluate_once
 from rollscore.spec import ScoringSpec
 
 # The earlier of the two dates, and null if either is; ``least`` would skip a null.
-ELIGIBLE_FROM = """
+_ELIGIBLE_FROM = """
     CASE WHEN registered_on <= effective_reg_date THEN registered_on
          WHEN registered_on > effective_reg_date THEN effective_reg_date END"""
 
 
 def with_history(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Add ``registered_on``, ``effective_reg_date`` and a cleaned vote per election.
-
-    Registration dates are often reset when a voter moves, so a voter also counts as eligible from
-    their first recorded election.
-    """
+    """Add ``registered_on`` and the history to a wide voter file. Works on streams as well."""
     return with_history_from(
         voters,
         spec,
@@ -51,60 +44,43 @@ def with_history_from(
     voted: PerElection,
 ) -> DataFrame:
     """Like ``with_history``, for rows that hold their dates and votes in some other form."""
-    dated = rows.withColumn("effective_reg_date", effective_date(spec, recorded))
-    dated = evaluate_once(dated, "registered_on", registered_on)
-    return with_cleaned_votes(dated, spec.calendar, voted)
-
-
-def with_cleaned_votes(dated: DataFrame, calendar: Calendar, voted: PerElection) -> DataFrame:
-    """Add per election the condition ``voted`` as 1 or 0, or null if the row was not eligible."""
-    cleaned = {
-        e.cleaned: f"IF(_eligible_from <= {date_literal(e.held_on)}, int({voted(e)}), NULL)"
-        for e in calendar
-    }
-    eligible = dated.withColumn("_eligible_from", F.expr(ELIGIBLE_FROM))
-    return with_many_columns(eligible, cleaned).drop("_eligible_from")
-
-
-def with_vote_counts(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add ``n_eligible`` and ``n_voted``, the numbers of the row's elections."""
-    votes = quote_all(calendar.cleaned)
-    return history.withColumns(
-        {
-            "n_eligible": F.expr(total(f"int({vote} IS NOT NULL)" for vote in votes)),
-            "n_voted": F.expr(total(f"coalesce({vote}, 0)" for vote in votes)),
-        }
-    )
+    votes = Votes(spec.calendar)
+    from_cells = {"effective_reg_date": effective_date(spec, recorded), **votes.where(voted)}
+    dated = evaluate_once(rows.withColumns(from_cells), "registered_on", registered_on)
+    eligible = with_eligibility(dated, spec.calendar).withColumns(votes.within_last("n_eligible"))
+    return eligible.withColumn("n_voted", F.expr(votes.size()))
+
 
+def with_eligibility(dated: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add ``n_eligible`` to rows with ``registered_on`` and ``effective_reg_date``.
 
-def vote_pattern(calendar: Calendar) -> Column:
-    """Return a character per election: ``1`` voted, ``0`` only eligible, ``-`` not eligible."""
-    marks = (
-        f"CASE {vote} WHEN 1 THEN '1' WHEN 0 THEN '0' ELSE '-' END"
-        for vote in quote_all(calendar.cleaned)
+    Registration dates are often reset when a voter moves, so a voter also counts as eligible from
+    their first recorded election.
+    """
+    return (
+        dated.withColumn("_eligible_from", F.expr(_ELIGIBLE_FROM))
+        .withColumn("n_eligible", elections_since("_eligible_from", calendar))
+        .drop("_eligible_from")
     )
-    return F.expr(f"concat({', '.join(marks)})")
+
+
+def profile_columns(calendar: Calendar) -> list[str]:
+    """Return the columns of a history on which a score depends: the voter's profile."""
+    return ["effective_reg_date", "n_eligible", "n_voted", *Votes(calendar).columns]
 
 
 def profiles(history: DataFrame, calendar: Calendar, *by: str | Column) -> DataFrame:
-    """Count the ``records`` of each combination of effective date, cleaned votes and ``by``.
+    """Count the ``records`` of each profile, separately for each value of ``by``.
 
-    A score depends on nothing but the effective date and the cleaned votes. Their combinations
-    are bounded by the calendar and not by the roll, so whatever is derived from profiles costs
-    one scan and a shuffle of next to nothing.
+    Profiles are bounded by the calendar and not by the roll, so whatever is derived from them
+    costs one scan and a shuffle of next to nothing.
     """
-    grouped = history.groupBy(*by, "effective_reg_date", *quote_all(calendar.cleaned))
+    grouped = history.groupBy(*by, *profile_columns(calendar))
     # The filter drops nothing. It keeps the count from being pruned out of some uses of this
     # table, after which they would no longer share one scan.
     return grouped.agg(F.count("*").alias("records")).where("records > 0")
 
 
-def turnout_rate(election: Election) -> str:
-    """Return the SQL aggregate for an election's turnout, over rows that stand for ``records``."""
-    vote = quote(election.cleaned)
-    return f"(sum({vote} * records) / sum(records) FILTER (WHERE {vote} IS NOT NULL))"
-
-
 def by_election(
     rows: DataFrame, calendar: Calendar, keep: Sequence[str], **fields: PerElection
 ) -> DataFrame:
@@ -127,12 +103,13 @@ def turnout(
     history: DataFrame, calendar: Calendar, by: Sequence[str] = (), **measures: PerElection
 ) -> DataFrame:
     """Give ``eligible``, ``voted``, their ``rate`` and further ``measures`` per election."""
+    votes = Votes(calendar)
     totals = per_election_totals(
         history,
         calendar,
         by,
-        eligible=lambda election: f"count({quote(election.cleaned)})",
-        voted=lambda election: f"count_if({quote(election.cleaned)} = 1)",
+        eligible=lambda election: f"count_if({votes.eligible(election)})",
+        voted=lambda election: f"count_if({votes.has(election)})",
         **measures,
     )
     return totals.withColumn("rate", F.try_divide("voted", "eligible"))

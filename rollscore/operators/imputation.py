@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollscore.functions.sql_text import quote
-from rollscore.operators.history import profiles, with_history, with_vote_counts
+from rollscore.operators.history import profiles, with_history
 from rollscore.operators.relational import attach
 from rollscore.operators.scoring import ScoreModel
 from rollscore.sources.folders import materialize
@@ -22,9 +22,9 @@ _LEAST_STRENGTH = 1e-12
 
 
 def counted_history(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Add to a voter file its history, ``n_eligible``, ``n_voted``, ``recent`` and ``party``."""
+    """Add to a voter file its history, its ``party`` and whether the voter is ``recent``."""
     history = with_history(voters, spec).withColumn("party", F.col(quote(spec.party_column)))
-    return _with_counts(history, spec)
+    return _with_recent(history, spec)
 
 
 def observed_rate() -> Column:
@@ -93,13 +93,12 @@ def impute_scores(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, Data
 def _fit_by_party(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataFrame, ScoreModel]:
     """Count profiles per party, so that one scan serves both the score model and the priors."""
     history = counted_history(voters, spec)
-    counted = _with_counts(materialize(profiles(history, spec.calendar, "party")), spec)
+    counted = _with_recent(materialize(profiles(history, spec.calendar, "party")), spec)
     return history, counted, ScoreModel.fit_profiles(counted, spec.calendar)
 
 
-def _with_counts(history: DataFrame, spec: ScoringSpec) -> DataFrame:
-    counted = with_vote_counts(history, spec.calendar)
-    return counted.withColumn("recent", F.col("n_eligible") < spec.min_eligible)
+def _with_recent(history: DataFrame, spec: ScoringSpec) -> DataFrame:
+    return history.withColumn("recent", F.col("n_eligible") < spec.min_eligible)
 
 
 def _with_prior(moments: DataFrame) -> DataFrame:

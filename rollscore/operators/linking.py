@@ -10,10 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollscore.functions.cells import is_one_of, is_recorded
-from rollscore.functions.sql_text import quote
-from rollscore.functions.voters import registration_date
-from rollscore.operators.history import with_history_from
+from rollscore.operators.condensed import cell_columns, condense
 from rollscore.operators.relational import attach
 from rollscore.runtime import ship_with_tasks
 from rollscore.sources.folders import materialize
@@ -56,36 +53,21 @@ def resolve_persons(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) ->
     return named.selectExpr("id AS voter_id", "person_id", "id_count")
 
 
-def person_histories(records: DataFrame, persons: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Merge the records of each ``person_id`` into one history, and count them in ``records``.
+def merge_persons(records: DataFrame, persons: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Merge the ``records`` of each ``person_id`` into one condensed row, and count them.
 
     A person registered on the earliest of their dates, and voted wherever one of their ids did.
     """
-    # 2 for a vote, 1 for another record and 0 for none: the best of a person's cells is the max.
-    grades = [
-        f"tinyint(IF({is_one_of(name, spec.voted_values)}, 2, int({is_recorded(name)})))"
-        f" AS {quote(name)}"
-        for name in spec.calendar.names
-    ]
-    graded = records.where("voter_id IS NOT NULL").select(
-        "voter_id", registration_date(spec).alias("registered_on"), *map(F.expr, grades)
-    )
-    merged = (
-        attach(graded, persons.select("voter_id", "person_id"), ["voter_id"])
+    condensed = condense(records.where("voter_id IS NOT NULL"), spec, keep=["voter_id"])
+    return (
+        attach(condensed, materialize(persons.select("voter_id", "person_id")), ["voter_id"])
         .groupBy(F.coalesce("person_id", "voter_id").alias("person_id"))
         .agg(
             F.count("*").alias("records"),
             F.min("registered_on").alias("registered_on"),
-            *(F.expr(f"max({quote(name)}) AS {quote(name)}") for name in spec.calendar.names),
+            *(F.bit_or(column).alias(column) for column in cell_columns(spec)),
         )
     )
-    return with_history_from(
-        merged,
-        spec,
-        registered_on=F.col("registered_on"),
-        recorded=lambda election: f"{quote(election.name)} > 0",
-        voted=lambda election: f"{quote(election.name)} = 2",
-    )
 
 
 def _contract(edges: DataFrame, links_per_chunk: int) -> DataFrame:

@@ -9,7 +9,7 @@ from rollscore.elections import Calendar
 from rollscore.functions.cells import is_one_of, is_recorded
 from rollscore.functions.sql_text import array_of, date_literal, text_literal
 from rollscore.functions.voters import registration_date
-from rollscore.operators.history import ELIGIBLE_FROM
+from rollscore.operators.history import with_eligibility
 from rollscore.operators.roll import standing_ballots
 from rollscore.operators.scoring import highest_sums, normalize, registration_cohort
 from rollscore.sources.folders import materialize
@@ -34,7 +34,6 @@ def _history(roll: DataFrame, ballots: DataFrame, spec: ScoringSpec) -> DataFram
     """Return each voter's counts and ``votes``, the calendar positions at which they voted."""
     calendar, coarsen = spec.calendar, spec.reg_date_format.coarsen
     names = array_of(map(text_literal, calendar.names), "STRING")
-    dates = array_of((date_literal(e.held_on) for e in calendar), "DATE")
     cohorts = array_of(date_literal(coarsen(day)) for day in [*calendar.dates, spec.today])
 
     cells = standing_ballots(ballots, calendar.names).selectExpr(
@@ -50,11 +49,9 @@ def _history(roll: DataFrame, ballots: DataFrame, spec: ScoringSpec) -> DataFram
     dated = registered.join(by_voter, "voter_id", "left").withColumn(
         "effective_reg_date", F.expr(f"{cohorts}[coalesce(first_record, {len(calendar)})]")
     )
-    eligible = f"size(filter({dates}, held_on -> held_on >= eligible_from))"
     counted = f"filter(cast_votes, position -> position >= {len(calendar)} - n_eligible)"
     return (
-        dated.withColumn("eligible_from", F.expr(ELIGIBLE_FROM))
-        .withColumn("n_eligible", F.expr(eligible))
+        with_eligibility(dated, calendar)
         .withColumn("votes", F.expr(f"coalesce({counted}, array())"))
         .withColumn("n_voted", F.size("votes"))
         .select("voter_id", "effective_reg_date", "n_eligible", "n_voted", "votes")

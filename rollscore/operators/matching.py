@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.dates import DateFormat
 from rollscore.functions.voters import folded_name
-from rollscore.operators.projections import evaluate_once
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import evaluate_once, with_shared_key
 from rollscore.sources.folders import materialize
 
 # The birth date that clerks enter when they do not know it.
@@ -74,9 +73,8 @@ def _named_people(records: DataFrame, dob_format: DateFormat) -> DataFrame:
 
 
 def _with_namesakes(people: DataFrame) -> DataFrame:
-    """Drop the many records that share their birth date and first name with no other."""
-    shared = people.groupBy(*_BLOCK).count().where("count > 1").drop("count")
-    return attach(people, materialize(shared), _BLOCK, "left_semi")
+    """Drop records that share their birth date and first name with no other, as most do."""
+    return with_shared_key(people, _BLOCK).where("shares_key").drop("shares_key")
 
 
 def _one_edit_apart(names: DataFrame) -> DataFrame:

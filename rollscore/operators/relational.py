@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollscore.functions.sql_text import quote, quote_all
+from rollscore.sources.folders import materialize
 
 # A lookup table that is known to have no more rows than this is broadcast without measuring it.
 BROADCAST_ROWS = 200_000
+# A table of nothing but eight-byte hashes is broadcast if it was counted to be no longer than this.
+BROADCAST_HASHES = 2_000_000
 
 
 def attach(
@@ -36,6 +39,21 @@ def attach(
     return rows.join(lookup, F.expr(same_keys), how).drop(*aliases.values())
 
 
+def with_shared_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``shares_key``, which is false only for rows that are alone with their ``keys``.
+
+    Where few keys repeat, this spares most rows the wide shuffle that compares them, at the price
+    of a shuffle of hashes. Where too many repeat to be broadcast, it is true for every row.
+    """
+    key_hash = F.xxhash64(*quote_all(keys))
+    counted = rows.groupBy(key_hash.alias("_repeated")).count()
+    repeated = materialize(counted.where("count > 1").drop("count"))
+    if repeated.count() > BROADCAST_HASHES:
+        return rows.withColumn("shares_key", F.lit(True))
+    matched = rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), "left")
+    return matched.withColumn("shares_key", F.isnotnull("_repeated")).drop("_repeated")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep for each key the row that is last in ``order``. Works on streams as well.
 
@@ -47,6 +65,15 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*quote_all(keys), "_last.*")
 
 
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, such as a parsed date, so that it is computed once per row.
+
+    Spark would copy a plain projection into a later filter for every use of the column. It does
+    not move filters across a generator, and this one yields each row exactly once.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)

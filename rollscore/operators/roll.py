@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.cells import is_one_of
 from rollscore.functions.sql_text import quote, quote_all, text_literal
-from rollscore.operators.relational import latest
+from rollscore.operators.relational import latest, with_shared_key
 
 # Of several updates to a voter, or ballot records for a voter and election, the last one stands.
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -19,9 +19,11 @@ IS_REMOVAL = "change_type = 'remove'"
 
 def newest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each voter's ``voter_id`` and the ``columns`` of their newest record."""
-    identified = records.where("voter_id IS NOT NULL")
-    chosen = identified.select("voter_id", "record_id", *quote_all(columns))
-    return latest(chosen, ["voter_id"], ["record_id"]).drop("record_id")
+    wanted = ["voter_id", *quote_all(columns)]
+    marked = with_shared_key(records.where("voter_id IS NOT NULL"), ["voter_id"])
+    rivals = marked.where("shares_key").select("record_id", *wanted)
+    winners = latest(rivals, ["voter_id"], ["record_id"]).select(*wanted)
+    return marked.where("NOT shares_key").select(*wanted).unionByName(winners)
 
 
 def starting_roll(records: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,12 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollscore.elections import Calendar
+from rollscore.elections import Calendar, Election
+from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote, quote_all, total
 from rollscore.functions.voters import effective_date_text, year_of_birth
-from rollscore.operators.history import profiles, turnout_rate, with_history
-from rollscore.operators.projections import with_many_columns
-from rollscore.operators.relational import attach
+from rollscore.operators.history import profiles, with_history
+from rollscore.operators.relational import attach, evaluate_once
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
@@ -59,7 +59,7 @@ class ScoreModel:
     """Election weights and cohort maxima, with which any vote history can be scored.
 
     Attributes:
-        weights: A row per ``within`` group, or a single row: ``weights``, in calendar order. An
+        weights: A row per ``within`` group, or a single row: ``_weights``, in calendar order. An
             election for which nobody was eligible weighs 0.
         maxima: A row per cohort (and group): ``cohort_size`` and ``max_weighted_turnout``.
         cohort: The voters among whom scores are normalized.
@@ -110,8 +110,16 @@ class ScoreModel:
             maxima = materialize(maxima)
         return cls(calendar, weights, maxima, cohort, within)
 
+    def weight(self, election: Election) -> str:
+        """Return the SQL for an election's weight, in ``weights`` or in the result of ``weigh``."""
+        return _weight(self.calendar, election)
+
+    def weighted_vote(self, election: Election) -> str:
+        """Return the SQL for a cleaned vote times its weight, in the result of ``weigh``."""
+        return f"{Votes(self.calendar).cleaned(election)} * {self.weight(election)}"
+
     def weigh(self, history: DataFrame) -> DataFrame:
-        """Add a weighted vote per election and their sum, ``weighted_turnout``."""
+        """Add ``weighted_turnout``, the summed weight of the row's votes."""
         return _with_weighted_turnout(history, self.calendar, self.weights, self.within)
 
     def score(self, history: DataFrame) -> DataFrame:
@@ -125,9 +133,14 @@ def score(
     cohort: Grouping | None = None,
     within: Grouping | None = None,
 ) -> DataFrame:
-    """Score all rows of a wide voter file against each other, and keep all their columns."""
+    """Score all rows of a wide voter file against each other, and keep all their columns.
+
+    Adds ``registered_on``, ``effective_reg_date``, ``n_eligible``, ``n_voted``,
+    ``weighted_turnout``, ``cohort_size``, ``max_weighted_turnout`` and ``normalized_turnout``.
+    """
     history = with_history(voters, spec)
-    return ScoreModel.fit(history, spec.calendar, cohort, within).score(history)
+    scored = ScoreModel.fit(history, spec.calendar, cohort, within).score(history)
+    return scored.drop("_weights", *Votes(spec.calendar).columns)
 
 
 def score_profiles(counted: DataFrame, calendar: Calendar) -> DataFrame:
@@ -135,19 +148,29 @@ def score_profiles(counted: DataFrame, calendar: Calendar) -> DataFrame:
     return ScoreModel.fit_profiles(counted, calendar).score(counted)
 
 
-def with_score_from(rows: DataFrame, voters: DataFrame, spec: ScoringSpec, name: str) -> DataFrame:
-    """Add to ``rows`` only the column ``name``: their score under a model fitted to ``voters``."""
-    model = ScoreModel.fit(with_history(voters, spec), spec.calendar)
-    scored = model.score(with_history(rows, spec))
-    return scored.select(*quote_all(rows.columns), F.col("normalized_turnout").alias(name))
-
+def score_sheet(
+    voters: DataFrame, spec: ScoringSpec, keep: Sequence[str] = (), model: ScoreModel | None = None
+) -> DataFrame:
+    """Score a voter file and show every step, after the columns ``keep`` and those of the spec.
 
-def score_sheet(voters: DataFrame, spec: ScoringSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Score a voter file and show every step, after the columns ``keep`` and those of the spec."""
-    inputs = quote_all([*keep, *spec.columns])
-    shown = {"year_of_birth": year_of_birth(spec), "effective_reg_date": effective_date_text(spec)}
-    scored = score(voters.select(*inputs), spec).withColumns(shown)
-    return scored.select(*inputs, *quote_all(derived_columns(spec.calendar)))
+    Without a ``model``, one is fitted to these voters.
+    """
+    calendar, votes = spec.calendar, Votes(spec.calendar)
+    # The inputs travel as copies, in case one is named like a column of the history.
+    inputs = {f"_input_{i}": quote(name) for i, name in enumerate([*keep, *spec.columns])}
+    copied = voters.selectExpr("*", *(f"{name} AS {copy}" for copy, name in inputs.items()))
+    history = with_history(evaluate_once(copied, "year_of_birth", year_of_birth(spec)), spec)
+    model = model or ScoreModel.fit(with_history(voters, spec), calendar)
+    scored = evaluate_once(model.score(history), "_shown_date", effective_date_text(spec))
+    return scored.selectExpr(
+        *(f"{copy} AS {name}" for copy, name in inputs.items()),
+        "year_of_birth",
+        "_shown_date AS effective_reg_date",
+        *(f"{votes.cleaned(e)} AS {quote(e.cleaned)}" for e in calendar),
+        *(f"{model.weighted_vote(e)} AS {quote(e.weighted)}" for e in calendar),
+        "weighted_turnout",
+        "normalized_turnout",
+    )
 
 
 def derived_columns(calendar: Calendar) -> list[str]:
@@ -173,29 +196,32 @@ def highest_sums(summed: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
 def normalize(summed: DataFrame, maxima: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
     """Divide each sum by its cohort's highest; null if that is 0 or the cohort is not known."""
     keys = [grouping.column for grouping in groupings]
-    return attach(summed, maxima, keys, at_most=_most_groups(groupings)).withColumn(
+    rows = summed.drop("cohort_size", "max_weighted_turnout")
+    return attach(rows, maxima, keys, at_most=_most_groups(groupings)).withColumn(
         "normalized_turnout", F.try_divide("weighted_turnout", "max_weighted_turnout")
     )
 
 
 def _election_weights(counted: DataFrame, calendar: Calendar, within: Grouping | None) -> DataFrame:
-    weights = (f"coalesce(1 - {turnout_rate(election)}, 0)" for election in calendar)
+    weights = (f"coalesce(1 - {rate}, 0)" for rate in map(Votes(calendar).turnout_rate, calendar))
     groups = counted.groupBy(quote(within.column)) if within else counted.groupBy()
-    return groups.agg(F.expr(array_of(weights, "DOUBLE")).alias("weights"))
+    return groups.agg(F.expr(array_of(weights, "DOUBLE")).alias("_weights"))
 
 
 def _with_weighted_turnout(
     history: DataFrame, calendar: Calendar, weights: DataFrame, within: Grouping | None
 ) -> DataFrame:
     if within is None:
-        weighed = history.withColumn("weights", weights.scalar())
+        weighed = history.withColumn("_weights", weights.scalar())
     else:
         weighed = attach(history, weights, [within.column], at_most=within.at_most)
-    points = {e.weighted: f"{quote(e.cleaned)} * weights[{i}]" for i, e in enumerate(calendar)}
-    summed = total(f"coalesce({column}, 0)" for column in quote_all(points))
-    return with_many_columns(weighed, points).withColumn(
-        "weighted_turnout", F.expr(f"float({summed})")
-    )
+    votes = Votes(calendar)
+    points = total(f"{votes.bit(e)} * {_weight(calendar, e)}" for e in calendar)
+    return weighed.withColumn("weighted_turnout", F.expr(f"float({points})"))
+
+
+def _weight(calendar: Calendar, election: Election) -> str:
+    return f"get(_weights, {calendar.index(election)})"
 
 
 def _groupings(cohort: Grouping, within: Grouping | None) -> list[Grouping]:

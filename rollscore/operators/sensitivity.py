@@ -7,13 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollscore.elections import Calendar
-from rollscore.functions.cells import is_one_of, is_recorded
-from rollscore.functions.sql_text import date_literal, first_match, quote, quote_all
-from rollscore.functions.voters import effective_date, registration_date
-from rollscore.operators.history import with_cleaned_votes
-from rollscore.operators.projections import evaluate_once, with_many_columns
-from rollscore.operators.scoring import Grouping, ScoreModel
+from rollscore.functions.sql_text import date_literal, first_match
+from rollscore.operators.condensed import cell_columns, condense, with_condensed_history
+from rollscore.operators.history import profile_columns
+from rollscore.operators.scoring import Grouping, ScoreModel, score_profiles
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
@@ -25,50 +22,32 @@ def scores_without_each_election(voters: DataFrame, spec: ScoringSpec) -> DataFr
     The roll is scanned once; all variants are worked out on the counts from that scan.
     """
     calendar = spec.calendar
-    counted = materialize(_count_histories(voters, spec))
-    full = with_cleaned_votes(counted, calendar, lambda election: quote(election.name))
-    scored = ScoreModel.fit_profiles(full, calendar).score(full)
-    compared = scored.selectExpr(*quote_all(counted.columns), "normalized_turnout AS full_score")
-
-    variant = Grouping("left_out", at_most=len(calendar))
-    model = ScoreModel.fit_profiles(_variants(counted, calendar), calendar, within=variant)
-    return model.score(_variants(compared, calendar)).selectExpr(
-        "left_out", "records", "full_score", "normalized_turnout AS reduced_score"
+    counted = materialize(_count_alike(voters, spec))
+    full = score_profiles(with_condensed_history(counted, spec), calendar)
+    copies = full.selectExpr(
+        *counted.columns,
+        "normalized_turnout AS full_score",
+        f"explode(sequence(0, {len(calendar) - 1})) AS left_out",
     )
-
-
-def _count_histories(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Count voters by all that any variant depends on.
-
-    That is their votes, the first election that they were registered for, and their first two
-    records: without the first, the second sets the effective date.
-    """
-    calendar = spec.calendar
-    first_record = first_match(((is_recorded(e.name), str(i)) for i, e in enumerate(calendar)), "-1")
-    dated = evaluate_once(voters, "first_record", F.expr(first_record)).withColumns(
-        {
-            "effective_reg_date": effective_date(
-                spec, lambda e: f"first_record = {calendar.index(e)}"
-            ),
-            "second_date": effective_date(
-                spec, lambda e: f"first_record < {calendar.index(e)} AND {is_recorded(e.name)}"
-            ),
-        }
+    # An election of which nobody has a record adds to no sum, which is as good as leaving it out.
+    reduced = with_condensed_history(
+        copies, spec, counts=lambda election: f"left_out != {calendar.index(election)}"
+    )
+    alike = reduced.groupBy("left_out", "full_score", *profile_columns(calendar))
+    variants = materialize(alike.agg(F.sum("records").alias("records")))
+    model = ScoreModel.fit_profiles(variants, calendar, within=Grouping("left_out", len(calendar)))
+    return model.score(variants).selectExpr(
+        "left_out", "records", "full_score", "normalized_turnout AS reduced_score"
     )
-    days = map(date_literal, [*calendar.dates, date.max])
-    reduced = {name: is_one_of(name, spec.voted_values) for name in calendar.names}
-    reduced["registered_on"] = first_match(((f"registered_on <= {d}", d) for d in days), "NULL")
-    rows = with_many_columns(evaluate_once(dated, "registered_on", registration_date(spec)), reduced)
-    keys = ["first_record", "effective_reg_date", "second_date", *quote_all(reduced)]
-    return rows.groupBy(*keys).agg(F.count("*").alias("records"))
 
 
-def _variants(counted: DataFrame, calendar: Calendar) -> DataFrame:
-    copies = counted.selectExpr("*", f"explode(sequence(0, {len(calendar) - 1})) AS left_out")
-    dated = copies.withColumn(
-        "effective_reg_date", F.expr("IF(left_out = first_record, second_date, effective_reg_date)")
-    )
-    # An election in which nobody votes adds to no sum, which is as good as leaving it out.
-    return with_cleaned_votes(
-        dated, calendar, lambda e: f"left_out != {calendar.index(e)} AND {quote(e.name)}"
+def _count_alike(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Count voters by their cells and by the first election day that they were registered for."""
+    days = map(date_literal, [*spec.calendar.dates, date.max])
+    first_day = first_match(((f"registered_on <= {day}", day) for day in days), "NULL")
+    return (
+        condense(voters, spec)
+        .withColumn("registered_on", F.expr(first_day))
+        .groupBy("registered_on", *cell_columns(spec))
+        .agg(F.count("*").alias("records"))
     )

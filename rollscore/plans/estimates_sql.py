@@ -4,7 +4,7 @@ from rollscore.plans.shared_sql import SCORED
 
 
 def _with_priors(value: str) -> str:
-    """Define ``priored``: the scored rows with ``p``, the prior on ``value`` that applies to each."""
+    """Define ``priored``: the scored rows with ``p``, the prior on ``value`` that applies."""
     moments = f"avg({value}) AS m, m * (1 - m) / nullif(var_samp({value}), 0) - 1 AS k"
     return f"""{SCORED},
 own AS (SELECT party, {moments} FROM scored WHERE n_eligible >= 6 GROUP BY party),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollscore.functions.cells import is_one_of
 from rollscore.functions.sql_text import date_literal
 from rollscore.functions.voters import score_band
-from rollscore.operators.history import profiles, with_history, with_vote_counts
+from rollscore.operators.history import profiles, with_history
 from rollscore.operators.imputation import impute_scores
 from rollscore.operators.ranking import area_under_curve
 from rollscore.operators.relational import attach
@@ -66,8 +66,8 @@ def backtest_score_bands(
 def backtest_score_ranking(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
-    """Test whether weighting and normalizing rank the latest election's voters better than a count."""
-    counted = with_vote_counts(_held_out_profiles(spark, data_dir, spec), _past(spec).calendar)
+    """Test whether the score ranks the latest election's voters better than a count of votes."""
+    counted = _held_out_profiles(spark, data_dir, spec)
     return area_under_curve(counted, ["normalized_turnout", "weighted_turnout", "n_voted"])
 
 
@@ -85,7 +85,7 @@ def _past(spec: ScoringSpec) -> ScoringSpec:
 
 
 def _outcome(spec: ScoringSpec) -> Column:
-    """Return whether a record voted in the latest election; null unless it was registered by then."""
+    """Return whether a record voted in the latest election; null unless registered by then."""
     latest = spec.calendar[-1]
     voted = is_one_of(latest.name, spec.voted_values)
     return F.expr(f"IF(registered_on <= {date_literal(latest.held_on)}, {voted}, NULL)")
@@ -98,7 +98,7 @@ def _with_outcomes(counted: DataFrame) -> DataFrame:
 
 
 def _held_out_profiles(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
-    """Return profiles scored without the latest election, and how many did and did not vote in it."""
+    """Return profiles scored without the latest election, with their outcomes in it."""
     past = _past(spec)
     history = with_history(read_table(spark, data_dir, "voter_file"), past)
     counted = profiles(history, past.calendar, _outcome(spec).alias("outcome"))

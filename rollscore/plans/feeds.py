@@ -11,10 +11,11 @@ from rollscore.elections import Calendar
 from rollscore.functions.cells import is_one_of
 from rollscore.functions.sql_text import quote
 from rollscore.operators import roll
+from rollscore.operators.condensed import cell_columns, condense, score_condensed, with_scores
 from rollscore.operators.history import by_election
 from rollscore.operators.long_history import score_ballots
 from rollscore.operators.relational import attach
-from rollscore.operators.scoring import SCORE_COLUMNS, score, with_score_from
+from rollscore.operators.scoring import SCORE_COLUMNS
 from rollscore.sources.folders import materialize
 from rollscore.sources.published import output_table
 from rollscore.sources.warehouse import BALLOT_ELECTIONS, ROLL, calendar_of, read_table
@@ -36,7 +37,8 @@ def merge_roll_updates(
     table = output_table(spark, output, "roll")
     if not table.versions:
         table.publish(roll.starting_roll(read_table(spark, data_dir, "voter_file"), columns))
-    merged = table.publish(roll.apply_updates(table.read(), _changes(spark, data_dir, columns)))
+    changes = _changes(read_table(spark, data_dir, "roll_updates"), columns)
+    merged = table.publish(roll.apply_updates(table.read(), changes))
     return merged.where("NOT removed").select("voter_id", *map(quote, columns), "update_id")
 
 
@@ -48,14 +50,18 @@ def rescore_updated_roll(
     Version 0 of the table holds the scores of the roll as exported. Weights and cohort maxima move
     with any update, so a refresh rewrites every remaining voter, not only those in the feed.
     """
-    columns = ["reg_date", *spec.calendar.names]
+    records = condense(read_table(spark, data_dir, "voter_file"), spec, ["voter_id", "record_id"])
+    about_update = ["voter_id", "change_type", *roll.UPDATE_ORDER]
+    updates = condense(read_table(spark, data_dir, "roll_updates"), spec, about_update)
+    columns = ["registered_on", *cell_columns(spec)]
+
     table = output_table(spark, output, "roll-scores")
-    old_roll = materialize(roll.starting_roll(read_table(spark, data_dir, "voter_file"), columns))
+    old_roll = materialize(roll.starting_roll(records, columns))
     if not table.versions:
-        table.publish(score(old_roll, spec).select("voter_id", *SCORE_COLUMNS))
-    merged = roll.apply_updates(old_roll, _changes(spark, data_dir, columns))
-    new_roll = materialize(merged.where("NOT removed"))
-    table.publish(score(new_roll, spec).select("voter_id", *SCORE_COLUMNS))
+        table.publish(score_condensed(old_roll, spec).select("voter_id", *SCORE_COLUMNS))
+    merged = roll.apply_updates(old_roll, _changes(updates, columns))
+    new_roll = materialize(merged.where("NOT removed").select("voter_id", *columns))
+    table.publish(score_condensed(new_roll, spec).select("voter_id", *SCORE_COLUMNS))
 
     old = table.read(0).selectExpr("voter_id", "true AS before", "normalized_turnout AS old_score")
     new = table.read().selectExpr("voter_id", "true AS after", "normalized_turnout AS new_score")
@@ -101,10 +107,11 @@ def rescore_after_new_elections(
 
     tables = output_table(spark, output, "new-elections")
     voters = tables.child("voter_file").publish(extended)
-    scored = score(voters, spec.with_calendar(Calendar([*spec.calendar, *added])))
-    current = scored.select(*map(quote, voters.columns), F.struct(*SCORE_COLUMNS).alias("current"))
-    both = with_score_from(current, voters, spec, "previous_score")
-    return tables.child("scores").publish(both.select("record_id", "current.*", "previous_score"))
+    longer = spec.with_calendar(Calendar([*spec.calendar, *added]))
+    condensed = materialize(condense(voters, longer, ["record_id"]))
+    both = with_scores(condensed, longer, previous_score=spec.calendar, score=longer.calendar)
+    rows = both.select("record_id", *SCORE_COLUMNS, "previous_score")
+    return tables.child("scores").publish(rows)
 
 
 def score_long_history(
@@ -147,7 +154,10 @@ def reconcile_history_with_ballots(
         feed_code=lambda election: f"feed.{quote(election.name)}",
     )
     disagree = f"(file_vote IS TRUE) != {is_one_of('feed_code', spec.voted_values)}"
-    finding = "CASE file_vote WHEN true THEN 'file_only' WHEN false THEN 'feed_only' ELSE 'not_on_roll' END"
+    finding = """
+        CASE WHEN file_vote THEN 'file_only'
+             WHEN NOT file_vote THEN 'feed_only'
+             ELSE 'not_on_roll' END"""
     return compared.where(disagree).selectExpr(
         "voter_id", "election", f"{finding} AS finding", "feed_code"
     )
@@ -180,6 +190,6 @@ def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _changes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def _changes(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return the deciding updates, stored so that a small feed is known to be small."""
-    return materialize(roll.deciding_updates(read_table(spark, data_dir, "roll_updates"), columns))
+    return materialize(roll.deciding_updates(updates, columns))

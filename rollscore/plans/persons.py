@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollscore.operators.linking import person_histories, resolve_persons
+from rollscore.operators.condensed import score_condensed
+from rollscore.operators.linking import merge_persons, resolve_persons
 from rollscore.operators.matching import similar_registrations
-from rollscore.operators.scoring import SCORE_COLUMNS, ScoreModel
+from rollscore.operators.scoring import SCORE_COLUMNS
 from rollscore.sources.folders import materialize
 from rollscore.sources.warehouse import ROLL, read_table
 from rollscore.spec import ScoringSpec
@@ -22,9 +23,8 @@ def score_linked_persons(
 ) -> DataFrame:
     """Join the histories that movers left under earlier ids, and score persons, not records."""
     records = read_table(spark, data_dir, "voter_file")
-    merged = person_histories(records, resolve_linked_voter_ids(spark, data_dir), spec)
-    history = materialize(merged.drop("registered_on", *spec.calendar.names))
-    scored = ScoreModel.fit(history, spec.calendar).score(history)
+    merged = merge_persons(records, resolve_linked_voter_ids(spark, data_dir), spec)
+    scored = score_condensed(materialize(merged), spec)
     return scored.select("person_id", "records", *SCORE_COLUMNS)
 
 

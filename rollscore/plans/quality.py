@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollscore.functions.cells import is_missing, is_one_of, is_recorded
-from rollscore.functions.sql_text import date_literal, quote, quote_all, text_literal, total
-from rollscore.functions.voters import year_of_birth
+from rollscore.functions.election_sets import Votes
+from rollscore.functions.sql_text import date_literal, quote, text_literal, total
+from rollscore.functions.voters import elections_since
 from rollscore.operators import checks
 from rollscore.operators.history import by_election, turnout, with_history
-from rollscore.operators.projections import evaluate_once
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, evaluate_once
 from rollscore.sources.folders import materialize
 from rollscore.sources.warehouse import ROLL, read_table
 from rollscore.spec import ScoringSpec
@@ -37,11 +37,7 @@ def conflicting_voter_ids(
 ) -> DataFrame:
     """Find ids whose records differ, and which so pass the duplicate check and get two scores."""
     records = read_table(spark, data_dir, "voter_file").where("voter_id IS NOT NULL")
-    # Few ids repeat. Finding them from the id column alone spares the rest the wide comparison.
-    repeated = materialize(records.groupBy("voter_id").count().where("count > 1").drop("count"))
-    versions = checks.distinct_rows(
-        attach(records, repeated, ["voter_id"], "semi"), spec, F.max("record_id").alias("newest")
-    )
+    versions = checks.versions_of_repeated_ids(records, spec)
 
     def name_if_it_differs(name: str) -> str:
         column = quote(name)
@@ -52,7 +48,7 @@ def conflicting_voter_ids(
     conflicts = versions.groupBy("voter_id").agg(
         F.sum("copies").alias("records"),
         F.count("*").alias("versions"),
-        F.max("newest").alias("newest_record_id"),
+        F.max("last_record_id").alias("newest_record_id"),
         F.expr(f"concat_ws(',', {names})").alias("differing_columns"),
     )
     return conflicts.where("versions > 1")
@@ -62,16 +58,8 @@ def party_filter_report(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Show for each party how many rows a filter would keep, and whether they pass the checks."""
-    distinct = checks.distinct_rows(read_table(spark, data_dir, "voter_file"), spec)
-    parties = materialize(
-        distinct.withColumn("year_of_birth", year_of_birth(spec))
-        .groupBy("party")
-        .agg(
-            F.expr("sum(copies) AS records"),
-            F.expr("sum(copies - 1) AS surplus_copies"),
-            F.expr("sum(IF(year_of_birth IS NULL, copies, 0)) AS bad_dobs"),
-        )
-    )
+    marked = checks.with_fault_marks(read_table(spark, data_dir, "voter_file"), spec)
+    parties = materialize(checks.count_faults(marked, by=["party"]))
     return parties.select(
         "party",
         "records",
@@ -95,7 +83,8 @@ def date_quality_by_county(
         ]
     votes = total(f"int({is_one_of(name, spec.voted_values)})" for name in spec.calendar.names)
     counts.append(F.expr(f"sum(IF(registered_on IS NULL, {votes}, 0)) AS votes_lost"))
-    return _with_dates(read_table(spark, data_dir, "voter_file"), spec).groupBy("county_id").agg(*counts)
+    dated = _with_dates(read_table(spark, data_dir, "voter_file"), spec)
+    return dated.groupBy("county_id").agg(*counts)
 
 
 def vote_code_profile(spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL) -> DataFrame:
@@ -113,13 +102,14 @@ def vote_code_profile(spark: SparkSession, data_dir: str, *, spec: ScoringSpec =
 def county_zero_turnout(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
-    """Warn of elections in which nobody in a county voted, the sign of a lost or miscoded upload."""
+    """Warn of elections in which nobody in a county voted: its upload was lost or miscoded."""
+    votes = Votes(spec.calendar)
     counties = materialize(
         turnout(
             with_history(read_table(spark, data_dir, "voter_file"), spec),
             spec.calendar,
             by=["county_id"],
-            recorded=lambda e: f"count_if({quote(e.cleaned)} IS NOT NULL AND {is_recorded(e.name)})",
+            recorded=lambda e: f"count_if({votes.eligible(e)} AND {is_recorded(e.name)})",
         )
     )
     everywhere = counties.groupBy("election").agg(
@@ -141,17 +131,14 @@ def history_before_registration(
     """List records whose history starts before they registered, and the elections this gains."""
     has_record = " OR ".join(map(is_recorded, spec.calendar.names))
     history = with_history(read_table(spark, data_dir, "voter_file").where(has_record), spec)
-    gained = total(
-        f"int(effective_reg_date <= {day} AND {day} < registered_on)"
-        for day in map(date_literal, spec.calendar.dates)
-    )
-    return history.where("effective_reg_date < registered_on").selectExpr(
+    gained = F.col("n_eligible") - elections_since("registered_on", spec.calendar)
+    return history.where("effective_reg_date < registered_on").select(
         "record_id",
         "voter_id",
         "registered_on",
         "effective_reg_date",
-        "datediff(registered_on, effective_reg_date) AS days_earlier",
-        f"{gained} AS elections_gained",
+        F.datediff("registered_on", "effective_reg_date").alias("days_earlier"),
+        gained.alias("elections_gained"),
     )
 
 

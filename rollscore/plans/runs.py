@@ -15,7 +15,7 @@ from rollscore import errors
 from rollscore.config import RunConfig
 from rollscore.elections import Calendar, Election
 from rollscore.functions.cells import is_one_of
-from rollscore.operators.checks import Audit, keep_parties
+from rollscore.operators import checks
 from rollscore.operators.relational import union_all
 from rollscore.operators.scoring import SCORE_COLUMNS, derived_columns, score_sheet
 from rollscore.runtime import side_by_side
@@ -43,7 +43,7 @@ class RunOutcome:
     """
 
     refusal: errors.RunRefused | None = None
-    audit: Audit | None = None
+    audit: checks.Audit | None = None
     scores: DataFrame | None = None
 
     @property
@@ -190,13 +190,17 @@ def _process(
     except errors.RunRefused as refusal:
         return RunOutcome(refusal)
 
-    audit = Audit.of(voters, plain).renamed(dict(zip(plain.calendar.names, spec.calendar.names)))
+    if table is None:
+        audit, model = checks.audit(voters, plain), None
+    else:
+        audit, model = checks.audit_and_fit(voters, plain)
+    audit = audit.renamed(dict(zip(plain.calendar.names, spec.calendar.names)))
     audit.report(subject)
     if faults := audit.faults():
         return RunOutcome(faults[0], audit)
     if table is None:
         return RunOutcome(audit=audit)
-    sheet = score_sheet(keep_parties(voters, plain), plain)
+    sheet = score_sheet(checks.keep_parties(voters, plain), plain, model=model)
     stored = table.publish(sheet.toDF(*_made_distinct([*inputs, *derived_columns(spec.calendar)])))
     return RunOutcome(audit=audit, scores=stored.toDF(*sheet.columns))
 

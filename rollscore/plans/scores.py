@@ -11,10 +11,12 @@ from urllib.parse import quote as url_quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollscore.functions.sql_text import quote, quote_all
+from rollscore.functions.election_sets import Votes
+from rollscore.functions.sql_text import quote
 from rollscore.functions.voters import effective_date_text, year_of_birth
 from rollscore.operators import checks
-from rollscore.operators.history import by_election, with_history, with_vote_counts
+from rollscore.operators.condensed import condense, score_condensed, with_scores
+from rollscore.operators.history import by_election, profile_columns, with_history
 from rollscore.operators.relational import union_all
 from rollscore.operators.scoring import (
     BIRTH_YEAR,
@@ -23,7 +25,6 @@ from rollscore.operators.scoring import (
     ScoreModel,
     score,
     score_sheet,
-    with_score_from,
 )
 from rollscore.runtime import side_by_side
 from rollscore.sources.folders import materialize
@@ -46,8 +47,9 @@ def score_voter_file(
     Repeated rows, invalid birth dates and elections without voters are logged, not refused.
     """
     voters = read_table(spark, data_dir, "voter_file")
-    checks.Audit.of(voters, spec).report("voter_file")
-    sheet = score_sheet(checks.keep_parties(voters, spec), spec, keep=["record_id"])
+    audit, model = checks.audit_and_fit(voters, spec)
+    audit.report("voter_file")
+    sheet = score_sheet(checks.keep_parties(voters, spec), spec, ["record_id"], model)
     return output_table(spark, output, "scores").publish(sheet)
 
 
@@ -75,10 +77,12 @@ def score_selected_parties(
     ``scores``.
     """
     tables = output_table(spark, output, "party-scores")
-    prepared = materialize(_prepared(spark, data_dir, spec))
-    tables.child("quarantine").publish(prepared.where("problem IS NOT NULL"))
-    scored = score(prepared.where("problem IS NULL"), spec)
-    shown = scored.withColumn("effective_reg_date", effective_date_text(spec))
+    faulty = _prepared(spark, data_dir, spec).where("problem IS NOT NULL")
+    quarantined = tables.child("quarantine").publish(faulty).select("record_id")
+    chosen = checks.keep_parties(read_table(spark, data_dir, "voter_file"), spec)
+    shown = score(chosen.join(quarantined, "record_id", "anti"), spec).withColumns(
+        {"year_of_birth": year_of_birth(spec), "effective_reg_date": effective_date_text(spec)}
+    )
     return tables.child("scores").publish(
         shown.select("record_id", "voter_id", "party", "year_of_birth", *SCORE_COLUMNS)
     )
@@ -89,13 +93,14 @@ def weighted_votes_long(
 ) -> DataFrame:
     """Explain each score with a row per record and eligible election, and the points it earned."""
     history = with_history(read_table(spark, data_dir, "voter_file"), spec)
+    model = ScoreModel.fit(history, spec.calendar)
     votes = by_election(
-        ScoreModel.fit(history, spec.calendar).weigh(history),
+        model.weigh(history),
         spec.calendar,
         keep=["record_id"],
         vote=lambda election: quote(election.name),
-        cleaned=lambda election: quote(election.cleaned),
-        weighted=lambda election: quote(election.weighted),
+        cleaned=Votes(spec.calendar).cleaned,
+        weighted=model.weighted_vote,
     )
     return votes.where("cleaned IS NOT NULL")
 
@@ -131,10 +136,13 @@ def score_by_election_kind(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Give each record one score from general elections only and one from primaries only."""
-    rows = voters = read_table(spark, data_dir, "voter_file")
-    for name, kind in (("general_score", GENERAL), ("primary_score", PRIMARY)):
-        rows = with_score_from(rows, voters, spec.with_calendar(spec.calendar.of_kind(kind)), name)
-    return rows.select("record_id", "general_score", "primary_score")
+    scored = with_scores(
+        _condensed(spark, data_dir, spec),
+        spec,
+        general_score=spec.calendar.of_kind(GENERAL),
+        primary_score=spec.calendar.of_kind(PRIMARY),
+    )
+    return scored.select("record_id", "general_score", "primary_score")
 
 
 def score_as_of_each_general(
@@ -149,12 +157,11 @@ def score_as_of_each_general(
 
     Every cutoff is a table of its own, so passing ``cutoffs`` redoes those and leaves the rest.
     """
-    voters = read_table(spark, data_dir, "voter_file")
+    voters = _condensed(spark, data_dir, spec)
     tables = output_table(spark, output, "score-history")
 
     def backfill(cutoff: date) -> DataFrame:
-        past = spec.before(cutoff)
-        scored = with_vote_counts(score(voters, past), past.calendar)
+        scored = score_condensed(voters, spec, spec.calendar.before(cutoff))
         rows = scored.withColumn("cutoff", F.lit(cutoff)).select(
             "record_id", "cutoff", "n_eligible", "weighted_turnout", "normalized_turnout"
         )
@@ -190,11 +197,11 @@ def publish_state_scores(
 
 def _score_states(voters: DataFrame, spec: ScoringSpec, tables: dict[str, PublishedTable]) -> None:
     """Split the histories by state in one scan, so that each state then reads only its own."""
-    states, votes = list(tables), quote_all(spec.calendar.cleaned)
+    states = list(tables)
     history = with_history(voters.where(F.col("state").isin(states)), spec)
     numbered = history.withColumn("number", F.array_position(F.lit(states), F.col("state")))
     split = materialize(
-        numbered.select("record_id", "state", "effective_reg_date", *votes, "number"),
+        numbered.select("record_id", "state", *profile_columns(spec.calendar), "number"),
         folder_by=["number"],
     )
 
@@ -206,6 +213,10 @@ def _score_states(voters: DataFrame, spec: ScoringSpec, tables: dict[str, Publis
     side_by_side(voters.sparkSession, publish, states)
 
 
+def _condensed(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
+    return materialize(condense(read_table(spark, data_dir, "voter_file"), spec, ["record_id"]))
+
+
 def _prepared(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
     voters = read_table(spark, data_dir, "voter_file")
     prepared = checks.prepare(voters, spec)

@@ -11,9 +11,8 @@ from rollscore.elections import Election
 from rollscore.functions.cells import MISSING_TEXT, is_one_of
 from rollscore.functions.voters import folded_address
 from rollscore.operators.history import profiles, with_history
-from rollscore.operators.projections import evaluate_once
 from rollscore.operators.ranking import with_running_total
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, evaluate_once
 from rollscore.operators.roll import standing_ballots
 from rollscore.operators.scoring import ScoreModel, score, score_profiles
 from rollscore.sources.folders import materialize
@@ -94,7 +93,9 @@ def score_percentiles(spark: SparkSession, data_dir: str, *, spec: ScoringSpec =
             "overall", "county_id", "normalized_turnout", "running_total / group_total AS share"
         )
     )
-    overall = shares.where("overall").selectExpr("normalized_turnout", "share AS overall_percentile")
+    overall = shares.where("overall").selectExpr(
+        "normalized_turnout", "share AS overall_percentile"
+    )
     by_county = shares.where("NOT overall").selectExpr(
         "county_id", "normalized_turnout", "share AS county_percentile"
     )
@@ -178,8 +179,10 @@ def ballot_chase_list(
     The list is written as CSV, with a folder per county.
     """
     eve = F.expr(f"received_at < TIMESTAMP '{election.held_on} 00:00:00 UTC'")
-    ballots = standing_ballots(read_table(spark, data_dir, "ballot_records").where(eve), [election.name])
-    returned = ballots.selectExpr("voter_id", f"{is_one_of('vote_code', spec.voted_values)} AS counted")
+    ballots = read_table(spark, data_dir, "ballot_records").where(eve)
+    returned = standing_ballots(ballots, [election.name]).selectExpr(
+        "voter_id", f"{is_one_of('vote_code', spec.voted_values)} AS counted"
+    )
     own_score, (lowest, too_high) = F.col("normalized_turnout"), middling
     targets = _scores(spark, data_dir, spec).where((own_score >= lowest) & (own_score < too_high))
     chased = materialize(

@@ -7,14 +7,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollscore.functions.sql_text import date_literal, first_match, quote, quote_all
+from rollscore.functions.election_sets import Votes
+from rollscore.functions.sql_text import date_literal
 from rollscore.functions.voters import year_of_birth
 from rollscore.operators.history import (
     by_election,
     per_election_totals,
     profiles,
     turnout,
-    vote_pattern,
     with_history,
 )
 from rollscore.operators.relational import attach
@@ -34,7 +34,9 @@ def election_rates_and_weights(
         election_date=lambda election: date_literal(election.held_on),
         position=lambda election: str(spec.calendar.index(election) + 1),
     )
-    warning = "CASE WHEN eligible = 0 THEN 'no_eligible_voter' WHEN voted = 0 THEN 'zero_turnout' END"
+    warning = """
+        CASE WHEN eligible = 0 THEN 'no_eligible_voter'
+             WHEN voted = 0 THEN 'zero_turnout' END"""
     return elections.selectExpr(
         "election",
         "election_date",
@@ -49,13 +51,14 @@ def election_rates_and_weights(
 
 def cohort_maxima(spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL) -> DataFrame:
     """Give each cohort's size and the highest sum, by which its members' sums are divided."""
+    at_max = "weighted_turnout = max_weighted_turnout"
     return (
         _scored_profiles(spark, data_dir, spec)
         .groupBy("effective_reg_date")
         .agg(
             F.expr("sum(records) AS records"),
             F.expr("max(weighted_turnout) AS max_weighted_turnout"),
-            F.expr("sum(IF(weighted_turnout = max_weighted_turnout, records, 0)) AS records_at_max"),
+            F.expr(f"sum(IF({at_max}, records, 0)) AS records_at_max"),
             F.expr("sum(normalized_turnout * records) / sum(records) AS mean_score"),
         )
     )
@@ -67,7 +70,7 @@ def vote_pattern_profiles(
     """Reduce the roll to its distinct voting patterns, with the records and the score of each."""
     return _scored_profiles(spark, data_dir, spec).select(
         "effective_reg_date",
-        vote_pattern(spec.calendar).alias("pattern"),
+        F.expr(Votes(spec.calendar).pattern()).alias("pattern"),
         "records",
         "weighted_turnout",
         "normalized_turnout",
@@ -88,14 +91,13 @@ def cohort_turnout_by_election(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Follow each cohort through later elections: who votes, and who is ``still_active`` at all."""
-    votes = ((f"{quote(e.cleaned)} = 1", date_literal(e.held_on)) for e in reversed(spec.calendar))
-    history = _history(spark, data_dir, spec)
+    votes = Votes(spec.calendar)
     cohorts = turnout(
-        history.withColumn("last_vote", F.expr(first_match(votes, "NULL"))),
+        _history(spark, data_dir, spec),
         spec.calendar,
         by=["effective_reg_date"],
         held_on=lambda e: date_literal(e.held_on),
-        still_active=lambda e: f"count_if(last_vote >= {date_literal(e.held_on)})",
+        still_active=lambda e: f"count_if({votes.size(spec.calendar.since(e.held_on))} > 0)",
     )
     return cohorts.where("held_on >= effective_reg_date AND eligible > 0").select(
         "effective_reg_date", "election", "eligible", "voted", "rate", "still_active"
@@ -106,19 +108,20 @@ def election_pair_transitions(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Count who returns, drops off or joins between any two elections they were eligible for."""
-    calendar, pair = spec.calendar, ["first_election", "second_election"]
+    calendar, votes = spec.calendar, Votes(spec.calendar)
+    pair = ["first_election", "second_election"]
     firsts = by_election(
         profiles(_history(spark, data_dir, spec), calendar),
         calendar,
-        keep=["records", *calendar.cleaned],
-        first_vote=lambda election: quote(election.cleaned),
+        keep=["records", "n_eligible", *votes.columns],
+        first_vote=votes.cleaned,
     ).withColumnRenamed("election", "first_election")
     seconds = per_election_totals(
         firsts.where("first_vote IS NOT NULL"),
         calendar,
         by=["first_election", "first_vote"],
-        voted=lambda election: f"sum(records * {quote(election.cleaned)})",
-        stayed=lambda election: f"sum(records * (1 - {quote(election.cleaned)}))",
+        voted=lambda election: f"sum(records * {votes.cleaned(election)})",
+        stayed=lambda election: f"sum(records * (1 - {votes.cleaned(election)}))",
     ).withColumnRenamed("election", "second_election")
 
     pairs = local_table(
@@ -126,7 +129,7 @@ def election_pair_transitions(
     )
     counts = (
         attach(pairs, seconds, pair, at_most=2 * len(calendar) ** 2)
-        .groupBy(*quote_all(pair))
+        .groupBy(*pair)
         .agg(
             F.expr("sum(IF(first_vote = 1, voted, 0)) AS voted_both"),
             F.expr("sum(IF(first_vote = 1, stayed, 0)) AS first_only"),

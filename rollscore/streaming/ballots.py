@@ -29,6 +29,10 @@ from rollscore.spec import ScoringSpec
 from rollscore.streaming.batches import CATCH_UP, Pace, first_arrivals, run_batches
 from rollscore.streaming.sinks import UpsertTable, add_to_totals, newest
 
+_DAILY_RETURNS = (
+    "election string, county_id bigint, cast_on date, records bigint, votes bigint, late bigint"
+)
+
 
 def stream_voter_history(
     spark: SparkSession,
@@ -91,11 +95,9 @@ def stream_daily_ballot_returns(
         (delay > late_after // timedelta(microseconds=1)).cast("int").alias("late"),
     )
     store = partial(add_to_totals, table, keys=["election", "county_id", "cast_on"])
-    run_batches(first_arrivals(tallies, "ballot_id").drop("ballot_id"), "update", store, table, pace)
-    return newest(
-        table,
-        "election string, county_id bigint, cast_on date, records bigint, votes bigint, late bigint",
-    )
+    new_tallies = first_arrivals(tallies, "ballot_id").drop("ballot_id")
+    run_batches(new_tallies, "update", store, table, pace)
+    return newest(table, _DAILY_RETURNS)
 
 
 def stream_returns_by_score_band(

@@ -10,6 +10,7 @@ from rollscore.operators.history import by_election, profiles, turnout, with_his
 from rollscore.operators.roll import IS_REMOVAL, deciding_updates
 from rollscore.operators.scoring import SCORE_COLUMNS, ScoreModel, registration_cohort
 from rollscore.sources import warehouse
+from rollscore.sources.folders import materialize
 from rollscore.sources.parameters import local_table, parameter_rows
 from rollscore.sources.published import PublishedTable, output_table
 from rollscore.sources.warehouse import ROLL
@@ -78,7 +79,8 @@ def stream_score_updates(
     weights, maxima = table.child("weights"), table.child("maxima")
     if refit or not maxima.versions:
         history = with_history(warehouse.read_table(spark, data_dir, "voter_file"), spec)
-        _save_model(ScoreModel.fit(history, spec.calendar), weights, maxima)
+        counted = materialize(profiles(history, spec.calendar))
+        _save_model(ScoreModel.fit_profiles(counted, spec.calendar), weights, maxima)
 
     updates = _arriving_updates(spark, data_dir, spec, pace).where(f"NOT {IS_REMOVAL}")
     scored = _load_model(spec, weights, maxima).score(with_history(updates, spec))
@@ -109,10 +111,7 @@ def stream_latest_registrations(
 
 def _save_model(model: ScoreModel, weights: PublishedTable, maxima: PublishedTable) -> None:
     """Save the maxima last and under the weights' version, so that they mark a whole model."""
-    calendar = model.calendar
-    weights.publish(
-        by_election(model.weights, calendar, [], weight=lambda e: f"weights[{calendar.index(e)}]")
-    )
+    weights.publish(by_election(model.weights, model.calendar, keep=[], weight=model.weight))
     maxima.publish(model.maxima, weights.versions[-1])
 
 
@@ -121,7 +120,7 @@ def _load_model(spec: ScoringSpec, weights: PublishedTable, maxima: PublishedTab
     if saved.keys() != set(spec.calendar.names):
         raise ValueError(f"the saved model is for other elections, {sorted(saved)}; refit it")
     ordered = [saved[name] for name in spec.calendar.names]
-    weight_row = local_table(weights.spark, [[ordered]], "weights array<double>")
+    weight_row = local_table(weights.spark, [[ordered]], "_weights array<double>")
     return ScoreModel(spec.calendar, weight_row, maxima.read(), registration_cohort(spec.calendar))
 
 

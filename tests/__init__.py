@@ -1,0 +1,5 @@
+"""Tests of the library. All voters, names and files that they build are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

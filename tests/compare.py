@@ -5,16 +5,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = (
-    "voter_file",
-    "voter_csv_lines",
-    "run_configs",
-    "ballot_records",
-    "roll_updates",
-    "voter_id_links",
-    "elections",
-    "counties",
-)
+from tests.made_up import COLUMNS
 
 
 def rows_of(frame):
@@ -22,15 +13,28 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame, *columns):
+    """Return some or all columns of a DataFrame as tuples, in a fixed order."""
+    rows = rows_of(frame)
+    return sorted((tuple(row[name] for name in columns or row) for row in rows), key=repr)
+
+
+def keyed(frame, key):
+    """Return a DataFrame's rows by the value of a column that is unique."""
+    rows = rows_of(frame)
+    by_key = {row[key]: row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over a warehouse folder and return an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in COLUMNS:
             path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
