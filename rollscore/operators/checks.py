@@ -140,7 +140,7 @@ def prepare(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     kept = keep_parties(voters.select(*quote_all(columns)), spec)
     # Only groups with copies are joined back, so a nearly clean file is not shuffled at all.
     originals = materialize(duplicate_groups(kept, spec).drop("copies", "last_record_id"))
-    dated = evaluate_once(kept, "year_of_birth", year_of_birth(spec))
+    dated = evaluate_once(kept, year_of_birth=year_of_birth(spec))
     problem = F.when(F.col("record_id") > F.col("first_record_id"), "duplicate")
     problem = problem.when(F.isnull("year_of_birth"), "bad_dob")
     marked = attach(dated, originals, spec.columns)
@@ -151,7 +151,7 @@ def with_fault_marks(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Add what ``count_faults`` needs to know of each row."""
     version = f"IF(shares_key, struct({', '.join(quote_all(spec.columns))}), NULL)"
     versioned = with_shared_key(voters, [spec.id_column]).withColumn("_version", F.expr(version))
-    return evaluate_once(versioned, "_bad_dob", has_bad_dob(spec))
+    return evaluate_once(versioned, _bad_dob=has_bad_dob(spec))
 
 
 def count_faults(marked: DataFrame, by: Sequence[str | Column]) -> DataFrame:

@@ -45,10 +45,10 @@ def with_history_from(
 ) -> DataFrame:
     """Like ``with_history``, for rows that hold their dates and votes in some other form."""
     votes = Votes(spec.calendar)
-    from_cells = {"effective_reg_date": effective_date(spec, recorded), **votes.where(voted)}
-    dated = evaluate_once(rows.withColumns(from_cells), "registered_on", registered_on)
-    eligible = with_eligibility(dated, spec.calendar).withColumns(votes.within_last("n_eligible"))
-    return eligible.withColumn("n_voted", F.expr(votes.size()))
+    dates = {"registered_on": registered_on, "effective_reg_date": effective_date(spec, recorded)}
+    eligible = with_eligibility(rows.withColumns({**dates, **votes.where(voted)}), spec.calendar)
+    history = evaluate_once(eligible, *dates, "n_eligible", **votes.within_last("n_eligible"))
+    return history.withColumn("n_voted", F.expr(votes.size()))
 
 
 def with_eligibility(dated: DataFrame, calendar: Calendar) -> DataFrame:

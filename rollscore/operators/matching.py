@@ -60,7 +60,7 @@ def similar_registrations(records: DataFrame, dob_format: DateFormat) -> DataFra
 
 def _named_people(records: DataFrame, dob_format: DateFormat) -> DataFrame:
     named = records.where("voter_id IS NOT NULL AND trim(first_name) > '' AND trim(last_name) > ''")
-    dated = evaluate_once(named, "born_on", dob_format.parse("dob"))
+    dated = evaluate_once(named, born_on=dob_format.parse("dob"))
     return dated.where(F.col("born_on") != PLACEHOLDER_BIRTH_DATE).select(
         "record_id",
         "voter_id",

@@ -65,13 +65,16 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*quote_all(keys), "_last.*")
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column, such as a parsed date, so that it is computed once per row.
+def evaluate_once(rows: DataFrame, *names: str, **added: Column) -> DataFrame:
+    """Have costly columns, existing or ``added``, computed only once per row.
 
-    Spark would copy a plain projection into a later filter for every use of the column. It does
-    not move filters across a generator, and this one yields each row exactly once.
+    Spark copies a projection into a later filter for every use of its column. It does not do so
+    across a generator, and this one yields each row exactly once.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    settled = quote_all([*names, *added])
+    others = quote_all(name for name in rows.columns if quote(name) not in settled)
+    once = f"inline(array(struct({', '.join(settled)})))"
+    return rows.withColumns(added).selectExpr(*others, once)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -159,9 +159,9 @@ def score_sheet(
     # The inputs travel as copies, in case one is named like a column of the history.
     inputs = {f"_input_{i}": quote(name) for i, name in enumerate([*keep, *spec.columns])}
     copied = voters.selectExpr("*", *(f"{name} AS {copy}" for copy, name in inputs.items()))
-    history = with_history(evaluate_once(copied, "year_of_birth", year_of_birth(spec)), spec)
+    history = with_history(evaluate_once(copied, year_of_birth=year_of_birth(spec)), spec)
     model = model or ScoreModel.fit(with_history(voters, spec), calendar)
-    scored = evaluate_once(model.score(history), "_shown_date", effective_date_text(spec))
+    scored = evaluate_once(model.score(history), _shown_date=effective_date_text(spec))
     return scored.selectExpr(
         *(f"{copy} AS {name}" for copy, name in inputs.items()),
         "year_of_birth",
@@ -217,7 +217,7 @@ def _with_weighted_turnout(
         weighed = attach(history, weights, [within.column], at_most=within.at_most)
     votes = Votes(calendar)
     points = total(f"{votes.bit(e)} * {_weight(calendar, e)}" for e in calendar)
-    return weighed.withColumn("weighted_turnout", F.expr(f"float({points})"))
+    return evaluate_once(weighed, weighted_turnout=F.expr(f"float({points})"))
 
 
 def _weight(calendar: Calendar, election: Election) -> str:

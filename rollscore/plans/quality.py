@@ -161,5 +161,5 @@ def approx_placeholder_dates(
 
 def _with_dates(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Add ``born_on`` and ``registered_on``, each null unless its text is a valid date."""
-    born = evaluate_once(voters, "born_on", spec.dob_format.parse("dob"))
-    return evaluate_once(born, "registered_on", spec.reg_date_format.parse("reg_date"))
+    born = evaluate_once(voters, born_on=spec.dob_format.parse("dob"))
+    return evaluate_once(born, registered_on=spec.reg_date_format.parse("reg_date"))

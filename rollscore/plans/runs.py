@@ -84,8 +84,11 @@ def process_runs(
     for run in runs.values():
         wanted.setdefault((run.bucket, run.key_pattern), []).extend(run.spec.columns)
     deliveries = {files: store.delivery(*files) for files in wanted}
-    loaded = side_by_side(spark, lambda files: _Source.load(deliveries[files], wanted[files]), wanted)
-    sources = dict(zip(wanted, loaded))
+
+    def load(files: tuple[str, str]) -> _Source:
+        return _Source.load(deliveries[files], wanted[files])
+
+    sources = dict(zip(wanted, side_by_side(spark, load, wanted)))
 
     def process(run_id: int) -> RunOutcome:
         run, table = runs[run_id], tables.child(f"run={run_id}") if tables else None
@@ -150,7 +153,12 @@ def missing_columns_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Source:
-    """The parsed files of one key pattern. ``rows`` has the ``columns`` in order, by number."""
+    """The parsed files of one key pattern.
+
+    Attributes:
+        rows: The unbroken data lines, with the ``columns`` in order and named by number.
+        missing: For each column that some file lacks, the key of the first such file.
+    """
 
     columns: list[str]
     rows: DataFrame
@@ -164,12 +172,14 @@ class _Source:
         if delivery.headers.isEmpty():
             return cls(columns, rows, has_files=False, missing={})
         examples = delivery.missing_columns(columns).groupBy("column_name").agg(F.min("file_key"))
-        return cls(columns, materialize(rows.drop("file_key")), True, dict(examples.collect()))
+        missing = dict(parameter_rows(examples))
+        return cls(columns, materialize(rows.drop("file_key")), has_files=True, missing=missing)
 
     def select(self, names: Sequence[str]) -> DataFrame:
         if not self.has_files:
             raise errors.NoFiles("no file matches voter_file.key_pattern")
-        if lacking := [f"{self.missing[name]} lacks {name}" for name in names if name in self.missing]:
+        lacking = [f"{self.missing[name]} lacks {name}" for name in names if name in self.missing]
+        if lacking:
             raise errors.MissingColumns("; ".join(lacking))
         return self.rows.select(*(f"column_{self.columns.index(name)}" for name in names))
 

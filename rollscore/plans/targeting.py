@@ -99,9 +99,11 @@ def score_percentiles(spark: SparkSession, data_dir: str, *, spec: ScoringSpec =
     by_county = shares.where("NOT overall").selectExpr(
         "county_id", "normalized_turnout", "share AS county_percentile"
     )
-    scores = model.score(history).select("record_id", "county_id", "normalized_turnout")
-    ranked = attach(scores.where("normalized_turnout IS NOT NULL"), overall, ["normalized_turnout"])
-    return attach(ranked, by_county, ["county_id", "normalized_turnout"])
+    percentiles = materialize(attach(by_county, overall, ["normalized_turnout"]))
+    ranked = attach(model.score(history), percentiles, ["county_id", "normalized_turnout"], "inner")
+    return ranked.select(
+        "record_id", "county_id", "normalized_turnout", "overall_percentile", "county_percentile"
+    )
 
 
 def approx_score_quantiles(
@@ -129,7 +131,7 @@ def approx_score_quantiles(
 
 def household_scores(spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL) -> DataFrame:
     """Roll scores up to addresses, for mailings and door-to-door lists."""
-    housed = evaluate_once(_scores(spark, data_dir, spec), "household", folded_address("address"))
+    housed = evaluate_once(_scores(spark, data_dir, spec), household=folded_address("address"))
     best_first = "IF(normalized_turnout IS NULL, NULL, struct(-normalized_turnout, record_id))"
     return (
         housed.where(~F.col("household").isin("", MISSING_TEXT))

@@ -15,6 +15,7 @@ from rollscore.functions.dates import utc_day
 from rollscore.functions.sql_text import array_of, date_literal
 from rollscore.functions.voters import score_band
 from rollscore.operators import roll
+from rollscore.operators.relational import latest
 from rollscore.operators.scoring import score
 from rollscore.sources.published import output_table
 from rollscore.sources.warehouse import (
@@ -117,8 +118,7 @@ def stream_returns_by_score_band(
     totals = output_table(spark, output, "band-returns")
     stored_bands = totals.child("bands")
     if not stored_bands.versions:
-        scored = score(read_table(spark, data_dir, "voter_file"), spec)
-        stored_bands.publish(roll.newest_records(scored.withColumn("band", score_band()), ["band"]))
+        stored_bands.publish(_newest_bands(read_table(spark, data_dir, "voter_file"), spec))
     bands = stored_bands.read()
     opening = bands.groupBy("band").agg(F.expr("count(*) AS voters"), F.expr("0L AS returned"))
 
@@ -142,5 +142,12 @@ def stream_returns_by_score_band(
     return current.selectExpr("*", "returned / voters AS return_rate")
 
 
+def _newest_bands(records: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Score all records, and give each ``voter_id`` the ``band`` of its newest one."""
+    banded = score(records, spec).select("voter_id", "record_id", score_band().alias("band"))
+    per_voter = latest(banded.where("voter_id IS NOT NULL"), ["voter_id"], ["record_id"])
+    return per_voter.drop("record_id")
+
+
 def _arriving_ballots(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "ballot_records", BALLOT_SCHEMA, pace.files_per_batch)

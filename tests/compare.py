@@ -39,8 +39,12 @@ def run_sql(sql, data_dir):
 
 
 def assert_matches_sql(frame, sql, data_dir):
-    """Check column names, column types and rows."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+    """Check a DataFrame against DuckDB SQL over the same warehouse."""
+    assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
+
+
+def assert_same_table(actual, expected):
+    """Check the column names, column types and rows of two Arrow tables."""
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

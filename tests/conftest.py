@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests import made_up
 
+# Tests run many short jobs, for which the optimizing compiler costs more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Anchorage")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -39,6 +44,12 @@ def odd_dir(tmp_path_factory):
     return made_up.warehouse(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A warehouse without voters, ballots or files."""
+    return made_up.warehouse(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def output(tmp_path):
     """An unused folder for a job's tables."""

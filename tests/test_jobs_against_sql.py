@@ -1,26 +1,61 @@
 """Every job with an exact result returns what the DuckDB SQL beside it says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pkgutil import walk_packages
+from importlib.util import find_spec
 
 import pytest
 
-import rollscore
-from tests.compare import assert_matches_sql
+from rollscore.jobs import JOBS
+from tests.compare import assert_same_table, run_sql
 
 
-def _jobs_with_sql():
-    """Pair each constant of a ``*_sql`` module with the job of that name beside it."""
-    names = {module.name for module in walk_packages(rollscore.__path__, "rollscore.")}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        for constant, sql in vars(import_module(f"{name}_sql")).items():
-            job = getattr(import_module(name), constant.lower(), None)
-            if constant.isupper() and callable(job):
-                yield pytest.param(job, sql, id=job.__name__)
+def sql_of(job):
+    """Return the constant named like the job in the ``*_sql`` module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Run the jobs of all selected tests a few at a time, as one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        frame = JOBS[name](spark, data_dir)
+        return frame.toArrow(), frame._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = dict.fromkeys((case["name"], case["warehouse"]) for case in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("warehouse", ["odd_dir", "sample_dir"])
-@pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, job, sql, warehouse):
-    data_dir = request.getfixturevalue(warehouse)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
+def test_job_matches_its_sql(request, results, name, warehouse):
+    actual, _ = results[name, warehouse].result()
+    assert_same_table(actual, run_sql(sql_of(JOBS[name]), request.getfixturevalue(warehouse)))
+
+
+@pytest.mark.parametrize("warehouse", ["odd_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_needs_neither_all_pairs_nor_python_per_row(results, name, warehouse):
+    _, plan = results[name, warehouse].result()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+@pytest.mark.parametrize("warehouse", ["empty_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_tables(results, name, warehouse):
+    always_there = {
+        "audit_voter_file": 1,
+        "backtest_imputation": 2,
+        "backtest_score_ranking": 3,
+        "election_rates_and_weights": 12,
+        "election_sensitivity": 12,
+        "election_pair_transitions": 66,
+    }
+    actual, _ = results[name, warehouse].result()
+    assert actual.num_rows == always_there.get(name, 0)
