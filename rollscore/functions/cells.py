@@ -12,7 +12,7 @@ MISSING_TEXT = "null"
 
 def is_one_of(column: str, values: Collection[str | None]) -> str:
     """Test whether a cell is exactly one of ``values``; ``None`` among them matches null."""
-    cell = quote(column)
+    cell = f"CAST({quote(column)} AS STRING)"
     texts = ", ".join(text_literal(value) for value in values if value is not None)
     listed = f"{cell} IN ({texts})" if texts else "false"
     if None in values:

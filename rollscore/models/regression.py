@@ -48,7 +48,7 @@ def rate_inputs(voters: DataFrame) -> DataFrame:
 def fit_rate_model(examples: DataFrame) -> PipelineModel:
     """Learn ``observed_rate`` from ``rate_inputs``."""
     cells = examples.groupBy(*_RATE_INPUTS).agg(
-        F.avg("observed_rate").alias("label"), F.count("*").alias("records")
+        F.avg("observed_rate").alias("label"), F.count("*").alias("weight")
     )
     return _fit(LinearRegression(solver="l-bfgs"), materialize(cells), _RATE_INPUTS)
 
@@ -74,6 +74,7 @@ def vote_inputs(voters: DataFrame, spec: ScoringSpec, election: Election, kind:
     # Numbers are scaled up against the 0 or 1 of a category, and so are shrunk much less.
     return registered.withColumn("_age", age).selectExpr(
         "record_id",
+        f"{quote(spec.id_column)} AS voter_id",
         f"4 * {_log_odds(votes, past.calendar)} AS habit",
         f"4 * {_log_odds(votes, like_it)} AS habit_in_kind",
         f"coalesce(2 * {last} - 1, 0) AS last_of_kind",
@@ -88,11 +89,13 @@ def vote_inputs(voters: DataFrame, spec: ScoringSpec, election: Election, kind:
 def fit_vote_model(examples: DataFrame) -> PipelineModel:
     """Learn ``voted`` from ``vote_inputs``.
 
-    A county in which nobody voted has lost its upload. Learning from it would write off all its
-    voters, so it is left out.
+    Examples weigh as much as their different voters, or one much copied record would decide the
+    model. A county in which nobody voted has lost its upload. Learning from it would write off
+    all its voters, so it is left out.
     """
+    voters = F.approx_count_distinct(F.xxhash64("voter_id"), rsd=0.1)
     labelled = examples.groupBy(*_VOTE_INPUTS, F.expr("double(voted) AS label"))
-    cells = materialize(labelled.agg(F.count("*").alias("records")))
+    cells = materialize(labelled.agg(voters.alias("weight")))
     reporting = cells.where("label = 1").select("county").distinct()
     return _fit(LogisticRegression(), attach(cells, reporting, ["county"], "semi"), _VOTE_INPUTS)
 
@@ -114,11 +117,11 @@ def _fit(
 ) -> PipelineModel:
     # Two nearly weightless rows without inputs give even odds where there is nothing to learn from.
     even_odds = cells.sparkSession.range(0, 2, numPartitions=1)
-    even_odds = even_odds.selectExpr("double(id) AS label", "1e-6 AS records")
+    even_odds = even_odds.selectExpr("double(id) AS label", "1e-6 AS weight")
     training = cells.unionByName(even_odds, allowMissingColumns=True)
-    voters = training.agg(F.sum("records")).collect()[0][0]
+    voters = training.agg(F.sum("weight")).first()[0]
     regression.setParams(
-        weightCol="records", regParam=SHRINKAGE / voters, standardization=False, tol=1e-5
+        weightCol="weight", regParam=SHRINKAGE / voters, standardization=False, tol=1e-5
     )
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
     return Pipeline(stages=[hasher, regression]).fit(training)

@@ -16,7 +16,7 @@ from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote_all, text_literal
 from rollscore.functions.voters import has_bad_dob, year_of_birth
 from rollscore.operators.history import profile_columns, with_history
-from rollscore.operators.relational import attach, evaluate_once, with_shared_key
+from rollscore.operators.relational import evaluate_once, with_shared_key
 from rollscore.operators.scoring import ScoreModel
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
@@ -116,17 +116,7 @@ def versions_of_repeated_ids(records: DataFrame, spec: ScoringSpec) -> DataFrame
     Gives each group's ``copies``, ``first_record_id`` and ``last_record_id``. Ids that do not
     repeat may be among them.
     """
-    suspects = with_shared_key(records, [spec.id_column]).where("shares_key")
-    return suspects.groupBy(*quote_all(spec.columns)).agg(
-        F.count("*").alias("copies"),
-        F.min("record_id").alias("first_record_id"),
-        F.max("record_id").alias("last_record_id"),
-    )
-
-
-def duplicate_groups(records: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Return the versions that several records share, with their first and last record."""
-    return versions_of_repeated_ids(records, spec).where("copies > 1")
+    return _versions(with_shared_key(records, [spec.id_column]), spec)
 
 
 def prepare(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
@@ -138,13 +128,15 @@ def prepare(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     columns = ["record_id", *spec.columns]
     require_columns(voters.columns, columns)
     kept = keep_parties(voters.select(*quote_all(columns)), spec)
-    # Only groups with copies are joined back, so a nearly clean file is not shuffled at all.
-    originals = materialize(duplicate_groups(kept, spec).drop("copies", "last_record_id"))
-    dated = evaluate_once(kept, year_of_birth=year_of_birth(spec))
-    problem = F.when(F.col("record_id") > F.col("first_record_id"), "duplicate")
-    problem = problem.when(F.isnull("year_of_birth"), "bad_dob")
-    marked = attach(dated, originals, spec.columns)
-    return marked.select(*quote_all(columns), "year_of_birth", problem.alias("problem"))
+    marked = with_shared_key(kept, [spec.id_column])
+    # Originals are joined back by record id, so that a much copied row makes no hot key.
+    originals = _versions(marked, spec).selectExpr("first_record_id AS record_id", "1 AS _original")
+    joined = marked.join(materialize(originals), "record_id", "left")
+    problem = """
+        CASE WHEN shares_key AND _original IS NULL THEN 'duplicate'
+             WHEN year_of_birth IS NULL THEN 'bad_dob' END"""
+    dated = evaluate_once(joined, year_of_birth=year_of_birth(spec))
+    return dated.selectExpr(*quote_all(columns), "year_of_birth", f"{problem} AS problem")
 
 
 def with_fault_marks(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
@@ -167,6 +159,18 @@ def count_faults(marked: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     )
 
 
+def _versions(marked: DataFrame, spec: ScoringSpec) -> DataFrame:
+    return (
+        marked.where("shares_key")
+        .groupBy(*quote_all(spec.columns))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("record_id").alias("first_record_id"),
+            F.max("record_id").alias("last_record_id"),
+        )
+    )
+
+
 def _audited_profiles(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     require_columns(voters.columns, spec.columns)
     marked = with_fault_marks(voters, spec).withColumn("_kept", F.expr(_party_is_kept(spec)))

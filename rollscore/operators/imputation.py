@@ -21,7 +21,7 @@ from rollscore.spec import ScoringSpec
 _LEAST_STRENGTH = 1e-12
 
 
-def counted_history(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
+def party_history(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Add to a voter file its history, its ``party`` and whether the voter is ``recent``."""
     history = with_history(voters, spec).withColumn("party", F.col(quote(spec.party_column)))
     return _with_recent(history, spec)
@@ -32,9 +32,14 @@ def observed_rate() -> Column:
     return F.try_divide("n_voted", "n_eligible")
 
 
-def record_counts(history: DataFrame) -> DataFrame:
-    """Reduce a counted history to the ``records`` per party and pair of counts."""
-    grouped = history.groupBy("party", "recent", "n_eligible", "n_voted")
+def posterior_mean(successes: Column) -> Column:
+    """Return the blend of a row's prior with its ``successes`` in ``n_eligible`` elections."""
+    return (F.col("alpha") + successes) / F.expr("alpha + beta + n_eligible")
+
+
+def record_counts(history: DataFrame, *by: Column) -> DataFrame:
+    """Reduce a ``party_history`` to the ``records`` per party, pair of counts and ``by``."""
+    grouped = history.groupBy("party", "recent", "n_eligible", "n_voted", *by)
     return grouped.agg(F.count("*").alias("records"))
 
 
@@ -92,7 +97,7 @@ def impute_scores(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, Data
 
 def _fit_by_party(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataFrame, ScoreModel]:
     """Count profiles per party, so that one scan serves both the score model and the priors."""
-    history = counted_history(voters, spec)
+    history = party_history(voters, spec)
     counted = _with_recent(materialize(profiles(history, spec.calendar, "party")), spec)
     return history, counted, ScoreModel.fit_profiles(counted, spec.calendar)
 
@@ -120,10 +125,9 @@ def _with_prior(moments: DataFrame) -> DataFrame:
 
 
 def _with_estimate(rows: DataFrame, name: str, observed: Column, successes: Column) -> DataFrame:
-    posterior_mean = (F.col("alpha") + successes) / F.expr("alpha + beta + n_eligible")
     return rows.withColumns(
         {
-            name: F.when(F.col("recent"), posterior_mean).otherwise(observed),
+            name: F.when(F.col("recent"), posterior_mean(successes)).otherwise(observed),
             "score_source": F.expr("IF(recent, 'imputed', 'observed')"),
         }
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscore.operators.condensed import cell_columns, condense
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, attach_salted, is_hot
 from rollscore.runtime import ship_with_tasks
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
@@ -49,7 +49,7 @@ def resolve_persons(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) ->
     persons = leaders.groupBy("leader").agg(
         F.min("id").alias("person_id"), F.count("*").alias("id_count")
     )
-    named = attach(leaders, persons, ["leader"])
+    named = attach_salted(leaders, persons, "leader", is_hot(leaders, "leader"), spread_by="id")
     return named.selectExpr("id AS voter_id", "person_id", "id_count")
 
 
@@ -58,9 +58,10 @@ def merge_persons(records: DataFrame, persons: DataFrame, spec: ScoringSpec) ->
 
     A person registered on the earliest of their dates, and voted wherever one of their ids did.
     """
-    condensed = condense(records.where("voter_id IS NOT NULL"), spec, keep=["voter_id"])
+    condensed = condense(records.where("voter_id IS NOT NULL"), spec, ["voter_id", "record_id"])
+    linked, hot = materialize(persons.select("voter_id", "person_id")), is_hot(records, "voter_id")
     return (
-        attach(condensed, materialize(persons.select("voter_id", "person_id")), ["voter_id"])
+        attach_salted(condensed, linked, "voter_id", hot, spread_by="record_id")
         .groupBy(F.coalesce("person_id", "voter_id").alias("person_id"))
         .agg(
             F.count("*").alias("records"),
@@ -72,9 +73,9 @@ def merge_persons(records: DataFrame, persons: DataFrame, spec: ScoringSpec) ->
 
 def _contract(edges: DataFrame, links_per_chunk: int) -> DataFrame:
     """Return each ``id`` with every ``hub`` it was seen with, and the first of them, ``leader``."""
-    ranked = edges.hint("rebalance", "b").selectExpr(
-        "a", "b", "xxhash64(a) AS a_rank", "xxhash64(b) AS b_rank"
-    )
+    # In sorted order, a task that is run again after an executor is lost cuts the same chunks.
+    ordered = edges.hint("rebalance", "b").sortWithinPartitions("b", "a")
+    ranked = ordered.selectExpr("a", "b", "xxhash64(a) AS a_rank", "xxhash64(b) AS b_rank")
     find_hubs = partial(_find_hubs, links_per_chunk=links_per_chunk)
     members = ranked.mapInArrow(find_hubs, "id string, hub string")
     first_hub = F.min_by("hub", F.struct(F.xxhash64("hub"), "hub")).over(Window.partitionBy("id"))

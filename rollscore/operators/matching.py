@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.dates import DateFormat
 from rollscore.functions.voters import folded_name
-from rollscore.operators.relational import evaluate_once, with_shared_key
+from rollscore.operators.relational import SALTS, evaluate_once, with_shared_key
 from rollscore.sources.folders import materialize
 
 # The birth date that clerks enter when they do not know it.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
-# The records of one name are spread over up to this many join keys.
-SALTS = 256
 
 _BLOCK = ["born_on", "first"]
 # A last name with a wildcard in place of each letter, and with one in each gap between letters.

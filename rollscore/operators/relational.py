@@ -15,6 +15,9 @@ from rollscore.sources.folders import materialize
 BROADCAST_ROWS = 200_000
 # A table of nothing but eight-byte hashes is broadcast if it was counted to be no longer than this.
 BROADCAST_HASHES = 2_000_000
+# A key with at least this share of all rows is hot, and its rows are spread over this many salts.
+HOT_SHARE = 0.01
+SALTS = 1024
 
 
 def attach(
@@ -39,6 +42,30 @@ def attach(
     return rows.join(lookup, F.expr(same_keys), how).drop(*aliases.values())
 
 
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """Return a condition that holds for every hot value of ``key``, and for a few others.
+
+    They are found in one pass over that column, and are never more than ``1 / HOT_SHARE``.
+    """
+    key_hash = f"xxhash64({quote(key)})"
+    (frequent,) = rows.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_SHARE).first()
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, frequent))})" if frequent else "false")
+
+
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Column, spread_by: str
+) -> DataFrame:
+    """Like ``attach``, for a lookup table that grows with the rows and is likely to be shuffled.
+
+    The rows of a ``hot`` key are dealt out to many tasks by the column ``spread_by``, and its row
+    of ``lookup`` is repeated for each of them.
+    """
+    salts = F.when(hot, SALTS).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(quote(spread_by)), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(dealt, repeated, [key, "_salt"]).drop("_salt")
+
+
 def with_shared_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``shares_key``, which is false only for rows that are alone with their ``keys``.
 
@@ -71,10 +98,9 @@ def evaluate_once(rows: DataFrame, *names: str, **added: Column) -> DataFrame:
     Spark copies a projection into a later filter for every use of its column. It does not do so
     across a generator, and this one yields each row exactly once.
     """
-    settled = quote_all([*names, *added])
-    others = quote_all(name for name in rows.columns if quote(name) not in settled)
-    once = f"inline(array(struct({', '.join(settled)})))"
-    return rows.withColumns(added).selectExpr(*others, once)
+    extended, costly = rows.withColumns(added), quote_all([*names, *added])
+    others = (column for column in quote_all(extended.columns) if column not in costly)
+    return extended.selectExpr(*others, f"inline(array(struct({', '.join(costly)})))")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

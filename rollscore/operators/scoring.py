@@ -161,11 +161,11 @@ def score_sheet(
     copied = voters.selectExpr("*", *(f"{name} AS {copy}" for copy, name in inputs.items()))
     history = with_history(evaluate_once(copied, year_of_birth=year_of_birth(spec)), spec)
     model = model or ScoreModel.fit(with_history(voters, spec), calendar)
-    scored = evaluate_once(model.score(history), _shown_date=effective_date_text(spec))
+    scored = model.score(history).withColumn("effective_reg_date", effective_date_text(spec))
     return scored.selectExpr(
         *(f"{copy} AS {name}" for copy, name in inputs.items()),
         "year_of_birth",
-        "_shown_date AS effective_reg_date",
+        "effective_reg_date",
         *(f"{votes.cleaned(e)} AS {quote(e.cleaned)}" for e in calendar),
         *(f"{model.weighted_vote(e)} AS {quote(e.weighted)}" for e in calendar),
         "weighted_turnout",

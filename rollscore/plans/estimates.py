@@ -143,7 +143,7 @@ def segment_voters(
 
 
 def _history(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
-    return imputation.counted_history(read_table(spark, data_dir, "voter_file"), spec)
+    return imputation.party_history(read_table(spark, data_dir, "voter_file"), spec)
 
 
 def _warn_without_prior(priors: DataFrame, spec: ScoringSpec) -> None:

@@ -3,10 +3,10 @@
 from rollscore.plans.shared_sql import SCORED
 
 
-def _with_priors(value: str) -> str:
-    """Define ``priored``: the scored rows with ``p``, the prior on ``value`` that applies."""
+def with_priors(value: str) -> str:
+    """Define ``priored``: the rows of ``scored`` with ``p``, their prior on ``value``."""
     moments = f"avg({value}) AS m, m * (1 - m) / nullif(var_samp({value}), 0) - 1 AS k"
-    return f"""{SCORED},
+    return f"""
 own AS (SELECT party, {moments} FROM scored WHERE n_eligible >= 6 GROUP BY party),
 overall AS (SELECT {moments} FROM scored WHERE n_eligible >= 6),
 priored AS (
@@ -21,7 +21,7 @@ _SCORE = "coalesce(normalized_turnout, 0)"
 _SOURCE = "IF(n_eligible < 6, 'imputed', 'observed') AS score_source"
 
 SCORE_AND_IMPUTE_VOTERS = f"""
-WITH {_with_priors(_RATE)}
+WITH {SCORED}, {with_priors(_RATE)}
 SELECT record_id, n_eligible, n_voted, normalized_turnout,
        IF(n_eligible < 6, (p.m * p.k + n_voted) / (p.k + n_eligible), {_RATE})
            AS imputed_turnout_rate,
@@ -30,7 +30,7 @@ FROM priored
 """
 
 IMPUTE_NORMALIZED_SCORE = f"""
-WITH {_with_priors(_SCORE)}
+WITH {SCORED}, {with_priors(_SCORE)}
 SELECT record_id, n_eligible, n_voted, normalized_turnout,
        IF(n_eligible < 6, (p.m * p.k + n_eligible * {_SCORE}) / (p.k + n_eligible), {_SCORE})
            AS imputed_score,
@@ -39,7 +39,7 @@ FROM priored
 """
 
 PARTY_TURNOUT_PRIORS = f"""
-WITH {_with_priors(_RATE)}
+WITH {SCORED}, {with_priors(_RATE)}
 SELECT party, count(*) FILTER (n_eligible >= 6) AS established,
        count(*) FILTER (n_eligible < 6) AS recent,
        any_value(p.m * p.k) AS alpha, any_value((1 - p.m) * p.k) AS beta,

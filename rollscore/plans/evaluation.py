@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from rollscore.functions.cells import is_one_of
 from rollscore.functions.sql_text import date_literal
 from rollscore.functions.voters import score_band
+from rollscore.operators import imputation
 from rollscore.operators.history import profiles, with_history
-from rollscore.operators.imputation import impute_scores
 from rollscore.operators.ranking import area_under_curve
 from rollscore.operators.relational import attach
 from rollscore.operators.scoring import score_profiles
 from rollscore.operators.sensitivity import scores_without_each_election
+from rollscore.sources.folders import materialize
 from rollscore.sources.parameters import local_table
 from rollscore.sources.warehouse import ROLL, read_table
 from rollscore.spec import ScoringSpec
@@ -75,11 +76,36 @@ def backtest_imputation(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Test on the latest election whether imputing ranks recent registrants better than not to."""
-    imputed, _ = impute_scores(read_table(spark, data_dir, "voter_file"), _past(spec))
+    imputed, _ = imputation.impute_scores(read_table(spark, data_dir, "voter_file"), _past(spec))
     recent = imputed.where("recent").withColumns({"outcome": _outcome(spec), "records": F.lit(1)})
     return area_under_curve(_with_outcomes(recent), ["imputed_score", "normalized_turnout"])
 
 
+def backtest_history_length(
+    spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
+) -> DataFrame:
+    """Show from how many elections on a voter's own rate can be trusted, to set ``min_eligible``.
+
+    For each number of eligible elections, gives the mean squared error with which three rates
+    predict a vote in the latest election: the voter's own, their party's prior, and their blend.
+    """
+    history = imputation.party_history(read_table(spark, data_dir, "voter_file"), _past(spec))
+    counts = materialize(imputation.record_counts(history, _outcome(spec).alias("outcome")))
+    priors = imputation.party_priors(counts, imputation.observed_rate())
+
+    def error_of(rate: Column) -> Column:
+        squared = F.pow(rate - F.col("outcome").cast("int"), 2)
+        return F.sum(squared * F.col("records")) / F.sum("records")
+
+    tested = imputation.with_prior(counts.where("outcome IS NOT NULL"), priors)
+    return tested.groupBy("n_eligible").agg(
+        F.sum("records").alias("records"),
+        error_of(imputation.observed_rate()).alias("own_error"),
+        error_of(F.expr("alpha / (alpha + beta)")).alias("prior_error"),
+        error_of(imputation.posterior_mean(F.col("n_voted"))).alias("blended_error"),
+    )
+
+
 def _past(spec: ScoringSpec) -> ScoringSpec:
     return spec.before(spec.calendar[-1].held_on)
 

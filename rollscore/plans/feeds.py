@@ -14,7 +14,7 @@ from rollscore.operators import roll
 from rollscore.operators.condensed import cell_columns, condense, score_condensed, with_scores
 from rollscore.operators.history import by_election
 from rollscore.operators.long_history import score_ballots
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach_salted, is_hot
 from rollscore.operators.scoring import SCORE_COLUMNS
 from rollscore.sources.folders import materialize
 from rollscore.sources.published import output_table
@@ -103,7 +103,8 @@ def rescore_after_new_elections(
     extended = exported.drop(*added.names)
     if added:
         cells = roll.widen(read_table(spark, data_dir, "ballot_records"), added.names)
-        extended = attach(extended, cells, ["voter_id"])
+        hot = is_hot(exported, "voter_id")
+        extended = attach_salted(extended, cells, "voter_id", hot, spread_by="record_id")
 
     tables = output_table(spark, output, "new-elections")
     voters = tables.child("voter_file").publish(extended)

@@ -28,7 +28,8 @@ def duplicate_voter_rows(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """List the groups of repeated rows for which a run refuses a voter file."""
-    groups = checks.duplicate_groups(read_table(spark, data_dir, "voter_file"), spec)
+    versions = checks.versions_of_repeated_ids(read_table(spark, data_dir, "voter_file"), spec)
+    groups = versions.where("copies > 1")
     return groups.select("first_record_id", "last_record_id", "voter_id", "party", "copies")
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from rollscore.elections import Election
 from rollscore.functions.cells import MISSING_TEXT, is_one_of
-from rollscore.functions.voters import folded_address
+from rollscore.functions.voters import folded_address, score_band
 from rollscore.operators.history import profiles, with_history
 from rollscore.operators.ranking import with_running_total
-from rollscore.operators.relational import attach, evaluate_once
+from rollscore.operators.relational import attach, attach_salted, evaluate_once, is_hot
 from rollscore.operators.roll import standing_ballots
 from rollscore.operators.scoring import ScoreModel, score, score_profiles
+from rollscore.plans.evaluation import backtest_score_bands
 from rollscore.sources.folders import materialize
 from rollscore.sources.published import output_table
 from rollscore.sources.warehouse import CURRENT_ELECTION, ROLL, read_table
@@ -52,6 +53,30 @@ def score_rollup_by_area(
     )
 
 
+def forecast_precinct_turnout(
+    spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
+) -> DataFrame:
+    """Forecast each precinct's votes in an election like the latest, for staffing polling places.
+
+    Everyone registered by today is taken to vote as often as their score band did in the backtest,
+    or as the mean of its voters if the band was empty then. ``standard_deviation`` is the chance
+    variation among independent voters; it leaves out swings that move all of them.
+    """
+    bands = materialize(backtest_score_bands(spark, data_dir, spec=spec))
+    mean_rate = bands.agg(F.sum("positives") / F.sum("records")).scalar()
+    registered = _scores(spark, data_dir, spec).where(F.col("registered_on") <= spec.today)
+    return (
+        attach(registered.withColumn("band", score_band()), bands, ["band"])
+        .withColumn("chance", F.coalesce("actual_rate", mean_rate))
+        .groupBy("county_id", "precinct")
+        .agg(
+            F.expr("count(*) AS registered"),
+            F.expr("sum(chance) AS expected_votes"),
+            F.expr("sqrt(sum(chance * (1 - chance))) AS standard_deviation"),
+        )
+    )
+
+
 def top_voters_per_precinct(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL, voters: int = 25
 ) -> DataFrame:
@@ -186,9 +211,11 @@ def ballot_chase_list(
         "voter_id", f"{is_one_of('vote_code', spec.voted_values)} AS counted"
     )
     own_score, (lowest, too_high) = F.col("normalized_turnout"), middling
-    targets = _scores(spark, data_dir, spec).where((own_score >= lowest) & (own_score < too_high))
+    records = read_table(spark, data_dir, "voter_file")
+    targets = score(records, spec).where((own_score >= lowest) & (own_score < too_high))
+    hot = is_hot(records, "voter_id")
     chased = materialize(
-        attach(targets, returned, ["voter_id"])
+        attach_salted(targets, returned, "voter_id", hot, spread_by="record_id")
         .where("counted IS NOT TRUE")
         .selectExpr(
             "record_id",

@@ -1,6 +1,7 @@
 """What the jobs in ``targeting`` return, in DuckDB SQL."""
 
-from rollscore.plans.shared_sql import SCORED, is_vote
+from rollscore.plans.evaluation_sql import BACKTEST_SCORE_BANDS
+from rollscore.plans.shared_sql import BAND, SCORED, TODAY, is_vote
 
 SCORE_ROLLUP_BY_AREA = f"""
 WITH {SCORED}
@@ -12,6 +13,17 @@ FROM (SELECT * FROM scored LEFT JOIN counties USING (county_id))
 GROUP BY ROLLUP (state, county_id, precinct) HAVING count(*) > 0
 """
 
+FORECAST_PRECINCT_TURNOUT = f"""
+WITH bands AS ({BACKTEST_SCORE_BANDS}), {SCORED},
+chances AS (
+    SELECT county_id, precinct,
+           coalesce(actual_rate, (SELECT sum(positives) / sum(records) FROM bands)) AS chance
+    FROM scored LEFT JOIN bands ON band = {BAND} WHERE registered_on <= {TODAY})
+SELECT county_id, precinct, count(*) AS registered, sum(chance) AS expected_votes,
+       sqrt(sum(chance * (1 - chance))) AS standard_deviation
+FROM chances GROUP BY ALL
+"""
+
 TOP_VOTERS_PER_PRECINCT = f"""
 WITH {SCORED}
 SELECT county_id, precinct,

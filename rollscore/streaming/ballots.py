@@ -96,8 +96,7 @@ def stream_daily_ballot_returns(
         (delay > late_after // timedelta(microseconds=1)).cast("int").alias("late"),
     )
     store = partial(add_to_totals, table, keys=["election", "county_id", "cast_on"])
-    new_tallies = first_arrivals(tallies, "ballot_id").drop("ballot_id")
-    run_batches(new_tallies, "update", store, table, pace)
+    run_batches(first_arrivals(tallies).drop("ballot_id"), "update", store, table, pace)
     return newest(table, _DAILY_RETURNS)
 
 

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollscore.operators.relational import latest
 from rollscore.sources.published import PublishedTable
 
 _STATE_ON_DISK = {
@@ -18,6 +17,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -65,15 +65,15 @@ def run_batches(
         query.stop()
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on each ``key`` once, in the batch that first brings it. Needs the ``update`` mode.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row once, in the batch that first brings it. Needs ``update`` mode.
 
     A stream's ``dropDuplicates`` would send all copies of a row to one task. This merges them
-    before the shuffle, and knows a new key by its batch's timestamp, which a replay repeats.
+    before the shuffle, and knows a new row by its batch's timestamp, which a replay repeats.
     """
-    seniority = -F.unix_micros(F.current_timestamp())
-    earliest = latest(stream.withColumn("_seniority", seniority), [key], ["_seniority"])
-    return earliest.where(F.col("_seniority") == seniority).drop("_seniority")
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(F.min("_batch").alias("_first_batch"))
+    return seen.where(F.col("_first_batch") == F.current_timestamp()).drop("_first_batch")
 
 
 @contextmanager

@@ -6,7 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollscore.operators.history import by_election, profiles, turnout, with_history
+from rollscore.operators.history import (
+    by_election,
+    profile_columns,
+    profiles,
+    turnout,
+    with_history,
+)
 from rollscore.operators.roll import IS_REMOVAL, deciding_updates
 from rollscore.operators.scoring import SCORE_COLUMNS, ScoreModel, registration_cohort
 from rollscore.sources import warehouse
@@ -83,8 +89,9 @@ def stream_score_updates(
         _save_model(ScoreModel.fit_profiles(counted, spec.calendar), weights, maxima)
 
     updates = _arriving_updates(spark, data_dir, spec, pace).where(f"NOT {IS_REMOVAL}")
-    scored = _load_model(spec, weights, maxima).score(with_history(updates, spec))
-    scores = first_arrivals(scored.select("update_id", "voter_id", *SCORE_COLUMNS), "update_id")
+    ids = ["update_id", "voter_id"]
+    new = first_arrivals(with_history(updates, spec).select(*ids, *profile_columns(spec.calendar)))
+    scores = _load_model(spec, weights, maxima).score(new).select(*ids, *SCORE_COLUMNS)
     run_batches(scores, "update", partial(publish_once, table), table, pace)
     return appended(table, scores.schema)
 

@@ -5,9 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from rollscore import keep_parties, score, score_sheet
-from rollscore.operators.relational import attach, latest
+from rollscore.operators.relational import attach, attach_salted, is_hot, latest
 from rollscore.plans import scores, targeting
 from rollscore.sources.warehouse import ROLL, read_table
+from tests.compare import tuples_of
 
 
 def executed_operators(frame):
@@ -94,6 +95,16 @@ def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, setti
     assert "skew=true" in described(executed_operators(attach(rows, lookup, ["key"])))
 
 
+def test_salting_spreads_a_hot_key_evenly_without_adaptive_execution(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END key", "id")
+    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    joined = attach_salted(rows, lookup, "key", is_hot(rows, "key"), spread_by="id")
+    assert tuples_of(joined) == tuples_of(rows.join(lookup, "key", "left"))
+    per_task = joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").count()
+    assert max(tuples_of(per_task, "count")) < (30_000 / 6,)
+
+
 def test_top_voters_are_chosen_before_the_shuffle_too(spark, odd_dir):
     operators = executed_operators(targeting.top_voters_per_precinct(spark, odd_dir))
     assert "Partial" in described(n for n in operators if n.nodeName() == "WindowGroupLimit")

@@ -114,6 +114,15 @@ def test_names_and_values_are_never_taken_for_sql(spark):
     assert [rows["voter"][f"{name}_weighted"] for name in names] == [0.5, 0.5]
 
 
+def test_typed_columns_are_read_as_their_text(spark):
+    iso = DateFormat("%Y-%m-%d")
+    spec = replace(SPEC, voted_values=("1",), dob_format=iso, reg_date_format=iso)
+    rows = [(date(1970, 3, 4), vote, "A", date(2021, 1, 1), None, vote) for vote in (0, 1)]
+    schema = "dob date, voter_id int, party string, reg_date date, early int, late int"
+    scored = score_sheet(local_table(spark, rows, schema), spec)
+    assert tuples_of(scored, "year_of_birth", "late_weighted") == [("1970", 0), ("1970", 0.5)]
+
+
 def test_without_elections_nobody_has_a_score(spark):
     row = sheet(spark, SPEC.with_calendar(Calendar()), voter=("1/1/2000",))["voter"]
     assert (row["weighted_turnout"], row["normalized_turnout"]) == (0, None)
