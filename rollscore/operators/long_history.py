@@ -59,14 +59,11 @@ def _history(roll: DataFrame, ballots: DataFrame, spec: ScoringSpec) -> DataFram
 
 
 def _weights(history: DataFrame, calendar: Calendar) -> list[float]:
-    """Return the election weights, from two counts per election: newly eligible, and voted."""
-    joins = f"array(named_struct('position', {len(calendar)} - n_eligible, 'vote', false))"
-    votes = "transform(votes, position -> named_struct('position', position, 'vote', true))"
-    events = history.selectExpr(f"inline(concat({joins}, {votes}))")
-    tallies = events.groupBy("position", "vote").count().collect()
-    counts = {(position, vote): count for position, vote, count in tallies}
+    """Return the election weights, from two tallies that each have about a row per election."""
+    voted = dict(history.select(F.explode("votes").alias("at")).groupBy("at").count().collect())
+    voters_by_n_eligible = dict(history.groupBy("n_eligible").count().collect())
     weights, eligible = [], 0
     for position in range(len(calendar)):
-        eligible += counts.get((position, False), 0)
-        weights.append(1 - counts.get((position, True), 0) / eligible if eligible else 0.0)
+        eligible += voters_by_n_eligible.get(len(calendar) - position, 0)
+        weights.append(1 - voted.get(position, 0) / eligible if eligible else 0.0)
     return weights

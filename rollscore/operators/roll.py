@@ -15,6 +15,8 @@ from rollscore.operators.relational import latest, with_shared_key
 UPDATE_ORDER = ("changed_at", "update_id")
 BALLOT_ORDER = ("received_at", "ballot_id")
 IS_REMOVAL = "change_type = 'remove'"
+# The columns that every row of a roll has besides the voter's data.
+BOOKKEEPING = ("voter_id", "update_id", "changed_at", "removed")
 
 
 def newest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:

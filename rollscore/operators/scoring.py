@@ -29,7 +29,7 @@ from rollscore.spec import ScoringSpec
 SCORE_COLUMNS = ("effective_reg_date", "weighted_turnout", "normalized_turnout")
 # Beyond this many possible profiles, counting them could shuffle about as many rows as there are
 # voters. Fitting then scans the voters twice instead of once.
-MAX_PROFILES = 2**22
+MAX_PROFILES = 2**27
 
 
 @dataclass(frozen=True)

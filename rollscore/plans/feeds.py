@@ -11,7 +11,7 @@ from rollscore.elections import Calendar
 from rollscore.functions.cells import is_one_of
 from rollscore.functions.sql_text import quote
 from rollscore.operators import roll
-from rollscore.operators.condensed import cell_columns, condense, score_condensed, with_scores
+from rollscore.operators.condensed import condense, score_condensed, with_scores
 from rollscore.operators.history import by_election
 from rollscore.operators.long_history import score_ballots
 from rollscore.operators.relational import attach_salted, is_hot
@@ -37,8 +37,8 @@ def merge_roll_updates(
     table = output_table(spark, output, "roll")
     if not table.versions:
         table.publish(roll.starting_roll(read_table(spark, data_dir, "voter_file"), columns))
-    changes = _changes(read_table(spark, data_dir, "roll_updates"), columns)
-    merged = table.publish(roll.apply_updates(table.read(), changes))
+    changes = roll.deciding_updates(read_table(spark, data_dir, "roll_updates"), columns)
+    merged = table.publish(roll.apply_updates(table.read(), materialize(changes)))
     return merged.where("NOT removed").select("voter_id", *map(quote, columns), "update_id")
 
 
@@ -50,17 +50,16 @@ def rescore_updated_roll(
     Version 0 of the table holds the scores of the roll as exported. Weights and cohort maxima move
     with any update, so a refresh rewrites every remaining voter, not only those in the feed.
     """
-    records = condense(read_table(spark, data_dir, "voter_file"), spec, ["voter_id", "record_id"])
-    about_update = ["voter_id", "change_type", *roll.UPDATE_ORDER]
-    updates = condense(read_table(spark, data_dir, "roll_updates"), spec, about_update)
-    columns = ["registered_on", *cell_columns(spec)]
+    columns = [spec.reg_date_column, *spec.calendar.names]
+    exported = roll.starting_roll(read_table(spark, data_dir, "voter_file"), columns)
+    updates = roll.deciding_updates(read_table(spark, data_dir, "roll_updates"), columns)
+    old_roll = materialize(condense(exported, spec, roll.BOOKKEEPING))
+    changes = materialize(condense(updates, spec, roll.BOOKKEEPING))
 
     table = output_table(spark, output, "roll-scores")
-    old_roll = materialize(roll.starting_roll(records, columns))
     if not table.versions:
         table.publish(score_condensed(old_roll, spec).select("voter_id", *SCORE_COLUMNS))
-    merged = roll.apply_updates(old_roll, _changes(updates, columns))
-    new_roll = materialize(merged.where("NOT removed").select("voter_id", *columns))
+    new_roll = materialize(roll.apply_updates(old_roll, changes).where("NOT removed"))
     table.publish(score_condensed(new_roll, spec).select("voter_id", *SCORE_COLUMNS))
 
     old = table.read(0).selectExpr("voter_id", "true AS before", "normalized_turnout AS old_score")
@@ -189,8 +188,3 @@ def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select("level", "election", "county_id", "records", "voters")
     )
-
-
-def _changes(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return the deciding updates, stored so that a small feed is known to be small."""
-    return materialize(roll.deciding_updates(updates, columns))
