@@ -4,7 +4,7 @@ from rollscore.config import RunConfig
 from rollscore.elections import Calendar, Election
 from rollscore.errors import RunRefused
 from rollscore.functions.dates import DateFormat
-from rollscore.operators.checks import Audit, audit, keep_parties
+from rollscore.operators.checks import Audit, audit
 from rollscore.operators.imputation import impute_rates, impute_scores
 from rollscore.operators.scoring import Grouping, ScoreModel, score, score_sheet
 from rollscore.plans.runs import score_run
@@ -28,7 +28,6 @@ __all__ = [
     "audit",
     "impute_rates",
     "impute_scores",
-    "keep_parties",
     "score",
     "score_run",
     "score_sheet",

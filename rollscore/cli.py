@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("warehouse", help="the folder with voter_file.parquet and the other tables")
     run.add_argument("--output", help="the folder for the job's tables")
     run.add_argument("--today", default=ROLL.today, **today)
-    run.add_argument("--parties", nargs="+", help="the parties to keep, in jobs that filter")
+    run.add_argument("--parties", nargs="+", help="the parties to score or report on")
     run.add_argument("--min-eligible", type=int, help="the elections that make a voter established")
     run.add_argument("--every", **every)
     run.set_defaults(command=_run_job)

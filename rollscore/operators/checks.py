@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from rollscore import errors
 from rollscore.elections import Calendar
-from rollscore.functions.cells import is_one_of
 from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote_all, text_literal
 from rollscore.functions.voters import has_bad_dob, year_of_birth
 from rollscore.operators.history import profile_columns, with_history
 from rollscore.operators.relational import evaluate_once, with_shared_key
 from rollscore.operators.scoring import ScoreModel
+from rollscore.operators.selection import keep_parties, party_is_kept, require_columns
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
@@ -90,20 +90,9 @@ def audit_and_fit(voters: DataFrame, spec: ScoringSpec) -> tuple[Audit, ScoreMod
     return findings, ScoreModel.fit_profiles(audited.where("_kept"), spec.calendar)
 
 
-def require_columns(present: Collection[str], wanted: Sequence[str]) -> None:
-    """Raise ``MissingColumns`` with every wanted name that is not present. Case counts."""
-    if missing := [name for name in wanted if name not in present]:
-        raise errors.MissingColumns(f"the voter file lacks the columns {missing}")
-
-
-def keep_parties(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Keep the rows of the spec's parties. Under a filter, a null party is dropped."""
-    return voters.where(_party_is_kept(spec))
-
-
 def report_party_filter(voters: DataFrame, spec: ScoringSpec, subject: str) -> None:
     """Log the row counts before and after the party filter, from the party column alone."""
-    counts = voters.agg(F.count("*"), F.count_if(F.expr(_party_is_kept(spec))))
+    counts = voters.agg(F.count("*"), F.count_if(F.expr(party_is_kept(spec))))
     rows_read, rows_kept = counts.first()
     _log_counts(subject, rows_read, rows_kept)
     if rows_kept == 0:
@@ -173,7 +162,7 @@ def _versions(marked: DataFrame, spec: ScoringSpec) -> DataFrame:
 
 def _audited_profiles(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     require_columns(voters.columns, spec.columns)
-    marked = with_fault_marks(voters, spec).withColumn("_kept", F.expr(_party_is_kept(spec)))
+    marked = with_fault_marks(voters, spec).withColumn("_kept", F.expr(party_is_kept(spec)))
     return count_faults(with_history(marked, spec), ["_kept", *profile_columns(spec.calendar)])
 
 
@@ -197,9 +186,5 @@ def _findings(audited: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def _party_is_kept(spec: ScoringSpec) -> str:
-    return "true" if spec.parties is None else is_one_of(spec.party_column, spec.parties)
-
-
 def _log_counts(subject: str, rows_read: int, rows_kept: int) -> None:
     log.info("%s: %d rows read, %d after the party filter", subject, rows_read, rows_kept)

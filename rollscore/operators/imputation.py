@@ -14,6 +14,7 @@ from rollscore.functions.sql_text import quote
 from rollscore.operators.history import profiles, with_history
 from rollscore.operators.relational import attach
 from rollscore.operators.scoring import ScoreModel
+from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
@@ -23,8 +24,8 @@ _LEAST_STRENGTH = 1e-12
 
 def party_history(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Add to a voter file its history, its ``party`` and whether the voter is ``recent``."""
-    history = with_history(voters, spec).withColumn("party", F.col(quote(spec.party_column)))
-    return _with_recent(history, spec)
+    history = with_history(chosen_voters(voters, spec), spec)
+    return _with_recent(history.withColumn("party", F.col(quote(spec.party_column))), spec)
 
 
 def observed_rate() -> Column:

@@ -23,6 +23,7 @@ from rollscore.functions.sql_text import array_of, quote, quote_all, total
 from rollscore.functions.voters import effective_date_text, year_of_birth
 from rollscore.operators.history import profiles, with_history
 from rollscore.operators.relational import attach, evaluate_once
+from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
@@ -133,12 +134,12 @@ def score(
     cohort: Grouping | None = None,
     within: Grouping | None = None,
 ) -> DataFrame:
-    """Score all rows of a wide voter file against each other, and keep all their columns.
+    """Score the voters of the spec's parties against each other, and keep all their columns.
 
     Adds ``registered_on``, ``effective_reg_date``, ``n_eligible``, ``n_voted``,
     ``weighted_turnout``, ``cohort_size``, ``max_weighted_turnout`` and ``normalized_turnout``.
     """
-    history = with_history(voters, spec)
+    history = with_history(chosen_voters(voters, spec), spec)
     scored = ScoreModel.fit(history, spec.calendar, cohort, within).score(history)
     return scored.drop("_weights", *Votes(spec.calendar).columns)
 
@@ -151,11 +152,11 @@ def score_profiles(counted: DataFrame, calendar: Calendar) -> DataFrame:
 def score_sheet(
     voters: DataFrame, spec: ScoringSpec, keep: Sequence[str] = (), model: ScoreModel | None = None
 ) -> DataFrame:
-    """Score a voter file and show every step, after the columns ``keep`` and those of the spec.
+    """Like ``score``, but show every step, after the columns ``keep`` and those of the spec.
 
     Without a ``model``, one is fitted to these voters.
     """
-    calendar, votes = spec.calendar, Votes(spec.calendar)
+    voters, calendar, votes = chosen_voters(voters, spec), spec.calendar, Votes(spec.calendar)
     # The inputs travel as copies, in case one is named like a column of the history.
     inputs = {f"_input_{i}": quote(name) for i, name in enumerate([*keep, *spec.columns])}
     copied = voters.selectExpr("*", *(f"{name} AS {copy}" for copy, name in inputs.items()))

@@ -20,7 +20,7 @@ from rollscore.operators import imputation
 from rollscore.operators.relational import attach
 from rollscore.sources.folders import materialize, new_folder
 from rollscore.sources.published import output_table
-from rollscore.sources.warehouse import GENERAL, ROLL, read_table
+from rollscore.sources.warehouse import GENERAL, ROLL, read_voters
 from rollscore.spec import ScoringSpec
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def score_and_impute_voters(
 
     A voter is recent if eligible for fewer than ``spec.min_eligible`` elections.
     """
-    imputed, priors = imputation.impute_rates(read_table(spark, data_dir, "voter_file"), spec)
+    imputed, priors = imputation.impute_rates(read_voters(spark, data_dir, spec), spec)
     _warn_without_prior(priors, spec)
     rows = imputed.select(
         "record_id",
@@ -54,7 +54,7 @@ def impute_normalized_score(
     Established voters keep their own score. That of a recent registrant is drawn towards the
     scores of their party's established voters, the more so the fewer elections they have had.
     """
-    imputed, priors = imputation.impute_scores(read_table(spark, data_dir, "voter_file"), spec)
+    imputed, priors = imputation.impute_scores(read_voters(spark, data_dir, spec), spec)
     _warn_without_prior(priors, spec)
     return imputed.select(
         "record_id", "n_eligible", "n_voted", "normalized_turnout", "imputed_score", "score_source"
@@ -111,7 +111,7 @@ def learn_next_election_vote(
 
     The model is saved in a new subfolder of ``output``, and the saved copy makes the predictions.
     """
-    voters = read_table(spark, data_dir, "voter_file")
+    voters = read_voters(spark, data_dir, spec)
     training, target = (
         regression.vote_inputs(voters, spec, election, GENERAL)
         for election in spec.calendar.of_kind(GENERAL)[-2:]
@@ -143,7 +143,7 @@ def segment_voters(
 
 
 def _history(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
-    return imputation.party_history(read_table(spark, data_dir, "voter_file"), spec)
+    return imputation.party_history(read_voters(spark, data_dir, spec), spec)
 
 
 def _warn_without_prior(priors: DataFrame, spec: ScoringSpec) -> None:

@@ -16,7 +16,7 @@ from rollscore.operators.scoring import score_profiles
 from rollscore.operators.sensitivity import scores_without_each_election
 from rollscore.sources.folders import materialize
 from rollscore.sources.parameters import local_table
-from rollscore.sources.warehouse import ROLL, read_table
+from rollscore.sources.warehouse import ROLL, read_voters
 from rollscore.spec import ScoringSpec
 
 
@@ -24,7 +24,7 @@ def election_sensitivity(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Measure how far scores move when each election is left out of the calendar."""
-    variants = scores_without_each_election(read_table(spark, data_dir, "voter_file"), spec)
+    variants = scores_without_each_election(read_voters(spark, data_dir, spec), spec)
     compared = "sum(IF(change IS NULL, 0, records))"
     lost = "full_score IS NOT NULL AND reduced_score IS NULL"
     changes = (
@@ -76,7 +76,7 @@ def backtest_imputation(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Test on the latest election whether imputing ranks recent registrants better than not to."""
-    imputed, _ = imputation.impute_scores(read_table(spark, data_dir, "voter_file"), _past(spec))
+    imputed, _ = imputation.impute_scores(read_voters(spark, data_dir, spec), _past(spec))
     recent = imputed.where("recent").withColumns({"outcome": _outcome(spec), "records": F.lit(1)})
     return area_under_curve(_with_outcomes(recent), ["imputed_score", "normalized_turnout"])
 
@@ -89,7 +89,7 @@ def backtest_history_length(
     For each number of eligible elections, gives the mean squared error with which three rates
     predict a vote in the latest election: the voter's own, their party's prior, and their blend.
     """
-    history = imputation.party_history(read_table(spark, data_dir, "voter_file"), _past(spec))
+    history = imputation.party_history(read_voters(spark, data_dir, spec), _past(spec))
     counts = materialize(imputation.record_counts(history, _outcome(spec).alias("outcome")))
     priors = imputation.party_priors(counts, imputation.observed_rate())
 
@@ -126,6 +126,6 @@ def _with_outcomes(counted: DataFrame) -> DataFrame:
 def _held_out_profiles(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
     """Return profiles scored without the latest election, with their outcomes in it."""
     past = _past(spec)
-    history = with_history(read_table(spark, data_dir, "voter_file"), past)
+    history = with_history(read_voters(spark, data_dir, spec), past)
     counted = profiles(history, past.calendar, _outcome(spec).alias("outcome"))
     return _with_outcomes(score_profiles(counted, past.calendar))

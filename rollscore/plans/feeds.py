@@ -1,4 +1,7 @@
-"""Jobs on the two feeds that keep the roll current: registration updates and ballot records."""
+"""Jobs on the two feeds that keep the roll current: registration updates and ballot records.
+
+They maintain the whole roll, so they take no notice of a spec's parties.
+"""
 
 from __future__ import annotations
 

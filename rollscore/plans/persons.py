@@ -9,7 +9,7 @@ from rollscore.operators.linking import merge_persons, resolve_persons
 from rollscore.operators.matching import similar_registrations
 from rollscore.operators.scoring import SCORE_COLUMNS
 from rollscore.sources.folders import materialize
-from rollscore.sources.warehouse import ROLL, read_table
+from rollscore.sources.warehouse import ROLL, read_table, read_voters
 from rollscore.spec import ScoringSpec
 
 
@@ -22,7 +22,7 @@ def score_linked_persons(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Join the histories that movers left under earlier ids, and score persons, not records."""
-    records = read_table(spark, data_dir, "voter_file")
+    records = read_voters(spark, data_dir, spec)
     merged = merge_persons(records, resolve_linked_voter_ids(spark, data_dir), spec)
     scored = score_condensed(materialize(merged), spec)
     return scored.select("person_id", "records", *SCORE_COLUMNS)
@@ -32,4 +32,4 @@ def match_duplicate_persons(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """List likely double registrations under different ids, which split a person's history."""
-    return similar_registrations(read_table(spark, data_dir, "voter_file"), spec.dob_format)
+    return similar_registrations(read_voters(spark, data_dir, spec), spec.dob_format)

@@ -13,7 +13,7 @@ from rollscore.operators import checks
 from rollscore.operators.history import by_election, turnout, with_history
 from rollscore.operators.relational import attach, evaluate_once
 from rollscore.sources.folders import materialize
-from rollscore.sources.warehouse import ROLL, read_table
+from rollscore.sources.warehouse import ROLL, read_table, read_voters
 from rollscore.spec import ScoringSpec
 
 
@@ -28,7 +28,7 @@ def duplicate_voter_rows(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """List the groups of repeated rows for which a run refuses a voter file."""
-    versions = checks.versions_of_repeated_ids(read_table(spark, data_dir, "voter_file"), spec)
+    versions = checks.versions_of_repeated_ids(read_voters(spark, data_dir, spec), spec)
     groups = versions.where("copies > 1")
     return groups.select("first_record_id", "last_record_id", "voter_id", "party", "copies")
 
@@ -37,7 +37,7 @@ def conflicting_voter_ids(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Find ids whose records differ, and which so pass the duplicate check and get two scores."""
-    records = read_table(spark, data_dir, "voter_file").where("voter_id IS NOT NULL")
+    records = read_voters(spark, data_dir, spec).where("voter_id IS NOT NULL")
     versions = checks.versions_of_repeated_ids(records, spec)
 
     def name_if_it_differs(name: str) -> str:
@@ -84,13 +84,13 @@ def date_quality_by_county(
         ]
     votes = total(f"int({is_one_of(name, spec.voted_values)})" for name in spec.calendar.names)
     counts.append(F.expr(f"sum(IF(registered_on IS NULL, {votes}, 0)) AS votes_lost"))
-    dated = _with_dates(read_table(spark, data_dir, "voter_file"), spec)
+    dated = _with_dates(read_voters(spark, data_dir, spec), spec)
     return dated.groupBy("county_id").agg(*counts)
 
 
 def vote_code_profile(spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL) -> DataFrame:
     """Count every code of every election, to spot those that would silently count as non-votes."""
-    voters = read_table(spark, data_dir, "voter_file")
+    voters = read_voters(spark, data_dir, spec)
     cells = by_election(voters, spec.calendar, keep=[], code=lambda election: quote(election.name))
     meaning = f"""
         CASE WHEN {is_one_of("code", spec.voted_values)} THEN 'vote'
@@ -107,7 +107,7 @@ def county_zero_turnout(
     votes = Votes(spec.calendar)
     counties = materialize(
         turnout(
-            with_history(read_table(spark, data_dir, "voter_file"), spec),
+            with_history(read_voters(spark, data_dir, spec), spec),
             spec.calendar,
             by=["county_id"],
             recorded=lambda e: f"count_if({votes.eligible(e)} AND {is_recorded(e.name)})",
@@ -131,7 +131,7 @@ def history_before_registration(
 ) -> DataFrame:
     """List records whose history starts before they registered, and the elections this gains."""
     has_record = " OR ".join(map(is_recorded, spec.calendar.names))
-    history = with_history(read_table(spark, data_dir, "voter_file").where(has_record), spec)
+    history = with_history(read_voters(spark, data_dir, spec).where(has_record), spec)
     gained = F.col("n_eligible") - elections_since("registered_on", spec.calendar)
     return history.where("effective_reg_date < registered_on").select(
         "record_id",
@@ -150,7 +150,7 @@ def approx_placeholder_dates(
 
     There are only so many days, so each task sends few rows and the counts can be exact.
     """
-    dated = _with_dates(read_table(spark, data_dir, "voter_file"), spec)
+    dated = _with_dates(read_voters(spark, data_dir, spec), spec)
     dates = dated.selectExpr(
         "stack(2, 'dob', born_on, 'reg_date', registered_on) AS (field, frequent_date)"
     ).where("frequent_date IS NOT NULL")

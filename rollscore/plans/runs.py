@@ -101,16 +101,22 @@ def process_runs(
     return outcomes
 
 
-def run_verdicts(spark: SparkSession, data_dir: str, *, today: date = ROLL.today) -> DataFrame:
-    """Check every requested run against its files, and give the reason why it would be refused."""
+def run_verdicts(
+    spark: SparkSession, data_dir: str, *, today: date = ROLL.today, output: str | None = None
+) -> DataFrame:
+    """Check every requested run against its files, and say whether it would be refused.
+
+    The stored table also has a ``reason`` for each refusal, which names what to fix.
+    """
     outcomes = process_runs(spark, _archive(spark, data_dir), _requests(spark, data_dir), today)
     rows = []
     for run_id, outcome in outcomes.items():
-        audit = outcome.audit
+        audit, reason = outcome.audit, str(outcome.refusal) if outcome.refusal else None
         counts = (audit.rows_read, audit.rows_kept) if audit else (None, None)
-        rows.append((run_id, outcome.verdict, *counts))
-    schema = "run_id bigint, verdict string, rows_read bigint, rows_kept bigint"
-    return local_table(spark, rows, schema)
+        rows.append((run_id, outcome.verdict, *counts, reason))
+    schema = "run_id bigint, verdict string, rows_read bigint, rows_kept bigint, reason string"
+    verdicts = local_table(spark, rows, schema).hint("rebalance")
+    return output_table(spark, output, "verdicts").publish(verdicts).drop("reason")
 
 
 def score_configured_runs(
@@ -210,7 +216,7 @@ def _process(
         return RunOutcome(faults[0], audit)
     if table is None:
         return RunOutcome(audit=audit)
-    sheet = score_sheet(checks.keep_parties(voters, plain), plain, model=model)
+    sheet = score_sheet(voters, plain, model=model)
     stored = table.publish(sheet.toDF(*_made_distinct([*inputs, *derived_columns(spec.calendar)])))
     return RunOutcome(audit=audit, scores=stored.toDF(*sheet.columns))
 

@@ -30,7 +30,7 @@ from rollscore.runtime import side_by_side
 from rollscore.sources.folders import materialize
 from rollscore.sources.parameters import parameter_rows
 from rollscore.sources.published import PublishedTable, output_table
-from rollscore.sources.warehouse import GENERAL, PRIMARY, ROLL, read_table
+from rollscore.sources.warehouse import GENERAL, PRIMARY, ROLL, read_table, read_voters
 from rollscore.spec import ScoringSpec
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def score_voter_file(
     voters = read_table(spark, data_dir, "voter_file")
     audit, model = checks.audit_and_fit(voters, spec)
     audit.report("voter_file")
-    sheet = score_sheet(checks.keep_parties(voters, spec), spec, ["record_id"], model)
+    sheet = score_sheet(voters, spec, keep=["record_id"], model=model)
     return output_table(spark, output, "scores").publish(sheet)
 
 
@@ -79,8 +79,8 @@ def score_selected_parties(
     tables = output_table(spark, output, "party-scores")
     faulty = _prepared(spark, data_dir, spec).where("problem IS NOT NULL")
     quarantined = tables.child("quarantine").publish(faulty).select("record_id")
-    chosen = checks.keep_parties(read_table(spark, data_dir, "voter_file"), spec)
-    shown = score(chosen.join(quarantined, "record_id", "anti"), spec).withColumns(
+    sound = read_voters(spark, data_dir, spec).join(quarantined, "record_id", "anti")
+    shown = score(sound, spec).withColumns(
         {"year_of_birth": year_of_birth(spec), "effective_reg_date": effective_date_text(spec)}
     )
     return tables.child("scores").publish(
@@ -92,7 +92,7 @@ def weighted_votes_long(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Explain each score with a row per record and eligible election, and the points it earned."""
-    history = with_history(read_table(spark, data_dir, "voter_file"), spec)
+    history = with_history(read_voters(spark, data_dir, spec), spec)
     model = ScoreModel.fit(history, spec.calendar)
     votes = by_election(
         model.weigh(history),
@@ -109,7 +109,7 @@ def score_by_birth_year(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Score voters against others born in the same year, not against their registration cohort."""
-    voters = read_table(spark, data_dir, "voter_file")
+    voters = read_voters(spark, data_dir, spec)
     scored = score(voters.withColumn("year_of_birth", year_of_birth(spec)), spec, cohort=BIRTH_YEAR)
     return scored.select("record_id", "year_of_birth", "weighted_turnout", "normalized_turnout")
 
@@ -118,7 +118,7 @@ def score_by_registration_date(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Score voters against others who registered on the same day."""
-    voters = read_table(spark, data_dir, "voter_file")
+    voters = read_voters(spark, data_dir, spec)
     return score(voters, spec, cohort=Grouping("registered_on")).select(
         "record_id", "registered_on", "cohort_size", "weighted_turnout", "normalized_turnout"
     )
@@ -128,7 +128,7 @@ def score_within_counties(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Score each county as a voter file of its own, so that a lost upload hurts nobody's rank."""
-    scored = score(read_table(spark, data_dir, "voter_file"), spec, within=Grouping("county_id"))
+    scored = score(read_voters(spark, data_dir, spec), spec, within=Grouping("county_id"))
     return scored.select("record_id", "county_id", *SCORE_COLUMNS)
 
 
@@ -190,7 +190,7 @@ def publish_state_scores(
     tables = {state: folder.child(f"state={url_quote(state, safe='')}") for state in sorted(states)}
     if pending := {s: table for s, table in tables.items() if s in redo or not table.versions}:
         log.info("scoring the states %s", ", ".join(pending))
-        voters = read_table(spark, data_dir, "voter_file").join(counties, "county_id", "left")
+        voters = read_voters(spark, data_dir, spec).join(counties, "county_id", "left")
         _score_states(voters.fillna({"state": UNKNOWN_STATE}), spec, pending)
     return union_all(table.read() for table in tables.values())
 
@@ -214,7 +214,7 @@ def _score_states(voters: DataFrame, spec: ScoringSpec, tables: dict[str, Publis
 
 
 def _condensed(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
-    return materialize(condense(read_table(spark, data_dir, "voter_file"), spec, ["record_id"]))
+    return materialize(condense(read_voters(spark, data_dir, spec), spec, ["record_id"]))
 
 
 def _prepared(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:

@@ -18,7 +18,7 @@ from rollscore.operators.scoring import ScoreModel, score, score_profiles
 from rollscore.plans.evaluation import backtest_score_bands
 from rollscore.sources.folders import materialize
 from rollscore.sources.published import output_table
-from rollscore.sources.warehouse import CURRENT_ELECTION, ROLL, read_table
+from rollscore.sources.warehouse import CURRENT_ELECTION, ROLL, read_table, read_voters
 from rollscore.spec import ScoringSpec
 
 
@@ -105,7 +105,7 @@ def top_voters_per_precinct(
 
 def score_percentiles(spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL) -> DataFrame:
     """Turn every score into an exact percentile, in the whole roll and in the voter's county."""
-    history = with_history(read_table(spark, data_dir, "voter_file"), spec)
+    history = with_history(read_voters(spark, data_dir, spec), spec)
     counted = materialize(profiles(history, spec.calendar, "county_id"))
     model = ScoreModel.fit_profiles(counted, spec.calendar)
     areas = model.score(counted).selectExpr(
@@ -143,7 +143,7 @@ def approx_score_quantiles(
     A cut point is the lowest score with at least ``pct`` percent of the party at or below it.
     Counting profiles takes one scan where a sketch of the scores would take two, and is exact.
     """
-    history = with_history(read_table(spark, data_dir, "voter_file"), spec)
+    history = with_history(read_voters(spark, data_dir, spec), spec)
     scored = score_profiles(profiles(history, spec.calendar, "party"), spec.calendar)
     return (
         _score_ranks(scored, ["party"])
@@ -211,7 +211,7 @@ def ballot_chase_list(
         "voter_id", f"{is_one_of('vote_code', spec.voted_values)} AS counted"
     )
     own_score, (lowest, too_high) = F.col("normalized_turnout"), middling
-    records = read_table(spark, data_dir, "voter_file")
+    records = read_voters(spark, data_dir, spec)
     targets = score(records, spec).where((own_score >= lowest) & (own_score < too_high))
     hot = is_hot(records, "voter_id")
     chased = materialize(
@@ -232,7 +232,7 @@ def ballot_chase_list(
 
 
 def _scores(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
-    return score(read_table(spark, data_dir, "voter_file"), spec)
+    return score(read_voters(spark, data_dir, spec), spec)
 
 
 def _score_ranks(scored_profiles: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from rollscore.operators.history import (
 from rollscore.operators.relational import attach
 from rollscore.operators.scoring import score_profiles
 from rollscore.sources.parameters import local_table
-from rollscore.sources.warehouse import ROLL, read_table
+from rollscore.sources.warehouse import ROLL, read_voters
 from rollscore.spec import ScoringSpec
 
 
@@ -141,7 +141,7 @@ def election_pair_transitions(
 
 
 def _history(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
-    return with_history(read_table(spark, data_dir, "voter_file"), spec)
+    return with_history(read_voters(spark, data_dir, spec), spec)
 
 
 def _scored_profiles(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:

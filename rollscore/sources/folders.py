@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -52,6 +53,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(made_here, True)
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """Return a stream reader that takes every new file, however long ago it was written.
+
+    By default Spark passes over a file that is a week older than the newest one it has seen.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a Hadoop glob, in order."""
     file_system, path = locate(spark, pattern)
@@ -75,6 +85,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Return Hadoop's file system and path objects, for which PySpark has no public wrapper."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -84,9 +100,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollscore-"))
     return context.getCheckpointDir()
-
-
-def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    """Return Hadoop's file system and path objects, for which PySpark has no public wrapper."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

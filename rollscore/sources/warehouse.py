@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollscore.elections import Calendar, Election
 from rollscore.functions.sql_text import quote
-from rollscore.sources.folders import escape_glob
+from rollscore.operators.selection import chosen_voters
+from rollscore.sources.folders import arriving_files, escape_glob
 from rollscore.sources.parameters import parameter_rows
 from rollscore.spec import ScoringSpec
 
@@ -71,15 +72,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(escape_glob(data_dir), f"{name}.parquet"))
 
 
+def read_voters(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
+    """Read the records of the spec's parties from the table voter_file."""
+    return chosen_voters(read_table(spark, data_dir, "voter_file"), spec)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that it has and gets."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a glob; only then does a file stream also accept a single file.
-    return reader.parquet(posixpath.join(escape_glob(data_dir), f"{{{name}}}.parquet"))
+    path = posixpath.join(escape_glob(data_dir), f"{{{name}}}.parquet")
+    return arriving_files(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def calendar_of(elections: DataFrame) -> Calendar:

@@ -24,6 +24,7 @@ from rollscore.sources.warehouse import (
     ROLL,
     calendar_of,
     read_table,
+    read_voters,
     stream_table,
 )
 from rollscore.spec import ScoringSpec
@@ -117,7 +118,7 @@ def stream_returns_by_score_band(
     totals = output_table(spark, output, "band-returns")
     stored_bands = totals.child("bands")
     if not stored_bands.versions:
-        stored_bands.publish(_newest_bands(read_table(spark, data_dir, "voter_file"), spec))
+        stored_bands.publish(_newest_bands(read_voters(spark, data_dir, spec), spec))
     bands = stored_bands.read()
     opening = bands.groupBy("band").agg(F.expr("count(*) AS voters"), F.expr("0L AS returned"))
 

@@ -15,6 +15,7 @@ from rollscore.operators.history import (
 )
 from rollscore.operators.roll import IS_REMOVAL, deciding_updates
 from rollscore.operators.scoring import SCORE_COLUMNS, ScoreModel, registration_cohort
+from rollscore.operators.selection import keep_parties
 from rollscore.sources import warehouse
 from rollscore.sources.folders import materialize
 from rollscore.sources.parameters import local_table, parameter_rows
@@ -84,13 +85,13 @@ def stream_score_updates(
     table = output_table(spark, output, "update-scores")
     weights, maxima = table.child("weights"), table.child("maxima")
     if refit or not maxima.versions:
-        history = with_history(warehouse.read_table(spark, data_dir, "voter_file"), spec)
+        history = with_history(warehouse.read_voters(spark, data_dir, spec), spec)
         counted = materialize(profiles(history, spec.calendar))
         _save_model(ScoreModel.fit_profiles(counted, spec.calendar), weights, maxima)
 
     updates = _arriving_updates(spark, data_dir, spec, pace).where(f"NOT {IS_REMOVAL}")
-    ids = ["update_id", "voter_id"]
-    new = first_arrivals(with_history(updates, spec).select(*ids, *profile_columns(spec.calendar)))
+    history, ids = with_history(keep_parties(updates, spec), spec), ["update_id", "voter_id"]
+    new = first_arrivals(history.select(*ids, *profile_columns(spec.calendar)))
     scores = _load_model(spec, weights, maxima).score(new).select(*ids, *SCORE_COLUMNS)
     run_batches(scores, "update", partial(publish_once, table), table, pace)
     return appended(table, scores.schema)
@@ -136,7 +137,7 @@ def _arriving_history(
 ) -> DataFrame:
     schema = warehouse.voter_schema(spec)
     voters = warehouse.stream_table(spark, data_dir, "voter_file", schema, pace.files_per_batch)
-    return with_history(voters, spec)
+    return with_history(keep_parties(voters, spec), spec)
 
 
 def _arriving_updates(

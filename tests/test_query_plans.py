@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from rollscore import keep_parties, score, score_sheet
+from rollscore import score, score_sheet
 from rollscore.operators.relational import attach, attach_salted, is_hot, latest
 from rollscore.plans import scores, targeting
 from rollscore.sources.warehouse import ROLL, read_table
@@ -52,8 +52,8 @@ def test_scoring_starts_no_job_until_its_result_is_used(spark, odd_dir):
 
 
 def test_scoring_reads_the_needed_columns_twice_and_sorts_nothing(spark, odd_dir):
-    voters = keep_parties(read_table(spark, odd_dir, "voter_file"), scores.MAJOR_PARTY_ROLL)
-    operators = executed_operators(score_sheet(voters, ROLL))
+    voters = read_table(spark, odd_dir, "voter_file")
+    operators = executed_operators(score_sheet(voters, scores.MAJOR_PARTY_ROLL))
     scans = [node for node in operators if node.nodeName().startswith("Scan parquet")]
     assert len(scans) == 2
     assert described(scans).count("In(party, [AMBER,COBALT])") == 2

@@ -52,11 +52,14 @@ def data_dir(tmp_path_factory):
     )
 
 
-def test_each_run_gets_the_first_verdict_that_applies(spark, data_dir, caplog):
+def test_each_run_gets_the_first_verdict_that_applies(spark, data_dir, output):
     expected = [(run_id, *case[1:]) for run_id, case in enumerate(VERDICTS, start=1)]
-    assert sorted(tuples_of(runs.run_verdicts(spark, data_dir))) == expected
-    for reason in ("voted_values must be", "b/2.csv lacks second", "nobody is eligible for first"):
-        assert reason in caplog.text
+    assert sorted(tuples_of(runs.run_verdicts(spark, data_dir, output=output))) == expected
+    reasons = dict(tuples_of(PublishedTable(spark, output).read(), "verdict", "reason"))
+    assert reasons["ok"] is None
+    assert reasons["bad_config"] == "voted_values must be a list"
+    assert reasons["missing_column"] == "b/2.csv lacks id; b/2.csv lacks second"
+    assert reasons["no_eligible_voter"] == "nobody is eligible for first"
 
 
 def test_missing_columns_are_listed_by_run_and_file(spark, data_dir):

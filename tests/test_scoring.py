@@ -140,6 +140,13 @@ def test_any_column_can_be_the_cohort_and_its_nulls_form_one(spark):
     assert scores == [("1", 1), ("2", 0.5), ("3", 1), ("4", None)]
 
 
+def test_only_the_chosen_parties_are_scored_and_set_the_weights(spark):
+    votes = {"1": ("A", "Y"), "2": ("A", "N"), "3": ("a", "N"), "4": (None, "N")}
+    rows = [(None, key, party, "1/1/2000", vote, None) for key, (party, vote) in votes.items()]
+    scored = score(text_table(spark, SPEC.columns, rows), replace(SPEC, parties=("A",)))
+    assert tuples_of(scored, "voter_id", "weighted_turnout") == [("1", 0.5), ("2", 0)]
+
+
 @pytest.mark.parametrize("elections", [63, 130])
 def test_a_long_calendar_scores_alike_from_cells_and_from_ballots(spark, elections):
     draw = random.Random(elections)

@@ -1,5 +1,6 @@
 """Streams give the same result however their rows are batched, and whenever they are stopped."""
 
+import os
 import random
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ from rollscore.streaming.intake import watch_intake
 from tests import made_up
 from tests.compare import assert_matches_sql, tuples_of
 
+WRITTEN_LONG_AGO = 1_000_000_000
 STREAMS = [
     (scores.stream_election_rates, "voter_file", scores_sql),
     (scores.stream_cohort_maxima, "voter_file", scores_sql),
@@ -74,7 +76,7 @@ def test_updates_are_scored_with_the_saved_model_until_it_is_refitted(spark, tmp
         arrive(4, [], spec=ROLL.before(ROLL.calendar.dates[-1]))
 
 
-def test_the_intake_loads_no_file_twice(spark, tmp_path, output):
+def test_the_intake_loads_every_file_once_however_old(spark, tmp_path, output):
     folder = str(tmp_path / "in box")
     # The broken lines are made up for the test.
     made_up.write_files(folder, {"a/1.csv": ["x,y", '1,"2,3"', "4", '5,"6'], "a/note.txt": ["x"]})
@@ -82,6 +84,7 @@ def test_the_intake_loads_no_file_twice(spark, tmp_path, output):
         watch_intake(spark, folder, output=output)
 
     made_up.write_files(folder, {"b/2.csv": ["x", "7", "7"], "3.csv": ['x,"y,z",w']})
+    os.utime(f"{folder}/b/2.csv", (WRITTEN_LONG_AGO, WRITTEN_LONG_AGO))
     ledger = watch_intake(spark, folder, output=output)
     assert tuples_of(ledger) == [("3.csv", 3, 0, 0), ("a/1.csv", 2, 1, 2), ("b/2.csv", 1, 2, 0)]
     landed = PublishedTable(spark, output).child("landing").read_all()
