@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rollscore.elections import Calendar
 from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, sized
 
 _GROUP = ["n_eligible", "n_voted"]
 _MAX_STEPS, _TOLERANCE = 200, 1e-8
@@ -49,7 +49,8 @@ class PropensityModel:
 
     def predict(self, history: DataFrame) -> DataFrame:
         """Add each row's ``propensity``, its chance of voting in an election of difficulty 0."""
-        return attach(history, self.propensities, _GROUP, at_most=(len(self.calendar) + 1) ** 2)
+        groups = sized(self.propensities, at_most=(len(self.calendar) + 1) ** 2)
+        return attach(history, groups, _GROUP)
 
 
 def _solve(

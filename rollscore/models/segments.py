@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollscore.elections import Calendar
 from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, sized
 from rollscore.sources.folders import materialize
 
 _SEED = 1
@@ -34,10 +34,10 @@ def with_segments(history: DataFrame, calendar: Calendar, segments: int) -> Data
     mean = array_of(f"sum(vector[{i}] * records) / sum(records)" for i in range(len(calendar)))
     means = assigned.groupBy("segment").agg(F.expr(f"{mean} AS mean"))
     squares = "zip_with(vector, mean, (own, typical) -> pow(own - typical, 2))"
-    placed = attach(assigned, means, ["segment"], at_most=segments).selectExpr(
+    placed = attach(assigned, sized(means, at_most=segments), ["segment"]).selectExpr(
         *pattern, "segment", f"aggregate({squares}, 0D, (sum, square) -> sum + square) AS distance"
     )
-    return attach(eligible, materialize(placed), pattern)
+    return attach(eligible, sized(materialize(placed)), pattern)
 
 
 def _pattern_vectors(history: DataFrame, calendar: Calendar, pattern: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollscore import errors
@@ -15,7 +15,7 @@ from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote_all, text_literal
 from rollscore.functions.voters import has_bad_dob, year_of_birth
 from rollscore.operators.history import profile_columns, with_history
-from rollscore.operators.relational import evaluate_once, with_shared_key
+from rollscore.operators.relational import evaluate_once, sized, with_shared_key
 from rollscore.operators.scoring import ScoreModel
 from rollscore.operators.selection import keep_parties, party_is_kept, require_columns
 from rollscore.sources.folders import materialize
@@ -120,7 +120,7 @@ def prepare(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     marked = with_shared_key(kept, [spec.id_column])
     # Originals are joined back by record id, so that a much copied row makes no hot key.
     originals = _versions(marked, spec).selectExpr("first_record_id AS record_id", "1 AS _original")
-    joined = marked.join(materialize(originals), "record_id", "left")
+    joined = marked.join(sized(materialize(originals)), "record_id", "left")
     problem = """
         CASE WHEN shares_key AND _original IS NULL THEN 'duplicate'
              WHEN year_of_birth IS NULL THEN 'bad_dob' END"""
@@ -135,7 +135,7 @@ def with_fault_marks(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     return evaluate_once(versioned, _bad_dob=has_bad_dob(spec))
 
 
-def count_faults(marked: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+def count_faults(marked: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count ``records``, ``surplus_copies`` and ``bad_dobs`` by values that all copies share.
 
     Rows that are alone with their id have no version, so they are added up before the shuffle.

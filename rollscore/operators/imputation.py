@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.sql_text import quote
 from rollscore.operators.history import profiles, with_history
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, sized
 from rollscore.operators.scoring import ScoreModel
 from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
@@ -67,7 +67,7 @@ def party_priors(counted: DataFrame, value: Column) -> DataFrame:
 
 def with_prior(rows: DataFrame, priors: DataFrame) -> DataFrame:
     """Add the ``alpha`` and ``beta`` of each row's party."""
-    return attach(rows, priors.select("party", "alpha", "beta"), ["party"])
+    return attach(rows, sized(priors.select("party", "alpha", "beta")), ["party"])
 
 
 def impute_rates(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscore.operators.condensed import cell_columns, condense
-from rollscore.operators.relational import attach, attach_salted, is_hot
+from rollscore.operators.relational import attach, attach_salted, is_hot, sized
 from rollscore.runtime import ship_with_tasks
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
@@ -59,7 +59,8 @@ def merge_persons(records: DataFrame, persons: DataFrame, spec: ScoringSpec) ->
     A person registered on the earliest of their dates, and voted wherever one of their ids did.
     """
     condensed = condense(records.where("voter_id IS NOT NULL"), spec, ["voter_id", "record_id"])
-    linked, hot = materialize(persons.select("voter_id", "person_id")), is_hot(records, "voter_id")
+    linked = sized(materialize(persons.select("voter_id", "person_id")))
+    hot = is_hot(records, "voter_id")
     return (
         attach_salted(condensed, linked, "voter_id", hot, spread_by="record_id")
         .groupBy(F.coalesce("person_id", "voter_id").alias("person_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.dates import DateFormat
 from rollscore.functions.voters import folded_name
-from rollscore.operators.relational import SALTS, evaluate_once, with_shared_key
+from rollscore.operators.relational import SALTS, evaluate_once, sized, with_shared_key
 from rollscore.sources.folders import materialize
 
 # The birth date that clerks enter when they do not know it.
@@ -32,21 +32,18 @@ def similar_registrations(records: DataFrame, dob_format: DateFormat) -> DataFra
     matches only: neither a common first name nor a much repeated record makes it quadratic.
     """
     people = materialize(_with_namesakes(_named_people(records, dob_format)))
-    names = people.groupBy(*_BLOCK, "last").agg(F.collect_set("salt").alias("salts"))
-    same = names.selectExpr(*_BLOCK, "last AS last_a", "last", "salts", "0 AS name_edits")
-    name_pairs = same.unionByName(_one_edit_apart(names))
-
-    side_a = people.selectExpr(
-        *_BLOCK, *(f"{name} AS {name}_a" for name in ("last", "voter_id", "record_id", "county_id"))
-    )
-    ids_a = side_a.select(*_BLOCK, "last_a", "voter_id_a").distinct()
+    side_a = people.selectExpr(*_BLOCK, *(f"{c} AS {c}_a" for c in people.drop(*_BLOCK).columns))
+    person_a = [*_BLOCK, "last_a", "voter_id_a"]
     # Side a stays at one row per id until equal ids are ruled out, so copies never meet each other.
     matches = (
-        ids_a.join(name_pairs, [*_BLOCK, "last_a"])
+        side_a.groupBy(*person_a)
+        .agg(F.collect_set("salt_a").alias("salts_a"))
+        .join(_like_names(people), [*_BLOCK, "last_a"])
         .withColumn("salt", F.explode("salts"))
-        .join(people, [*_BLOCK, "last", "salt"])
+        .join(people.hint("merge"), [*_BLOCK, "last", "salt"])
         .where("IF(name_edits = 0, voter_id_a < voter_id, voter_id_a != voter_id)")
-        .join(side_a, [*_BLOCK, "last_a", "voter_id_a"])
+        .withColumn("salt_a", F.explode("salts_a"))
+        .join(side_a.hint("merge"), [*person_a, "salt_a"])
     )
     return matches.selectExpr(
         "least(record_id_a, record_id) AS record_id_a",
@@ -75,11 +72,28 @@ def _with_namesakes(people: DataFrame) -> DataFrame:
     return with_shared_key(people, _BLOCK).where("shares_key").drop("shares_key")
 
 
+def _like_names(people: DataFrame) -> DataFrame:
+    """Return each pair of like last names once, with the salts that the second one's records have.
+
+    A name is paired with itself only if several ids bear it.
+    """
+    names = materialize(
+        people.groupBy(*_BLOCK, "last").agg(
+            F.collect_set("salt").alias("salts"),
+            F.expr("min(voter_id) < max(voter_id) AS several_ids"),
+        )
+    )
+    same = names.where("several_ids").selectExpr(
+        *_BLOCK, "last AS last_a", "last", "salts", "0 AS name_edits"
+    )
+    return sized(materialize(same.unionByName(_one_edit_apart(names))))
+
+
 def _one_edit_apart(names: DataFrame) -> DataFrame:
     keyed = names.withColumn("key", F.explode(F.expr(_WILDCARD_KEYS)))
     return (
         keyed.selectExpr(*_BLOCK, "key", "last AS last_a")
-        .join(keyed, [*_BLOCK, "key"])
+        .join(keyed.hint("merge"), [*_BLOCK, "key"])
         .where("last_a < last AND levenshtein(last_a, last, 1) = 1")
         .dropDuplicates([*_BLOCK, "last_a", "last"])
         .selectExpr(*_BLOCK, "last_a", "last", "salts", "1 AS name_edits")

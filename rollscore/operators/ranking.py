@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscore.functions.sql_text import array_of, quote, struct_of, text_literal
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, sized
 from rollscore.sources.folders import materialize
 from rollscore.sources.parameters import local_table
 
@@ -61,7 +61,7 @@ def area_under_curve(counted: DataFrame, predictors: Sequence[str]) -> DataFrame
     found = ranked.groupBy("predictor").agg(*totals, wins)
 
     names = local_table(counted.sparkSession, zip(predictors), "predictor string")
-    return attach(names, found, ["predictor"], at_most=len(predictors)).selectExpr(
+    return attach(names, sized(found, at_most=len(predictors)), ["predictor"]).selectExpr(
         "predictor",
         "coalesce(positives, 0) AS positives",
         "coalesce(negatives, 0) AS negatives",

@@ -11,35 +11,33 @@ from pyspark.sql import functions as F
 from rollscore.functions.sql_text import quote, quote_all
 from rollscore.sources.folders import materialize
 
-# A lookup table that is known to have no more rows than this is broadcast without measuring it.
-BROADCAST_ROWS = 200_000
-# A table of nothing but eight-byte hashes is broadcast if it was counted to be no longer than this.
-BROADCAST_HASHES = 2_000_000
+# The most rows that are broadcast. The tables concerned have a few short columns.
+BROADCAST_ROWS = 1_000_000
 # A key with at least this share of all rows is hot, and its rows are spread over this many salts.
 HOT_SHARE = 0.01
 SALTS = 1024
 
 
-def attach(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    at_most: int | None = None,
-) -> DataFrame:
+def sized(table: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Have a table broadcast in its next join if it has few enough rows, and shuffled if not.
+
+    ``at_most`` is a bound on its rows that holds for any input. Without one they are counted, so
+    the table should be a stored one. Spark's own estimate, from compressed bytes, can be far off.
+    """
+    rows = table.count() if at_most is None else at_most
+    return table.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join each row to the one row of ``lookup`` with the same keys; null equals null.
 
-    ``at_most`` is a bound on the rows of ``lookup`` that holds for any input. Only with a small
-    bound is a broadcast asked for. Otherwise Spark decides by size, and if it shuffles, adaptive
-    execution splits hot keys: it can do so even when ``lookup`` is an aggregate on the same
-    keys, because null-safe keys give each side a shuffle of its own.
+    If the join shuffles, adaptive execution splits hot keys. It can do so even when ``lookup`` is
+    an aggregate on the same keys, because null-safe keys give each side a shuffle of its own.
     """
     aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(keys)}
-    lookup = lookup.withColumnsRenamed(aliases)
-    if at_most is not None and at_most <= BROADCAST_ROWS:
-        lookup = F.broadcast(lookup)
     same_keys = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(lookup, F.expr(same_keys), how).drop(*aliases.values())
+    joined = rows.join(lookup.withColumnsRenamed(aliases), F.expr(same_keys), how)
+    return joined.drop(*aliases.values())
 
 
 def is_hot(rows: DataFrame, key: str) -> Column:
@@ -75,7 +73,7 @@ def with_shared_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     key_hash = F.xxhash64(*quote_all(keys))
     counted = rows.groupBy(key_hash.alias("_repeated")).count()
     repeated = materialize(counted.where("count > 1").drop("count"))
-    if repeated.count() > BROADCAST_HASHES:
+    if repeated.count() > BROADCAST_ROWS:
         return rows.withColumn("shares_key", F.lit(True))
     matched = rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), "left")
     return matched.withColumn("shares_key", F.isnotnull("_repeated")).drop("_repeated")

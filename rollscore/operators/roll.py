@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.cells import is_one_of
 from rollscore.functions.sql_text import quote, quote_all, text_literal
-from rollscore.operators.relational import latest, with_shared_key
+from rollscore.operators.relational import latest, sized, with_shared_key
 
 # Of several updates to a voter, or ballot records for a voter and election, the last one stands.
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -48,7 +48,7 @@ def deciding_updates(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def apply_updates(roll: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge deciding updates into a roll; for each voter the later row wins.
+    """Merge stored deciding updates into a stored roll; for each voter the later row wins.
 
     Removed voters stay as rows marked ``removed``, so that an older update which arrives in a
     later merge cannot bring them back. A small feed is merged without shuffling the roll.
@@ -60,9 +60,10 @@ def apply_updates(roll: DataFrame, changes: DataFrame) -> DataFrame:
     old, new = roll.alias("old"), changes.alias("new")
     same_voter = "old.voter_id = new.voter_id"
     outdated = f"{same_voter} AND (old.update_id IS NULL OR {version('old')} < {version('new')})"
-    known = f"{same_voter} AND old.update_id IS NOT NULL AND {version('old')} >= {version('new')}"
-    standing = old.join(new, F.expr(outdated), "left_anti")
-    return standing.unionByName(new.join(old, F.expr(known), "left_anti"))
+    known = f"{same_voter} AND {version('old')} >= {version('new')}"
+    standing = old.join(sized(new), F.expr(outdated), "anti")
+    fresh = new.join(sized(old.where("update_id IS NOT NULL")), F.expr(known), "anti")
+    return standing.unionByName(fresh)
 
 
 def is_usable_ballot(elections: Sequence[str]) -> str:

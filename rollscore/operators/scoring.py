@@ -22,7 +22,7 @@ from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote, quote_all, total
 from rollscore.functions.voters import effective_date_text, year_of_birth
 from rollscore.operators.history import profiles, with_history
-from rollscore.operators.relational import attach, evaluate_once
+from rollscore.operators.relational import attach, evaluate_once, sized
 from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
@@ -38,8 +38,8 @@ class Grouping:
     """A column that divides the voters into groups; null is a group like any other.
 
     ``at_most`` is the number of values that the column can take whatever the data, if there is
-    such a number. With it, fitting stays lazy. Without it, the table of groups is written out,
-    so that its size decides how it is joined.
+    such a number. With it, fitting stays lazy. Without it, the table of groups is written out
+    and counted, to decide how it is joined.
     """
 
     column: str
@@ -198,7 +198,7 @@ def normalize(summed: DataFrame, maxima: DataFrame, groupings: Sequence[Grouping
     """Divide each sum by its cohort's highest; null if that is 0 or the cohort is not known."""
     keys = [grouping.column for grouping in groupings]
     rows = summed.drop("cohort_size", "max_weighted_turnout")
-    return attach(rows, maxima, keys, at_most=_most_groups(groupings)).withColumn(
+    return attach(rows, sized(maxima, _most_groups(groupings)), keys).withColumn(
         "normalized_turnout", F.try_divide("weighted_turnout", "max_weighted_turnout")
     )
 
@@ -215,7 +215,7 @@ def _with_weighted_turnout(
     if within is None:
         weighed = history.withColumn("_weights", weights.scalar())
     else:
-        weighed = attach(history, weights, [within.column], at_most=within.at_most)
+        weighed = attach(history, sized(weights, within.at_most), [within.column])
     votes = Votes(calendar)
     points = total(f"{votes.bit(e)} * {_weight(calendar, e)}" for e in calendar)
     return evaluate_once(weighed, weighted_turnout=F.expr(f"float({points})"))

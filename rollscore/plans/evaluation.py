@@ -11,7 +11,7 @@ from rollscore.functions.voters import score_band
 from rollscore.operators import imputation
 from rollscore.operators.history import profiles, with_history
 from rollscore.operators.ranking import area_under_curve
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, sized
 from rollscore.operators.scoring import score_profiles
 from rollscore.operators.sensitivity import scores_without_each_election
 from rollscore.sources.folders import materialize
@@ -38,7 +38,7 @@ def election_sensitivity(
         )
     )
     elections = local_table(spark, enumerate(spec.calendar.names), "left_out int, election string")
-    report = attach(elections, changes, ["left_out"], at_most=len(spec.calendar))
+    report = attach(elections, sized(changes, at_most=len(spec.calendar)), ["left_out"])
     return report.drop("left_out").fillna(0, ["compared", "scores_lost"])
 
 

@@ -17,7 +17,7 @@ from rollscore.operators import roll
 from rollscore.operators.condensed import condense, score_condensed, with_scores
 from rollscore.operators.history import by_election
 from rollscore.operators.long_history import score_ballots
-from rollscore.operators.relational import attach_salted, is_hot
+from rollscore.operators.relational import attach_salted, is_hot, sized
 from rollscore.operators.scoring import SCORE_COLUMNS
 from rollscore.sources.folders import materialize
 from rollscore.sources.published import output_table
@@ -172,7 +172,7 @@ def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids are sketched once per election and county; the totals merge those sketches.
     """
     ballots = read_table(spark, data_dir, "ballot_records").where("voter_id IS NOT NULL")
-    listed = ballots.join(read_table(spark, data_dir, "elections"), "election", "semi")
+    listed = ballots.join(sized(read_table(spark, data_dir, "elections")), "election", "semi")
     # The sketch would skip an empty text, so it is given the id's hash.
     sketch = F.hll_sketch_agg(F.xxhash64("voter_id"), SKETCH_BITS)
     level = """

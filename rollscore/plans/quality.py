@@ -11,7 +11,7 @@ from rollscore.functions.sql_text import date_literal, quote, text_literal, tota
 from rollscore.functions.voters import elections_since
 from rollscore.operators import checks
 from rollscore.operators.history import by_election, turnout, with_history
-from rollscore.operators.relational import attach, evaluate_once
+from rollscore.operators.relational import attach, evaluate_once, sized
 from rollscore.sources.folders import materialize
 from rollscore.sources.warehouse import ROLL, read_table, read_voters
 from rollscore.spec import ScoringSpec
@@ -117,7 +117,7 @@ def county_zero_turnout(
         F.sum("eligible").alias("all_eligible"), F.sum("voted").alias("all_voted")
     )
     silent = counties.where("eligible > 0 AND voted = 0")
-    return attach(silent, everywhere, ["election"], at_most=len(spec.calendar)).selectExpr(
+    return attach(silent, sized(everywhere, at_most=len(spec.calendar)), ["election"]).selectExpr(
         "county_id",
         "election",
         "eligible",
@@ -156,7 +156,7 @@ def approx_placeholder_dates(
     ).where("frequent_date IS NOT NULL")
     counts = materialize(dates.groupBy("field", "frequent_date").agg(F.count("*").alias("records")))
     totals = counts.groupBy("field").agg(F.sum("records").alias("valid_records"))
-    shares = attach(counts, totals, ["field"], at_most=2)
+    shares = attach(counts, sized(totals, at_most=2), ["field"])
     return shares.where(F.col("records") * one_in >= F.col("valid_records"))
 
 

@@ -175,7 +175,7 @@ class _Source:
     def load(cls, delivery: Delivery, columns: Sequence[str]) -> _Source:
         columns = list(dict.fromkeys(columns))
         rows = delivery.rows({f"column_{i}": name for i, name in enumerate(columns)})
-        if delivery.headers.isEmpty():
+        if not delivery.files:
             return cls(columns, rows, has_files=False, missing={})
         examples = delivery.missing_columns(columns).groupBy("column_name").agg(F.min("file_key"))
         missing = dict(parameter_rows(examples))

@@ -17,7 +17,7 @@ from rollscore.functions.voters import effective_date_text, year_of_birth
 from rollscore.operators import checks
 from rollscore.operators.condensed import condense, score_condensed, with_scores
 from rollscore.operators.history import by_election, profile_columns, with_history
-from rollscore.operators.relational import union_all
+from rollscore.operators.relational import sized, union_all
 from rollscore.operators.scoring import (
     BIRTH_YEAR,
     SCORE_COLUMNS,
@@ -79,7 +79,7 @@ def score_selected_parties(
     tables = output_table(spark, output, "party-scores")
     faulty = _prepared(spark, data_dir, spec).where("problem IS NOT NULL")
     quarantined = tables.child("quarantine").publish(faulty).select("record_id")
-    sound = read_voters(spark, data_dir, spec).join(quarantined, "record_id", "anti")
+    sound = read_voters(spark, data_dir, spec).join(sized(quarantined), "record_id", "anti")
     shown = score(sound, spec).withColumns(
         {"year_of_birth": year_of_birth(spec), "effective_reg_date": effective_date_text(spec)}
     )
@@ -190,7 +190,7 @@ def publish_state_scores(
     tables = {state: folder.child(f"state={url_quote(state, safe='')}") for state in sorted(states)}
     if pending := {s: table for s, table in tables.items() if s in redo or not table.versions}:
         log.info("scoring the states %s", ", ".join(pending))
-        voters = read_voters(spark, data_dir, spec).join(counties, "county_id", "left")
+        voters = read_voters(spark, data_dir, spec).join(sized(counties), "county_id", "left")
         _score_states(voters.fillna({"state": UNKNOWN_STATE}), spec, pending)
     return union_all(table.read() for table in tables.values())
 

@@ -12,7 +12,7 @@ from rollscore.functions.cells import MISSING_TEXT, is_one_of
 from rollscore.functions.voters import folded_address, score_band
 from rollscore.operators.history import profiles, with_history
 from rollscore.operators.ranking import with_running_total
-from rollscore.operators.relational import attach, attach_salted, evaluate_once, is_hot
+from rollscore.operators.relational import attach, attach_salted, evaluate_once, is_hot, sized
 from rollscore.operators.roll import standing_ballots
 from rollscore.operators.scoring import ScoreModel, score, score_profiles
 from rollscore.plans.evaluation import backtest_score_bands
@@ -66,7 +66,7 @@ def forecast_precinct_turnout(
     mean_rate = bands.agg(F.sum("positives") / F.sum("records")).scalar()
     registered = _scores(spark, data_dir, spec).where(F.col("registered_on") <= spec.today)
     return (
-        attach(registered.withColumn("band", score_band()), bands, ["band"])
+        attach(registered.withColumn("band", score_band()), sized(bands), ["band"])
         .withColumn("chance", F.coalesce("actual_rate", mean_rate))
         .groupBy("county_id", "precinct")
         .agg(
@@ -124,7 +124,7 @@ def score_percentiles(spark: SparkSession, data_dir: str, *, spec: ScoringSpec =
     by_county = shares.where("NOT overall").selectExpr(
         "county_id", "normalized_turnout", "share AS county_percentile"
     )
-    percentiles = materialize(attach(by_county, overall, ["normalized_turnout"]))
+    percentiles = sized(materialize(attach(by_county, overall, ["normalized_turnout"])))
     ranked = attach(model.score(history), percentiles, ["county_id", "normalized_turnout"], "inner")
     return ranked.select(
         "record_id", "county_id", "normalized_turnout", "overall_percentile", "county_percentile"

@@ -17,7 +17,7 @@ from rollscore.operators.history import (
     turnout,
     with_history,
 )
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import sized
 from rollscore.operators.scoring import score_profiles
 from rollscore.sources.parameters import local_table
 from rollscore.sources.warehouse import ROLL, read_voters
@@ -128,7 +128,7 @@ def election_pair_transitions(
         spark, combinations(calendar.names, 2), "first_election string, second_election string"
     )
     counts = (
-        attach(pairs, seconds, pair, at_most=2 * len(calendar) ** 2)
+        pairs.join(sized(seconds, at_most=2 * len(calendar) ** 2), pair, "left")
         .groupBy(*pair)
         .agg(
             F.expr("sum(IF(first_vote = 1, voted, 0)) AS voted_both"),

@@ -2,10 +2,12 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollscore import score, score_sheet
-from rollscore.operators.relational import attach, attach_salted, is_hot, latest
+from rollscore.operators import relational
+from rollscore.operators.relational import attach, attach_salted, is_hot, latest, sized
 from rollscore.plans import scores, targeting
 from rollscore.sources.warehouse import ROLL, read_table
 from tests.compare import tuples_of
@@ -77,6 +79,13 @@ def test_scoring_generates_no_method_too_long_for_the_jvm_to_compile(spark, odd_
     assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
 
 
+@pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_up_to_a_counted_size(spark, monkeypatch, rows, join):
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", 10)
+    joined = attach(spark.range(100), sized(spark.range(rows).selectExpr("id", "-id")), ["id"])
+    assert join in described(executed_operators(joined))
+
+
 def test_a_hot_key_leaves_each_task_as_one_row(spark):
     rows = spark.range(0, 10_000, numPartitions=4).selectExpr("'hot' || id % 1 AS key", "id")
     assert rows_shuffled(executed_operators(latest(rows, ["key"], ["id"]))) == 4
