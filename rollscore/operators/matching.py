@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollscore.functions.dates import DateFormat
+from rollscore.functions.sql_text import array_of
 from rollscore.functions.voters import folded_name
-from rollscore.operators.relational import SALTS, evaluate_once, sized, with_shared_key
+from rollscore.operators.relational import SALTS, attach, evaluate_once, sized
 from rollscore.sources.folders import materialize
 
 # The birth date that clerks enter when they do not know it.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
 
+# Only records that agree in these columns, a block, can match.
 _BLOCK = ["born_on", "first"]
 # A last name with a wildcard in place of each letter, and with one in each gap between letters.
 # Two different names share such a key exactly if they are one edit apart.
@@ -31,7 +33,7 @@ def similar_registrations(records: DataFrame, dob_format: DateFormat) -> DataFra
     by equal keys rather than by comparing them all, so the work grows with the input and the true
     matches only: neither a common first name nor a much repeated record makes it quadratic.
     """
-    people = materialize(_with_namesakes(_named_people(records, dob_format)))
+    people = materialize(_with_possible_match(_named_people(records, dob_format)))
     side_a = people.selectExpr(*_BLOCK, *(f"{c} AS {c}_a" for c in people.drop(*_BLOCK).columns))
     person_a = [*_BLOCK, "last_a", "voter_id_a"]
     # Side a stays at one row per id until equal ids are ruled out, so copies never meet each other.
@@ -67,9 +69,20 @@ def _named_people(records: DataFrame, dob_format: DateFormat) -> DataFrame:
     )
 
 
-def _with_namesakes(people: DataFrame) -> DataFrame:
-    """Drop records that share their birth date and first name with no other, as most do."""
-    return with_shared_key(people, _BLOCK).where("shares_key").drop("shares_key")
+def _with_possible_match(people: DataFrame) -> DataFrame:
+    """Keep only the few records that share half of their last name with another of their block.
+
+    One edit leaves the first or the second half of the longer name as it is. A name can be the
+    longer or the shorter of a pair, so it has two halves for each of two lengths.
+    """
+    halves = [
+        f"xxhash64({', '.join(_BLOCK)}, {longer}, {half})"
+        for longer in ("length(last)", "(length(last) + 1)")
+        for half in (f"1, left(last, {longer} div 2)", f"2, right(last, ({longer} + 1) div 2)")
+    ]
+    keyed = people.withColumn("half", F.explode(F.expr(array_of(halves))))
+    shared = materialize(keyed.groupBy("half").count().where("count > 1").drop("count"))
+    return attach(keyed, sized(shared), ["half"], "semi").drop("half").distinct()
 
 
 def _like_names(people: DataFrame) -> DataFrame:

@@ -79,13 +79,12 @@ def score_selected_parties(
     tables = output_table(spark, output, "party-scores")
     faulty = _prepared(spark, data_dir, spec).where("problem IS NOT NULL")
     quarantined = tables.child("quarantine").publish(faulty).select("record_id")
-    sound = read_voters(spark, data_dir, spec).join(sized(quarantined), "record_id", "anti")
-    shown = score(sound, spec).withColumns(
-        {"year_of_birth": year_of_birth(spec), "effective_reg_date": effective_date_text(spec)}
-    )
-    return tables.child("scores").publish(
-        shown.select("record_id", "voter_id", "party", "year_of_birth", *SCORE_COLUMNS)
-    )
+    voters = read_voters(spark, data_dir, spec).withColumn("year_of_birth", year_of_birth(spec))
+    keep = ["record_id", spec.id_column, spec.party_column, "year_of_birth"]
+    sound = condense(voters, spec, keep).join(sized(quarantined), "record_id", "anti")
+    scored = score_condensed(materialize(sound), spec)
+    shown = scored.withColumn("effective_reg_date", effective_date_text(spec))
+    return tables.child("scores").publish(shown.select(*keep, *SCORE_COLUMNS))
 
 
 def weighted_votes_long(

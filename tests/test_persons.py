@@ -1,13 +1,15 @@
 """Linking ids into persons, and finding persons who registered twice."""
 
 import random
+from itertools import product
 
 import pytest
 
 from rollscore.operators.linking import LINKS_PER_CHUNK, resolve_persons
 from rollscore.plans.persons import match_duplicate_persons
+from rollscore.plans.persons_sql import MATCH_DUPLICATE_PERSONS
 from rollscore.sources.parameters import local_table
-from tests.compare import tuples_of
+from tests.compare import assert_matches_sql, tuples_of
 from tests.made_up import voter, warehouse
 
 
@@ -41,3 +43,14 @@ def test_last_names_match_if_one_edit_apart_and_copies_do_not_match_each_other(s
         *((a, b, 1) for a in (0, 1) for b in (2, 3, 4)),
         (2, 6, 1),
     ]
+
+
+def test_no_pair_of_short_names_is_missed_when_it_is_alone_in_its_block(spark, tmp_path):
+    names = ["".join(letters) for size in range(1, 6) for letters in product("a𝔸", repeat=size)]
+    voters = [
+        voter(2 * block + side, first_name=f"block {block}", last_name=name)
+        for block, pair in enumerate(product(names, repeat=2))
+        for side, name in enumerate(pair)
+    ]
+    data_dir = warehouse(tmp_path, voter_file=voters)
+    assert_matches_sql(match_duplicate_persons(spark, data_dir), MATCH_DUPLICATE_PERSONS, data_dir)
