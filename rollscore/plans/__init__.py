@@ -1,6 +1,6 @@
 """Batch jobs on the warehouse.
 
-Every job takes a session and the warehouse folder and returns a DataFrame. One that stores tables
+A job takes a session and the warehouse folder and returns a DataFrame. One that stores tables
 also takes ``output``, and without it writes to a new folder under ``spark.checkpoint.dir``.
 
 Each ``*_sql`` module states in plain DuckDB SQL what the jobs in the module beside it return. The

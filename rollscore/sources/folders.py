@@ -27,8 +27,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, folder_by: Sequence[str] = ()) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back.
 
-    This cuts the lineage in a way that survives lost executors. It also tells Spark the table's
-    true size, so that a later join broadcasts it if, and only if, it is small.
+    This cuts the lineage in a way that survives lost executors, and makes the table cheap to count
+    and to use several times.
     """
     spark, scope = rows.sparkSession, _scratch_folder.get()
     path = posixpath.join(scope, uuid.uuid4().hex) if scope else new_folder(spark, "scratch")
