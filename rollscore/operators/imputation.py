@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollscore.functions.sql_text import quote
 from rollscore.operators.history import profiles, with_history
 from rollscore.operators.relational import attach, sized
-from rollscore.operators.scoring import ScoreModel
+from rollscore.operators.scoring import ScoreModel, without_working_columns
 from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
@@ -76,9 +76,9 @@ def impute_rates(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataF
     The rate is the posterior mean for a recent registrant, and the observed rate for anyone else.
     Returns the rows and the priors that were used.
     """
-    history, counted, model = _fit_by_party(voters, spec)
+    scored, counted, _ = _score_by_party(voters, spec)
     priors = party_priors(counted, observed_rate())
-    rows = with_prior(model.score(history), priors)
+    rows = with_prior(scored, priors)
     return _with_estimate(rows, "imputed_turnout_rate", observed_rate(), F.col("n_voted")), priors
 
 
@@ -89,18 +89,24 @@ def impute_scores(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, Data
     for each election they were eligible for. A null score belongs to a cohort in which nobody
     earned a point, and is read as 0. Returns the rows and the priors that were used.
     """
-    history, counted, model = _fit_by_party(voters, spec)
+    scored, counted, model = _score_by_party(voters, spec)
     own_score = F.coalesce("normalized_turnout", F.lit(0.0))
     priors = party_priors(model.score(counted), own_score)
-    rows = with_prior(model.score(history), priors)
+    rows = with_prior(scored, priors)
     return _with_estimate(rows, "imputed_score", own_score, own_score * F.col("n_eligible")), priors
 
 
-def _fit_by_party(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataFrame, ScoreModel]:
-    """Count profiles per party, so that one scan serves both the score model and the priors."""
+def _score_by_party(
+    voters: DataFrame, spec: ScoringSpec
+) -> tuple[DataFrame, DataFrame, ScoreModel]:
+    """Return the scored voters, their profiles per party and the model.
+
+    The one scan that counts the profiles serves both the model and the priors.
+    """
     history = party_history(voters, spec)
     counted = _with_recent(materialize(profiles(history, spec.calendar, "party")), spec)
-    return history, counted, ScoreModel.fit_profiles(counted, spec.calendar)
+    model = ScoreModel.fit_profiles(counted, spec.calendar)
+    return without_working_columns(model.score(history), spec.calendar), counted, model
 
 
 def _with_recent(history: DataFrame, spec: ScoringSpec) -> DataFrame:

@@ -141,7 +141,12 @@ def score(
     """
     history = with_history(chosen_voters(voters, spec), spec)
     scored = ScoreModel.fit(history, spec.calendar, cohort, within).score(history)
-    return scored.drop("_weights", *Votes(spec.calendar).columns)
+    return without_working_columns(scored, spec.calendar)
+
+
+def without_working_columns(scored: DataFrame, calendar: Calendar) -> DataFrame:
+    """Drop from scored rows the weights and vote bits, which mean nothing outside the library."""
+    return scored.drop("_weights", *Votes(calendar).columns)
 
 
 def score_profiles(counted: DataFrame, calendar: Calendar) -> DataFrame:

@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from rollscore.sources.published import PublishedTable
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+# Settings by output mode, where the session leaves them open. State in the mode ``update`` has a
+# row per voter or record and belongs on disk; that in ``complete`` is bounded by the calendar.
+_STATE_SETTINGS = {
+    "update": {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    },
+    "complete": {"spark.sql.shuffle.partitions": "8"},
+    "append": {},
 }
 
 
@@ -45,11 +51,7 @@ def run_batches(
     table: PublishedTable,
     pace: Pace,
 ) -> None:
-    """Hand each micro-batch and its number to ``store_batch``, which must tolerate a replay.
-
-    The ``update`` mode is for state with a row per voter or record. Unless the session has chosen
-    a state store, that state is kept in RocksDB rather than on the executors' heaps.
-    """
+    """Hand each micro-batch and its number to ``store_batch``, which must tolerate a replay."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -57,7 +59,7 @@ def run_batches(
         .foreachBatch(store_batch)
         .trigger(**trigger)
     )
-    with _session_defaults(stream.sparkSession, _STATE_ON_DISK if output_mode == "update" else {}):
+    with _session_defaults(stream.sparkSession, _STATE_SETTINGS[output_mode]):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -69,11 +71,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Pass on each distinct row once, in the batch that first brings it. Needs ``update`` mode.
 
     A stream's ``dropDuplicates`` would send all copies of a row to one task. This merges them
-    before the shuffle, and knows a new row by its batch's timestamp, which a replay repeats.
+    before the shuffle. A row of the current batch is new if it was seen in no other, and a batch
+    is known by its timestamp, which a replay repeats.
     """
     stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.min("_batch").alias("_first_batch"))
-    return seen.where(F.col("_first_batch") == F.current_timestamp()).drop("_first_batch")
+    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch) = max(_batch) AS _new"))
+    return seen.where("_new").drop("_new")
 
 
 @contextmanager

@@ -42,6 +42,12 @@ def test_run_passes_options_to_a_job_and_stores_its_result(spark, tmp_path, outp
     assert tuples_of(PublishedTable(spark, output).read(), "rows_read", "rows_kept") == [(2, 1)]
 
 
+def test_watch_loads_what_has_arrived_and_shows_the_ledger(tmp_path, output, capsys):
+    made_up.write_files(tmp_path / "intake", FILES)
+    assert cli.main(["watch", str(tmp_path / "intake"), "--output", output]) == 0
+    assert "|a/1.csv|6|2|0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_jobs_are_listed_with_what_they_do(capsys):
     assert cli.main(["jobs"]) == 0
     assert "score_voter_file\n    Score every record" in capsys.readouterr().out
