@@ -31,7 +31,8 @@ def similar_registrations(records: DataFrame, dob_format: DateFormat) -> DataFra
 
     Last names are alike if they are at most one edit apart. Names are matched before records, and
     by equal keys rather than by comparing them all, so the work grows with the input and the true
-    matches only: neither a common first name nor a much repeated record makes it quadratic.
+    matches only: neither a common first name nor a much repeated record makes it quadratic. Each
+    record has a ``salt``, which spreads those of one name or id over many tasks.
     """
     people = materialize(_with_possible_match(_named_people(records, dob_format)))
     side_a = people.selectExpr(*_BLOCK, *(f"{c} AS {c}_a" for c in people.drop(*_BLOCK).columns))
@@ -41,7 +42,6 @@ def similar_registrations(records: DataFrame, dob_format: DateFormat) -> DataFra
         side_a.groupBy(*person_a)
         .agg(F.collect_set("salt_a").alias("salts_a"))
         .join(_like_names(people), [*_BLOCK, "last_a"])
-        .withColumn("salt", F.explode("salts"))
         .join(people.hint("merge"), [*_BLOCK, "last", "salt"])
         .where("IF(name_edits = 0, voter_id_a < voter_id, voter_id_a != voter_id)")
         .withColumn("salt_a", F.explode("salts_a"))
@@ -86,7 +86,7 @@ def _with_possible_match(people: DataFrame) -> DataFrame:
 
 
 def _like_names(people: DataFrame) -> DataFrame:
-    """Return each pair of like last names once, with the salts that the second one's records have.
+    """Return each pair of like last names, once for every ``salt`` of the second one's records.
 
     A name is paired with itself only if several ids bear it.
     """
@@ -99,7 +99,8 @@ def _like_names(people: DataFrame) -> DataFrame:
     same = names.where("several_ids").selectExpr(
         *_BLOCK, "last AS last_a", "last", "salts", "0 AS name_edits"
     )
-    return sized(materialize(same.unionByName(_one_edit_apart(names))))
+    pairs = same.unionByName(_one_edit_apart(names))
+    return sized(materialize(pairs.withColumn("salt", F.explode("salts")).drop("salts")))
 
 
 def _one_edit_apart(names: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from rollscore.sources.published import output_table
 from rollscore.sources.warehouse import BALLOT_ELECTIONS, ROLL, calendar_of, read_table
 from rollscore.spec import ScoringSpec
 
-# Sketches of 2**14 buckets have a standard error of 0.8%, and are exact for small groups.
+# Sketches of 2**14 buckets have a standard error of 0.8%, and less for small groups.
 SKETCH_BITS = 14
 
 
@@ -112,7 +112,9 @@ def rescore_after_new_elections(
     voters = tables.child("voter_file").publish(extended)
     longer = spec.with_calendar(Calendar([*spec.calendar, *added]))
     condensed = materialize(condense(voters, longer, ["record_id"]))
-    both = with_scores(condensed, longer, previous_score=spec.calendar, score=longer.calendar)
+    both = with_scores(
+        condensed, longer, previous_score=spec.calendar, normalized_turnout=longer.calendar
+    )
     rows = both.select("record_id", *SCORE_COLUMNS, "previous_score")
     return tables.child("scores").publish(rows)
 

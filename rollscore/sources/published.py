@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 import uuid
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rollscore.sources.folders import escape_glob, glob, new_folder
 
+log = logging.getLogger(__name__)
+
 # Standard CSV: a header, inner quotes doubled and spaces kept.
 _CSV_OPTIONS = {
     "header": True,
@@ -79,6 +82,7 @@ class PublishedTable:
             raise FileExistsError(f"version {version} of {self.path} is already published")
         folder = posixpath.join(self.path, f"v{version:08d}-{uuid.uuid4().hex[:12]}")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        log.info("published %s", folder)
         folders[version] = folder
         return folder
 
