@@ -7,25 +7,36 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from rollscore.functions.sql_text import quote, quote_all
+from rollscore.functions.sql_text import quote, quote_all, total
 from rollscore.sources.folders import materialize
 
-# The most rows that are broadcast. The tables concerned have a few short columns.
+# The most rows that are broadcast, and the most bytes that their values may hold.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 # A key with at least this share of all rows is hot, and its rows are spread over this many salts.
 HOT_SHARE = 0.01
 SALTS = 1024
 
 
 def sized(table: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Have a table broadcast in its next join if it has few enough rows, and shuffled if not.
+    """Have a table broadcast in its next join if it is small enough, and shuffled if not.
 
-    ``at_most`` is a bound on its rows that holds for any input. Without one they are counted, so
-    the table should be a stored one. Spark's own estimate, from compressed bytes, can be far off.
+    ``at_most`` is a bound, for any input, on the rows of a table of short values. Without one, rows
+    and bytes are counted, so the table should be a stored one. Spark's own estimate, from
+    compressed bytes, can be far off.
     """
-    rows = table.count() if at_most is None else at_most
-    return table.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+    if at_most is not None:
+        return table.hint("broadcast" if at_most <= BROADCAST_ROWS else "merge")
+    widths = [
+        f"nvl(octet_length(CAST({quote(field.name)} AS STRING)), 0L)"
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+        else "8"
+        for field in table.schema
+    ]
+    rows, size = table.selectExpr("count(*)", f"nvl(sum({total(widths)}), 0)").first()
+    return table.hint("broadcast" if rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES else "merge")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,13 +52,14 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 def is_hot(rows: DataFrame, key: str) -> Column:
-    """Return a condition that holds for every hot value of ``key``, and for a few others.
+    """Return a condition that holds for null, every hot value of ``key``, and a few others.
 
     They are found in one pass over that column, and are never more than ``1 / HOT_SHARE``.
     """
     key_hash = f"xxhash64({quote(key)})"
     (frequent,) = rows.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_SHARE).first()
-    return F.expr(f"{key_hash} IN ({', '.join(map(str, frequent))})" if frequent else "false")
+    listed = f"{key_hash} IN ({', '.join(map(str, frequent))})" if frequent else "false"
+    return F.expr(f"{quote(key)} IS NULL OR {listed}")
 
 
 def attach_salted(
