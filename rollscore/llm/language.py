@@ -24,7 +24,11 @@ MIN_MARGIN = 0.01
 
 # Texts are compressed in pieces. A long one would otherwise soon be its own best dictionary.
 _PIECE_BYTES = 4096
-_LEVEL = 5
+_LEVEL = 7
+# Without some filler that compresses well, a short text is stored raw under every dictionary.
+_FILLER = bytes(64)
+# ASCII digits and punctuation say more about a text's layout than about its language.
+_LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 _PREDICTION = "struct<lang_pred: string, score: double>"
 
 
@@ -68,7 +72,7 @@ class LanguageModel:
 def identify_languages(
     docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """Report ``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for every row, each judged alone.
+    """Report ``doc_id``, ``lang_pred``, ``score`` and ``rejected``, judging each row alone.
 
     The score, from 0 to 1, is the share of the runner-up's compressed bytes that the winner saves;
     a model of one language is held against no dictionary. Below ``min_margin`` the row is rejected,
@@ -100,7 +104,7 @@ def _predict(dictionaries: Mapping[str, bytes], texts: list[bytes]) -> list[tupl
         if not compressors or not any(map(str.isalpha, text)):
             predictions.append((UNDETERMINED, 0.0))
             continue
-        data = text.encode()
+        data = f" {text} ".encode()
         (best, language), *others = sorted(
             (_compressed_size(data, compressor), name) for name, compressor in compressors.items()
         )
@@ -110,7 +114,7 @@ def _predict(dictionaries: Mapping[str, bytes], texts: list[bytes]) -> list[tupl
 
 
 def _folded(text: bytes) -> str:
-    return text.decode(errors="replace").lower()
+    return b" ".join(text.translate(_LETTERS_ONLY).split()).decode(errors="replace").lower()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -130,5 +134,5 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _compressed_size(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
-    starts = range(0, len(data), _PIECE_BYTES)
-    return sum(len(compressor.compress(data[start : start + _PIECE_BYTES])) for start in starts)
+    pieces = (data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES))
+    return sum(len(compressor.compress(piece + _FILLER)) for piece in pieces)
