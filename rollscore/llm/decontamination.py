@@ -147,8 +147,8 @@ class _Shard:
         for table in self.tables:
             for first, pattern in table.candidates(hashes):
                 text, length = words.owner[first], table.length
-                within_text = first + length <= words.offsets[text + 1]
-                if within_text and words.spelled(first, length) == self.words.spelled(pattern, length):
+                equal = words.spelled(first, length) == self.words.spelled(pattern, length)
+                if equal and first + length <= words.offsets[text + 1]:
                     start = first - int(words.offsets[text])
                     spans[text].add((start, start + length))
                     items[text].add(self.ids[self.words.owner[pattern]])
@@ -182,7 +182,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int
 
 def _in_shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """Stream the items in lists of at most ``shard_bytes`` or one item. There is always a list."""
-    items = benchmark.where("text IS NOT NULL").selectExpr("CAST(item_id AS STRING)", "binary(text)")
+    items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "binary(text)")
     shard, size = [], 0
     for item_id, text in items.toLocalIterator():
         if shard and size + len(text) > shard_bytes:

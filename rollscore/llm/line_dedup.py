@@ -22,7 +22,7 @@ MIN_CHARS = 20
 def find_repeated_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """Report ``doc_id``, ``n_lines``, the numbers of the ``deleted`` lines from 0, and the new ``text``.
+    """Report ``doc_id``, ``n_lines``, the ``deleted`` lines counted from 0, and the new ``text``.
 
     Lines end at line feeds and are compared exactly. A run is a later copy if it also starts in a
     document with a smaller id, or further up in its own; so the first copy of every line stays.
@@ -33,11 +33,13 @@ def find_repeated_lines(
     return edited.select("row.doc_id", "n_lines", "deleted", "text")
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """Delete what ``find_repeated_lines`` finds, and drop the rows that this leaves blank."""
     edited = evaluate_once(_edit(docs, min_lines, min_chars), "text", "deleted")
     standing = edited.where((F.size("deleted") == 0) | F.col("text").rlike(r"\S"))
-    return standing.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return standing.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _edit(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:

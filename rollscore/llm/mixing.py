@@ -3,8 +3,8 @@
 A source whose target is 1.3 times its size owes each document one copy and a 30% chance of another.
 Independent coins would miss the target by chance. Here two documents at a time pool their expected
 words, and a coin moves them to one side until one of the two has a whole copy or none. Chances and
-the pooled total stay as they were. What is left undecided goes up a reduction tree, so that a source
-of any size is decided in small groups.
+the pooled total stay as they were. What is left undecided goes up a reduction tree, so that a
+source of any size is decided in small groups.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the ``cycle`` of weights out to the sources, in code point order with null last."""
     sources = ranked(docs.select("source").distinct(), F.asc_nulls_last("source"))
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
-    return sources.select("source", weights[(F.col("rank") % len(cycle)).cast("int")].alias("weight"))
+    turn = (F.col("rank") % len(cycle)).cast("int")
+    return sources.select("source", weights[turn].alias("weight"))
 
 
 def plan_mix(
@@ -46,8 +47,8 @@ def plan_mix(
 
     Sources share ``scale`` times all words by weight. No target exceeds ``max_copies`` times its
     source; the excess goes to the others. Each source ends within half a document of its target.
-    Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``copies`` and the
-    words ``taken``. The result depends on the rows and the seed, not on their order or partitions.
+    Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``copies`` and
+    the words ``taken``. The result depends on the rows and the seed, not on order or partitions.
 
     Null is a source like any other; one without a positive weight gets nothing, and repeated
     weights add up. A row without words is not taken. Rows that are equal in id, text and source
@@ -120,7 +121,8 @@ def _with_targets(
     sizes = documents.groupBy("source").agg(
         F.count("*").alias("documents"), F.expr("sum(size * rows) AS source_size")
     )
-    summed = weights.where("weight > 0").groupBy("source").agg(F.expr("sum(double(weight)) AS weight"))
+    positive = weights.where("weight > 0")
+    summed = positive.groupBy("source").agg(F.expr("sum(double(weight)) AS weight"))
     sources = materialize(attach(sizes, summed, ["source"]).fillna(0.0, ["weight"]))
     ceiling = F.col("source_size").cast("double") * max_copies
 
@@ -129,7 +131,8 @@ def _with_targets(
     while True:
         is_full = F.col("weight") * level >= ceiling
         to_share = scale * F.sum("source_size") - F.sum(F.when(is_full, ceiling).otherwise(0))
-        (raised,) = sources.agg(F.try_divide(to_share, F.sum(F.when(~is_full, F.col("weight"))))).first()
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(to_share, open_weight)).first()
         if raised is None or raised <= level:
             break
         level = raised
@@ -137,7 +140,7 @@ def _with_targets(
 
 
 def _reduce(entries: DataFrame, reach: int) -> DataFrame:
-    """Pool the entries in nodes that stand for ``reach`` documents, leaving one ``undecided`` each."""
+    """Pool entries in nodes that stand for ``reach`` documents, leaving one ``undecided`` each."""
     lot = F.xxhash64("entry.lot", F.lit(reach))
     nodes = (
         entries.withColumn("entry", F.col("entry").withField("lot", lot))
@@ -163,7 +166,9 @@ def _pool(entries: Column, newcomer: Column) -> Column:
             loser.withField("expected", total - winner["words"]),
             winner.withField("expected", winner["words"].cast("double")),
         )
-        emptied = F.array(winner.withField("expected", total), loser.withField("expected", F.lit(0.0)))
+        emptied = F.array(
+            winner.withField("expected", total), loser.withField("expected", F.lit(0.0))
+        )
         return F.when(total >= winner["words"], filled).otherwise(emptied)
 
     holder_wins = coin * (most - least) < holder["expected"] - least

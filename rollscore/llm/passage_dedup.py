@@ -30,7 +30,10 @@ MIN_WORDS = 50
 PART_SUFFIXES = 32_768
 
 _DOCUMENT = "id long, digest long"
-_CUT = "struct<n_words: long, n_removed: long, spans: array<struct<start: long, end: long>>, text: string>"
+_CUT = """struct<
+    n_words: long, n_removed: long, spans: array<struct<start: long, end: long>>, text: string>"""
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,8 @@ def dedup_passages(
     """Remove every word in a run of ``min_words`` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words stand
-    between ASCII white space, and case counts. Returns ``doc_id``, ``n_words``, ``n_removed`` words,
-    their half-open word ranges ``spans``, and the ``text`` without them.
+    between ASCII white space, and case counts. Returns ``doc_id``, ``n_words``, ``n_removed``
+    words, their half-open word ranges ``spans``, and the ``text`` without them.
 
     A null id comes last, and rows equal in id and text are one document and get the same result.
     A null text has no words and stays null.
@@ -77,8 +80,9 @@ def dedup_passages(
     surroundings = attach(rows, wanted, KEY, "inner").mapInArrow(
         partial(_read_surroundings, shape), f"{sampled}, parts int, before binary, after binary"
     )
+    salt = F.pmod(F.hash(*KEY, "position"), "parts")
     found = (
-        surroundings.withColumn("part", F.xxhash64("seed", F.pmod(F.hash(*KEY, "position"), "parts")))
+        surroundings.withColumn("part", F.xxhash64("seed", salt))
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(
@@ -87,7 +91,8 @@ def dedup_passages(
         )
     )
     # Where a seed was sorted in several parts, each names its first copy of every passage.
-    copies = Window.partitionBy(F.coalesce("passage", F.xxhash64(*KEY, "start"))).orderBy(*KEY, "start")
+    place = [*KEY, "start"]
+    copies = Window.partitionBy(F.coalesce("passage", F.xxhash64(*place))).orderBy(*place)
     later = found.withColumn("copy", F.rank().over(copies)).where("passage IS NULL OR copy > 1")
     spans = later.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
     cut = text_function(_cut, _CUT)("text", "spans")
@@ -96,7 +101,7 @@ def dedup_passages(
     return edited.select("doc_id", "cut.n_words", "cut.n_removed", "cut.spans", text)
 
 
-def _sample_suffixes(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_suffixes(shape: _Shape, batches: _Batches) -> _Batches:
     """Yield the minimiser of every run of words as long as a passage; of equal ones, the first."""
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         words = Words(utf8(rows["text"]), AS_WRITTEN)
@@ -111,10 +116,11 @@ def _sample_suffixes(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterat
         owner = words.owner[chosen]
         position = (chosen - words.offsets[owner]).astype(np.int32)
         document = {name: rows[name].take(owner) for name in KEY}
-        yield pa.record_batch({**document, "seed": seeds[chosen].view(np.int64), "position": position})
+        seed = seeds[chosen].view(np.int64)
+        yield pa.record_batch({**document, "seed": seed, "position": position})
 
 
-def _read_surroundings(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_surroundings(shape: _Shape, batches: _Batches) -> _Batches:
     """Give each wanted suffix the words on both sides of its seed, nearest first; 0 is no word."""
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         words = Words(utf8(rows["text"]), AS_WRITTEN)
@@ -146,9 +152,7 @@ def _packed(matrix: np.ndarray) -> pa.Array:
     return rows.cast(pa.binary())
 
 
-def _find_copies(
-    shape: _Shape, part_suffixes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _find_copies(shape: _Shape, part_suffixes: int, batches: _Batches) -> _Batches:
     """Compare the suffixes of a few whole parts at a time."""
     held = []
     for batch in batches:
@@ -161,8 +165,8 @@ def _find_copies(
         yield from _compare(shape, pa.Table.from_batches(held))
 
 
-def _compare(shape: _Shape, suffixes: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Yield the later copies, and for split seeds the first copies with a hash of their ``passage``."""
+def _compare(shape: _Shape, suffixes: pa.Table) -> _Batches:
+    """Yield the later copies, and for split seeds the first ones with their ``passage`` hash."""
     place = [*KEY, "position"]
     in_order = suffixes.select(place).to_pandas().drop_duplicates().sort_values(place)
     suffixes = suffixes.take(in_order.index.to_numpy())
@@ -170,7 +174,9 @@ def _compare(shape: _Shape, suffixes: pa.Table) -> Iterator[pa.RecordBatch]:
     before, after = (_Side(seed, suffixes[name], shape.reach) for name in ("before", "after"))
     split = suffixes["parts"].to_numpy() > 1
 
-    def spans(rows: np.ndarray, start: np.ndarray, end: np.ndarray, passage: pa.Array) -> pa.RecordBatch:
+    def spans(
+        rows: np.ndarray, start: np.ndarray, end: np.ndarray, passage: pa.Array
+    ) -> pa.RecordBatch:
         document = {name: in_order[name].to_numpy()[rows] for name in KEY}
         return pa.record_batch({**document, "start": start, "end": end, "passage": passage})
 
@@ -200,8 +206,9 @@ class _Side:
         keys = np.hstack([seed.view(np.uint32).reshape(-1, 2), self.words])
         order = np.argsort(keys.view(f"V{keys.strides[0]}").ravel(), kind="stable")
         self.rank = np.argsort(order)
-        neighbours = keys[order]
-        self.lcp = np.logical_and.accumulate(neighbours[1:] == neighbours[:-1], axis=1).sum(axis=1) - 2
+        agreeing = np.logical_and.accumulate(np.diff(keys[order], axis=0) == 0, axis=1)
+        # The two halves of the seed come first, so different seeds give a negative length.
+        self.lcp = agreeing.sum(axis=1) - 2
 
     def intervals(self, length: int) -> np.ndarray:
         """Number the suffixes so that those alike in the seed and ``length`` words share a number."""

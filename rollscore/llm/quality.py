@@ -56,7 +56,9 @@ def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
     return counted.selectExpr("*", *ratios)
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DecisionList:
+def learn_rules(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DecisionList:
     """Learn rules for the documents whose ``quality`` is 0 in ``labels``.
 
     At most ``max_examples`` labelled ids are used, chosen by hash. Null ids and labels are passed

@@ -31,8 +31,8 @@ def is_held_out() -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how much of each document is quoted from the benchmark, and from which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

@@ -32,7 +32,7 @@ PLACE = [*KEY, "position"]
 class SuffixArray:
     """``suffixes`` has each suffix's ``PLACE``, ``length`` and ``rank``; equal ones share a rank.
 
-    ``levels`` holds, from short prefixes to long, the ranks of the ``parts`` that make up each rank.
+    ``levels`` holds, from short prefixes to long, the ranks of each rank's ``parts``.
     """
 
     suffixes: DataFrame
@@ -54,11 +54,11 @@ class SuffixArray:
         parts = [f"part_{number}" for number in range(2**doublings)]
         levels, span = [], 1
         while not levels or not levels[-1].where("tied").isEmpty():
-            ranks = [
-                F.when(F.col("length") > n * span, F.lead("rank", n * span).over(in_order)).alias(part)
+            ranks = {
+                part: F.when(F.col("length") > n * span, F.lead("rank", n * span).over(in_order))
                 for n, part in enumerate(parts)
-            ]
-            prefixes = materialize(suffixes.select(*PLACE, "length", *ranks))
+            }
+            prefixes = materialize(suffixes.withColumns(ranks).drop("rank"))
             span *= len(parts)
             tied = (F.count("*") > 1) & (F.max("length") > span)
             levels.append(ranked(prefixes.groupBy(*parts).agg(tied.alias("tied")), *parts))
@@ -107,7 +107,8 @@ class SuffixArray:
             pending, reach = scanned.where("open"), reach * _BLOCK_FAN_IN
         distinct = union_all([*settled, scanned])
         known = distinct.select("rank", F.struct(*PLACE).alias("first"), "repeat")
-        repeat = F.when(F.struct(*PLACE) == F.col("first"), F.col("repeat")).otherwise(F.col("length"))
+        is_first = F.struct(*PLACE) == F.col("first")
+        repeat = F.when(is_first, F.col("repeat")).otherwise(F.col("length"))
         return attach(self.suffixes, known, ["rank"]).select(*PLACE, repeat.alias("repeat"))
 
 

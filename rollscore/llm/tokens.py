@@ -85,14 +85,16 @@ class ChunkedEncoder:
         return next(shared, None)
 
     def _width(self, token: int) -> int:
-        """Return how many characters a token stands for; of a character's bytes, the first counts."""
+        """Return a token's length in characters; of a character's bytes, the first counts."""
         piece = self.model.id_to_piece(token)
         if self.model.is_byte(token):
             return int(int(piece[1:-1], 16) & 0xC0 != 0x80)
         return len(piece)
 
 
-def count_tokens(docs: DataFrame, encoder: ChunkedEncoder, limit: int = CONTEXT_TOKENS) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, encoder: ChunkedEncoder, limit: int = CONTEXT_TOKENS
+) -> DataFrame:
     """Report ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for every row, in one scan.
 
     Each row is counted alone, whatever its id. A null text is empty, and special strings inside a
