@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,12 @@ _ACCEPTS = {
     "%b": "|".join(month[:3] for month in _MONTHS),
     "%B": "|".join(_MONTHS),
     "%d": "3[01]|[12][0-9]|0?[1-9]",
+    "%e": "3[01]|[12][0-9]|[ 0]?[1-9]",
+    "%j": "36[0-6]|3[0-5][0-9]|[12][0-9]{2}|0?[1-9][0-9]|0{0,2}[1-9]",
+    "%U": "5[0-3]|[0-4]?[0-9]",
+    "%W": "5[0-3]|[0-4]?[0-9]",
+    "%w": "[0-6]",
+    "%u": "[1-7]",
     "%a": "|".join(weekday[:3] for weekday in _WEEKDAYS),
     "%A": "|".join(_WEEKDAYS),
     "%H": "2[0-3]|[01]?[0-9]",
@@ -34,18 +42,32 @@ _ACCEPTS = {
     "%p": "AM|PM",
     "%%": "%",
 }
-# The directives that decide the date. Weekday and time of day must fit, and are then ignored.
-_DATE_PARTS = {"%Y": "year", "%y": "year", "%m": "month", "%b": "month", "%B": "month", "%d": "day"}
+# What the directives for a locale's own forms mean in the C locale.
+_LOCALE_FORMS = {"%x": "%m/%d/%y", "%X": "%H:%M:%S", "%c": "%a %b %e %H:%M:%S %Y"}
+# The part of the date that each directive gives.
+_PARTS = {
+    **dict.fromkeys(["%Y", "%y"], "year"),
+    **dict.fromkeys(["%m", "%b", "%B"], "month"),
+    **dict.fromkeys(["%d", "%e"], "day"),
+    **dict.fromkeys(["%U", "%W"], "week"),
+    **dict.fromkeys(["%w", "%u", "%a", "%A"], "weekday"),
+    "%j": "day_of_year",
+}
+# What the directives for the time of day accept at midnight.
+_MIDNIGHT = {"%H": "0?0", "%I": "12", "%M": "0?0", "%S": "0?0", "%f": "0{1,6}", "%p": "AM"}
 # Two-digit years from 69 on belong to the twentieth century.
 _FIRST_YEAR_TOO_LATE = 2069
 
+Number = TypeVar("Number", int, Column)
+
 
 @dataclass(frozen=True)
 class DateFormat:
     """A date format such as ``%m/%d/%Y``.
 
     A text is valid if all of it fits the format and names a real day. Months and days may be
-    unpadded, names may be in any case, and an absent month or day is 1.
+    unpadded, names may be in any case, and an absent month or day is 1. The day may also be given
+    by its number in the year, or by week and weekday; beside a month, a weekday is ignored.
     """
 
     pattern: str
@@ -53,8 +75,12 @@ class DateFormat:
     def __post_init__(self) -> None:
         if unknown := [t for t in self._tokens if t.startswith("%") and t not in _ACCEPTS]:
             raise ValueError(f"date format {self.pattern!r} has unsupported directives {unknown}")
-        if len(set(self._parts)) < len(self._parts):
+        parts = set(self._parts)
+        ways = bool(parts & {"month", "day"}) + len(parts & {"week", "day_of_year"})
+        if len(parts) < len(self._parts) or ways > 1:
             raise ValueError(f"date format {self.pattern!r} gives a part of the date twice")
+        if "week" in parts and "weekday" not in parts:
+            raise ValueError(f"date format {self.pattern!r} gives a week but no weekday")
 
     def parse(self, column: str) -> Column:
         """Return the date in a text column; null where the text is null or not valid.
@@ -63,13 +89,15 @@ class DateFormat:
         own patterns are slower and accept other texts, such as signed years and the year 0.
         """
         group = {part: f"${number}" for number, part in enumerate(self._parts, start=1)}
+
+        def rewritten(template: str) -> Column:
+            return F.regexp_replace(quote(column), rf"(?is)\A(?:{self._regex()}\z|.*)", template)
+
         century = "20" if "%y" in self._tokens else ""
         year = century + group.get("year", "1900")
-        reordered = F.regexp_replace(
-            quote(column),
-            rf"(?is)\A(?:{self._regex}\z|.*)",
-            f"{year}-{group.get('month', '1')}-{group.get('day', '1')}",
-        )
+        reordered = rewritten(f"{year}-{group.get('month', '1')}-{group.get('day', '1')}")
+        if "%e" in self._tokens:
+            reordered = F.replace(reordered, F.lit(" "))
         if "%b" in self._tokens:
             day = F.try_to_date(reordered, "yyyy-MMM-d")
         elif "%B" in self._tokens:
@@ -79,16 +107,44 @@ class DateFormat:
         if century:
             too_late = F.year(day) >= _FIRST_YEAR_TOO_LATE
             day = F.add_months(day, F.when(too_late, -12 * 100).otherwise(0))
-        return day
+
+        if "day_of_year" in group:
+            days = rewritten(group["day_of_year"]).try_cast("int") - 1
+        elif "week" in group:
+            spelled = F.lower(F.left(rewritten(group["weekday"]), F.lit(3)))
+            weekday = F.array_position(F.lit(self._weekdays), spelled).cast("int") - 1
+            days = self._days_to(rewritten(group["week"]).try_cast("int"), weekday, F.weekday(day))
+        else:
+            return day
+        later = F.date_add(day, days)
+        return F.when(F.dayofyear(later) == days + 1, later)
+
+    def first_whole_day(self, column: str) -> Column:
+        """Like ``parse``, but give the next day where the text has a time after midnight."""
+        if _MIDNIGHT.keys().isdisjoint(self._tokens):
+            return self.parse(column)
+        at_midnight = F.col(quote(column)).rlike(rf"(?is)\A{self._regex(_MIDNIGHT)}\z")
+        return F.date_add(self.parse(column), (~at_midnight).cast("int"))
 
     def read(self, text: str) -> date | None:
         """Return the date in one constant text, or ``None`` if it is not valid."""
-        if not re.fullmatch(self._regex, text, re.IGNORECASE | re.ASCII):
+        match = re.fullmatch(self._regex(), text, re.IGNORECASE | re.ASCII)
+        if not match:
             return None
+        texts = dict(zip((token for token in self._tokens if token in _PARTS), match.groups()))
+        plain = {t: value for t, value in texts.items() if _PARTS[t] in ("year", "month", "day")}
+        parts = dict(zip(self._parts, match.groups()))
         try:
-            return datetime.strptime(text, self.pattern).date()
-        except ValueError:
+            pattern = "/".join(plain).replace("%e", "%d")
+            day = datetime.strptime("/".join(plain.values()), pattern).date()
+            days = int(parts.get("day_of_year", 1)) - 1
+            if "week" in parts:
+                weekday = self._weekdays.index(parts["weekday"][:3].lower())
+                days = self._days_to(int(parts["week"]), weekday, day.weekday())
+            later = day + timedelta(days)
+        except (ValueError, OverflowError):
             return None
+        return later if later.year == day.year else None
 
     def write(self, day: date) -> str:
         """Return one constant date as zero-padded text."""
@@ -100,21 +156,31 @@ class DateFormat:
 
     @property
     def _tokens(self) -> list[str]:
-        return re.findall(r"%.?|[^%]+", self.pattern, re.DOTALL)
+        expanded = re.sub("%.", lambda match: _LOCALE_FORMS.get(match[0], match[0]), self.pattern)
+        return re.findall(r"%.?|[^%]+", expanded, re.DOTALL)
 
     @property
     def _parts(self) -> list[str]:
-        return [_DATE_PARTS[token] for token in self._tokens if token in _DATE_PARTS]
+        return [_PARTS[token] for token in self._tokens if token in _PARTS]
 
     @property
-    def _regex(self) -> str:
-        return "".join(map(_token_regex, self._tokens))
-
-
-def _token_regex(token: str) -> str:
-    if token in _DATE_PARTS:
-        return f"({_ACCEPTS[token]})"
-    return f"(?:{_ACCEPTS[token]})" if token in _ACCEPTS else re.escape(token)
+    def _weekdays(self) -> list[str]:
+        """How the weekdays begin in this format, from Monday on and in lower case."""
+        if "%w" in self._tokens or "%u" in self._tokens:
+            return list("1234560" if "%w" in self._tokens else "1234567")
+        return [weekday[:3].lower() for weekday in _WEEKDAYS]
+
+    def _days_to(self, week: Number, weekday: Number, new_year_weekday: Number) -> Number:
+        """Count the days from 1 January. Week 1 starts on the year's first Sunday, or Monday."""
+        shift = int("%U" in self._tokens)
+        return (7 - (new_year_weekday + shift)) % 7 + 7 * (week - 1) + (weekday + shift) % 7
+
+    def _regex(self, narrowed: Mapping[str, str] | None = None) -> str:
+        accepts = {**_ACCEPTS, **(narrowed or {})}
+        return "".join(
+            f"({'' if t in _PARTS else '?:'}{accepts[t]})" if t in accepts else re.escape(t)
+            for t in self._tokens
+        )
 
 
 US_DATE = DateFormat("%m/%d/%Y")

@@ -40,8 +40,9 @@ def registration_date(spec: ScoringSpec) -> Column:
 
     A missing date stands for today's date in ISO notation, read in the file's own format. In an
     ISO file such a voter can still become eligible through their history; elsewhere they cannot.
+    Whoever registered at a time after midnight counts from the next day.
     """
-    parsed = spec.reg_date_format.parse(spec.reg_date_column)
+    parsed = spec.reg_date_format.first_whole_day(spec.reg_date_column)
     assumed = spec.reg_date_format.read(spec.today.isoformat())
     if assumed is None:
         return parsed

@@ -15,7 +15,12 @@ from rollscore.elections import Calendar, PerElection
 from rollscore.functions.cells import is_one_of, is_recorded
 from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote_all, struct_of, text_literal
-from rollscore.functions.voters import effective_date, elections_since, registration_date
+from rollscore.functions.voters import (
+    effective_date,
+    effective_date_text,
+    elections_since,
+    registration_date,
+)
 from rollscore.operators.relational import evaluate_once
 from rollscore.spec import ScoringSpec
 
@@ -64,6 +69,12 @@ def with_eligibility(dated: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def eligibility(voters: DataFrame, spec: ScoringSpec, keep: Sequence[str]) -> DataFrame:
+    """Return ``keep``, the ``effective_reg_date`` in the file's own format, and ``n_eligible``."""
+    written = effective_date_text(spec).alias("effective_reg_date")
+    return with_history(voters, spec).select(*quote_all(keep), written, "n_eligible")
+
+
 def profile_columns(calendar: Calendar) -> list[str]:
     """Return the columns of a history on which a score depends: the voter's profile."""
     return ["effective_reg_date", "n_eligible", "n_voted", *Votes(calendar).columns]

@@ -1,6 +1,6 @@
 """Dates are read strictly, and alike in Spark and in Python."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from hypothesis import given, settings
@@ -37,6 +37,14 @@ CASES = {
     "%Y%m%d": {"19801102": date(1980, 11, 2), "19801302": None},
     "%B %d, %Y": {"may 5, 2001": date(2001, 5, 5), "May  5, 2001": None},
     "%d.%m.%Y %H:%M": {"2.1.1980 23:59": date(1980, 1, 2), "2x1x1980 23:59": None},
+    "%Y-%j": {
+        "2024-366": date(2024, 12, 31),
+        "2024-5": date(2024, 1, 5),
+        **dict.fromkeys(["2023-366", "2024-000", "9999-366"]),
+    },
+    "%Y %U %w": {"2024 42 2": date(2024, 10, 22), **dict.fromkeys(["2024 00 0", "2024 53 0"])},
+    "%x": {"10/22/24": date(2024, 10, 22), "1/2/69": date(1969, 1, 2), "1/2/1969": None},
+    "%c": {"Wed Oct  2 10:00:00 2024": date(2024, 10, 2), "Wed Oct  2 25:00:00 2024": None},
 }
 
 
@@ -58,12 +66,21 @@ def test_spark_agrees_with_the_standard_library(spark, texts):
     assert parsed(spark, US_DATE, texts) == {t: read_date(t, US_DATE.pattern) for t in texts}
 
 
+@pytest.mark.parametrize("pattern", ["%y%j", "%Y %U %w", "%Y-%W-%u", "%A, week %W of %Y", "%c"])
+def test_every_day_of_every_kind_of_year_reads_back(spark, pattern):
+    date_format = DateFormat(pattern)
+    days = (date(2000, 1, 1) + timedelta(number) for number in range(28 * 366))
+    expected = {day.strftime(pattern): day for day in days}
+    assert {text: date_format.read(text) for text in expected} == expected
+    assert parsed(spark, date_format, expected) == expected
+
+
 @given(st.dates())
 def test_a_written_date_reads_back(day):
     assert US_DATE.read(US_DATE.write(day)) == day
 
 
-@pytest.mark.parametrize("pattern", ["%Q", "%Y-%", "%Y/%y", "%m %b"])
+@pytest.mark.parametrize("pattern", ["%Q", "%Y-%", "%Y/%y", "%m %b", "%Y %U", "%Y %j %d"])
 def test_an_unusable_format_is_refused(pattern):
     with pytest.raises(ValueError, match="date format"):
         DateFormat(pattern)
