@@ -86,23 +86,28 @@ def vote_inputs(voters: DataFrame, spec: ScoringSpec, election: Election, kind:
     )
 
 
-def fit_vote_model(examples: DataFrame) -> PipelineModel:
-    """Learn ``voted`` from ``vote_inputs``.
+def vote_training_rows(examples: DataFrame) -> DataFrame:
+    """Merge equal ``vote_inputs`` into rows whose ``weight`` is their number of records.
 
-    Examples weigh as much as their different voters, or one much copied record would decide the
-    model. A county in which nobody voted has lost its upload. Learning from it would write off
-    all its voters, so it is left out.
+    A county in which nobody voted has lost its upload. Its rows put that down to ``lost_upload``
+    and not to the county, so that its voters are not written off in the next election.
     """
-    voters = F.approx_count_distinct(F.xxhash64("voter_id"), rsd=0.1)
     labelled = examples.groupBy(*_VOTE_INPUTS, F.expr("double(voted) AS label"))
-    cells = materialize(labelled.agg(voters.alias("weight")))
-    reporting = cells.where("label = 1").select("county").distinct()
-    return _fit(LogisticRegression(), attach(cells, reporting, ["county"], "semi"), _VOTE_INPUTS)
+    cells = materialize(labelled.agg(F.count("*").alias("weight")))
+    uploads = cells.groupBy("county").agg(F.expr("4 * int(max(label) = 0) AS lost_upload"))
+    marked = attach(cells, uploads, ["county"])
+    return marked.withColumn("county", F.expr("IF(lost_upload = 0, county, NULL)"))
+
+
+def fit_vote_model(examples: DataFrame) -> PipelineModel:
+    """Learn ``voted`` from all ``vote_inputs``."""
+    return _fit(LogisticRegression(), vote_training_rows(examples), (*_VOTE_INPUTS, "lost_upload"))
 
 
 def predict_vote(model: PipelineModel, voters: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a vote to ``vote_inputs``."""
-    return model.transform(voters).withColumn("probability", vector_to_array("probability")[1])
+    """Add the ``probability`` of a vote to ``vote_inputs``, supposing that no upload gets lost."""
+    predicted = model.transform(voters.withColumn("lost_upload", F.lit(0)))
+    return predicted.withColumn("probability", vector_to_array("probability")[1])
 
 
 def _log_odds(votes: Votes, elections: Calendar) -> str:
