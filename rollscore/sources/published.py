@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from rollscore.sources.folders import escape_glob, glob, new_folder
+from rollscore.sources.folders import escape_glob, glob, locate, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,20 +29,27 @@ class PublishedTable:
     """A folder of numbered versions, of which readers see only those that Spark finished.
 
     Every write goes to a new subfolder, ``v<number>-<token>``, and counts once it holds Spark's
-    ``_SUCCESS`` marker. Nothing is overwritten or deleted, so the last finished version stays
-    readable whatever happens to a later write.
+    ``_SUCCESS`` marker. Nothing is overwritten, so the last finished version stays readable
+    whatever happens to a later write.
 
     An instance lists the folder once and then keeps track of its own writes. A table has one
     writer at a time; open it anew to see what another process has published.
+
+    With ``keep_versions``, for a table that each version replaces, the instance removes all but
+    that many of the versions that it published itself. It never removes any that it found.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None) -> None:
+        if keep_versions is not None and keep_versions < 2:
+            raise ValueError("keep at least two versions: the one before may still be read")
         self.spark = spark
         self.path = path
+        self.keep_versions = keep_versions
+        self._own_versions: list[int] = []
 
     def child(self, name: str) -> PublishedTable:
         """Return the table in a subfolder."""
-        return PublishedTable(self.spark, posixpath.join(self.path, name))
+        return PublishedTable(self.spark, posixpath.join(self.path, name), self.keep_versions)
 
     @property
     def versions(self) -> list[int]:
@@ -64,9 +71,11 @@ class PublishedTable:
         chosen = self.versions if versions is None else versions
         return self.spark.read.parquet(*(escape_glob(self.folder(version)) for version in chosen))
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def publish(
+        self, rows: DataFrame, version: int | None = None, folder_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write ``rows`` as Parquet, by default as the next version, and return the stored rows."""
-        folder = self._save(rows.write.format("parquet"), version)
+        folder = self._save(rows.write.format("parquet").partitionBy(*folder_by), version)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
     def publish_csv(self, rows: DataFrame, folder_by: Sequence[str] = ()) -> DataFrame:
@@ -84,6 +93,10 @@ class PublishedTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
         log.info("published %s", folder)
         folders[version] = folder
+        self._own_versions.append(version)
+        if self.keep_versions and len(self._own_versions) > self.keep_versions:
+            file_system, outdated = locate(self.spark, folders.pop(self._own_versions.pop(0)))
+            file_system.delete(outdated, True)
         return folder
 
     @cached_property
@@ -93,6 +106,8 @@ class PublishedTable:
         return {int(match["version"]): match["folder"] for match in matches}
 
 
-def output_table(spark: SparkSession, output: str | None, label: str) -> PublishedTable:
+def output_table(
+    spark: SparkSession, output: str | None, label: str, keep_versions: int | None = None
+) -> PublishedTable:
     """Return the table at ``output``; without one, a new table in the cluster's shared folder."""
-    return PublishedTable(spark, output or new_folder(spark, label))
+    return PublishedTable(spark, output or new_folder(spark, label), keep_versions)

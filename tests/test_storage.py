@@ -78,3 +78,12 @@ def test_upserts_read_the_same_before_and_after_a_snapshot(spark, output):
     assert dict(tuples_of(table.read())) == {"a": 1, "b": 1, None: 2}
     assert dict(tuples_of(table.read(before=1))) == {"a": 0, None: 0}
     assert dict(tuples_of(table.read(before=2, only=frames[2]))) == {None: 0}
+
+
+def test_retention_removes_only_the_versions_that_the_instance_published(spark, output):
+    PublishedTable(spark, output).publish(spark.range(1))
+    table = PublishedTable(spark, output, keep_versions=2)
+    for size in range(2, 6):
+        table.publish(spark.range(size))
+    assert table.versions == PublishedTable(spark, output).versions == [0, 3, 4]
+    assert table.read().count() == 5
