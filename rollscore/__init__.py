@@ -7,6 +7,7 @@ from rollscore.functions.dates import DateFormat
 from rollscore.operators.checks import Audit, audit
 from rollscore.operators.imputation import impute_rates, impute_scores
 from rollscore.operators.scoring import Grouping, ScoreModel, score, score_sheet
+from rollscore.plans.run_batches import RunOptions
 from rollscore.plans.runs import score_run
 from rollscore.sources.deliveries import CsvFolder, LineArchive
 from rollscore.sources.published import PublishedTable
@@ -22,6 +23,7 @@ __all__ = [
     "LineArchive",
     "PublishedTable",
     "RunConfig",
+    "RunOptions",
     "RunRefused",
     "ScoreModel",
     "ScoringSpec",

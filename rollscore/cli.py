@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from rollscore.errors import RunRefused
 from rollscore.jobs import JOBS
+from rollscore.plans.run_batches import COHORTS, RunOptions
 from rollscore.plans.runs import score_run
 from rollscore.sources.deliveries import CsvFolder
 from rollscore.sources.folders import scratch_scope
@@ -45,8 +46,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _score(arguments: argparse.Namespace) -> None:
     config, spark = arguments.config.read_text(encoding="utf-8"), _session()
     table = PublishedTable(spark, arguments.output)
+    options = RunOptions(arguments.cohort, arguments.impute, arguments.num_valid)
     with scratch_scope(spark):
-        score_run(CsvFolder(spark, arguments.root), config, arguments.today, table)
+        score_run(CsvFolder(spark, arguments.root), config, arguments.today, table, options)
     print(table.folder())
 
 
@@ -56,7 +58,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
         "spec": _spec_of(job, arguments),
         "today": arguments.today,
         "output": arguments.output,
-        "pace": Pace(interval=arguments.every),
+        "pace": Pace(interval=arguments.every, keep_versions=arguments.keep_versions),
     }
     options = {key: offered[key] for key in offered.keys() & inspect.signature(job).parameters}
     with scratch_scope(spark):
@@ -109,6 +111,19 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--root", default="s3a://", help="where buckets lie (default: %(default)s)")
     score.add_argument("--output", required=True, help="the folder of the scored table")
     score.add_argument("--today", default=date.today(), **today)
+    score.add_argument(
+        "--cohort",
+        choices=COHORTS,
+        default=RunOptions.cohort,
+        help="among whom scores are normalized (default: %(default)s)",
+    )
+    score.add_argument("--impute", action="store_true", help="add an estimated voting rate")
+    score.add_argument(
+        "--num-valid",
+        type=int,
+        default=RunOptions.num_valid,
+        help="impute for voters with fewer eligible elections (default: %(default)s)",
+    )
     score.set_defaults(command=_score)
 
     run = commands.add_parser("run", help="run a job on a warehouse folder")
@@ -119,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--parties", nargs="+", help="the parties to score or report on")
     run.add_argument("--min-eligible", type=int, help="the elections that make a voter established")
     run.add_argument("--every", **every)
+    run.add_argument("--keep-versions", type=int, help="how many of a stream's totals to keep")
     run.set_defaults(command=_run_job)
 
     watch = commands.add_parser("watch", help="load CSV files from a folder as they arrive")

@@ -9,7 +9,7 @@ from datetime import date
 from typing import Any
 
 from rollscore.elections import Calendar
-from rollscore.errors import BadConfig
+from rollscore.errors import BadConfig, RunWarning
 from rollscore.functions.dates import DateFormat
 from rollscore.spec import ScoringSpec
 
@@ -19,23 +19,27 @@ TEXT_SECTIONS = {
     "column_names": ("dob_field", "id_field", "party_field", "reg_date_field"),
     "formats": ("dob", "reg_date"),
 }
+# All keys that a run reads.
+KNOWN_KEYS = (*TEXT_SECTIONS, "vote_histories", "voted_values", "parties_included")
 # How a config writes the date of an election.
 ELECTION_DATE = DateFormat("%m-%d-%Y")
 
 
 @dataclass(frozen=True)
 class RunConfig:
-    """Which delivered files to score, and how."""
+    """Which delivered files to score and how, and ``warnings`` about the config itself."""
 
     bucket: str
     key_pattern: str
     spec: ScoringSpec
+    warnings: tuple[RunWarning, ...] = ()
 
     @classmethod
     def parse(cls, config: str | Mapping[str, Any], today: date) -> RunConfig:
         """Validate a config, given as JSON text or as a mapping, without touching any file.
 
-        Top-level keys that are not known are ignored.
+        A top-level key that is not known gives a warning. Its value, which may be a credential,
+        is not kept; access to storage is a matter of Spark's Hadoop settings.
 
         Raises:
             BadConfig: With the key that is at fault.
@@ -56,7 +60,7 @@ class RunConfig:
             reg_date_format=_date_format(formats, "reg_date"),
             parties=_parties(document),
         )
-        return cls(location["bucket"], location["key_pattern"], spec)
+        return cls(location["bucket"], location["key_pattern"], spec, _warnings(document))
 
 
 def _decode(text: str) -> Mapping[str, Any]:
@@ -109,9 +113,17 @@ def _voted_values(document: Mapping[str, Any]) -> tuple[str | None, ...]:
     return tuple(value for value in values if value is None or isinstance(value, str))
 
 
-def _parties(document: Mapping[str, Any]) -> tuple[str, ...] | None:
-    """An absent, null or empty list asks for no filter. Only texts can match a party."""
+def _parties(document: Mapping[str, Any]) -> tuple[str | None, ...] | None:
+    """An absent, null or empty list asks for no filter. A list without texts matches no party."""
     if document.get("parties_included") in (None, []):
         return None
     parties = _member(document, "parties_included", list)
-    return tuple(party for party in parties if isinstance(party, str))
+    return tuple(party for party in parties if isinstance(party, str)) or (None,)
+
+
+def _warnings(document: Mapping[str, Any]) -> tuple[RunWarning, ...]:
+    found = [RunWarning("unused_key", key) for key in document if key not in KNOWN_KEYS]
+    if not (parties := document.get("parties_included")):
+        kind = "no_party_list" if parties is None else "empty_party_list"
+        found.append(RunWarning(kind, "parties_included"))
+    return tuple(found)

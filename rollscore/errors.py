@@ -1,4 +1,18 @@
-"""Reasons for which a scoring run is refused."""
+"""Reasons for which a scoring run is refused, and findings that do not stop it."""
+
+from typing import NamedTuple
+
+
+class RunWarning(NamedTuple):
+    """Something that changes a run unnoticed: its kind, what it is about, and how many rows."""
+
+    warning: str
+    subject: str
+    affected: int | None = None
+
+    def __str__(self) -> str:
+        count = "" if self.affected is None else f", {self.affected} affected"
+        return f"{self.warning} ({self.subject}{count})"
 
 
 class RunRefused(ValueError):

@@ -1,42 +1,64 @@
-"""Checks on a voter file, and its preparation for scoring."""
+"""Checks on a voter file, and its preparation for scoring.
+
+Rows are compared by a 128-bit digest of the columns that scoring reads, so that finding copies
+shuffles a few numbers per row.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rollscore import errors
-from rollscore.elections import Calendar
 from rollscore.functions.election_sets import Votes
-from rollscore.functions.sql_text import array_of, quote_all, text_literal
+from rollscore.functions.sql_text import array_of, quote, quote_all
 from rollscore.functions.voters import has_bad_dob, year_of_birth
 from rollscore.operators.history import profile_columns, with_history
-from rollscore.operators.relational import evaluate_once, sized, with_shared_key
-from rollscore.operators.scoring import ScoreModel
+from rollscore.operators.relational import SALTS, evaluate_once, union_all
+from rollscore.operators.scoring import Grouping, ScoreModel
 from rollscore.operators.selection import keep_parties, party_is_kept, require_columns
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
 log = logging.getLogger(__name__)
 
+_DIGEST = ("_digest_0", "_digest_1")
+
 
 @dataclass(frozen=True)
 class Audit:
     """What a voter file holds that stands in the way of scoring it.
 
-    Everything but ``rows_read`` is about the rows that the party filter keeps.
+    Everything but ``rows_read`` is about the rows that the party filter keeps. ``eligible`` and
+    ``voted`` count them for each election, in calendar order.
     """
 
     rows_read: int
     rows_kept: int
     surplus_copies: int
     bad_dobs: int
-    no_eligible_voter: Sequence[str]
-    zero_turnout: Sequence[str]
+    bad_reg_dates: int
+    eligible: Mapping[str, int]
+    voted: Mapping[str, int]
+
+    @property
+    def no_eligible_voter(self) -> list[str]:
+        """The elections for which nobody was eligible."""
+        return [name for name, eligible in self.eligible.items() if not eligible]
+
+    @property
+    def zero_turnout(self) -> list[str]:
+        """The elections in which nobody voted, although some could have."""
+        return [name for name, voted in self.voted.items() if self.eligible[name] and not voted]
+
+    @property
+    def weights(self) -> list[float]:
+        """The share of each election's eligible voters who stayed away; 0 if there are none."""
+        return [1 - self.voted[name] / n if n else 0.0 for name, n in self.eligible.items()]
 
     def faults(self) -> list[errors.RunRefused]:
         """Return the reasons to refuse the file, the most basic first."""
@@ -64,8 +86,8 @@ class Audit:
         """Return the same findings with other names for the elections."""
         return replace(
             self,
-            no_eligible_voter=[names[name] for name in self.no_eligible_voter],
-            zero_turnout=[names[name] for name in self.zero_turnout],
+            eligible={names[name]: count for name, count in self.eligible.items()},
+            voted={names[name]: count for name, count in self.voted.items()},
         )
 
 
@@ -75,115 +97,145 @@ def audit(voters: DataFrame, spec: ScoringSpec) -> Audit:
     Raises:
         MissingColumns: If the file lacks a column of the spec.
     """
-    return Audit(**audit_table(voters, spec).first().asDict())
-
-
-def audit_table(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Return what ``audit`` finds as a table of one row."""
-    return _findings(_audited_profiles(voters, spec), spec.calendar)
+    return audits([(audited_profiles(voters, spec), spec)])[0]
 
 
 def audit_and_fit(voters: DataFrame, spec: ScoringSpec) -> tuple[Audit, ScoreModel]:
     """Check a voter file and, from the same scan, fit a model to the rows of the spec's parties."""
-    audited = materialize(_audited_profiles(voters, spec))
-    findings = Audit(**_findings(audited, spec.calendar).first().asDict())
-    return findings, ScoreModel.fit_profiles(audited.where("_kept"), spec.calendar)
+    audited = materialize(audited_profiles(voters, spec))
+    (findings,) = audits([(audited, spec)])
+    return findings, fit_audited(audited, spec, findings)
 
 
-def report_party_filter(voters: DataFrame, spec: ScoringSpec, subject: str) -> None:
-    """Log the row counts before and after the party filter, from the party column alone."""
-    counts = voters.agg(F.count("*"), F.count_if(F.expr(party_is_kept(spec))))
-    rows_read, rows_kept = counts.first()
-    _log_counts(subject, rows_read, rows_kept)
-    if rows_kept == 0:
-        log.warning("%s: no row is left for the parties %s", subject, spec.parties)
+def audited_profiles(voters: DataFrame, spec: ScoringSpec, *by: str) -> DataFrame:
+    """Count the records and faults of each profile, party and value of ``by``, in one scan.
+
+    The table serves any party list, since copies are of the same party.
+    """
+    require_columns(voters.columns, spec.columns)
+    history = with_history(with_fault_marks(voters, spec), spec)
+    marked = history.withColumn("_bad_reg_date", F.isnull("registered_on"))
+    groups = [spec.party_column, "_bad_reg_date", *profile_columns(spec.calendar), *by]
+    return count_faults(marked, list(dict.fromkeys(groups)))
+
+
+def audits(files: Sequence[tuple[DataFrame, ScoringSpec]]) -> list[Audit]:
+    """Sum up several ``audited_profiles``, each for the parties of its spec, in one aggregate."""
+    if not files:
+        return []
+    rows = union_all(
+        audited.selectExpr(
+            f"{number} AS file",
+            "records",
+            f"int({party_is_kept(spec)}) AS kept",
+            "surplus_copies",
+            "bad_dobs",
+            "int(_bad_reg_date) * records AS bad_reg_dates",
+            f"{array_of(map(Votes(spec.calendar).cleaned, spec.calendar), 'INT')} AS cleaned",
+        )
+        for number, (audited, spec) in enumerate(files)
+    )
+    elections = range(max(len(spec.calendar) for _, spec in files))
+
+    def per_election(test: str) -> str:
+        sums = (f"sum(IF(get(cleaned, {n}) {test}, kept * records, 0))" for n in elections)
+        return array_of(sums, "BIGINT")
+
+    counts = ("records", "surplus_copies", "bad_dobs", "bad_reg_dates")
+    sums = ["sum(records)", *(f"sum(kept * {count})" for count in counts)]
+    measures = map(F.expr, [*sums, per_election(">= 0"), per_election("= 1")])
+    totals = {number: found for number, *found in rows.groupBy("file").agg(*measures).collect()}
+    nothing, found = [*[0] * len(sums), *[[0] * len(elections)] * 2], []
+    for number, (_, spec) in enumerate(files):
+        *figures, eligible, voted = totals.get(number, nothing)
+        names = spec.calendar.names
+        found.append(Audit(*figures, dict(zip(names, eligible)), dict(zip(names, voted))))
+    return found
+
+
+def fit_audited(
+    audited: DataFrame, spec: ScoringSpec, findings: Audit, cohort: Grouping | None = None
+) -> ScoreModel:
+    """Fit a model to the spec's parties in ``audited_profiles``, given what their audit found."""
+    kept = keep_parties(audited, spec)
+    return ScoreModel.fit_maxima(kept, spec.calendar, findings.weights, cohort)
 
 
-def versions_of_repeated_ids(records: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Group the records whose id repeats by all columns that scoring reads.
+def versions(records: DataFrame, spec: ScoringSpec, shown: Sequence[str]) -> DataFrame:
+    """Group the records that agree in all columns that scoring reads.
 
-    Gives each group's ``copies``, ``first_record_id`` and ``last_record_id``. Ids that do not
-    repeat may be among them.
+    Gives each group's columns ``shown``, ``copies``, ``first_record_id`` and ``last_record_id``.
     """
-    return _versions(with_shared_key(records, [spec.id_column]), spec)
+    return (
+        records.withColumns(_digest(spec))
+        .groupBy(*_DIGEST, *quote_all(shown))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("record_id").alias("first_record_id"),
+            F.max("record_id").alias("last_record_id"),
+        )
+        .drop(*_DIGEST)
+    )
 
 
-def prepare(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Keep the needed columns and chosen parties; add ``year_of_birth`` and ``problem``.
+def prepare(
+    voters: DataFrame, spec: ScoringSpec, store: Callable[[DataFrame], DataFrame], subject: str
+) -> DataFrame:
+    """Store the needed columns of the chosen parties, with ``year_of_birth`` and ``problem``.
 
     ``problem`` is ``duplicate`` for all but the first of several copies, else ``bad_dob`` for an
-    invalid birth date, else null.
+    invalid birth date, else null. The row counts are logged. The file is scanned twice.
     """
     columns = ["record_id", *spec.columns]
     require_columns(voters.columns, columns)
-    kept = keep_parties(voters.select(*quote_all(columns)), spec)
-    marked = with_shared_key(kept, [spec.id_column])
-    # Originals are joined back by record id, so that a much copied row makes no hot key.
-    originals = _versions(marked, spec).selectExpr("first_record_id AS record_id", "1 AS _original")
-    joined = marked.join(sized(materialize(originals)), "record_id", "left")
+    needed, reading = voters.select(*quote_all(columns)), Observation()
+    # Every row has a salt, so that a much copied one makes no hot key in either step.
+    keys = {**_digest(spec), "_salt": F.pmod(F.hash("record_id"), F.lit(SALTS))}
+    all_salts = Window.partitionBy(*_DIGEST)
+    originals = (
+        keep_parties(needed, spec)
+        .withColumns(keys)
+        .groupBy(*keys)
+        .agg(F.min("record_id").alias("_first"), F.max("record_id").alias("_last"))
+        .withColumn("_first", F.min("_first").over(all_salts))
+        .where("_first < _last")
+    )
+    kept = keep_parties(needed.observe(reading, F.count("*").alias("rows")), spec)
+    joined = kept.withColumns(keys).join(originals, list(keys), "left")
     problem = """
-        CASE WHEN shares_key AND _original IS NULL THEN 'duplicate'
+        CASE WHEN record_id > _first THEN 'duplicate'
              WHEN year_of_birth IS NULL THEN 'bad_dob' END"""
     dated = evaluate_once(joined, year_of_birth=year_of_birth(spec))
-    return dated.selectExpr(*quote_all(columns), "year_of_birth", f"{problem} AS problem")
+    stored = store(dated.selectExpr(*quote_all(columns), "year_of_birth", f"{problem} AS problem"))
+    if rows_kept := stored.count():
+        _log_counts(subject, reading.get["rows"], rows_kept)
+    else:
+        # Spark drops a plan that turns out empty, and what it observed with it.
+        _log_counts(subject, voters.count(), 0)
+        log.warning("%s: no row is left for the parties %s", subject, spec.parties)
+    return stored
 
 
 def with_fault_marks(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Add what ``count_faults`` needs to know of each row."""
-    version = f"IF(shares_key, struct({', '.join(quote_all(spec.columns))}), NULL)"
-    versioned = with_shared_key(voters, [spec.id_column]).withColumn("_version", F.expr(version))
-    return evaluate_once(versioned, _bad_dob=has_bad_dob(spec))
+    return evaluate_once(voters, _bad_dob=has_bad_dob(spec), **_digest(spec))
 
 
 def count_faults(marked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count ``records``, ``surplus_copies`` and ``bad_dobs`` by values that all copies share.
-
-    Rows that are alone with their id have no version, so they are added up before the shuffle.
-    """
-    versions = marked.groupBy(*by, "_bad_dob", "_version").agg(F.count("*").alias("_copies"))
-    return versions.groupBy(*by).agg(
+    """Count ``records``, ``surplus_copies`` and ``bad_dobs`` by values that all copies share."""
+    groups = quote_all(by)
+    copies = marked.groupBy(*_DIGEST, *groups, "_bad_dob").agg(F.count("*").alias("_copies"))
+    return copies.groupBy(*groups).agg(
         F.expr("sum(_copies) AS records"),
-        F.expr("sum(IF(_version IS NULL, 0, _copies - 1)) AS surplus_copies"),
+        F.expr("sum(_copies - 1) AS surplus_copies"),
         F.expr("sum(IF(_bad_dob, _copies, 0)) AS bad_dobs"),
     )
 
 
-def _versions(marked: DataFrame, spec: ScoringSpec) -> DataFrame:
-    return (
-        marked.where("shares_key")
-        .groupBy(*quote_all(spec.columns))
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("record_id").alias("first_record_id"),
-            F.max("record_id").alias("last_record_id"),
-        )
-    )
-
-
-def _audited_profiles(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
-    require_columns(voters.columns, spec.columns)
-    marked = with_fault_marks(voters, spec).withColumn("_kept", F.expr(party_is_kept(spec)))
-    return count_faults(with_history(marked, spec), ["_kept", *profile_columns(spec.calendar)])
-
-
-def _findings(audited: DataFrame, calendar: Calendar) -> DataFrame:
-    votes = Votes(calendar)
-
-    def elections_whose_best_vote(test: str) -> str:
-        names = (
-            f"IF(max({votes.cleaned(e)}) FILTER (WHERE _kept) {test}, {text_literal(e.name)}, NULL)"
-            for e in calendar
-        )
-        return f"array_compact({array_of(names, 'STRING')})"
-
-    return audited.selectExpr(
-        "coalesce(sum(records), 0) AS rows_read",
-        "coalesce(sum(records) FILTER (WHERE _kept), 0) AS rows_kept",
-        "coalesce(sum(surplus_copies) FILTER (WHERE _kept), 0) AS surplus_copies",
-        "coalesce(sum(bad_dobs) FILTER (WHERE _kept), 0) AS bad_dobs",
-        f"{elections_whose_best_vote('IS NULL')} AS no_eligible_voter",
-        f"{elections_whose_best_vote('= 0')} AS zero_turnout",
-    )
+def _digest(spec: ScoringSpec) -> dict[str, Column]:
+    """Return two independent hashes of a row. They skip nulls, so each cell comes with a flag."""
+    cells = ", ".join(f"isnull({quote(name)}), {quote(name)}" for name in spec.columns)
+    return {name: F.expr(f"xxhash64({seed}, {cells})") for seed, name in enumerate(_DIGEST)}
 
 
 def _log_counts(subject: str, rows_read: int, rows_kept: int) -> None:

@@ -7,6 +7,8 @@ party. Where a party gives no usable prior, that of all established voters stand
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,15 @@ from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
+log = logging.getLogger(__name__)
+
 # A prior strength that is 0 but for floating-point noise must not pass as positive.
 _LEAST_STRENGTH = 1e-12
 
 
 def party_history(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Add to a voter file its history, its ``party`` and whether the voter is ``recent``."""
-    history = with_history(chosen_voters(voters, spec), spec)
-    return _with_recent(history.withColumn("party", F.col(quote(spec.party_column))), spec)
+    return _with_party_and_recent(with_history(chosen_voters(voters, spec), spec), spec)
 
 
 def observed_rate() -> Column:
@@ -33,9 +36,9 @@ def observed_rate() -> Column:
     return F.try_divide("n_voted", "n_eligible")
 
 
-def posterior_mean(successes: Column) -> Column:
+def posterior_mean(successes: Column, alpha: str = "alpha", beta: str = "beta") -> Column:
     """Return the blend of a row's prior with its ``successes`` in ``n_eligible`` elections."""
-    return (F.col("alpha") + successes) / F.expr("alpha + beta + n_eligible")
+    return (F.col(alpha) + successes) / F.expr(f"{alpha} + {beta} + n_eligible")
 
 
 def record_counts(history: DataFrame, *by: Column) -> DataFrame:
@@ -76,10 +79,22 @@ def impute_rates(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataF
     The rate is the posterior mean for a recent registrant, and the observed rate for anyone else.
     Returns the rows and the priors that were used.
     """
-    scored, counted, _ = _score_by_party(voters, spec)
-    priors = party_priors(counted, observed_rate())
-    rows = with_prior(scored, priors)
-    return _with_estimate(rows, "imputed_turnout_rate", observed_rate(), F.col("n_voted")), priors
+    return impute_history(with_history(chosen_voters(voters, spec), spec), spec)
+
+
+def impute_history(history: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataFrame]:
+    """Like ``impute_rates``, for rows that already have their history."""
+    scored, counted, _ = _score_by_party(history, spec)
+    return with_imputed_rate(scored, counted, spec)
+
+
+def with_imputed_rate(
+    rows: DataFrame, counted: DataFrame, spec: ScoringSpec, subject: str = "imputation"
+) -> tuple[DataFrame, DataFrame]:
+    """Add the imputed rate to rows with their two counts, given the profiles of each party."""
+    priors = _fit_priors(counted, spec, observed_rate(), subject)
+    name, votes = "imputed_turnout_rate", F.col("n_voted")
+    return _with_estimate(rows, spec, priors, name, observed_rate(), votes), priors
 
 
 def impute_scores(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataFrame]:
@@ -89,28 +104,44 @@ def impute_scores(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, Data
     for each election they were eligible for. A null score belongs to a cohort in which nobody
     earned a point, and is read as 0. Returns the rows and the priors that were used.
     """
-    scored, counted, model = _score_by_party(voters, spec)
-    own_score = F.coalesce("normalized_turnout", F.lit(0.0))
-    priors = party_priors(model.score(counted), own_score)
-    rows = with_prior(scored, priors)
-    return _with_estimate(rows, "imputed_score", own_score, own_score * F.col("n_eligible")), priors
+    scored, counted, model = _score_by_party(with_history(chosen_voters(voters, spec), spec), spec)
+    own = F.coalesce("normalized_turnout", F.lit(0.0))
+    priors = _fit_priors(model.score(counted), spec, own, "imputation")
+    successes = own * F.col("n_eligible")
+    return _with_estimate(scored, spec, priors, "imputed_score", own, successes), priors
+
+
+def is_recent(spec: ScoringSpec) -> Column:
+    """Test whether a row's history is too short to be taken at face value."""
+    return F.col("n_eligible") < spec.min_eligible
 
 
 def _score_by_party(
-    voters: DataFrame, spec: ScoringSpec
+    history: DataFrame, spec: ScoringSpec
 ) -> tuple[DataFrame, DataFrame, ScoreModel]:
     """Return the scored voters, their profiles per party and the model.
 
     The one scan that counts the profiles serves both the model and the priors.
     """
-    history = party_history(voters, spec)
-    counted = _with_recent(materialize(profiles(history, spec.calendar, "party")), spec)
+    counted = materialize(profiles(history, spec.calendar, quote(spec.party_column)))
     model = ScoreModel.fit_profiles(counted, spec.calendar)
     return without_working_columns(model.score(history), spec.calendar), counted, model
 
 
-def _with_recent(history: DataFrame, spec: ScoringSpec) -> DataFrame:
-    return history.withColumn("recent", F.col("n_eligible") < spec.min_eligible)
+def _fit_priors(counted: DataFrame, spec: ScoringSpec, value: Column, subject: str) -> DataFrame:
+    priors = party_priors(_with_party_and_recent(counted, spec), value)
+    if not priors.where("alpha IS NULL AND recent > 0").isEmpty():
+        log.warning(
+            "%s: the records with %d or more eligible elections give no usable prior; "
+            "recent registrants get no estimate",
+            subject,
+            spec.min_eligible,
+        )
+    return priors
+
+
+def _with_party_and_recent(rows: DataFrame, spec: ScoringSpec) -> DataFrame:
+    return rows.withColumns({"party": F.col(quote(spec.party_column)), "recent": is_recent(spec)})
 
 
 def _with_prior(moments: DataFrame) -> DataFrame:
@@ -131,10 +162,20 @@ def _with_prior(moments: DataFrame) -> DataFrame:
     )
 
 
-def _with_estimate(rows: DataFrame, name: str, observed: Column, successes: Column) -> DataFrame:
-    return rows.withColumns(
-        {
-            name: F.when(F.col("recent"), posterior_mean(successes)).otherwise(observed),
-            "score_source": F.expr("IF(recent, 'imputed', 'observed')"),
-        }
-    )
+def _with_estimate(
+    rows: DataFrame,
+    spec: ScoringSpec,
+    priors: DataFrame,
+    name: str,
+    observed: Column,
+    successes: Column,
+) -> DataFrame:
+    """Add the estimate and its source. Private names keep the prior from the caller's columns."""
+    private = priors.selectExpr("party AS _party", "alpha AS _alpha", "beta AS _beta")
+    by_party = rows.withColumn("_party", F.col(quote(spec.party_column)))
+    blend = posterior_mean(successes, "_alpha", "_beta")
+    estimate = {
+        name: F.when(is_recent(spec), blend).otherwise(observed),
+        "score_source": F.when(is_recent(spec), "imputed").otherwise("observed"),
+    }
+    return attach(by_party, sized(private), ["_party"]).withColumns(estimate).drop(*private.columns)

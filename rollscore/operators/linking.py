@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +28,23 @@ def resolve_persons(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) ->
 
 
 def merge_persons(records: DataFrame, persons: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Merge the ``records`` of each ``person_id`` into one condensed row, and count them.
-
-    A person registered on the earliest of their dates, and voted wherever one of their ids did.
-    """
+    """Look up the person of each of the ``records``, whose ids may repeat, and merge by person."""
     condensed = condense(records.where("voter_id IS NOT NULL"), spec, ["voter_id", "record_id"])
     linked = sized(materialize(persons.select("voter_id", "person_id")))
     hot = is_hot(records, "voter_id")
-    return (
-        attach_salted(condensed, linked, "voter_id", hot, spread_by="record_id")
-        .groupBy(F.coalesce("person_id", "voter_id").alias("person_id"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("registered_on").alias("registered_on"),
-            *(F.bit_or(column).alias(column) for column in cell_columns(spec)),
-        )
+    return merge_by_person(attach_salted(condensed, linked, "voter_id", hot, "record_id"), spec)
+
+
+def merge_by_person(rows: DataFrame, spec: ScoringSpec, shown: Sequence[str] = ()) -> DataFrame:
+    """Merge the condensed rows of each ``person_id``, or else ``voter_id``, and count ``records``.
+
+    A person registered on the earliest of their dates, and voted wherever one of their ids did.
+    The columns ``shown`` are those of their latest registration.
+    """
+    latest = F.max_by(F.struct(*shown), F.struct("registered_on", "voter_id"))
+    return rows.groupBy(F.coalesce("person_id", "voter_id").alias("person_id")).agg(
+        F.count("*").alias("records"),
+        F.min("registered_on").alias("registered_on"),
+        *(F.bit_or(column).alias(column) for column in cell_columns(spec)),
+        *(latest[column].alias(column) for column in shown),
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from rollscore.functions.sql_text import quote, quote_all, total
-from rollscore.sources.folders import materialize
 
 # The most rows that are broadcast, and the most bytes that their values may hold.
 BROADCAST_ROWS = 1_000_000
@@ -20,15 +19,11 @@ HOT_SHARE = 0.01
 SALTS = 1024
 
 
-def sized(table: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Have a table broadcast in its next join if it is small enough, and shuffled if not.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Count the rows and bytes of a stored table, and tell whether both are within the limits.
 
-    ``at_most`` is a bound, for any input, on the rows of a table of short values. Without one, rows
-    and bytes are counted, so the table should be a stored one. Spark's own estimate, from
-    compressed bytes, can be far off.
+    Spark's own estimate, from compressed bytes, can be far off.
     """
-    if at_most is not None:
-        return table.hint("broadcast" if at_most <= BROADCAST_ROWS else "merge")
     widths = [
         f"nvl(octet_length(CAST({quote(field.name)} AS STRING)), 0L)"
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
@@ -36,7 +31,17 @@ def sized(table: DataFrame, at_most: int | None = None) -> DataFrame:
         for field in table.schema
     ]
     rows, size = table.selectExpr("count(*)", f"nvl(sum({total(widths)}), 0)").first()
-    return table.hint("broadcast" if rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES else "merge")
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
+def sized(table: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Have a table broadcast in its next join if it is small enough, and shuffled if not.
+
+    ``at_most`` is a bound, for any input, on the rows of a table of short values. Without one the
+    table is measured, so it should be a stored one.
+    """
+    small = fits_broadcast(table) if at_most is None else at_most <= BROADCAST_ROWS
+    return table.hint("broadcast" if small else "merge")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,19 +56,23 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
-def is_hot(rows: DataFrame, key: str) -> Column:
-    """Return a condition that holds for null, every hot value of ``key``, and a few others.
+def is_hot(rows: DataFrame, *keys: str) -> Column:
+    """Return a condition that holds for every hot value of ``keys``, for null, and for few others.
 
-    They are found in one pass over that column, and are never more than ``1 / HOT_SHARE``.
+    They are found in one pass over these columns, and are never more than ``1 / HOT_SHARE``.
     """
-    key_hash = f"xxhash64({quote(key)})"
+    key_hash = f"xxhash64({', '.join(quote_all(keys))})"
     (frequent,) = rows.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_SHARE).first()
-    listed = f"{key_hash} IN ({', '.join(map(str, frequent))})" if frequent else "false"
-    return F.expr(f"{quote(key)} IS NULL OR {listed}")
+    return F.expr(f"{key_hash} IN ({', '.join(['xxhash64(NULL)', *map(str, frequent)])})")
 
 
 def attach_salted(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Column, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    hot: Column,
+    spread_by: str,
+    how: str = "left",
 ) -> DataFrame:
     """Like ``attach``, for a lookup table that grows with the rows and is likely to be shuffled.
 
@@ -73,22 +82,17 @@ def attach_salted(
     salts = F.when(hot, SALTS).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(quote(spread_by)), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return attach(dealt, repeated, [key, "_salt"]).drop("_salt")
-
+    salted_keys = [keys, "_salt"] if isinstance(keys, str) else [*keys, "_salt"]
+    return attach(dealt, repeated, salted_keys, how).drop("_salt")
 
-def with_shared_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``shares_key``, which is false only for rows that are alone with their ``keys``.
 
-    Where few keys repeat, this spares most rows the wide shuffle that compares them, at the price
-    of a shuffle of hashes. Where too many repeat to be broadcast, it is true for every row.
-    """
-    key_hash = F.xxhash64(*quote_all(keys))
-    counted = rows.groupBy(key_hash.alias("_repeated")).count()
-    repeated = materialize(counted.where("count > 1").drop("count"))
-    if repeated.count() > BROADCAST_ROWS:
-        return rows.withColumn("shares_key", F.lit(True))
-    matched = rows.join(F.broadcast(repeated), key_hash == F.col("_repeated"), "left")
-    return matched.withColumn("shares_key", F.isnotnull("_repeated")).drop("_repeated")
+def attach_evenly(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, small: bool
+) -> DataFrame:
+    """Inner-join ``lookup``: broadcast if it was measured to be ``small``, and salted if not."""
+    if small:
+        return attach(rows, F.broadcast(lookup), keys, "inner")
+    return attach_salted(rows, lookup, keys, is_hot(rows, *keys), spread_by, "inner")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

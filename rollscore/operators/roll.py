@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollscore.elections import Election
 from rollscore.functions.cells import is_one_of
-from rollscore.functions.sql_text import quote, quote_all, text_literal
-from rollscore.operators.relational import latest, sized, with_shared_key
+from rollscore.functions.dates import utc_day
+from rollscore.functions.sql_text import date_literal, quote, quote_all, text_literal
+from rollscore.operators.history import per_election_totals
+from rollscore.operators.relational import latest
+from rollscore.spec import ScoringSpec
 
 # Of several updates to a voter, or ballot records for a voter and election, the last one stands.
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -21,11 +25,9 @@ BOOKKEEPING = ("voter_id", "update_id", "changed_at", "removed")
 
 def newest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each voter's ``voter_id`` and the ``columns`` of their newest record."""
-    wanted = ["voter_id", *quote_all(columns)]
-    marked = with_shared_key(records.where("voter_id IS NOT NULL"), ["voter_id"])
-    rivals = marked.where("shares_key").select("record_id", *wanted)
-    winners = latest(rivals, ["voter_id"], ["record_id"]).select(*wanted)
-    return marked.where("NOT shares_key").select(*wanted).unionByName(winners)
+    identified = records.where("voter_id IS NOT NULL")
+    rivals = identified.select("voter_id", "record_id", *quote_all(columns))
+    return latest(rivals, ["voter_id"], ["record_id"]).drop("record_id")
 
 
 def starting_roll(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,31 +41,59 @@ def starting_roll(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def deciding_updates(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return each voter's last update as a row of the roll. Works on streams as well."""
-    rows = updates.selectExpr(
+def update_rows(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return each update as a row of the roll."""
+    return updates.selectExpr(
         "voter_id", "update_id", "changed_at", f"{IS_REMOVAL} AS removed", *quote_all(columns)
     )
-    return latest(rows, ["voter_id"], UPDATE_ORDER)
+
+
+def deciding_updates(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return each voter's last update as a row of the roll. Works on streams as well."""
+    return latest(update_rows(updates, columns), ["voter_id"], UPDATE_ORDER)
 
 
 def apply_updates(roll: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge stored deciding updates into a stored roll; for each voter the later row wins.
+    """Merge ``update_rows`` into a roll, in one aggregate; for each voter the latest row wins.
 
     Removed voters stay as rows marked ``removed``, so that an older update which arrives in a
-    later merge cannot bring them back. A small feed is merged without shuffling the roll.
+    later merge cannot bring them back.
     """
+    return latest(roll.unionByName(changes), ["voter_id"], UPDATE_ORDER)
 
-    def version(side: str) -> str:
-        return f"struct({', '.join(f'{side}.{column}' for column in UPDATE_ORDER)})"
 
-    old, new = roll.alias("old"), changes.alias("new")
-    same_voter = "old.voter_id = new.voter_id"
-    outdated = f"{same_voter} AND (old.update_id IS NULL OR {version('old')} < {version('new')})"
-    known = f"{same_voter} AND {version('old')} >= {version('new')}"
-    standing = old.join(sized(new), F.expr(outdated), "anti")
-    fresh = new.join(sized(old.where("update_id IS NOT NULL")), F.expr(known), "anti")
-    return standing.unionByName(fresh)
+def election_day_rolls(
+    records: DataFrame, updates: DataFrame, ballots: DataFrame, spec: ScoringSpec
+) -> DataFrame:
+    """Return for each of the spec's elections who was ``on_roll`` that day or ``voted`` in it.
+
+    The three tables meet in one aggregate by voter, which keeps an entry and a ballot per election.
+    """
+    shown = ["voter_id", "county_id", "party"]
+    entries = records.selectExpr(*shown, "true AS on_roll", "record_id AS update_id").unionByName(
+        updates.selectExpr(*shown, f"NOT {IS_REMOVAL} AS on_roll", *UPDATE_ORDER),
+        allowMissingColumns=True,
+    )
+    votes = ballots.where(is_usable_ballot(spec.calendar.names)).selectExpr(
+        "voter_id", "election", f"{is_one_of('vote_code', spec.voted_values)} voted", *BALLOT_ORDER
+    )
+
+    def entry(election: Election) -> str:
+        in_force = f"on_roll IS NOT NULL AND nvl(day <= {date_literal(election.held_on)}, true)"
+        value = "IF(on_roll, struct(county_id, party), NULL)"
+        return f"max_by({value}, IF({in_force}, struct({', '.join(UPDATE_ORDER)}), NULL))"
+
+    events = entries.withColumn("day", utc_day("changed_at")).unionByName(votes, True)
+    standings = per_election_totals(
+        events.where("voter_id IS NOT NULL"),
+        spec.calendar,
+        by=["voter_id"],
+        entry=entry,
+        voted=lambda election: f"nvl({_last_ballot('voted', election.name)}, false)",
+    )
+    return standings.where("entry IS NOT NULL OR voted").selectExpr(
+        "election", "voter_id", "entry IS NOT NULL AS on_roll", "voted", "entry.*"
+    )
 
 
 def is_usable_ballot(elections: Sequence[str]) -> str:
@@ -83,9 +113,11 @@ def widen(ballots: DataFrame, elections: Sequence[str]) -> DataFrame:
 
     Corrections are resolved in the pivot itself, which makes it a single shuffle.
     """
-    order = f"struct({', '.join(BALLOT_ORDER)})"
-    cells = [
-        f"max_by(vote_code, IF(election = {text_literal(name)}, {order}, NULL)) AS {quote(name)}"
-        for name in elections
-    ]
+    cells = [f"{_last_ballot('vote_code', name)} AS {quote(name)}" for name in elections]
     return ballots.where(is_usable_ballot(elections)).groupBy("voter_id").agg(*map(F.expr, cells))
+
+
+def _last_ballot(column: str, election: str) -> str:
+    """Return the SQL aggregate for a column of the ballot record that stands in one election."""
+    order = f"struct({', '.join(BALLOT_ORDER)})"
+    return f"max_by({column}, IF(election = {text_literal(election)}, {order}, NULL))"

@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollscore.elections import Calendar, Election
@@ -25,6 +25,7 @@ from rollscore.operators.history import profiles, with_history
 from rollscore.operators.relational import attach, evaluate_once, sized
 from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
+from rollscore.sources.parameters import local_table
 from rollscore.spec import ScoringSpec
 
 SCORE_COLUMNS = ("effective_reg_date", "weighted_turnout", "normalized_turnout")
@@ -48,6 +49,7 @@ class Grouping:
 
 # The years 1 to 9999, and null.
 BIRTH_YEAR = Grouping("year_of_birth", at_most=10_000)
+REGISTRATION_DAY = Grouping("registered_on")
 
 
 def registration_cohort(calendar: Calendar) -> Grouping:
@@ -111,6 +113,20 @@ class ScoreModel:
             maxima = materialize(maxima)
         return cls(calendar, weights, maxima, cohort, within)
 
+    @classmethod
+    def fit_maxima(
+        cls,
+        counted: DataFrame,
+        calendar: Calendar,
+        weights: Sequence[float],
+        cohort: Grouping | None = None,
+    ) -> ScoreModel:
+        """Like ``fit_profiles``, where the elections' ``weights`` are already known."""
+        cohort = cohort or registration_cohort(calendar)
+        row = weight_row(counted.sparkSession, weights)
+        maxima = highest_sums(_with_weighted_turnout(counted, calendar, row, None), [cohort])
+        return cls(calendar, row, maxima if cohort.at_most else materialize(maxima), cohort)
+
     def weight(self, election: Election) -> str:
         """Return the SQL for an election's weight, in ``weights`` or in the result of ``weigh``."""
         return _weight(self.calendar, election)
@@ -155,11 +171,16 @@ def score_profiles(counted: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def score_sheet(
-    voters: DataFrame, spec: ScoringSpec, keep: Sequence[str] = (), model: ScoreModel | None = None
+    voters: DataFrame,
+    spec: ScoringSpec,
+    keep: Sequence[str] = (),
+    model: ScoreModel | None = None,
+    counts: bool = False,
 ) -> DataFrame:
     """Like ``score``, but show every step, after the columns ``keep`` and those of the spec.
 
-    Without a ``model``, one is fitted to these voters.
+    Without a ``model``, one is fitted to these voters. With ``counts``, the sheet ends in
+    ``n_eligible`` and ``n_voted``.
     """
     voters, calendar, votes = chosen_voters(voters, spec), spec.calendar, Votes(spec.calendar)
     # The inputs travel as copies, in case one is named like a column of the history.
@@ -176,6 +197,7 @@ def score_sheet(
         *(f"{model.weighted_vote(e)} AS {quote(e.weighted)}" for e in calendar),
         "weighted_turnout",
         "normalized_turnout",
+        *(("n_eligible", "n_voted") if counts else ()),
     )
 
 
@@ -191,6 +213,11 @@ def derived_columns(calendar: Calendar) -> list[str]:
     ]
 
 
+def weight_row(spark: SparkSession, weights: Sequence[float]) -> DataFrame:
+    """Return known weights, in calendar order, as a model holds them."""
+    return local_table(spark, [[list(weights)]], "_weights array<double>")
+
+
 def highest_sums(summed: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
     """Return each cohort's size and highest sum, from rows that stand for ``records`` voters."""
     return summed.groupBy(*(quote(grouping.column) for grouping in groupings)).agg(

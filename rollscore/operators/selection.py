@@ -19,7 +19,9 @@ def require_columns(present: Collection[str], wanted: Sequence[str]) -> None:
 
 def party_is_kept(spec: ScoringSpec) -> str:
     """Return the SQL condition that a row is of the spec's parties. A null party is of none."""
-    return "true" if spec.parties is None else is_one_of(spec.party_column, spec.parties)
+    if spec.parties is None:
+        return "true"
+    return is_one_of(spec.party_column, [party for party in spec.parties if party is not None])
 
 
 def keep_parties(voters: DataFrame, spec: ScoringSpec) -> DataFrame:

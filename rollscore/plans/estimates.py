@@ -33,8 +33,7 @@ def score_and_impute_voters(
 
     A voter is recent if eligible for fewer than ``spec.min_eligible`` elections.
     """
-    imputed, priors = imputation.impute_rates(read_voters(spark, data_dir, spec), spec)
-    _warn_without_prior(priors, spec)
+    imputed, _ = imputation.impute_rates(read_voters(spark, data_dir, spec), spec)
     rows = imputed.select(
         "record_id",
         "n_eligible",
@@ -54,8 +53,7 @@ def impute_normalized_score(
     Established voters keep their own score. That of a recent registrant is drawn towards the
     scores of their party's established voters, the more so the fewer elections they have had.
     """
-    imputed, priors = imputation.impute_scores(read_voters(spark, data_dir, spec), spec)
-    _warn_without_prior(priors, spec)
+    imputed, _ = imputation.impute_scores(read_voters(spark, data_dir, spec), spec)
     return imputed.select(
         "record_id", "n_eligible", "n_voted", "normalized_turnout", "imputed_score", "score_source"
     )
@@ -144,12 +142,3 @@ def segment_voters(
 
 def _history(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
     return imputation.party_history(read_voters(spark, data_dir, spec), spec)
-
-
-def _warn_without_prior(priors: DataFrame, spec: ScoringSpec) -> None:
-    if not priors.where("alpha IS NULL AND recent > 0").isEmpty():
-        log.warning(
-            "the records with %d or more eligible elections give no usable prior; "
-            "recent registrants get no estimate",
-            spec.min_eligible,
-        )

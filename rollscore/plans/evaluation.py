@@ -77,7 +77,8 @@ def backtest_imputation(
 ) -> DataFrame:
     """Test on the latest election whether imputing ranks recent registrants better than not to."""
     imputed, _ = imputation.impute_scores(read_voters(spark, data_dir, spec), _past(spec))
-    recent = imputed.where("recent").withColumns({"outcome": _outcome(spec), "records": F.lit(1)})
+    tested = {"outcome": _outcome(spec), "records": F.lit(1)}
+    recent = imputed.where(imputation.is_recent(spec)).withColumns(tested)
     return area_under_curve(_with_outcomes(recent), ["imputed_score", "normalized_turnout"])
 
 

@@ -6,6 +6,8 @@ They maintain the whole roll, so they take no notice of a spec's parties.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +15,39 @@ from pyspark.sql import functions as F
 from rollscore.elections import Calendar
 from rollscore.functions.cells import is_one_of
 from rollscore.functions.sql_text import quote
-from rollscore.operators import roll
-from rollscore.operators.condensed import condense, score_condensed, with_scores
+from rollscore.operators import imputation, roll
+from rollscore.operators.condensed import (
+    condense,
+    score_condensed,
+    with_condensed_history,
+    with_scores,
+)
 from rollscore.operators.history import by_election
+from rollscore.operators.linking import merge_by_person, resolve_persons
 from rollscore.operators.long_history import score_ballots
 from rollscore.operators.relational import attach_salted, is_hot, sized
 from rollscore.operators.scoring import SCORE_COLUMNS
 from rollscore.sources.folders import materialize
+from rollscore.sources.parameters import local_table
 from rollscore.sources.published import output_table
-from rollscore.sources.warehouse import BALLOT_ELECTIONS, ROLL, calendar_of, read_table
+from rollscore.sources.warehouse import (
+    BALLOT_ELECTIONS,
+    EXPORTED_ON,
+    ROLL,
+    calendar_of,
+    read_roll,
+    read_table,
+)
 from rollscore.spec import ScoringSpec
 
 # Sketches of 2**14 buckets have a standard error of 0.8%, and less for small groups.
 SKETCH_BITS = 14
 
+_DAY_ROLL = (
+    "election string, voter_id string, on_roll boolean, voted boolean, county_id bigint, "
+    "party string"
+)
+
 
 def merge_roll_updates(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL, output: str | None = None
@@ -39,9 +60,9 @@ def merge_roll_updates(
     columns = ["county_id", "party", "dob", "reg_date", *spec.calendar.names]
     table = output_table(spark, output, "roll")
     if not table.versions:
-        table.publish(roll.starting_roll(read_table(spark, data_dir, "voter_file"), columns))
-    changes = roll.deciding_updates(read_table(spark, data_dir, "roll_updates"), columns)
-    merged = table.publish(roll.apply_updates(table.read(), materialize(changes)))
+        table.publish(roll.starting_roll(read_roll(spark, data_dir, "voter_file", spec), columns))
+    changes = roll.update_rows(read_roll(spark, data_dir, "roll_updates", spec), columns)
+    merged = table.publish(roll.apply_updates(table.read(), changes))
     return merged.where("NOT removed").select("voter_id", *map(quote, columns), "update_id")
 
 
@@ -54,10 +75,10 @@ def rescore_updated_roll(
     with any update, so a refresh rewrites every remaining voter, not only those in the feed.
     """
     columns = [spec.reg_date_column, *spec.calendar.names]
-    exported = roll.starting_roll(read_table(spark, data_dir, "voter_file"), columns)
-    updates = roll.deciding_updates(read_table(spark, data_dir, "roll_updates"), columns)
+    exported = roll.starting_roll(read_roll(spark, data_dir, "voter_file", spec), columns)
+    updates = roll.update_rows(read_roll(spark, data_dir, "roll_updates", spec), columns)
     old_roll = materialize(condense(exported, spec, roll.BOOKKEEPING))
-    changes = materialize(condense(updates, spec, roll.BOOKKEEPING))
+    changes = condense(updates, spec, roll.BOOKKEEPING)
 
     table = output_table(spark, output, "roll-scores")
     if not table.versions:
@@ -99,9 +120,8 @@ def rescore_after_new_elections(
     Stores the extended ``voter_file`` and the ``scores``. Both are rebuilt from the export, so a
     second run adds no column or row twice.
     """
-    exported = read_table(spark, data_dir, "voter_file")
-    listed = calendar_of(read_table(spark, data_dir, "elections"))
-    added = Calendar(e for e in listed if e.held_on > spec.calendar[-1].held_on)
+    exported = read_roll(spark, data_dir, "voter_file", spec)
+    added = _elections_after(spark, data_dir, spec.calendar[-1].held_on)
     extended = exported.drop(*added.names)
     if added:
         cells = roll.widen(read_table(spark, data_dir, "ballot_records"), added.names)
@@ -119,6 +139,69 @@ def rescore_after_new_elections(
     return tables.child("scores").publish(rows)
 
 
+def refresh_current_scores(
+    spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL, output: str | None = None
+) -> DataFrame:
+    """Score and impute every person who is registered today, from the export and all feeds.
+
+    Roll updates are applied, later elections are added, and the registrations that link notices
+    join become one person, who is shown with their latest. Each run starts from the export and
+    publishes the whole table anew.
+    """
+    shown = ["voter_id", "county_id", "party"]
+    columns = [*shown[1:], spec.reg_date_column, *spec.calendar.names]
+    exported = roll.starting_roll(read_roll(spark, data_dir, "voter_file", spec), columns)
+    updates = roll.update_rows(read_roll(spark, data_dir, "roll_updates", spec), columns)
+    current = roll.apply_updates(exported, updates).where("NOT removed")
+    if added := _elections_after(spark, data_dir, spec.calendar[-1].held_on):
+        cells = roll.widen(read_table(spark, data_dir, "ballot_records"), added.names)
+        current = current.join(cells, "voter_id", "left")
+
+    longer = replace(spec, calendar=Calendar([*spec.calendar, *added]), party_column="party")
+    linked = resolve_persons(read_table(spark, data_dir, "voter_id_links"))
+    registrations = condense(current, longer, shown).join(linked, "voter_id", "left")
+    persons = materialize(merge_by_person(registrations, longer, shown))
+    history = with_condensed_history(persons.withColumnRenamed("records", "registrations"), longer)
+    imputed, _ = imputation.impute_history(history, longer)
+    rows = imputed.select(
+        "person_id",
+        *shown,
+        "registrations",
+        "n_eligible",
+        "n_voted",
+        "normalized_turnout",
+        "imputed_turnout_rate",
+        "score_source",
+    )
+    return output_table(spark, output, "current-scores").publish(rows)
+
+
+def rebuild_election_day_rolls(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ScoringSpec = ROLL,
+    exported_on: date = EXPORTED_ON,
+    output: str | None = None,
+) -> DataFrame:
+    """Store who was registered on each election day since the export, and who voted.
+
+    This gives true denominators for turnout, and shows votes from ids that were not on the roll.
+    An update counts from the UTC day on which it took effect, however late it arrived.
+    """
+    calendar = _elections_after(spark, data_dir, exported_on)
+    if not calendar:
+        return local_table(spark, [], _DAY_ROLL)
+    rolls = roll.election_day_rolls(
+        read_roll(spark, data_dir, "voter_file", spec),
+        read_roll(spark, data_dir, "roll_updates", spec),
+        read_table(spark, data_dir, "ballot_records"),
+        spec.with_calendar(calendar),
+    )
+    table = output_table(spark, output, "election-day-rolls")
+    return table.publish(rolls, folder_by=["election"]).select(*rolls.columns)
+
+
 def score_long_history(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
@@ -126,7 +209,8 @@ def score_long_history(
     ballots = read_table(spark, data_dir, "ballot_records")
     named = ballots.select("election").distinct()
     calendar = calendar_of(read_table(spark, data_dir, "elections").join(named, "election", "semi"))
-    voters = roll.newest_records(read_table(spark, data_dir, "voter_file"), ["reg_date"])
+    records = read_roll(spark, data_dir, "voter_file", spec)
+    voters = roll.newest_records(records, [spec.reg_date_column])
     return score_ballots(voters, ballots, spec.with_calendar(calendar)).select(
         "voter_id",
         "effective_reg_date",
@@ -146,7 +230,7 @@ def reconcile_history_with_ballots(
 ) -> DataFrame:
     """Find the votes that only one of voter file and ballot feed shows, in elections both cover."""
     shared = Calendar(election for election in spec.calendar if election.name in elections)
-    records = read_table(spark, data_dir, "voter_file").where("voter_id IS NOT NULL")
+    records = read_roll(spark, data_dir, "voter_file", spec).where("voter_id IS NOT NULL")
     in_file = records.groupBy("voter_id").agg(
         *(F.expr(f"any({is_one_of(name, spec.voted_values)})").alias(name) for name in shared.names)
     )
@@ -193,3 +277,8 @@ def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select("level", "election", "county_id", "records", "voters")
     )
+
+
+def _elections_after(spark: SparkSession, data_dir: str, day: date) -> Calendar:
+    listed = calendar_of(read_table(spark, data_dir, "elections"))
+    return Calendar(election for election in listed if election.held_on > day)

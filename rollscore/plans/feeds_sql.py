@@ -1,5 +1,7 @@
 """What the jobs in ``feeds`` return, in DuckDB SQL."""
 
+from rollscore.plans.estimates_sql import with_priors
+from rollscore.plans.persons_sql import RESOLVE_LINKED_VOTER_IDS
 from rollscore.plans.shared_sql import (
     CELLS,
     LAST_BALLOTS,
@@ -53,6 +55,57 @@ SELECT record_id, longer.effective_reg_date, longer.weighted_turnout, longer.nor
 FROM longer JOIN scored USING (record_id)
 """
 
+REFRESH_CURRENT_SCORES = f"""
+WITH {LAST_BALLOTS},
+owned AS (
+    SELECT merged.*, coalesce(person_id, voter_id) AS id, {us_date("reg_date")} AS since
+    FROM ({MERGE_ROLL_UPDATES}) merged LEFT JOIN ({RESOLVE_LINKED_VOTER_IDS}) USING (voter_id)),
+scored_rows AS (
+    SELECT id, 0 AS pool, voter_id, county_id, party, count(*) OVER person AS registrations,
+           min(since) OVER person AS registered_on
+    FROM owned WINDOW person AS (PARTITION BY id)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY since DESC NULLS LAST, voter_id DESC) = 1),
+owned_cells AS (
+    SELECT id, election, strptime(election[5:], '%Y%m%d')::DATE AS held_on, cell
+    FROM owned UNPIVOT INCLUDE NULLS (cell FOR election IN ({CELLS}))
+    UNION ALL
+    SELECT id, election, election_date, vote_code
+    FROM owned JOIN elections ON election_date > DATE '2024-10-22'
+    LEFT JOIN last_ballots USING (voter_id, election)),
+scored_cells AS (
+    SELECT id, election, held_on, max(nullif(cell, 'null')) AS cell,
+           bool_or({is_vote("cell")}) AS is_vote
+    FROM owned_cells GROUP BY id, election, held_on),
+{scoring_of_cells("scored")}, {with_priors("n_voted / n_eligible")}
+SELECT id AS person_id, voter_id, county_id, party, registrations, n_eligible, n_voted,
+       normalized_turnout,
+       IF(n_eligible < 6, (p.m * p.k + n_voted) / (p.k + n_eligible), n_voted / n_eligible)
+           AS imputed_turnout_rate,
+       IF(n_eligible < 6, 'imputed', 'observed') AS score_source
+FROM priored
+"""
+
+REBUILD_ELECTION_DAY_ROLLS = f"""
+WITH {NEWEST_RECORDS}, {LAST_BALLOTS},
+days AS (SELECT * FROM elections WHERE election_date > DATE '2024-12-31'),
+updated AS (
+    SELECT election, voter_id, county_id, party, change_type
+    FROM roll_updates JOIN days ON changed_at::DATE <= election_date
+    QUALIFY row_number() OVER (
+        PARTITION BY election, voter_id ORDER BY changed_at DESC, update_id DESC) = 1),
+registered AS (
+    SELECT election, voter_id, county_id, party FROM updated WHERE change_type <> 'remove'
+    UNION ALL
+    SELECT election, voter_id, county_id, party
+    FROM (FROM newest_records, days) ANTI JOIN updated USING (election, voter_id)),
+votes AS (
+    SELECT election, voter_id FROM last_ballots JOIN days USING (election)
+    WHERE {is_vote("vote_code")})
+SELECT election, voter_id, registered.voter_id IS NOT NULL AS on_roll,
+       votes.voter_id IS NOT NULL AS voted, county_id, party
+FROM registered FULL JOIN votes USING (election, voter_id)
+"""
+
 SCORE_LONG_HISTORY = f"""
 WITH {NEWEST_RECORDS}, {LAST_BALLOTS},
 scored_rows AS (

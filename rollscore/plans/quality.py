@@ -13,22 +13,28 @@ from rollscore.operators import checks
 from rollscore.operators.history import by_election, turnout, with_history
 from rollscore.operators.relational import attach, evaluate_once, sized
 from rollscore.sources.folders import materialize
-from rollscore.sources.warehouse import ROLL, read_table, read_voters
+from rollscore.sources.parameters import local_table
+from rollscore.sources.warehouse import ROLL, read_roll, read_table, read_voters
 from rollscore.spec import ScoringSpec
 
 
 def audit_voter_file(spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL) -> DataFrame:
     """Sum up in one row whether the voter file can be scored: counts, faults and odd elections."""
-    audit = checks.audit_table(read_table(spark, data_dir, "voter_file"), spec)
-    lists = ("no_eligible_voter", "zero_turnout")
-    return audit.withColumns({name: F.array_join(name, ",") for name in lists})
+    audit = checks.audit(read_table(spark, data_dir, "voter_file"), spec)
+    counts = audit.rows_read, audit.rows_kept, audit.surplus_copies, audit.bad_dobs
+    return local_table(
+        spark,
+        [(*counts, ",".join(audit.no_eligible_voter), ",".join(audit.zero_turnout))],
+        "rows_read bigint, rows_kept bigint, surplus_copies bigint, bad_dobs bigint, "
+        "no_eligible_voter string, zero_turnout string",
+    )
 
 
 def duplicate_voter_rows(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """List the groups of repeated rows for which a run refuses a voter file."""
-    versions = checks.versions_of_repeated_ids(read_voters(spark, data_dir, spec), spec)
+    versions = checks.versions(read_voters(spark, data_dir, spec), spec, ["voter_id", "party"])
     groups = versions.where("copies > 1")
     return groups.select("first_record_id", "last_record_id", "voter_id", "party", "copies")
 
@@ -38,14 +44,15 @@ def conflicting_voter_ids(
 ) -> DataFrame:
     """Find ids whose records differ, and which so pass the duplicate check and get two scores."""
     records = read_voters(spark, data_dir, spec).where("voter_id IS NOT NULL")
-    versions = checks.versions_of_repeated_ids(records, spec)
+    compared = sorted(set(spec.columns) - {spec.id_column})
+    versions = checks.versions(records, spec, ["voter_id", *compared])
 
     def name_if_it_differs(name: str) -> str:
         column = quote(name)
         differs = f"min({column}) < max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1"
         return f"IF({differs}, {text_literal(name)}, NULL)"
 
-    names = ", ".join(map(name_if_it_differs, sorted(set(spec.columns) - {"voter_id"})))
+    names = ", ".join(map(name_if_it_differs, compared))
     conflicts = versions.groupBy("voter_id").agg(
         F.sum("copies").alias("records"),
         F.count("*").alias("versions"),
@@ -59,7 +66,7 @@ def party_filter_report(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
     """Show for each party how many rows a filter would keep, and whether they pass the checks."""
-    marked = checks.with_fault_marks(read_table(spark, data_dir, "voter_file"), spec)
+    marked = checks.with_fault_marks(read_roll(spark, data_dir, "voter_file", spec), spec)
     parties = materialize(checks.count_faults(marked, by=["party"]))
     return parties.select(
         "party",

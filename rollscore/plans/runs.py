@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
 from datetime import date
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,58 +13,46 @@ from pyspark.sql import functions as F
 
 from rollscore import errors
 from rollscore.config import RunConfig
-from rollscore.elections import Calendar, Election
 from rollscore.functions.cells import is_one_of
-from rollscore.operators import checks
 from rollscore.operators.relational import union_all
-from rollscore.operators.scoring import SCORE_COLUMNS, derived_columns, score_sheet
-from rollscore.runtime import side_by_side
-from rollscore.sources.deliveries import Delivery, DeliveryStore, LineArchive
-from rollscore.sources.folders import materialize
-from rollscore.sources.parameters import local_table, parameter_rows
+from rollscore.plans.run_batches import Run, RunOptions, RunOutcome, process_batch, quarantine
+from rollscore.sources.deliveries import DeliveryStore, LineArchive
+from rollscore.sources.parameters import local_table
 from rollscore.sources.published import PublishedTable, output_table
 from rollscore.sources.warehouse import ROLL, read_table
-from rollscore.spec import ScoringSpec
 
 log = logging.getLogger(__name__)
 
-Config = str | Mapping[str, Any]
-
-
-@dataclass(frozen=True)
-class RunOutcome:
-    """What became of one run.
-
-    Attributes:
-        refusal: Why the run was refused, if it was.
-        audit: The checks on its rows, if it got that far.
-        scores: Its stored scores, if they were asked for. Here the roles are always named
-            ``voter_id``, ``party``, ``dob`` and ``reg_date``; the table keeps the sender's names.
-    """
-
-    refusal: errors.RunRefused | None = None
-    audit: checks.Audit | None = None
-    scores: DataFrame | None = None
+# The requested runs are taken this many at a time, in order of the files that they name.
+RUNS_PER_BATCH = 64
+PLAIN_RUN = RunOptions()
+IMPUTED_BY_BIRTH_YEAR = RunOptions(cohort="year_of_birth", impute=True)
 
-    @property
-    def verdict(self) -> str:
-        """``ok``, or the name of the reason for refusal."""
-        return self.refusal.verdict if self.refusal else "ok"
+Config = str | Mapping[str, Any]
 
 
 def score_run(
-    store: DeliveryStore, config: Config, today: date, table: PublishedTable
+    store: DeliveryStore,
+    config: Config,
+    today: date,
+    table: PublishedTable,
+    options: RunOptions = PLAIN_RUN,
 ) -> DataFrame:
     """Check and score the files that one config names, and return the stored table.
 
+    Warnings are logged. Broken lines are not scored, and go to the table's child ``quarantine``.
+
     Raises:
         RunRefused: If the config or its files fail a check. Nothing is published then.
     """
-    run = RunConfig.parse(config, today)
-    source = _Source.load(store.delivery(run.bucket, run.key_pattern), run.spec.columns)
-    outcome = _process(f"{run.bucket}/{run.key_pattern}", run, source, table)
+    parsed = RunConfig.parse(config, today)
+    run = Run(f"{parsed.bucket}/{parsed.key_pattern}", parsed, table)
+    (outcome,) = process_batch(table.spark, store, [run], options)
     if outcome.refusal:
         raise outcome.refusal
+    if outcome.broken_lines is not None:
+        for row in _broken_files(outcome.broken_lines).toLocalIterator():
+            log.warning("%s: %s", run.subject, errors.RunWarning(*row))
     return table.read()
 
 
@@ -74,27 +62,15 @@ def process_runs(
     configs: Mapping[int, Config],
     today: date,
     tables: PublishedTable | None = None,
+    options: RunOptions = PLAIN_RUN,
 ) -> dict[int, RunOutcome]:
-    """Check many runs and, given ``tables``, score those that pass. No run stops another.
-
-    Files that several runs name by the same pattern are parsed once for all of them.
-    """
-    runs, outcomes = _parse(configs, today)
-    wanted: dict[tuple[str, str], list[str]] = {}
-    for run in runs.values():
-        wanted.setdefault((run.bucket, run.key_pattern), []).extend(run.spec.columns)
-    deliveries = {files: store.delivery(*files) for files in wanted}
-
-    def load(files: tuple[str, str]) -> _Source:
-        return _Source.load(deliveries[files], wanted[files])
-
-    sources = dict(zip(wanted, side_by_side(spark, load, wanted)))
-
-    def process(run_id: int) -> RunOutcome:
-        run, table = runs[run_id], tables.child(f"run={run_id}") if tables else None
-        return _process(f"run {run_id}", run, sources[run.bucket, run.key_pattern], table)
-
-    outcomes.update(zip(runs, side_by_side(spark, process, runs)))
+    """Check many runs and, given ``tables``, score those that pass. No run stops another."""
+    sound, outcomes = _parse(configs, today)
+    runs = [
+        Run(f"run {run_id}", config, tables and tables.child(f"run={run_id}"))
+        for run_id, config in sound.items()
+    ]
+    outcomes.update(zip(sound, process_batch(spark, store, runs, options)))
     for run_id, outcome in sorted(outcomes.items()):
         if outcome.refusal:
             log.warning("run %d is refused as %s: %s", run_id, outcome.verdict, outcome.refusal)
@@ -108,9 +84,8 @@ def run_verdicts(
 
     The stored table also has a ``reason`` for each refusal, which names what to fix.
     """
-    outcomes = process_runs(spark, _archive(spark, data_dir), _requests(spark, data_dir), today)
     rows = []
-    for run_id, outcome in outcomes.items():
+    for run_id, outcome in _outcomes(spark, data_dir, today):
         audit, reason = outcome.audit, str(outcome.refusal) if outcome.refusal else None
         counts = (audit.rows_read, audit.rows_kept) if audit else (None, None)
         rows.append((run_id, outcome.verdict, *counts, reason))
@@ -119,30 +94,48 @@ def run_verdicts(
     return output_table(spark, output, "verdicts").publish(verdicts).drop("reason")
 
 
+def run_warnings(
+    spark: SparkSession, data_dir: str, *, today: date = ROLL.today, output: str | None = None
+) -> DataFrame:
+    """List what does not stop a run but changes it unnoticed, and quarantine its broken lines.
+
+    Any sound config may get ``no_party_list``, ``empty_party_list`` and ``unused_key``. A run that
+    passes may also get ``broken_lines``, ``unreadable_reg_date`` and ``zero_turnout``, with the
+    number of lines or voters ``affected``.
+    """
+    tables, rows, per_file = output_table(spark, output, "run-warnings"), [], []
+    for run_id, outcome in _outcomes(spark, data_dir, today):
+        rows += [(run_id, *warning) for warning in outcome.warnings]
+        if not outcome.refusal and outcome.broken_lines is not None:
+            quarantine(tables.child(f"run={run_id}"), outcome)
+            per_file.append(_of_run(run_id, _broken_files(outcome.broken_lines)))
+    schema = "run_id bigint, warning string, subject string, affected bigint"
+    return union_all([local_table(spark, rows, schema), *per_file])
+
+
 def score_configured_runs(
     spark: SparkSession, data_dir: str, *, today: date = ROLL.today, output: str | None = None
 ) -> DataFrame:
     """Score every requested run that passes its checks, and store a full table for each."""
-    tables = output_table(spark, output, "runs")
-    archive, requests = _archive(spark, data_dir), _requests(spark, data_dir)
-    scored = [
-        outcome.scores.selectExpr(
-            f"bigint({run_id}) AS run_id", "voter_id", "party", "year_of_birth", *SCORE_COLUMNS
-        )
-        for run_id, outcome in process_runs(spark, archive, requests, today, tables).items()
-        if outcome.scores is not None
-    ]
-    schema = (
-        "run_id bigint, voter_id string, party string, year_of_birth string, "
-        "effective_reg_date string, weighted_turnout float, normalized_turnout double"
+    scores = "effective_reg_date string, weighted_turnout float, normalized_turnout double"
+    return _scored_runs(output_table(spark, output, "runs"), data_dir, today, PLAIN_RUN, scores)
+
+
+def impute_configured_runs(
+    spark: SparkSession, data_dir: str, *, today: date = ROLL.today, output: str | None = None
+) -> DataFrame:
+    """Score every run that passes within birth years, and impute the rates of short histories."""
+    scores = (
+        "n_eligible int, n_voted int, weighted_turnout float, normalized_turnout double, "
+        "imputed_turnout_rate double, score_source string"
     )
-    return union_all([local_table(spark, [], schema), *scored])
+    tables = output_table(spark, output, "imputed-runs")
+    return _scored_runs(tables, data_dir, today, IMPUTED_BY_BIRTH_YEAR, scores)
 
 
 def missing_columns_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every configured column that a delivered file lacks, from the headers alone."""
     archive = _archive(spark, data_dir)
-    runs, _ = _parse(_requests(spark, data_dir), ROLL.today)
     missing = [
         archive.delivery(run.bucket, run.key_pattern)
         .missing_columns(run.spec.columns)
@@ -151,96 +144,46 @@ def missing_columns_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
             "*",
             f"{is_one_of('column_name', run.spec.calendar.names)} AS is_election",
         )
-        for run_id, run in runs.items()
+        for configs in _requests(spark, data_dir)
+        for run_id, run in _parse(configs, ROLL.today)[0].items()
     ]
     schema = "run_id bigint, file_key string, column_name string, is_election boolean"
     return union_all([local_table(spark, [], schema), *missing])
 
 
-@dataclass(frozen=True)
-class _Source:
-    """The parsed files of one key pattern.
+def _scored_runs(
+    tables: PublishedTable, data_dir: str, today: date, options: RunOptions, scores: str
+) -> DataFrame:
+    """Score all runs, and stack their rows with the columns that the schema ``scores`` lists."""
+    voter = "run_id bigint, voter_id string, party string, year_of_birth string"
+    nothing = local_table(tables.spark, [], f"{voter}, {scores}")
+    scored = [
+        _of_run(run_id, outcome.scores).select(*nothing.columns)
+        for run_id, outcome in _outcomes(tables.spark, data_dir, today, tables, options)
+        if outcome.scores is not None
+    ]
+    return union_all([nothing, *scored])
+
+
+def _outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    today: date,
+    tables: PublishedTable | None = None,
+    options: RunOptions = PLAIN_RUN,
+) -> Iterator[tuple[int, RunOutcome]]:
+    archive = _archive(spark, data_dir)
+    for configs in _requests(spark, data_dir):
+        yield from process_runs(spark, archive, configs, today, tables, options).items()
 
-    Attributes:
-        rows: The unbroken data lines, with the ``columns`` in order and named by number.
-        missing: For each column that some file lacks, the key of the first such file.
-    """
 
-    columns: list[str]
-    rows: DataFrame
-    has_files: bool
-    missing: dict[str, str]
-
-    @classmethod
-    def load(cls, delivery: Delivery, columns: Sequence[str]) -> _Source:
-        columns = list(dict.fromkeys(columns))
-        rows = delivery.rows({f"column_{i}": name for i, name in enumerate(columns)})
-        if not delivery.files:
-            return cls(columns, rows, has_files=False, missing={})
-        examples = delivery.missing_columns(columns).groupBy("column_name").agg(F.min("file_key"))
-        missing = dict(parameter_rows(examples))
-        return cls(columns, materialize(rows.drop("file_key")), has_files=True, missing=missing)
-
-    def select(self, names: Sequence[str]) -> DataFrame:
-        if not self.has_files:
-            raise errors.NoFiles("no file matches voter_file.key_pattern")
-        lacking = [f"{self.missing[name]} lacks {name}" for name in names if name in self.missing]
-        if lacking:
-            raise errors.MissingColumns("; ".join(lacking))
-        return self.rows.select(*(f"column_{self.columns.index(name)}" for name in names))
-
-
-def _process(
-    subject: str, run: RunConfig, source: _Source, table: PublishedTable | None
-) -> RunOutcome:
-    """Check one run and, given a ``table``, score it.
-
-    A sender's column names may differ only in case, or clash with those that scoring adds. So the
-    work is done under plain names, and the sender's come back in messages and the stored table.
-    """
-    spec, plain = run.spec, _with_plain_names(run.spec)
-    inputs = [*spec.role_columns, *spec.calendar.names]
-    log.info("%s: the elections in order are %s", subject, ", ".join(spec.calendar.names))
-    try:
-        voters = source.select(inputs).toDF(*plain.columns)
-    except errors.RunRefused as refusal:
-        return RunOutcome(refusal)
-
-    if table is None:
-        audit, model = checks.audit(voters, plain), None
-    else:
-        audit, model = checks.audit_and_fit(voters, plain)
-    audit = audit.renamed(dict(zip(plain.calendar.names, spec.calendar.names)))
-    audit.report(subject)
-    if faults := audit.faults():
-        return RunOutcome(faults[0], audit)
-    if table is None:
-        return RunOutcome(audit=audit)
-    sheet = score_sheet(voters, plain, model=model)
-    stored = table.publish(sheet.toDF(*_made_distinct([*inputs, *derived_columns(spec.calendar)])))
-    return RunOutcome(audit=audit, scores=stored.toDF(*sheet.columns))
-
-
-def _with_plain_names(spec: ScoringSpec) -> ScoringSpec:
-    numbered = (Election(day, f"election_{i:05d}") for i, day in enumerate(spec.calendar.dates))
-    return replace(
-        spec,
-        calendar=Calendar(numbered),
-        id_column="voter_id",
-        party_column="party",
-        dob_column="dob",
-        reg_date_column="reg_date",
-    )
+def _broken_files(lines: DataFrame) -> DataFrame:
+    counted = lines.groupBy("file_key").agg(F.count("*").alias("affected"))
+    return counted.selectExpr("'broken_lines' AS warning", "file_key AS subject", "affected")
 
 
-def _made_distinct(names: Sequence[str]) -> list[str]:
-    """Append underscores to each name that a later one repeats in any case."""
-    taken: dict[str, str] = {}
-    for name in reversed(names):
-        while name.lower() in taken:
-            name += "_"
-        taken[name.lower()] = name
-    return list(reversed(taken.values()))
+def _of_run(run_id: int, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_id", F.lit(run_id).cast("long"))
 
 
 def _parse(
@@ -260,6 +203,9 @@ def _archive(spark: SparkSession, data_dir: str) -> LineArchive:
     return LineArchive(read_table(spark, data_dir, "voter_csv_lines"))
 
 
-def _requests(spark: SparkSession, data_dir: str) -> dict[int, str]:
-    rows = parameter_rows(read_table(spark, data_dir, "run_configs"))
-    return {row.run_id: row.config for row in rows}
+def _requests(spark: SparkSession, data_dir: str) -> Iterator[dict[int, str]]:
+    requests = read_table(spark, data_dir, "run_configs").select("run_id", "config")
+    files = F.get_json_object("config", "$.voter_file.key_pattern")
+    rows = requests.hint("rebalance").sortWithinPartitions(files, "run_id").toLocalIterator()
+    while batch := dict(islice(rows, RUNS_PER_BATCH)):
+        yield batch

@@ -20,6 +20,7 @@ from rollscore.operators.history import by_election, profile_columns, with_histo
 from rollscore.operators.relational import sized, union_all
 from rollscore.operators.scoring import (
     BIRTH_YEAR,
+    REGISTRATION_DAY,
     SCORE_COLUMNS,
     Grouping,
     ScoreModel,
@@ -61,7 +62,9 @@ def prepare_voter_file(
     output: str | None = None,
 ) -> DataFrame:
     """Store the table that scoring starts from, with a ``problem`` on rows that would stop it."""
-    return output_table(spark, output, "prepared").publish(_prepared(spark, data_dir, spec))
+    voters = read_table(spark, data_dir, "voter_file")
+    table = output_table(spark, output, "prepared")
+    return checks.prepare(voters, spec, table.publish, "voter_file")
 
 
 def score_selected_parties(
@@ -77,13 +80,12 @@ def score_selected_parties(
     ``scores``.
     """
     tables = output_table(spark, output, "party-scores")
-    faulty = _prepared(spark, data_dir, spec).where("problem IS NOT NULL")
-    quarantined = tables.child("quarantine").publish(faulty).select("record_id")
-    voters = read_voters(spark, data_dir, spec).withColumn("year_of_birth", year_of_birth(spec))
-    keep = ["record_id", spec.id_column, spec.party_column, "year_of_birth"]
-    sound = condense(voters, spec, keep).join(sized(quarantined), "record_id", "anti")
-    scored = score_condensed(materialize(sound), spec)
+    voters = read_table(spark, data_dir, "voter_file")
+    prepared = checks.prepare(voters, spec, materialize, "voter_file")
+    tables.child("quarantine").publish(prepared.where("problem IS NOT NULL"))
+    scored = score(prepared.where("problem IS NULL"), spec)
     shown = scored.withColumn("effective_reg_date", effective_date_text(spec))
+    keep = map(quote, ["record_id", spec.id_column, spec.party_column, "year_of_birth"])
     return tables.child("scores").publish(shown.select(*keep, *SCORE_COLUMNS))
 
 
@@ -118,7 +120,7 @@ def score_by_registration_date(
 ) -> DataFrame:
     """Score voters against others who registered on the same day."""
     voters = read_voters(spark, data_dir, spec)
-    return score(voters, spec, cohort=Grouping("registered_on")).select(
+    return score(voters, spec, cohort=REGISTRATION_DAY).select(
         "record_id", "registered_on", "cohort_size", "weighted_turnout", "normalized_turnout"
     )
 
@@ -214,10 +216,3 @@ def _score_states(voters: DataFrame, spec: ScoringSpec, tables: dict[str, Publis
 
 def _condensed(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
     return materialize(condense(read_voters(spark, data_dir, spec), spec, ["record_id"]))
-
-
-def _prepared(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
-    voters = read_table(spark, data_dir, "voter_file")
-    prepared = checks.prepare(voters, spec)
-    checks.report_party_filter(voters, spec, "voter_file")
-    return prepared

@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 
 from rollscore.elections import Election
 from rollscore.functions.cells import MISSING_TEXT, is_one_of
-from rollscore.functions.voters import folded_address, score_band
+from rollscore.functions.voters import SCORE_BANDS, folded_address
+from rollscore.operators.condensed import condense, score_condensed
 from rollscore.operators.history import profiles, with_history
 from rollscore.operators.ranking import with_running_total
-from rollscore.operators.relational import attach, attach_salted, evaluate_once, is_hot, sized
+from rollscore.operators.relational import (
+    attach,
+    attach_evenly,
+    attach_salted,
+    evaluate_once,
+    fits_broadcast,
+    is_hot,
+    latest,
+    sized,
+)
 from rollscore.operators.roll import standing_ballots
 from rollscore.operators.scoring import ScoreModel, score, score_profiles
-from rollscore.plans.evaluation import backtest_score_bands
 from rollscore.sources.folders import materialize
 from rollscore.sources.published import output_table
-from rollscore.sources.warehouse import CURRENT_ELECTION, ROLL, read_table, read_voters
+from rollscore.sources.warehouse import CURRENT_ELECTION, GENERAL, ROLL, read_table, read_voters
 from rollscore.spec import ScoringSpec
 
 
@@ -56,18 +65,31 @@ def score_rollup_by_area(
 def forecast_precinct_turnout(
     spark: SparkSession, data_dir: str, *, spec: ScoringSpec = ROLL
 ) -> DataFrame:
-    """Forecast each precinct's votes in an election like the latest, for staffing polling places.
+    """Forecast each precinct's votes in an election like the latest general one, for staffing.
 
-    Everyone registered by today is taken to vote as often as their score band did in the backtest,
-    or as the mean of its voters if the band was empty then. ``standard_deviation`` is the chance
-    variation among independent voters; it leaves out swings that move all of them.
+    Each voter who is registered by today counts once, with their newest record. They are taken to
+    vote as often as those did who, before that election, stood in the same tenth by score; or as
+    often as all, if that tenth was empty. Ranks stay comparable as the calendar grows, which scores
+    do not. ``standard_deviation`` is the chance variation among independent voters; it leaves out
+    swings that move all of them.
     """
-    bands = materialize(backtest_score_bands(spark, data_dir, spec=spec))
-    mean_rate = bands.agg(F.sum("positives") / F.sum("records")).scalar()
-    registered = _scores(spark, data_dir, spec).where(F.col("registered_on") <= spec.today)
+    example = spec.calendar.of_kind(GENERAL)[-1]
+    records = read_voters(spark, data_dir, spec).selectExpr(
+        "*",
+        "IF(voter_id IS NULL, record_id, NULL) AS _nameless",
+        f"int({is_one_of(example.name, spec.voted_values)}) AS _voted",
+    )
+    person = ["voter_id", "_nameless"]
+    condensed = condense(records, spec, [*person, "record_id", "county_id", "precinct", "_voted"])
+    voters = materialize(latest(condensed, person, ["record_id"]))
+
+    then = voters.where(F.col("registered_on") <= example.held_on)
+    tenths = _with_tenth(score_condensed(then, spec, spec.calendar.before(example.held_on)))
+    rates = tenths.groupBy("tenth").agg(F.avg("_voted").alias("rate"))
+    now = _with_tenth(score_condensed(voters.where(F.col("registered_on") <= spec.today), spec))
     return (
-        attach(registered.withColumn("band", score_band()), sized(bands), ["band"])
-        .withColumn("chance", F.coalesce("actual_rate", mean_rate))
+        attach(now, sized(rates, at_most=SCORE_BANDS + 1), ["tenth"])
+        .withColumn("chance", F.coalesce("rate", then.agg(F.avg("_voted")).scalar()))
         .groupBy("county_id", "precinct")
         .agg(
             F.expr("count(*) AS registered"),
@@ -124,8 +146,9 @@ def score_percentiles(spark: SparkSession, data_dir: str, *, spec: ScoringSpec =
     by_county = shares.where("NOT overall").selectExpr(
         "county_id", "normalized_turnout", "share AS county_percentile"
     )
-    percentiles = sized(materialize(attach(by_county, overall, ["normalized_turnout"])))
-    ranked = attach(model.score(history), percentiles, ["county_id", "normalized_turnout"], "inner")
+    percentiles = materialize(attach(by_county, overall, ["normalized_turnout"]))
+    keys, small = ["county_id", "normalized_turnout"], fits_broadcast(percentiles)
+    ranked = attach_evenly(model.score(history), percentiles, keys, "record_id", small)
     return ranked.select(
         "record_id", "county_id", "normalized_turnout", "overall_percentile", "county_percentile"
     )
@@ -235,6 +258,14 @@ def _scores(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
     return score(read_voters(spark, data_dir, spec), spec)
 
 
+def _with_tenth(scored: DataFrame) -> DataFrame:
+    """Add the ``tenth`` of the voters in which a row's score lies on average, or null."""
+    middle = f"{SCORE_BANDS} * (2 * running_total - records) DIV (2 * group_total) AS tenth"
+    ranks = _score_ranks(scored.withColumn("records", F.lit(1)), [])
+    tenths = materialize(ranks.selectExpr("normalized_turnout", middle))
+    return attach(scored, sized(tenths), ["normalized_turnout"])
+
+
 def _score_ranks(scored_profiles: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return each group's distinct scores, with the number of its records at or below each."""
     scored = scored_profiles.where("normalized_turnout IS NOT NULL")

@@ -1,7 +1,7 @@
 """What the jobs in ``targeting`` return, in DuckDB SQL."""
 
-from rollscore.plans.evaluation_sql import BACKTEST_SCORE_BANDS
-from rollscore.plans.shared_sql import BAND, SCORED, TODAY, is_vote
+from rollscore.plans.shared_sql import NEWEST_RECORDS, SCORED, TODAY, is_vote, scoring, us_date
+from rollscore.sources.warehouse import ROLL
 
 SCORE_ROLLUP_BY_AREA = f"""
 WITH {SCORED}
@@ -13,12 +13,25 @@ FROM (SELECT * FROM scored LEFT JOIN counties USING (county_id))
 GROUP BY ROLLUP (state, county_id, precinct) HAVING count(*) > 0
 """
 
+_GENERAL = ROLL.calendar[-1]
+_TENTH = """IF(normalized_turnout IS NULL, NULL,
+    10 * (2 * rank() OVER (ORDER BY normalized_turnout NULLS LAST) - 2
+          + count(*) OVER (PARTITION BY normalized_turnout))
+    // (2 * count(normalized_turnout) OVER ())) AS tenth"""
+
 FORECAST_PRECINCT_TURNOUT = f"""
-WITH bands AS ({BACKTEST_SCORE_BANDS}), {SCORED},
+WITH {NEWEST_RECORDS},
+voters AS (FROM newest_records UNION ALL FROM voter_file WHERE voter_id IS NULL),
+voters_then AS (FROM voters WHERE {us_date("reg_date")} <= DATE '{_GENERAL.held_on}'),
+voters_now AS (FROM voters WHERE {us_date("reg_date")} <= {TODAY}),
+{scoring("earlier", "voters_then", calendar=ROLL.calendar.before(_GENERAL.held_on))},
+{scoring("later", "voters_now")},
+outcomes AS (SELECT {_TENTH}, {is_vote(_GENERAL.name)}::INT AS voted FROM earlier),
+rates AS (SELECT tenth, avg(voted) AS rate FROM outcomes GROUP BY tenth),
 chances AS (
-    SELECT county_id, precinct,
-           coalesce(actual_rate, (SELECT sum(positives) / sum(records) FROM bands)) AS chance
-    FROM scored LEFT JOIN bands ON band = {BAND} WHERE registered_on <= {TODAY})
+    SELECT county_id, precinct, coalesce(rate, (SELECT avg(voted) FROM outcomes)) AS chance
+    FROM (SELECT *, {_TENTH} FROM later) ranked
+    LEFT JOIN rates ON rates.tenth IS NOT DISTINCT FROM ranked.tenth)
 SELECT county_id, precinct, count(*) AS registered, sum(chance) AS expected_votes,
        sqrt(sum(chance * (1 - chance))) AS standard_deviation
 FROM chances GROUP BY ALL

@@ -6,6 +6,7 @@ import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollscore.elections import Calendar, Election
 from rollscore.functions.sql_text import quote
@@ -35,6 +36,9 @@ ROLL = ScoringSpec(
     voted_values=("Y", "A", "E"),
     today=date(2025, 7, 1),
 )
+# The day of that export, and what its reports call the role columns, in the order of a spec.
+EXPORTED_ON = date(2024, 12, 31)
+STANDARD_ROLES = ("dob", "voter_id", "party", "reg_date")
 # How the names of general and primary elections start.
 GENERAL, PRIMARY = "gen_", "pri_"
 # The elections that the ballot feed covers, and the one whose returns are being followed.
@@ -74,7 +78,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_voters(spark: SparkSession, data_dir: str, spec: ScoringSpec) -> DataFrame:
     """Read the records of the spec's parties from the table voter_file."""
-    return chosen_voters(read_table(spark, data_dir, "voter_file"), spec)
+    return with_standard_roles(chosen_voters(read_table(spark, data_dir, "voter_file"), spec), spec)
+
+
+def read_roll(spark: SparkSession, data_dir: str, name: str, spec: ScoringSpec) -> DataFrame:
+    """Read voter_file or roll_updates whole, whatever the spec's parties."""
+    return with_standard_roles(read_table(spark, data_dir, name), spec)
+
+
+def with_standard_roles(voters: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Make the spec's role columns also available under the names that jobs report them by."""
+    roles = zip(STANDARD_ROLES, spec.role_columns, strict=True)
+    added = {name: F.col(quote(own)) for name, own in roles if name not in spec.columns}
+    return voters.withColumns(added) if added else voters
 
 
 def stream_table(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from datetime import date
 
 from rollscore.elections import Calendar
 from rollscore.functions.dates import US_DATE, DateFormat
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ScoringSpec:
@@ -18,7 +21,8 @@ class ScoringSpec:
         voted_values: The cells that count as a vote, matched exactly. ``None`` matches null.
         today: The day of the run. It stands in for unknown dates, and is a parameter so that
             a run can be repeated with the same result.
-        parties: The parties to keep, matched exactly; ``None`` keeps every row.
+        parties: The parties to keep, matched exactly; ``None`` or an empty list keeps every row.
+            A null party is never on the list, even if ``None`` is.
         min_eligible: Voters eligible for fewer elections than this are recent registrants,
             whose history is too short to be taken at face value.
     """
@@ -32,7 +36,7 @@ class ScoringSpec:
     reg_date_column: str = "reg_date"
     dob_format: DateFormat = US_DATE
     reg_date_format: DateFormat = US_DATE
-    parties: tuple[str, ...] | None = None
+    parties: tuple[str | None, ...] | None = None
     min_eligible: int = 6
 
     def __post_init__(self) -> None:
@@ -40,6 +44,9 @@ class ScoringSpec:
             raise TypeError("voted_values and parties take several values, not a single text")
         if self.min_eligible < 1:
             raise ValueError("min_eligible must be at least 1")
+        if self.parties is not None and not self.parties:
+            log.warning("the party list is empty, so the voters of all parties are kept")
+            object.__setattr__(self, "parties", None)
 
     @property
     def role_columns(self) -> list[str]:

@@ -2,7 +2,9 @@
 
 from collections import defaultdict
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
+from statistics import mean, variance
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -40,6 +42,23 @@ def score(rows, spec=ROLL):
     return voters
 
 
+def impute(scored):
+    """Return scored rows with their voting rate, estimated below six eligible elections."""
+    established = [row for row in scored if row["n_eligible"] >= 6]
+    priors = {
+        party: _prior([row for row in established if row["party"] == party]) or _prior(established)
+        for party in {row["party"] for row in scored}
+    }
+    for row in scored:
+        recent = row["n_eligible"] < 6
+        rate = None
+        if prior := priors[row["party"]] if recent else (0, 0):
+            average, strength = prior
+            rate = float((average * strength + row["n_voted"]) / (strength + row["n_eligible"]))
+        source = "imputed" if recent else "observed"
+        yield {**row, "imputed_turnout_rate": rate, "score_source": source}
+
+
 def table_rows(data_dir, name):
     """Return all rows of a warehouse table."""
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
@@ -67,3 +86,11 @@ def _history(row, spec):
     voted = [e for e in eligible if row.get(e.name) in spec.voted_values]
     votes = [int(e in voted) if e in eligible else None for e in spec.calendar]
     return {"cohort": cohort, "votes": votes, "n_eligible": len(eligible), "n_voted": len(voted)}
+
+
+def _prior(rows):
+    rates = [Fraction(row["n_voted"], row["n_eligible"]) for row in rows]
+    if len(set(rates)) < 2:
+        return None
+    strength = mean(rates) * (1 - mean(rates)) / variance(rates) - 1
+    return (mean(rates), strength) if strength > 0 else None

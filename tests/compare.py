@@ -1,6 +1,7 @@
 """Comparing a job's result with expected rows or with its SQL."""
 
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -69,3 +70,15 @@ def _sort_key(row):
         f"{value:.6f}" if isinstance(value, float) else repr(value)
         for _, value in sorted(row.items())
     ]
+
+
+def jobs_of(spark, work):
+    """Return how many Spark jobs a function starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

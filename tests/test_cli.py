@@ -16,11 +16,11 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "_session", lambda: spark)
 
 
-def score_command(folder, output, config):
+def score_command(folder, output, config, *options):
     made_up.write_files(folder / "rolls-intake", FILES)
     (folder / "run.json").write_text(json.dumps(config))
     places = [str(folder / "run.json"), "--root", str(folder), "--output", output]
-    return cli.main(["score", *places, "--today", "2030-01-01"])
+    return cli.main(["score", *places, "--today", "2030-01-01", *options])
 
 
 def test_score_writes_the_table_and_prints_where(spark, tmp_path, output, capsys):
@@ -30,6 +30,14 @@ def test_score_writes_the_table_and_prints_where(spark, tmp_path, output, capsys
     assert rows == [("1", "2012", 1.0), ("2", "2012", 0.0)]
 
 
+def test_score_takes_a_cohort_and_imputes(spark, tmp_path, output, caplog):
+    options = ["--cohort", "year_of_birth", "--impute", "--num-valid", "3"]
+    assert score_command(tmp_path, output, made_up.config(), *options) == 0
+    scored = PublishedTable(spark, output).read()
+    assert tuples_of(scored, "imputed_turnout_rate", "score_source") == [(None, "imputed")] * 2
+    assert "rolls-intake/a/*.csv: the records with 3 or more" in caplog.text
+
+
 def test_a_refused_run_has_an_exit_status_of_its_own(tmp_path, output, caplog):
     assert score_command(tmp_path, output, made_up.config("b/*.csv")) == cli.REFUSED
     assert "refused as no_files" in caplog.text

@@ -14,13 +14,14 @@ from tests.made_up import config
 
 def test_a_config_reads_the_same_as_text_and_as_a_mapping():
     run = RunConfig.parse(config(comment="other keys are ignored"), ROLL.today)
-    assert run == RunConfig.parse(json.dumps(config()), ROLL.today)
+    plain = RunConfig.parse(json.dumps(config()), ROLL.today)
+    assert run == replace(plain, warnings=(("unused_key", "comment", None), *plain.warnings))
     assert (run.bucket, run.key_pattern) == ("rolls-intake", "a/*.csv")
     assert run.spec.columns == ["born", "id", "party", "since", "first", "second"]
 
 
 @pytest.mark.parametrize(
-    ("listed", "parties"), [(None, None), ([], None), (["A", None, 1], ("A",)), ([None], ())]
+    ("listed", "parties"), [(None, None), ([], None), (["A", None, 1], ("A",)), ([None], (None,))]
 )
 def test_only_a_list_with_entries_filters_by_party(listed, parties):
     assert RunConfig.parse(config(parties_included=listed), ROLL.today).spec.parties == parties

@@ -1,17 +1,31 @@
 """The plans that Spark runs are those that hold up on a large roll."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollscore import score, score_sheet
-from rollscore.operators import relational
-from rollscore.operators.relational import attach, attach_salted, is_hot, latest, sized
+from rollscore.operators import checks, relational
+from rollscore.operators.components import components
+from rollscore.operators.relational import (
+    attach,
+    attach_evenly,
+    attach_salted,
+    is_hot,
+    latest,
+    sized,
+)
 from rollscore.plans import scores, targeting
 from rollscore.sources.warehouse import ROLL, read_table
 from tests.compare import tuples_of
 
+SHUFFLES_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
+
 
 def executed_operators(frame):
     """Run a DataFrame and return the physical operators that did work, subqueries included."""
@@ -40,6 +54,12 @@ def rows_shuffled(operators):
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
 
 
+def largest_task(frame):
+    """Return the share of a DataFrame's rows that its fullest partition has."""
+    sizes = Counter(tuples_of(frame.withColumn("task", F.spark_partition_id()), "task"))
+    return max(sizes.values()) / sizes.total()
+
+
 def copies_of(voters, times):
     return voters.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times))))
 
@@ -117,3 +137,46 @@ def test_salting_spreads_a_hot_key_evenly_without_adaptive_execution(spark, sett
 def test_top_voters_are_chosen_before_the_shuffle_too(spark, odd_dir):
     operators = executed_operators(targeting.top_voters_per_precinct(spark, odd_dir))
     assert "Partial" in described(n for n in operators if n.nodeName() == "WindowGroupLimit")
+
+
+def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 1000)
+    assert relational.fits_broadcast(spark.range(5).selectExpr("repeat('x', 100)"))
+    assert not relational.fits_broadcast(spark.range(5).selectExpr("array(repeat('x', 300))"))
+
+
+def test_null_is_salted_however_rare(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
+    assert rows.where(is_hot(rows, "key")).where("key IS NULL").count() == 1
+
+
+def test_a_lookup_by_two_keys_that_is_not_small_is_salted(spark, settings):
+    settings(SHUFFLES_ONLY)
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS a", "'x' AS b", "id")
+    lookup = spark.range(30_000).selectExpr("id AS a", "'x' AS b")
+    assert largest_task(attach_evenly(rows, lookup, ["a", "b"], "id", small=False)) < 1 / 6
+
+
+def test_preparing_scans_twice_shuffles_rows_once_and_spreads_copies(spark, odd_dir, settings):
+    settings(SHUFFLES_ONLY)
+    voters = read_table(spark, odd_dir, "voter_file")
+    copied = voters.withColumn("n", F.explode(F.expr("sequence(0, IF(record_id = 1, 999, 0))")))
+    renumbered = copied.withColumn("record_id", F.expr("1000 * record_id + n"))
+    plans = []
+
+    def run(rows):
+        plans.extend(executed_operators(rows))
+        return rows
+
+    assert largest_task(checks.prepare(renumbered, ROLL, run, "copies")) < 1 / 5
+    assert sum(node.nodeName().startswith("Scan parquet") for node in plans) == 2
+    shuffled = [node.schema().size() for node in plans if node.nodeName() == "Exchange"]
+    assert sum(columns > 5 for columns in shuffled) == 1
+
+
+def test_a_giant_component_around_one_id_is_spread_over_tasks(spark, settings):
+    settings(SHUFFLES_ONLY)
+    leaders = components(spark.range(1, 8000).selectExpr("id AS a", "0L AS b"), links_per_chunk=200)
+    assert tuples_of(leaders.groupBy("leader").count(), "count") == [(8000,)]
+    per_file = leaders.groupBy("_metadata.file_path").count()
+    assert max(tuples_of(per_file, "count")) < (8000 / 5,)

@@ -6,11 +6,19 @@ from fnmatch import fnmatchcase
 
 import pytest
 
-from rollscore import CsvFolder, PublishedTable, RunConfig, RunRefused, score_run
+from rollscore import (
+    CsvFolder,
+    LineArchive,
+    PublishedTable,
+    RunConfig,
+    RunOptions,
+    RunRefused,
+    score_run,
+)
 from rollscore.plans import runs
-from rollscore.sources.warehouse import ROLL
+from rollscore.sources.warehouse import ROLL, read_table
 from tests import brute_force, made_up
-from tests.compare import assert_same_rows, rows_of, tuples_of
+from tests.compare import assert_same_rows, jobs_of, rows_of, tuples_of
 from tests.made_up import config
 
 HEADER = "id,party,born,since,first,second"
@@ -89,6 +97,90 @@ def test_one_config_scores_real_files_or_raises(spark, tmp_path, output):
     assert steps == [("1/2/1980", "Y", 1, 0.5), ("null", "N", 0, 0.0)]
 
 
+def test_broken_lines_are_counted_logged_and_kept(spark, tmp_path, output, caplog):
+    # Made up for the test: a quoted line break, a stray quote, a trailing comma and a credential.
+    broken = ['3,A,,1/1/2000,Y,,"two', 'lines"', '4,A,,1/1/2000,Y,,6" tall', "5,A,,1/1/2000,Y,,,"]
+    sound = [f"{HEADER},note", "1,A,,1/1/2000,Y,Y,", "2,A,,1/1/2000,N,Y,"]
+    made_up.write_files(tmp_path / "rolls-intake", {"a/1.csv": sound + broken})
+    store, table = CsvFolder(spark, str(tmp_path)), PublishedTable(spark, output)
+    assert score_run(store, config(s3_creds="made-up-secret"), ROLL.today, table).count() == 2
+    assert set(tuples_of(table.child("quarantine").read())) == {("a/1.csv", x) for x in broken}
+    for warning in ("broken_lines (a/1.csv, 4 affected)", "unused_key (s3_creds)", "no_party_list"):
+        assert warning in caplog.text
+    assert "made-up-secret" not in caplog.text
+
+    made_up.write_files(tmp_path / "rolls-intake", {"a/1.csv": sound})
+    score_run(store, config(), ROLL.today, table)
+    assert table.child("quarantine").read().isEmpty()
+
+
+def test_configs_get_warnings_always_and_rows_only_if_the_run_passes(spark, tmp_path, output):
+    lines = [HEADER, "1,A,,1/1/2000,Y,N", "2,A,,null,Y,Y", "3,A,,soon,,", "4,B,,1/1/2000,Y,Y", "5"]
+    configs = [
+        config(parties_included=["A"], Formats={}),
+        config(parties_included=[]),
+        config("c/*.csv"),
+        config(voted_values="Y", extra=1),
+    ]
+    data_dir = made_up.warehouse(
+        tmp_path,
+        voter_csv_lines=made_up.csv_lines({"a/1.csv": lines}),
+        run_configs=made_up.requests(configs),
+    )
+    assert tuples_of(runs.run_warnings(spark, data_dir, output=output)) == [
+        (1, "broken_lines", "a/1.csv", 1),
+        (1, "unreadable_reg_date", "since", 2),
+        (1, "unused_key", "Formats", None),
+        (1, "zero_turnout", "second", 1),
+        (2, "broken_lines", "a/1.csv", 1),
+        (2, "empty_party_list", "parties_included", None),
+        (2, "unreadable_reg_date", "since", 2),
+        (3, "no_party_list", "parties_included", None),
+    ]
+    quarantined = PublishedTable(spark, output).child("run=1").child("quarantine").read()
+    assert tuples_of(quarantined) == [("a/1.csv", "5")]
+
+
+def test_further_party_lists_cost_no_further_job(spark, data_dir):
+    archive = LineArchive(read_table(spark, data_dir, "voter_csv_lines"))
+
+    def check(*parties):
+        configs = {n: config(parties_included=[party]) for n, party in enumerate(parties)}
+        return jobs_of(spark, lambda: runs.process_runs(spark, archive, configs, ROLL.today))
+
+    check("GOOD")
+    assert check("GOOD", "LATE", "TWICE", "UNBORN") == check("GOOD")
+
+
+def test_runs_are_taken_in_batches_with_the_same_verdicts(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(runs, "RUNS_PER_BATCH", 4)
+    expected = [(run_id, *case[1:]) for run_id, case in enumerate(VERDICTS, start=1)]
+    assert sorted(tuples_of(runs.run_verdicts(spark, data_dir))) == expected
+
+
+@pytest.mark.parametrize(
+    ("cohort", "scores"),
+    [("year_of_birth", [1, 0.25, 1, 1]), ("reg_date", [1, 1, 0.25, 1])],
+)
+def test_a_run_can_choose_its_cohort_and_impute(spark, tmp_path, output, cohort, scores):
+    lines = [
+        HEADER,
+        "1,A,1/1/1970,1/1/2000,Y,Y",
+        "2,A,1/1/1970,1/1/2001,N,Y",
+        "3,A,1/1/1980,1/1/2000,N,Y",
+        "4,B,1/1/1990,1/1/2022,,Y",
+        *(f"{n},B,,1/1/2022,,{'YN'[n > 7]}" for n in range(5, 10)),
+    ]
+    made_up.write_files(tmp_path / "rolls-intake", {"a/1.csv": lines})
+    store, table = CsvFolder(spark, str(tmp_path)), PublishedTable(spark, output)
+    options = RunOptions(cohort, impute=True, num_valid=2)
+    rows = rows_of(score_run(store, config(), ROLL.today, table, options).orderBy("id"))[:4]
+    # The weights are 2/3 and 2/9. The established rates 1, 1/2, 1/2 give mean 2/3 and strength 5/3.
+    assert [row["normalized_turnout"] for row in rows] == pytest.approx(scores)
+    assert [row["imputed_turnout_rate"] for row in rows] == pytest.approx([1, 0.5, 0.5, 19 / 24])
+    assert [row["score_source"] for row in rows] == ["observed"] * 3 + ["imputed"]
+
+
 def test_column_names_may_clash_with_each_other_and_with_the_results(spark, tmp_path, output):
     lines = ["id,party,born,since,g,G,g_cleaned", "1,A,,1/1/2000,Y,N,N", "2,A,,1/1/2000,N,Y,Y"]
     made_up.write_files(tmp_path / "rolls-intake", {"a/1.csv": lines})
@@ -107,8 +199,24 @@ def test_the_sample_runs_score_as_by_brute_force(spark, sample_dir):
     assert_same_rows(rows_of(runs.score_configured_runs(spark, sample_dir)), expected)
 
 
-def brute_force_run(data_dir, text):
-    """Return the scores of a run, or none if it has to be refused."""
+def test_the_sample_runs_are_imputed_as_by_brute_force(spark, sample_dir):
+    expected = []
+    for request in brute_force.table_rows(sample_dir, "run_configs"):
+        rows = brute_force_run(sample_dir, request["config"], "n_eligible", "n_voted")
+        highest = defaultdict(float)
+        for row in rows:
+            year = row["year_of_birth"]
+            highest[year] = max(highest[year], row["weighted_turnout"])
+        for row in brute_force.impute(rows):
+            del row["effective_reg_date"]
+            best = highest[row["year_of_birth"]]
+            row["normalized_turnout"] = row["weighted_turnout"] / best if best else None
+            expected.append({"run_id": request["run_id"], **row})
+    assert_same_rows(rows_of(runs.impute_configured_runs(spark, sample_dir)), expected)
+
+
+def brute_force_run(data_dir, text, *further):
+    """Return the scores of a run and ``further`` columns, or none if it has to be refused."""
     try:
         run = RunConfig.parse(text, ROLL.today)
     except RunRefused:
@@ -134,6 +242,7 @@ def brute_force_run(data_dir, text):
             "effective_reg_date": row["cohort"],
             "weighted_turnout": row["weighted_turnout"],
             "normalized_turnout": row["normalized_turnout"],
+            **{name: row[name] for name in further},
         }
         for row, year in zip(scored, years)
     ]

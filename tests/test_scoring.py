@@ -6,8 +6,18 @@ from datetime import date, timedelta
 
 import pytest
 
-from rollscore import Calendar, DateFormat, Grouping, ScoringSpec, score, score_sheet
+from rollscore import (
+    Calendar,
+    DateFormat,
+    Grouping,
+    ScoringSpec,
+    impute_rates,
+    impute_scores,
+    score,
+    score_sheet,
+)
 from rollscore.functions.sql_text import quote_all
+from rollscore.operators import scoring
 from rollscore.operators.long_history import score_ballots
 from rollscore.sources.parameters import local_table
 from tests import brute_force, made_up
@@ -169,3 +179,36 @@ def test_a_long_calendar_scores_alike_from_cells_and_from_ballots(spark, electio
     assert tuples_of(score(wide.repartition(3), spec), *columns) == expected
     long = spark.createDataFrame(made_up.table("ballot_records", ballots))
     assert tuples_of(score_ballots(wide, long, spec), *columns) == expected
+
+
+def test_registering_after_midnight_on_election_day_is_too_late_for_it(spark):
+    rows = sheet(
+        spark,
+        replace(SPEC, reg_date_format=DateFormat("%c")),
+        midnight=("Tue Nov  3 00:00:00 2020", None, None),
+        morning=("Tue Nov  3 10:00:00 2020", None, None),
+        recorded=("Tue Nov  3 10:00:00 2020", "Y", None),
+    )
+    assert cleaned(rows) == {"midnight": (0, 0), "morning": (None, 0), "recorded": (1, 0)}
+    assert rows["recorded"]["effective_reg_date"] == "Tue Nov  3 00:00:00 2020"
+
+
+def test_an_empty_party_list_keeps_everyone_and_says_so(spark, caplog):
+    assert len(sheet(spark, replace(SPEC, parties=()), one=("1/1/2000", "Y", "Y"))) == 1
+    assert "the party list is empty" in caplog.text
+
+
+def test_scores_are_the_same_whether_or_not_profiles_are_counted_first(spark, monkeypatch):
+    voters = {f"v{n}": (f"1/1/{2018 + n % 5}", "YN"[n % 2], "YYN"[n % 3]) for n in range(40)}
+    from_profiles = sheet(spark, **voters)
+    monkeypatch.setattr(scoring, "MAX_PROFILES", 0)
+    assert sheet(spark, **voters) == from_profiles
+
+
+@pytest.mark.parametrize("impute", [impute_rates, impute_scores])
+def test_imputing_leaves_columns_named_like_its_own_alone(spark, impute):
+    spec, own = replace(SPEC, party_column="side"), ["alpha", "beta", "party", "recent"]
+    rows = [(None, "1", "A", "1/1/2000", "Y", "N", *own)]
+    imputed, _ = impute(text_table(spark, [*spec.columns, *own], rows), spec)
+    assert tuples_of(imputed, *own) == [tuple(own)]
+    assert not [name for name in imputed.columns if name.startswith("_")]
