@@ -57,8 +57,10 @@ def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStre
     """Return a stream reader that takes every new file, however long ago it was written.
 
     By default Spark passes over a file that is a week older than the newest one it has seen.
+    The reader has a copy of the session, so that a stream's settings reach no other job.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reader = session.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

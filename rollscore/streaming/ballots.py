@@ -30,6 +30,7 @@ from rollscore.sources.warehouse import (
 from rollscore.spec import ScoringSpec
 from rollscore.streaming.batches import CATCH_UP, Pace, first_arrivals, run_batches
 from rollscore.streaming.sinks import UpsertTable, add_to_totals, newest
+from rollscore.streaming.standings import BAND_TOTALS, changes_by_band
 
 _DAILY_RETURNS = (
     "election string, county_id bigint, cast_on date, records bigint, votes bigint, late bigint"
@@ -83,7 +84,7 @@ def stream_daily_ballot_returns(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Count ballot records per election, county and UTC day of casting; re-sent rows count once."""
-    table = output_table(spark, output, "daily-returns")
+    table = output_table(spark, output, "daily-returns", pace.keep_versions)
     listed = calendar_of(read_table(spark, data_dir, "elections")).names
     ballots = _arriving_ballots(spark, data_dir, pace).where(is_one_of("election", listed))
     delay = F.unix_micros("received_at") - F.unix_micros("cast_at")
@@ -112,34 +113,18 @@ def stream_returns_by_score_band(
 ) -> DataFrame:
     """Track how many voters of each score band have voted in an election.
 
-    The bands are stored on the first run. Each batch adds its voters' new standing to the totals
-    and takes their old standing off, which is how a correction takes a vote back.
+    The bands are stored on the first run and enter the stream's state with its first batch. A later
+    batch reads only its own rows, and adds to the totals what they change.
     """
-    totals = output_table(spark, output, "band-returns")
-    stored_bands = totals.child("bands")
-    if not stored_bands.versions:
-        stored_bands.publish(_newest_bands(read_voters(spark, data_dir, spec), spec))
-    bands = stored_bands.read()
-    opening = bands.groupBy("band").agg(F.expr("count(*) AS voters"), F.expr("0L AS returned"))
-
-    ballots = _arriving_ballots(spark, data_dir, pace)
-    votes = roll.standing_ballots(ballots, [election.name]).selectExpr(
-        "voter_id", f"int({is_one_of('vote_code', spec.voted_values)}) AS returned"
-    )
-    standing = UpsertTable(totals.child("standing"), votes.schema, ["voter_id"])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        new = standing.upsert(batch, batch_id)
-        old = standing.read(before=batch_id, only=new).withColumn("returned", -F.col("returned"))
-        moves = new.unionByName(old).join(bands, "voter_id")
-        changes = moves.selectExpr("band", "0L AS voters", "returned")
-        if batch_id == 0:
-            changes = changes.unionByName(opening)
-        add_to_totals(totals, changes, batch_id, keys=["band"])
-
-    run_batches(votes, "update", store, totals, pace)
-    current = totals.read() if totals.versions else opening
-    return current.selectExpr("*", "returned / voters AS return_rate")
+    totals = output_table(spark, output, "band-returns", pace.keep_versions)
+    bands = totals.child("bands")
+    if not bands.versions:
+        bands.publish(_newest_bands(read_voters(spark, data_dir, spec), spec))
+    ballots = _arriving_ballots(spark, data_dir, pace).where(roll.is_usable_ballot([election.name]))
+    votes = ballots.withColumn("voted", F.expr(is_one_of("vote_code", spec.voted_values)))
+    store = partial(add_to_totals, totals, keys=["band"])
+    run_batches(changes_by_band(votes, bands), "update", store, totals, pace)
+    return newest(totals, BAND_TOTALS).selectExpr("*", "returned / voters AS return_rate")
 
 
 def _newest_bands(records: DataFrame, spec: ScoringSpec) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +11,13 @@ from pyspark.sql import functions as F
 
 from rollscore.sources.published import PublishedTable
 
-# Settings by output mode, where the session leaves them open. State in the mode ``update`` has a
-# row per voter or record and belongs on disk; that in ``complete`` is bounded by the calendar.
-_STATE_SETTINGS = {
-    "update": {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    },
-    "complete": {"spark.sql.shuffle.partitions": "8"},
-    "append": {},
+# State in the mode ``update`` has a row per voter or record, and belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,10 +29,13 @@ class Pace:
         files_per_batch: The most files in one micro-batch; by default all that have arrived.
         interval: How often to look for new files, such as ``"5 minutes"``. Without it, the job
             stops once it has caught up.
+        keep_versions: How many versions a run keeps of a table that every batch replaces; by
+            default all.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    keep_versions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -51,7 +48,10 @@ def run_batches(
     table: PublishedTable,
     pace: Pace,
 ) -> None:
-    """Hand each micro-batch and its number to ``store_batch``, which must tolerate a replay."""
+    """Hand each micro-batch and its number to ``store_batch``, which must tolerate a replay.
+
+    The stream comes from ``arriving_files``, and so has a session of its own.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -59,8 +59,8 @@ def run_batches(
         .foreachBatch(store_batch)
         .trigger(**trigger)
     )
-    with _session_defaults(stream.sparkSession, _STATE_SETTINGS[output_mode]):
-        query = writer.start()
+    _set_defaults(stream.sparkSession, output_mode)
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -79,14 +79,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_new").drop("_new")
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just while a starting query copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _set_defaults(session: SparkSession, output_mode: str) -> None:
+    """Fill in the settings that a stream's own session leaves open."""
+    defaults = {
+        "update": _STATE_ON_DISK,
+        "complete": {"spark.sql.shuffle.partitions": str(session.sparkContext.defaultParallelism)},
+    }
+    for key, value in defaults.get(output_mode, {}).items():
+        if session.conf.get(key, None) is None:
+            session.conf.set(key, value)

@@ -14,11 +14,11 @@ from rollscore.operators.history import (
     with_history,
 )
 from rollscore.operators.roll import IS_REMOVAL, deciding_updates
-from rollscore.operators.scoring import SCORE_COLUMNS, ScoreModel, registration_cohort
+from rollscore.operators.scoring import SCORE_COLUMNS, ScoreModel, registration_cohort, weight_row
 from rollscore.operators.selection import keep_parties
 from rollscore.sources import warehouse
 from rollscore.sources.folders import materialize
-from rollscore.sources.parameters import local_table, parameter_rows
+from rollscore.sources.parameters import parameter_rows
 from rollscore.sources.published import PublishedTable, output_table
 from rollscore.sources.warehouse import ROLL
 from rollscore.spec import ScoringSpec
@@ -35,7 +35,7 @@ def stream_election_rates(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each election's turnout and weight current while the voter file is still arriving."""
-    table = output_table(spark, output, "election-rates")
+    table = output_table(spark, output, "election-rates", pace.keep_versions)
     rates = turnout(_arriving_history(spark, data_dir, spec, pace), spec.calendar)
     weights = rates.where("eligible > 0").selectExpr("*", "1 - rate AS weight")
     run_batches(weights, "complete", partial(publish_once, table), table, pace)
@@ -55,7 +55,7 @@ def stream_cohort_maxima(
     The state is the count of each profile. From it every batch works out weights and maxima anew,
     for early and late records alike, without reading any record again.
     """
-    table = output_table(spark, output, "cohort-maxima")
+    table = output_table(spark, output, "cohort-maxima", pace.keep_versions)
     stored_profiles = table.child("profiles")
 
     def store(counted: DataFrame, batch_id: int) -> None:
@@ -127,9 +127,8 @@ def _load_model(spec: ScoringSpec, weights: PublishedTable, maxima: PublishedTab
     saved = dict(parameter_rows(weights.read(maxima.versions[-1])))
     if saved.keys() != set(spec.calendar.names):
         raise ValueError(f"the saved model is for other elections, {sorted(saved)}; refit it")
-    ordered = [saved[name] for name in spec.calendar.names]
-    weight_row = local_table(weights.spark, [[ordered]], "_weights array<double>")
-    return ScoreModel(spec.calendar, weight_row, maxima.read(), registration_cohort(spec.calendar))
+    row = weight_row(weights.spark, [saved[name] for name in spec.calendar.names])
+    return ScoreModel(spec.calendar, row, maxima.read(), registration_cohort(spec.calendar))
 
 
 def _arriving_history(
@@ -144,4 +143,5 @@ def _arriving_updates(
     spark: SparkSession, data_dir: str, spec: ScoringSpec, pace: Pace
 ) -> DataFrame:
     schema = warehouse.update_schema(spec)
-    return warehouse.stream_table(spark, data_dir, "roll_updates", schema, pace.files_per_batch)
+    updates = warehouse.stream_table(spark, data_dir, "roll_updates", schema, pace.files_per_batch)
+    return warehouse.with_standard_roles(updates, spec)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollscore import PublishedTable
 from rollscore.sources.warehouse import ROLL
@@ -89,3 +89,41 @@ def test_the_intake_loads_every_file_once_however_old(spark, tmp_path, output):
     assert tuples_of(ledger) == [("3.csv", 3, 0, 0), ("a/1.csv", 2, 1, 2), ("b/2.csv", 1, 2, 0)]
     landed = PublishedTable(spark, output).child("landing").read_all()
     assert tuples_of(landed) == [("a/1.csv", '1,"2,3"'), ("b/2.csv", "7"), ("b/2.csv", "7")]
+
+
+@pytest.mark.parametrize("roll_size", [10, 20_000])
+def test_a_later_batch_of_returns_costs_the_same_on_any_roll(
+    spark, tmp_path, output, monkeypatch, roll_size
+):
+    voters = [made_up.voter(number) for number in range(roll_size)]
+    first = [made_up.ballot(n, voters[n]["voter_id"]) for n in range(roll_size // 2)]
+    data_dir = made_up.warehouse(tmp_path, voter_file=voters, ballot_records=first)
+    ballots.stream_returns_by_score_band(spark, data_dir, output=output)
+
+    progress, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query):
+        progress.extend(query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    correction = made_up.ballot(-1, voters[0]["voter_id"], "R", hour=1)
+    made_up.warehouse(tmp_path, ballot_records=[correction])
+    totals = ballots.stream_returns_by_score_band(spark, data_dir, output=output)
+    assert tuples_of(totals, "voters", "returned") == [(roll_size, roll_size // 2 - 1)]
+    assert [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in progress] == [(1, 1)]
+
+
+def test_a_stream_inherits_settings_and_changes_none_of_the_shared_session(
+    spark, odd_dir, settings, monkeypatch
+):
+    settings({"spark.sql.shuffle.partitions": "3"})
+    before, seen, start = spark.conf.getAll, [], DataStreamWriter.start
+
+    def note_and_start(writer):
+        seen.append((spark.conf.getAll, writer._spark.conf.get("spark.sql.shuffle.partitions")))
+        return start(writer)
+
+    monkeypatch.setattr(DataStreamWriter, "start", note_and_start)
+    scores.stream_latest_registrations(spark, odd_dir)
+    assert seen == [(before, "3")]
