@@ -211,7 +211,7 @@ class _Side:
         self.lcp = agreeing.sum(axis=1) - 2
 
     def intervals(self, length: int) -> np.ndarray:
-        """Number the suffixes so that those alike in the seed and ``length`` words share a number."""
+        """Give the same number to the suffixes that agree in the seed and ``length`` words."""
         return np.append(0, np.cumsum(self.lcp < length))[self.rank]
 
 
@@ -221,8 +221,8 @@ def _cut(texts: list[bytes], spans: list[list[list[int]] | None]) -> list[tuple]
         first, count = words.offsets[number], int(words.counts[number])
         removed = merge_spans(map(tuple, spans[number] or ()))
         if removed:
-            starts = np.append(words.starts[first : first + count] - words.origins[number], len(text))
-            edges = [0, *starts[np.ravel(removed)], len(text)]
+            starts = words.starts[first : first + count] - words.origins[number]
+            edges = [0, *np.append(starts, len(text))[np.ravel(removed)], len(text)]
             text = b"".join(text[a:b] for a, b in zip(edges[0::2], edges[1::2], strict=True))
         n_removed = sum(end - start for start, end in removed)
         results.append((count, n_removed, removed, text.decode(errors="replace")))

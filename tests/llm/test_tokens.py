@@ -23,7 +23,7 @@ def counted_whole(encoder, rows):
 @pytest.mark.parametrize(("chunk", "overlap"), [(1, 1), (7, 2), (50, 8), (300, 64)])
 def test_spliced_chunks_give_the_tokens_of_the_whole_text(model_file, chunk, overlap):
     encoder, rng = ChunkedEncoder(model_file, chunk, overlap), random.Random(chunk)
-    pieces = ["the", "inter", "national", " ", "\n", "a", "=", "▁", "🧿", "語", "é", "<s>", "12", "\0"]
+    pieces = ["the", "inter", "national", "<s>", "12", *" \na=▁🧿語é\0"]
     texts = ["", "a" * 3001, " " * 999, "ab" * 700, "-" * 1000 + " end", "🧿" * 200]
     for _ in range(150):
         texts.append("".join(p * rng.choice([1, 1, 2, 37]) for p in rng.choices(pieces, k=40)))
