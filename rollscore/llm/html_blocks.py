@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements by their part in HTML: without content, within a line, never shown as text, and around
@@ -22,9 +23,9 @@ _FURNITURE = set("aside button dialog footer form header menu nav".split())
 # Words in a class, id or role by which sites commonly name their furniture.
 _FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
 # A class that starts with one of these describes a layout or a topic, as in has-sidebar.
 _MODIFIERS = set("category has no tag with without".split())
@@ -37,11 +38,13 @@ _PAGE, _MAIN, _ARTICLE = range(3)
 class Page(NamedTuple):
     """The ``blocks`` in page order, and whether the markup lets each be main text.
 
-    A page is ``marked`` if it says where its article or main part is.
+    ``nearness`` is how many enclosing elements each block shares with the title. A page is
+    ``marked`` if it says where its article or main part is.
     """
 
     blocks: list[str]
     allowed: list[bool]
+    nearness: list[int]
     marked: bool
 
 
@@ -55,15 +58,17 @@ def parse_page(html: str) -> Page:
         not scope.furniture
         and (scope.zone == parser.innermost or scope.heading and scope.zone > _PAGE)
         and (has_prose or scope.heading or scope.zone > _PAGE)
-        for _, scope, has_prose in parser.blocks
+        for _, scope, has_prose, _ in parser.blocks
     ]
-    return Page([text for text, _, _ in parser.blocks], allowed, parser.innermost > _PAGE)
+    texts = [block.text for block in parser.blocks]
+    return Page(texts, allowed, _nearness(parser.blocks, allowed), parser.innermost > _PAGE)
 
 
 class _Scope(NamedTuple):
-    """An open element, and what holds for the text inside it."""
+    """An open element, and what holds for the text inside it. An article is of one ``depth``."""
 
     tag: str = ""
+    depth: int = 0
     zone: int = _PAGE
     furniture: frozenset[str] = frozenset()
     unseen: bool = False
@@ -71,13 +76,22 @@ class _Scope(NamedTuple):
     heading: bool = False
 
 
+class _Block(NamedTuple):
+    """Some text, whether any of it is outside links, and the depth shared with the block before."""
+
+    text: str
+    scope: _Scope
+    has_prose: bool
+    shared_depth: int
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[str, _Scope, bool]] = []
+        self.blocks: list[_Block] = []
         self.innermost = _PAGE
         self._scopes, self._open = [_Scope()], Counter()
-        self._pieces, self._has_prose = [], False
+        self._pieces, self._has_prose, self._shared_depth = [], False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if _breaks_line(tag):
@@ -115,9 +129,11 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         """Finish the text that has been read since the last break."""
-        if self._pieces and not self._scopes[-1].unseen:
+        scope = self._scopes[-1]
+        if self._pieces and not scope.unseen:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append((text, self._scopes[-1], self._has_prose))
+                self.blocks.append(_Block(text, scope, self._has_prose, self._shared_depth))
+                self._shared_depth = scope.depth
             self._pieces, self._has_prose = [], False
 
     def close(self) -> None:
@@ -131,6 +147,7 @@ class _BlockParser(HTMLParser):
                 self.end_block()
             closed = self._scopes.pop().tag
             self._open[closed] -= 1
+            self._shared_depth = min(self._shared_depth, self._scopes[-1].depth)
             if closed == tag:
                 break
 
@@ -154,7 +171,20 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope
         furniture -= {"header"}
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     unseen = outer.unseen or tag in _UNSEEN or bool(hidden)
-    return _Scope(tag, zone, furniture, unseen, outer.link or tag == "a", outer.heading or tag == "h1")
+    link, heading = outer.link or tag == "a", outer.heading or tag == "h1"
+    depth = outer.depth + (outer.zone != _ARTICLE)
+    return _Scope(tag, depth, zone, furniture, unseen, link, heading)
+
+
+def _nearness(blocks: list[_Block], allowed: list[bool]) -> list[int]:
+    titles = [n for n, block in enumerate(blocks) if allowed[n] and block.scope.heading]
+    # A heading that is all link is the site's name rather than the article's.
+    title = next((n for n in titles if blocks[n].has_prose), None)
+    if title is None:
+        return [0] * len(blocks)
+    shared, own = [block.shared_depth for block in blocks], blocks[title].scope.depth
+    before = list(accumulate(shared[title:0:-1], min))
+    return [*reversed(before), *accumulate(shared[title + 1 :], min, initial=own)]
 
 
 def _furniture_names(attributes: dict[str, str | None]) -> set[str]:

@@ -17,11 +17,11 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from rollscore.llm.batches import offsets_of, run_starts, text_function, utf8
-from rollscore.llm.html_blocks import parse_page
+from rollscore.llm.html_blocks import Page, parse_page
 from rollscore.llm.words import AS_WRITTEN, Words, covered, window_hashes
 from rollscore.operators.relational import attach, sized
 from rollscore.sources.folders import materialize
@@ -30,7 +30,8 @@ from rollscore.sources.folders import materialize
 SHARD_PAGES = 128
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
-_PAGE = "struct<blocks: array<string>, allowed: array<boolean>, marked: boolean>"
+_PAGE = """struct<
+    blocks: array<string>, allowed: array<boolean>, nearness: array<int>, marked: boolean>"""
 # The token that opens every block. No UTF-8 text holds this byte.
 _BLOCK_TOKEN = b"\xff "
 
@@ -71,20 +72,22 @@ def extract_main_text(
     shards = F.coalesce(F.ceil(F.col("host_pages") / shard_pages), F.lit(1))
     sharded = (
         attach(located, large_hosts, ["host"])
-        .withColumns({"shard": F.pmod("page", shards), "parsed": text_function(_parse, _PAGE)("html")})
+        .withColumn("shard", F.pmod("page", shards))
+        .withColumn("parsed", text_function(_parse, _PAGE)("html"))
         .select("page_id", "url", "host", "host_pages", "shard", "page", "parsed.*")
         .groupBy("host", "shard")
     )
 
-    def with_each_shard(substrings: DataFrame):
+    def with_each_shard(substrings: DataFrame) -> PandasCogroupedOps:
         dealt = substrings.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         return sharded.cogroup(dealt.groupBy("host", "shard"))
 
     substring = "host string, host_pages long, substring long"
+    counted = f"{substring}, pages long"
     nominees = sharded.applyInArrow(lambda shard: _nominate(shard, rule), substring).distinct()
     template = (
         with_each_shard(nominees)
-        .applyInArrow(lambda shard, some: _count_pages(shard, some, rule), f"{substring}, pages long")
+        .applyInArrow(lambda shard, some: _count_pages(shard, some, rule), counted)
         .groupBy("host", "host_pages", "substring")
         .agg(F.sum("pages").alias("pages"))
         .where(F.col("pages") >= F.greatest(F.lit(rule.pages), rule.share * F.col("host_pages")))
@@ -127,8 +130,8 @@ class _Stream:
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the suffix array to ``depth`` tokens, by prefix doubling, and each entry's interval.
 
-    The suffixes of an interval have a common prefix of at least that depth. Sorting any deeper would
-    cover nothing more, as a longer repeat is a chain of repeats of this length.
+    The suffixes of an interval have a common prefix of at least that depth. Sorting any deeper
+    would cover nothing more, as a longer repeat is a chain of repeats of this length.
     """
     keys, span = tokens, 1
     while True:
@@ -181,7 +184,7 @@ def _count_pages(shard: pa.Table, nominees: pa.Table, rule: TemplateRule) -> pa.
 def _keep_unique(shard: pa.Table, template: pa.Table, rule: TemplateRule) -> pa.Table:
     if not shard.num_rows:
         return pa.table({})
-    blocks, allowed, marked = (shard[name].to_pylist() for name in ("blocks", "allowed", "marked"))
+    blocks, allowed, nearness, marked = (shard[name].to_pylist() for name in Page._fields)
     offsets = offsets_of([len(page) for page in blocks])
     nothing = common = site_wide = np.zeros(offsets[-1], dtype=bool)
     if template.num_rows:
@@ -198,12 +201,24 @@ def _keep_unique(shard: pa.Table, template: pa.Table, rule: TemplateRule) -> pa.
             boilerplate = repeated[offsets[row] : offsets[row + 1]]
             if (candidates & ~boilerplate).any():
                 break
-        texts.append(" ".join(compress(page, candidates & ~boilerplate)))
+        unique = compress(zip(page, nearness[row], strict=True), candidates & ~boilerplate)
+        texts.append(" ".join(_around_title(list(unique))))
         removed.append(int(boilerplate.sum()))
     counts = {"n_blocks": np.diff(offsets), "n_template_blocks": removed}
     return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts, **counts})
 
 
+def _around_title(blocks: list[tuple[str, int]]) -> list[str]:
+    """Keep the blocks of the smallest element that holds the title and most of the other text."""
+    others = sorted(blocks, key=lambda block: -block[1])[1:]
+    missing, least = sum(len(text) for text, _ in others) / 2, 0
+    for text, least in others:
+        missing -= len(text)
+        if missing < 0:
+            break
+    return [text for text, nearness in blocks if nearness >= least]
+
+
 def _covered_blocks(stream: _Stream, starts: np.ndarray, rule: TemplateRule) -> np.ndarray:
     inside = covered(starts, rule.tokens, len(stream.tokens))
     tokens = stream.words.counts

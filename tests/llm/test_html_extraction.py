@@ -46,7 +46,7 @@ def test_what_the_markup_leaves(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- & # ; ' = / p nav svg main script x".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>&#;'=/ x", "</", "<![", "<!--", "h1", "p", "nav", "script"])))
 def test_no_markup_breaks_the_parser(pieces):
     assert all(block == block.strip() != "" for block in parse_page("".join(pieces)).blocks)
 
@@ -81,6 +81,21 @@ def test_a_template_that_no_markup_names_is_removed_in_any_number_of_shards(spar
     assert values(found, "page_id", "text") == in_order(expected)
 
 
+def test_unnamed_comments_and_teasers_go_but_no_part_of_an_article(spark):
+    def one_page(markup):
+        return None, None, markup
+
+    body = f"<div><h1>title</h1><div><p>{QUOTE}</div><div><p>more</div></div>"
+    sections = f"<article><section><h1>title</h1><p>{QUOTE}</section>more</article>"
+    markups = [
+        f"<h1><a>site</a></h1><div>teaser</div>{body}<div><p>a reader writes</div>",
+        f"<article>teaser</article>{sections}<article>a reader writes</article>",
+        f"<div><h1>title</h1></div><div>{QUOTE}</div><div>more</div>",
+    ]
+    found = extract_main_text(table(spark, list(map(one_page, markups)), PAGE))
+    assert values(found, "text") == [(f"title {QUOTE} more",)] * 3
+
+
 def test_odd_pages(spark):
     long_text, url = prose(0, 100_000), "http://a.example/"
     repeated = [(4, url, TOP, TOP)] * 5
