@@ -157,22 +157,26 @@ def redact_personal_data(
     Spans that overlap are replaced together, under the kind of the first.
     """
 
-    def replace(done: Column, span: Column) -> Column:
-        before = F.substring("text", done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], before, F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(
-            F.when(span["start"] >= done["end"], longer).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
+    def rewrite(spans: Column, ends: Column, characters: Column) -> Column:
+        # With starts and ends sorted apart, a span overlaps no earlier one if as many have ended.
+        def piece(span: Column, n: Column) -> Column:
+            before = F.array_join(F.slice(characters, ends[n] + 1, span["start"] - ends[n]), "")
+            marked = F.concat(before, F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(span["start"] >= ends[n], marked)
+
+        rest = F.slice(characters, F.array_max(ends) + 1, F.size(characters))
+        return F.array_join(F.concat(F.transform(spans, piece), rest), "")
+
+    def redacted(spans: Column) -> Column:
+        parts = F.struct(
+            F.array_sort(spans, lambda a, b: a["start"] - b["start"]).alias("spans"),
+            F.sort_array(F.array_append(spans["end"], 0)).alias("ends"),
+            F.split("text", "").alias("characters"),
         )
+        changed = _let(parts, lambda own: rewrite(own["spans"], own["ends"], own["characters"]))
+        return F.when(F.size(spans) > 0, changed).otherwise(F.col("text"))
 
-    spans = personal_spans("text", recognizers, min_score)
-    redacted = F.aggregate(
-        F.array_sort(spans, lambda a, b: a["start"] - b["start"]),
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        replace,
-        lambda done: F.concat(done["text"], F.substr("text", done["end"] + 1)),
-    )
-    return docs.withColumn("text", redacted)
+    return docs.withColumn("text", _let(personal_spans("text", recognizers, min_score), redacted))
 
 
 def personal_spans(
