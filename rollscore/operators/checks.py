@@ -18,7 +18,7 @@ from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote, quote_all
 from rollscore.functions.voters import has_bad_dob, year_of_birth
 from rollscore.operators.history import profile_columns, with_history
-from rollscore.operators.relational import SALTS, evaluate_once, union_all
+from rollscore.operators.relational import evaluate_once, union_all
 from rollscore.operators.scoring import Grouping, ScoreModel
 from rollscore.operators.selection import keep_parties, party_is_kept, require_columns
 from rollscore.sources.folders import materialize
@@ -27,6 +27,8 @@ from rollscore.spec import ScoringSpec
 log = logging.getLogger(__name__)
 
 _DIGEST = ("_digest_0", "_digest_1")
+# The copies of one row are spread over this many tasks at most.
+_SALTS = 4096
 
 
 @dataclass(frozen=True)
@@ -190,7 +192,7 @@ def prepare(
     require_columns(voters.columns, columns)
     needed, reading = voters.select(*quote_all(columns)), Observation()
     # Every row has a salt, so that a much copied one makes no hot key in either step.
-    keys = {**_digest(spec), "_salt": F.pmod(F.hash("record_id"), F.lit(SALTS))}
+    keys = {**_digest(spec), "_salt": F.pmod(F.hash("record_id"), F.lit(_SALTS))}
     all_salts = Window.partitionBy(*_DIGEST)
     originals = (
         keep_parties(needed, spec)

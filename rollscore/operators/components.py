@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollscore.operators.relational import attach_salted, is_hot
+from rollscore.operators.relational import attach_salted, hot_keys
 from rollscore.runtime import ship_with_tasks
 from rollscore.sources.folders import materialize
 
@@ -40,7 +40,7 @@ def components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> Data
     leaders = levels.pop()
     for level in reversed(levels):
         above = leaders.selectExpr("id AS leader", "leader AS top")
-        joined = attach_salted(level, above, "leader", is_hot(level, "leader"), spread_by="id")
+        joined = attach_salted(level, above, ["leader"], spread_by=["id"])
         leaders = materialize(joined.selectExpr("id", "nvl(top, leader) AS leader"))
     return leaders
 
@@ -58,7 +58,8 @@ def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 def _contract(edges: DataFrame, links_per_chunk: int) -> DataFrame:
     """Return each ``id`` with every ``hub`` it was seen with, and the first of them, ``leader``."""
     chunks = edges.count() // links_per_chunk + 1
-    salt = F.when(is_hot(edges, "b"), F.pmod(F.xxhash64("a"), F.lit(chunks)))
+    hot = F.xxhash64("b").isin(list(hot_keys(edges, "b")) if chunks > 1 else [])
+    salt = F.when(hot, F.pmod(F.xxhash64("a"), F.lit(chunks)))
     dealt = edges.withColumn("salt", salt).hint("rebalance", "b", "salt")
     # In sorted order, a task that is run again after an executor is lost cuts the same chunks.
     ordered = dealt.sortWithinPartitions("b", "a")

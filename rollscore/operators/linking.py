@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollscore.operators.components import LINKS_PER_CHUNK, components
 from rollscore.operators.condensed import cell_columns, condense
-from rollscore.operators.relational import attach_salted, is_hot, sized
+from rollscore.operators.relational import attach_evenly, attach_salted
 from rollscore.sources.folders import materialize
 from rollscore.spec import ScoringSpec
 
@@ -23,16 +23,16 @@ def resolve_persons(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) ->
     persons = leaders.groupBy("leader").agg(
         F.min("id").alias("person_id"), F.count("*").alias("id_count")
     )
-    named = attach_salted(leaders, persons, "leader", is_hot(leaders, "leader"), spread_by="id")
+    named = attach_salted(leaders, persons, ["leader"], spread_by=["id"])
     return named.selectExpr("id AS voter_id", "person_id", "id_count")
 
 
 def merge_persons(records: DataFrame, persons: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Look up the person of each of the ``records``, whose ids may repeat, and merge by person."""
     condensed = condense(records.where("voter_id IS NOT NULL"), spec, ["voter_id", "record_id"])
-    linked = sized(materialize(persons.select("voter_id", "person_id")))
-    hot = is_hot(records, "voter_id")
-    return merge_by_person(attach_salted(condensed, linked, "voter_id", hot, "record_id"), spec)
+    linked = materialize(persons.select("voter_id", "person_id"))
+    owned = attach_evenly(condensed, linked, ["voter_id"], spread_by=["record_id"], how="left")
+    return merge_by_person(owned, spec)
 
 
 def merge_by_person(rows: DataFrame, spec: ScoringSpec, shown: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,9 @@ from rollscore.functions.sql_text import quote, quote_all, total
 # The most rows that are broadcast, and the most bytes that their values may hold.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 << 20
-# A key with at least this share of all rows is hot, and its rows are spread over this many salts.
-HOT_SHARE = 0.01
-SALTS = 1024
+# The most frequent keys, up to this many, get this many salts for each partition they would fill.
+HOT_KEYS = 100
+SALTS_PER_PARTITION = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -56,43 +57,54 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
-def is_hot(rows: DataFrame, *keys: str) -> Column:
-    """Return a condition that holds for every hot value of ``keys``, for null, and for few others.
+def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
+    """Return, by their hash, how many salts null and the most frequent values of ``keys`` need.
 
-    They are found in one pass over these columns, and are never more than ``1 / HOT_SHARE``.
+    They are found in one pass over these columns, so the table should be a stored one.
     """
-    key_hash = f"xxhash64({', '.join(quote_all(keys))})"
-    (frequent,) = rows.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_SHARE).first()
-    return F.expr(f"{key_hash} IN ({', '.join(['xxhash64(NULL)', *map(str, frequent)])})")
+    key_hash = _hash_of(keys)
+    null = f"struct(xxhash64(NULL), count_if({key_hash} = xxhash64(NULL)))"
+    frequent = f"approx_top_k({key_hash}, {HOT_KEYS}, {10 * HOT_KEYS})"
+    top, nulls, all_rows = rows.selectExpr(frequent, null, "greatest(count(*), 1)").first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_row = SALTS_PER_PARTITION * partitions / all_rows
+    salts = {value: math.ceil(per_row * count) for value, count in [*top, nulls]}
+    return {value: count for value, count in salts.items() if count > 1}
 
 
 def attach_salted(
     rows: DataFrame,
     lookup: DataFrame,
-    keys: str | Sequence[str],
-    hot: Column,
-    spread_by: str,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
     how: str = "left",
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Like ``attach``, for a lookup table that grows with the rows and is likely to be shuffled.
 
-    The rows of a ``hot`` key are dealt out to many tasks by the column ``spread_by``, and its row
-    of ``lookup`` is repeated for each of them.
+    The rows of a hot key are dealt out to many tasks by the columns ``spread_by``, and its row of
+    ``lookup`` is repeated for each of them. ``hot`` is by default the ``hot_keys`` of the rows.
     """
-    salts = F.when(hot, SALTS).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(quote(spread_by)), salts))
+    hot = hot_keys(rows, *keys) if hot is None else hot
+    listed = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    salts = F.expr(f"nvl(CAST(map({listed}) AS MAP<BIGINT, INT>)[{_hash_of(keys)}], 1)")
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*quote_all(spread_by)), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted_keys = [keys, "_salt"] if isinstance(keys, str) else [*keys, "_salt"]
-    return attach(dealt, repeated, salted_keys, how).drop("_salt")
+    return attach(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def attach_evenly(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, small: bool
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
 ) -> DataFrame:
-    """Inner-join ``lookup``: broadcast if it was measured to be ``small``, and salted if not."""
-    if small:
-        return attach(rows, F.broadcast(lookup), keys, "inner")
-    return attach_salted(rows, lookup, keys, is_hot(rows, *keys), spread_by, "inner")
+    """Join a stored ``lookup``: broadcast if it is measured to be ``small``, and salted if not."""
+    if fits_broadcast(lookup) if small is None else small:
+        return attach(rows, F.broadcast(lookup), keys, how)
+    return attach_salted(rows, lookup.hint("merge"), keys, spread_by, how)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -120,3 +132,7 @@ def evaluate_once(rows: DataFrame, *names: str, **added: Column) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(quote_all(keys))})"

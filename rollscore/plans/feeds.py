@@ -25,7 +25,7 @@ from rollscore.operators.condensed import (
 from rollscore.operators.history import by_election
 from rollscore.operators.linking import merge_by_person, resolve_persons
 from rollscore.operators.long_history import score_ballots
-from rollscore.operators.relational import attach_salted, is_hot, sized
+from rollscore.operators.relational import attach_salted, sized
 from rollscore.operators.scoring import SCORE_COLUMNS
 from rollscore.sources.folders import materialize
 from rollscore.sources.parameters import local_table
@@ -125,8 +125,7 @@ def rescore_after_new_elections(
     extended = exported.drop(*added.names)
     if added:
         cells = roll.widen(read_table(spark, data_dir, "ballot_records"), added.names)
-        hot = is_hot(exported, "voter_id")
-        extended = attach_salted(extended, cells, "voter_id", hot, spread_by="record_id")
+        extended = attach_salted(extended, cells, ["voter_id"], spread_by=["record_id"])
 
     tables = output_table(spark, output, "new-elections")
     voters = tables.child("voter_file").publish(extended)

@@ -18,8 +18,7 @@ from rollscore.operators.relational import (
     attach_evenly,
     attach_salted,
     evaluate_once,
-    fits_broadcast,
-    is_hot,
+    hot_keys,
     latest,
     sized,
 )
@@ -147,8 +146,8 @@ def score_percentiles(spark: SparkSession, data_dir: str, *, spec: ScoringSpec =
         "county_id", "normalized_turnout", "share AS county_percentile"
     )
     percentiles = materialize(attach(by_county, overall, ["normalized_turnout"]))
-    keys, small = ["county_id", "normalized_turnout"], fits_broadcast(percentiles)
-    ranked = attach_evenly(model.score(history), percentiles, keys, "record_id", small)
+    keys = ["county_id", "normalized_turnout"]
+    ranked = attach_evenly(model.score(history), percentiles, keys, spread_by=["record_id"])
     return ranked.select(
         "record_id", "county_id", "normalized_turnout", "overall_percentile", "county_percentile"
     )
@@ -236,9 +235,9 @@ def ballot_chase_list(
     own_score, (lowest, too_high) = F.col("normalized_turnout"), middling
     records = read_voters(spark, data_dir, spec)
     targets = score(records, spec).where((own_score >= lowest) & (own_score < too_high))
-    hot = is_hot(records, "voter_id")
+    hot = hot_keys(records, "voter_id")
     chased = materialize(
-        attach_salted(targets, returned, "voter_id", hot, spread_by="record_id")
+        attach_salted(targets, returned, ["voter_id"], spread_by=["record_id"], hot=hot)
         .where("counted IS NOT TRUE")
         .selectExpr(
             "record_id",

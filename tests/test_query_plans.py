@@ -13,7 +13,7 @@ from rollscore.operators.relational import (
     attach,
     attach_evenly,
     attach_salted,
-    is_hot,
+    hot_keys,
     latest,
     sized,
 )
@@ -128,7 +128,7 @@ def test_salting_spreads_a_hot_key_evenly_without_adaptive_execution(spark, sett
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END key", "id")
     lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
-    joined = attach_salted(rows, lookup, "key", is_hot(rows, "key"), spread_by="id")
+    joined = attach_salted(rows, lookup, ["key"], spread_by=["id"])
     assert tuples_of(joined) == tuples_of(rows.join(lookup, "key", "left"))
     per_task = joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task").count()
     assert max(tuples_of(per_task, "count")) < (30_000 / 6,)
@@ -145,16 +145,17 @@ def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
     assert not relational.fits_broadcast(spark.range(5).selectExpr("array(repeat('x', 300))"))
 
 
-def test_null_is_salted_however_rare(spark):
-    rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
-    assert rows.where(is_hot(rows, "key")).where("key IS NULL").count() == 1
+def test_rare_nulls_are_salted_where_they_would_fill_many_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "50000"})
+    rows = spark.range(50_000).selectExpr("IF(id < 10, NULL, id) AS key")
+    assert max(hot_keys(rows, "key").values()) == 10 * relational.SALTS_PER_PARTITION
 
 
 def test_a_lookup_by_two_keys_that_is_not_small_is_salted(spark, settings):
     settings(SHUFFLES_ONLY)
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS a", "'x' AS b", "id")
     lookup = spark.range(30_000).selectExpr("id AS a", "'x' AS b")
-    assert largest_task(attach_evenly(rows, lookup, ["a", "b"], "id", small=False)) < 1 / 6
+    assert largest_task(attach_evenly(rows, lookup, ["a", "b"], ["id"], small=False)) < 1 / 6
 
 
 def test_preparing_scans_twice_shuffles_rows_once_and_spreads_copies(spark, odd_dir, settings):
