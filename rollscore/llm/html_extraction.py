@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rollscore.llm.batches import offsets_of, run_starts, text_function, utf8
 from rollscore.llm.html_blocks import Page, parse_page
 from rollscore.llm.words import AS_WRITTEN, Words, covered, window_hashes
-from rollscore.operators.relational import attach, sized
+from rollscore.operators.relational import attach_evenly
 from rollscore.sources.folders import materialize
 
 # How many pages of a host share one suffix array.
@@ -68,10 +68,10 @@ def extract_main_text(
         "page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url").alias("page")
     )
     sizes = located.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
-    large_hosts = sized(materialize(sizes.where(F.col("host_pages") > shard_pages)))
+    large_hosts = materialize(sizes.where(F.col("host_pages") > shard_pages))
     shards = F.coalesce(F.ceil(F.col("host_pages") / shard_pages), F.lit(1))
     sharded = (
-        attach(located, large_hosts, ["host"])
+        attach_evenly(located, large_hosts, ["host"], ["page"], "left")
         .withColumn("shard", F.pmod("page", shards))
         .withColumn("parsed", text_function(_parse, _PAGE)("html"))
         .select("page_id", "url", "host", "host_pages", "shard", "page", "parsed.*")

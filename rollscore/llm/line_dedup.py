@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rollscore.llm.corpus import KEY, keyed
 from rollscore.llm.suffix_array import PLACE, SuffixArray
-from rollscore.operators.relational import attach, evaluate_once
+from rollscore.operators.relational import attach, attach_salted, evaluate_once
+from rollscore.sources.folders import materialize
 
 # A repeated run is deleted if it has at least this many lines, and characters in them.
 MIN_LINES = 1
@@ -61,9 +62,10 @@ def _edit(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 def _later_runs(rows: DataFrame, min_lines: int) -> DataFrame:
     """Return per document its maximal ``runs`` that also start earlier."""
     lines = rows.select(*KEY, F.posexplode(F.split("row.text", "\n")).alias("position", "line"))
-    symbols = lines.select(*PLACE, F.xxhash64("line").alias("symbol"))
+    symbols = materialize(lines.select(*PLACE, F.xxhash64("line").alias("symbol")))
     repeated = symbols.groupBy("symbol").count().where("count > 1").drop("count")
-    array = SuffixArray.build(attach(symbols, repeated, ["symbol"], "semi").distinct())
+    repeats = attach_salted(symbols, repeated, ["symbol"], PLACE, "semi")
+    array = SuffixArray.build(repeats.repartition(*KEY).distinct())
     # Of the runs that end on the same line, the one that starts first holds the others.
     return (
         array.earlier_repeats()

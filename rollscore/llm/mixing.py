@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollscore.llm.corpus import KEY, keyed, ranked
-from rollscore.operators.relational import attach, sized, union_all
+from rollscore.operators.relational import attach, attach_evenly, union_all
 from rollscore.sources.folders import materialize
 
 # The mix has this many times the corpus's words, and no document more often than MAX_COPIES.
@@ -90,7 +90,7 @@ def _decide(
 
     rate = F.expr("nvl(try_divide(target, source_size), 0)")
     words = F.col("size") * F.col("rows")
-    undecided = attach(documents, sized(sources), ["source"]).select(
+    undecided = attach_evenly(documents, sources, ["source"], KEY).select(
         "source",
         "documents",
         F.struct(

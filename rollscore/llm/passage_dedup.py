@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rollscore.llm.batches import run_starts, slices, text_function, utf8
 from rollscore.llm.corpus import KEY, keyed
 from rollscore.llm.words import AS_WRITTEN, Words, merge_spans, sequence_hashes, window_hashes
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach, attach_salted
 from rollscore.sources.folders import materialize
 
 MIN_WORDS = 50
@@ -73,7 +73,7 @@ def dedup_passages(
     seeds = suffixes.groupBy("seed").count().where("count > 1")
     parts = F.ceil(F.col("count") / part_suffixes).cast("int").alias("parts")
     wanted = (
-        attach(suffixes, seeds.select("seed", parts), ["seed"], "inner")
+        attach_salted(suffixes, seeds.select("seed", parts), ["seed"], KEY, "inner")
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("position", "parts")).alias("suffixes"))
     )

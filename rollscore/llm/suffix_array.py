@@ -2,7 +2,7 @@
 
 Prefix doubling ranks the suffixes by ever longer prefixes: the rank of a prefix follows from the
 ranks of its parts. Only distinct prefixes are sorted, so a suffix that a third of the corpus shares
-is one row there.
+is one row there, and it is salted in the joins.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.sql_text import first_match
 from rollscore.llm.corpus import KEY, ranked
-from rollscore.operators.relational import attach, union_all
+from rollscore.operators.relational import attach_salted, hot_keys, union_all
 from rollscore.sources.folders import materialize
 
 # How often the prefix length doubles between two sorts. With two, a prefix has four parts.
@@ -33,10 +33,12 @@ class SuffixArray:
     """``suffixes`` has each suffix's ``PLACE``, ``length`` and ``rank``; equal ones share a rank.
 
     ``levels`` holds, from short prefixes to long, the ranks of each rank's ``parts``.
+    ``hot_ranks`` are the most frequent ranks of each level.
     """
 
     suffixes: DataFrame
     levels: list[DataFrame]
+    hot_ranks: list[dict[int, int]]
     parts: list[str]
 
     @classmethod
@@ -52,18 +54,21 @@ class SuffixArray:
             *PLACE, (last - F.col("position") + 1).alias("length"), F.col("symbol").alias("rank")
         )
         parts = [f"part_{number}" for number in range(2**doublings)]
-        levels, span = [], 1
+        levels, hot_ranks, span = [], [], 1
         while not levels or not levels[-1].where("tied").isEmpty():
             ranks = {
                 part: F.when(F.col("length") > n * span, F.lead("rank", n * span).over(in_order))
                 for n, part in enumerate(parts)
             }
             prefixes = materialize(suffixes.withColumns(ranks).drop("rank"))
+            if levels:
+                hot_ranks.append(hot_keys(prefixes, parts[0]))
             span *= len(parts)
             tied = (F.count("*") > 1) & (F.max("length") > span)
             levels.append(ranked(prefixes.groupBy(*parts).agg(tied.alias("tied")), *parts))
-            suffixes = attach(prefixes, levels[-1], parts).select(*PLACE, "length", "rank")
-        return cls(materialize(suffixes), levels, parts)
+            suffixes = attach_salted(prefixes, levels[-1], parts, PLACE).drop(*parts, "tied")
+        suffixes = materialize(suffixes)
+        return cls(suffixes, levels, [*hot_ranks, hot_keys(suffixes, "rank")], parts)
 
     def common_prefixes(self) -> DataFrame:
         """Return for each ``rank`` the ``lcp``: how many symbols it shares with the rank before.
@@ -75,8 +80,8 @@ class SuffixArray:
         differing = [(f"NOT a_parts[{n}] <=> b_parts[{n}]", str(n)) for n in range(len(self.parts))]
         for depth, level in reversed(list(enumerate(self.levels))):
             for side in "ab":
-                parts = F.array(*self.parts).alias(f"{side}_parts")
-                pairs = attach(pairs, level.select(F.col("rank").alias(side), parts), [side])
+                parts = level.select("rank", F.array(*self.parts)).toDF(side, f"{side}_parts")
+                pairs = attach_salted(pairs, parts, [side], ["rank"], hot=self.hot_ranks[depth])
             # A suffix that has ended gets a rank of its own that no level has.
             pairs = pairs.withColumn("equal", F.expr(first_match(differing, "0"))).selectExpr(
                 "rank",
@@ -109,7 +114,8 @@ class SuffixArray:
         known = distinct.select("rank", F.struct(*PLACE).alias("first"), "repeat")
         is_first = F.struct(*PLACE) == F.col("first")
         repeat = F.when(is_first, F.col("repeat")).otherwise(F.col("length"))
-        return attach(self.suffixes, known, ["rank"]).select(*PLACE, repeat.alias("repeat"))
+        joined = attach_salted(self.suffixes, known, ["rank"], PLACE, hot=self.hot_ranks[-1])
+        return joined.select(*PLACE, repeat.alias("repeat"))
 
 
 def _scan_block(block: pa.Table) -> pa.Table:
