@@ -18,6 +18,8 @@ BROADCAST_BYTES = 32 << 20
 # The most frequent keys, up to this many, get this many salts for each partition they would fill.
 HOT_KEYS = 100
 SALTS_PER_PARTITION = 32
+# Where every key is salted, its rows are spread over this many tasks at most.
+SALTS = 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
