@@ -199,8 +199,8 @@ def _split_block(block: pa.Table, percent: int) -> pa.Table:
 def _join_leaves(members: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
     """Join regions that are not split further. Blocks of the core do not meet each other."""
     inside = attach(members, sized(regions), ["region"], "inner")
-    proven = inside.where("core AND home AND core_copies > copies").selectExpr(
-        "set_id", "core_hub AS hub", "core_copies - copies AS linked"
+    proven = inside.where("core AND core_copies > copies").selectExpr(
+        "set_id", "core_hub AS hub", "if(home, core_copies - copies, 0) AS linked"
     )
     in_core = F.col("rim_blocks") + _one_of("core_blocks")
     block = F.when(F.col("core"), in_core).otherwise(_one_of("rim_blocks"))
