@@ -94,9 +94,9 @@ def _decide(
         "source",
         "documents",
         F.struct(
+            words.alias("words"),
             F.xxhash64(*KEY, F.lit(seed)).alias("lot"),
             F.struct(*documents.columns, "source_size", "target").alias("document"),
-            words.alias("words"),
             ((rate - F.floor(rate)) * words).alias("expected"),
         ).alias("entry"),
     )
@@ -140,12 +140,15 @@ def _with_targets(
 
 
 def _reduce(entries: DataFrame, reach: int) -> DataFrame:
-    """Pool entries in nodes that stand for ``reach`` documents, leaving one ``undecided`` each."""
+    """Pool entries in nodes that stand for ``reach`` documents, leaving one ``undecided`` each.
+
+    The longest meet first, so that the one left over, whose rounding misses the target, is short.
+    """
     lot = F.xxhash64("entry.lot", F.lit(reach))
     nodes = (
         entries.withColumn("entry", F.col("entry").withField("lot", lot))
         .groupBy("source", "documents", F.pmod("entry.lot", F.ceil(F.col("documents") / reach)))
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
     )
     others = F.slice("entries", 2, F.size("entries"))
     pooled = F.aggregate(others, F.slice("entries", 1, 1), _pool)

@@ -2,6 +2,8 @@
 
 import random
 
+from rollscore.sources.parameters import local_table
+
 DOCUMENT = "doc_id long, text string"
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -43,7 +45,7 @@ def odd_rows(text):
 
 def table(spark, rows, schema=DOCUMENT, partitions=3):
     """Return rows as a table that also has a column of each clashing name."""
-    given = spark.createDataFrame(rows, schema).coalesce(partitions)
+    given = local_table(spark, rows, schema).coalesce(partitions)
     return given.selectExpr("*", *(f"'{name}' AS {name}" for name in CLASHING))
 
 

@@ -71,4 +71,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    assert_meets_targets(queries.source_mix(spark, sample_dir).collect())
+    plan = queries.source_mix(spark, sample_dir)
+    assert_meets_targets(plan.collect())
+    sources = plan.groupBy("source", "target").sum("taken")
+    assert sources.selectExpr("median(abs(`sum(taken)` / target - 1))").first()[0] < 0.01
