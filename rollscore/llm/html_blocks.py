@@ -27,7 +27,9 @@ _FURNITURE_NAMES = set(
     "navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
-# A class that starts with one of these describes a layout or a topic, as in has-sidebar.
+# Furniture that may have a heading, but never holds the whole page.
+_MARGINS = set("aside banner footer header masthead nav".split())
+# A class with one of these words describes a layout or a topic, as in has-sidebar.
 _MODIFIERS = set("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -54,14 +56,16 @@ def parse_page(html: str) -> Page:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    allowed = [
-        not scope.furniture
-        and (scope.zone == parser.innermost or scope.heading and scope.zone > _PAGE)
-        and (has_prose or scope.heading or scope.zone > _PAGE)
-        for _, scope, has_prose, _ in parser.blocks
-    ]
+    zone = parser.innermost
+    allowed = [_may_be_main(block, zone) for block in parser.blocks]
+    if zone == _PAGE and not any(allowed):
+        # The whole page may stand in a form, or in an element named like content-sidebar-wrap.
+        titles = (block.scope for block in parser.blocks if block.scope.heading)
+        if title := next((scope for scope in titles if not scope.furniture & _MARGINS), None):
+            zone = title.zone
+            allowed = [_may_be_main(block, zone, title.furniture) for block in parser.blocks]
     texts = [block.text for block in parser.blocks]
-    return Page(texts, allowed, _nearness(parser.blocks, allowed), parser.innermost > _PAGE)
+    return Page(texts, allowed, _nearness(parser.blocks, allowed), zone > _PAGE)
 
 
 class _Scope(NamedTuple):
@@ -176,6 +180,15 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope
     return _Scope(tag, depth, zone, furniture, unseen, link, heading)
 
 
+def _may_be_main(block: _Block, zone: int, wrappers: frozenset[str] = frozenset()) -> bool:
+    scope = block.scope
+    if scope.furniture - wrappers:
+        return False
+    if zone == _PAGE:
+        return block.has_prose or scope.heading
+    return scope.zone == zone or (scope.heading and scope.zone > _PAGE)
+
+
 def _nearness(blocks: list[_Block], allowed: list[bool]) -> list[int]:
     titles = [n for n, block in enumerate(blocks) if allowed[n] and block.scope.heading]
     # A heading that is all link is the site's name rather than the article's.

@@ -32,18 +32,18 @@ SHARD_PAGES = 128
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 _PAGE = """struct<
     blocks: array<string>, allowed: array<boolean>, nearness: array<int>, marked: boolean>"""
-# The token that opens every block. No UTF-8 text holds this byte.
-_BLOCK_TOKEN = b"\xff "
+# A block between the tokens for its start and its end. No UTF-8 text holds these bytes.
+_BLOCK = b"\xfe %b \xff"
 
 
 @dataclass(frozen=True)
 class TemplateRule:
     """What counts as a host's template.
 
-    A substring does if it has ``tokens`` tokens (words and block starts) and stands on ``pages``
-    pages and on a ``share`` of the host's. Inside an article that the markup names, it must stand
-    on the higher ``site_share``, so that quoted passages stay. A block goes if such substrings hold
-    ``coverage`` of its tokens.
+    A substring does if it has ``tokens`` tokens (words, and starts and ends of blocks) and stands
+    on ``pages`` pages and on a ``share`` of the host's. Inside an article that the markup names, it
+    must stand on the higher ``site_share``, so that quoted passages stay. A block goes if such
+    substrings hold ``coverage`` of its words.
     """
 
     tokens: int = 5
@@ -104,7 +104,7 @@ class _Stream:
 
     def __init__(self, shard: pa.Table) -> None:
         blocks = shard["blocks"].combine_chunks()
-        self.words = Words([_BLOCK_TOKEN + block for block in utf8(blocks.flatten())], AS_WRITTEN)
+        self.words = Words([_BLOCK % block for block in utf8(blocks.flatten())], AS_WRITTEN)
         self.tokens = self.words.hashes()
         self.row = blocks.value_parent_indices().to_numpy()[self.words.owner]
         self.page, self.distinct_pages = pd.factorize(shard["page"].to_numpy())
@@ -221,5 +221,6 @@ def _around_title(blocks: list[tuple[str, int]]) -> list[str]:
 
 def _covered_blocks(stream: _Stream, starts: np.ndarray, rule: TemplateRule) -> np.ndarray:
     inside = covered(starts, rule.tokens, len(stream.tokens))
-    tokens = stream.words.counts
-    return np.bincount(stream.words.owner[inside], minlength=len(tokens)) >= rule.coverage * tokens
+    offsets, words = stream.words.offsets, stream.words.counts - 2
+    inside[offsets[:-1]] = inside[offsets[1:] - 1] = False
+    return np.bincount(stream.words.owner[inside], minlength=len(words)) >= rule.coverage * words

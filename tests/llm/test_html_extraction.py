@@ -35,11 +35,13 @@ def by_markup(markup):
         ('<ul><li><a href="/">home</a> | <li><a>news</a></ul><p>see <a>this</a>', "see this"),
         ('<p title="a>b">1 < 2<span hidden>x</span><div style="display: none">y</div>', "1 < 2"),
         ("<form><main><h1>t</h1><article>a</article>more</main></form>", "t a"),
+        ('<div id="content-sidebar-wrap"><article><h1>t</h1>a</article>other', "t a"),
+        ("<header><h1>site</h1></header><footer>f</footer>", ""),
         ("<div>other</div><article></article>", ""),
         ("<![odd]>a<script>never closed", "a"),
         ("<div>" * 5000 + "deep" + "</b>" * 5000, "deep"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_what_the_markup_leaves(markup, text):
     assert by_markup(markup) == text
@@ -71,6 +73,7 @@ def test_a_template_that_no_markup_names_is_removed_in_any_number_of_shards(spar
     for n in range(30):
         article = [prose(n, 20), *[QUOTE] * (n % 3 == 0)]
         blocks = [TOP, *[prose("half", 9)] * (n % 2), *article, f"{BOTTOM} day {n}"]
+        blocks.insert(-2, "Advertisement")
         add("Plain.example", "".join(f"<div>{block}</div>" for block in blocks), " ".join(article))
         article += [QUOTE] * (n % 2)
         add("marked.example", f"<article><p>{'<p>'.join(article)}<p>{TOP}", " ".join(article))
