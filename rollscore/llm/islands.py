@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rollscore.llm.batches import lists_of, run_starts, slices, utf8
 from rollscore.llm.shingles import Sets
 from rollscore.operators.components import components
-from rollscore.operators.relational import attach
+from rollscore.operators.relational import attach_salted
 from rollscore.sources.folders import materialize
 
 # How many shingles one task counts at a time.
@@ -65,7 +65,7 @@ def find_islands(points: DataFrame, percent: int) -> DataFrame:
     )
     common_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "hub")
     ties = (
-        attach(held, shared, ["shingle"], "inner")
+        attach_salted(held, shared, ["shingle"], ["set_id"], "inner")
         .groupBy("set_id", "size", "holders", "hub")
         .count()
         .withColumn("so_far", F.sum("count").over(common_first))

@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollscore.functions.sql_text import array_of
 from rollscore.llm import voronoi
 from rollscore.llm.batches import lists_of, text_function
 from rollscore.llm.corpus import KEY, keyed
 from rollscore.llm.islands import find_islands, private_shingles
 from rollscore.llm.shingles import Sets
 from rollscore.operators.components import components, least_connected
-from rollscore.operators.relational import attach, sized, union_all
+from rollscore.operators.relational import attach, attach_evenly, attach_salted, sized, union_all
 from rollscore.sources.folders import materialize
 
 SHINGLE_WORDS = 5
@@ -33,6 +34,11 @@ BLOCK_SHINGLES = 250_000
 
 # A small set counts as this many shingles, which bounds the pairs within a block.
 _LOAD = "greatest(size(shingles), 400)"
+# A bit for guests and one for the core. Blocks whose kinds share a bit need not be compared.
+_KIND = "int(NOT home) + 2 * int(core)"
+_KINDS = 4
+_SUMMARY = "struct<set_id: long, n_shingles: long>"
+_LINK = "set_id long, hub long, linked long"
 _MEMBER = "region long, set_id long, copies long, shingles array<long>, home boolean, core boolean"
 
 
@@ -45,8 +51,8 @@ def similarity_classes(
     """Report ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every row.
 
     Two rows are linked if their sets of ``width``-word shingles have a Jaccard similarity of at
-    least ``percent``; case of A-Z is ignored, and a shorter text is one shingle. The component is the
-    smallest id that links lead to. Shingles and sets are told apart by 64-bit hashes.
+    least ``percent``; case of A-Z is ignored, and a shorter text is one shingle. The component is
+    the smallest id that links lead to. Shingles and sets are told apart by 64-bit hashes.
 
     A text that is null or has no words is linked with nothing. Repeated rows are linked like any
     copies. A null id names a component only if that has no other.
@@ -72,47 +78,52 @@ def drop_near_duplicates(
 
 
 def _classify(docs: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
-    """Return each row's key, ``doc_id``, ``n_shingles``, ``n_links`` and its component's ``first``."""
+    """Return each row's key, ``doc_id``, ``n_shingles``, ``n_links`` and its class's ``first``."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     rows = keyed(docs).select(*KEY, "row.doc_id", "row.text")
-    summary = text_function(partial(_summarize, width), "struct<set_id: long, n_shingles: long>")
-    summarized = rows.withColumn("summary", summary("text"))
-    documents = materialize(summarized.select(*KEY, "doc_id", "summary.*"))
-    (total_shingles,) = documents.selectExpr("nvl(sum(n_shingles), 0)").first()
+    summary = text_function(partial(_summarize, width), _SUMMARY)("text")
+    documents = materialize(rows.withColumn("summary", summary).select(*KEY, "doc_id", "summary.*"))
     itself = F.struct(*KEY, "doc_id")
     sets = materialize(
         documents.where("n_shingles > 0")
         .groupBy("set_id", "n_shingles")
         .agg(F.count("*").alias("copies"), F.min(itself).alias("first"))
     )
+    links = materialize(_join(_points(rows, sets, width, percent), percent, block_shingles))
 
-    private = private_shingles(rows.select("text"), width, total_shingles)
-    sociable = attach(sets, private, ["set_id"]).where(
+    edges = links.selectExpr("set_id AS a", "hub AS b")
+    leaders = components(edges).withColumnRenamed("id", "set_id")
+    firsts = sets.join(leaders, "set_id").groupBy("leader").agg(F.min("first").alias("earliest"))
+    linked = links.groupBy("set_id").agg(F.sum("linked").alias("linked"))
+    named = attach_salted(leaders, firsts, ["leader"], ["set_id"])
+    classes = sets.join(named.join(linked, "set_id"), "set_id", "left").selectExpr(
+        "set_id", "nvl(earliest, first) AS first", "copies - 1 + nvl(linked, 0) AS n_links"
+    )
+    alone = {"first": F.coalesce("first", itself), "n_links": F.expr("nvl(n_links, 0)")}
+    classified = attach_salted(documents, classes.where("n_links > 0"), ["set_id"], KEY)
+    return classified.withColumns(alone)
+
+
+def _points(rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Store the ``shingles`` of the distinct sets that share enough of them to have a partner."""
+    (total,) = sets.selectExpr("nvl(sum(n_shingles * copies), 0)").first()
+    # In sorted order, a task that is run again after an executor is lost cuts the same slices.
+    private = private_shingles(rows.sortWithinPartitions(*KEY).select("text"), width, total)
+    candidates = attach(sets, private, ["set_id"]).where(
         f"100 * (n_shingles - nvl(private, 0)) >= {percent:d} * n_shingles"
     )
-    wanted = sized(materialize(sociable.select("first.id", "first.digest", "set_id", "copies")))
+    carried = ["set_id", "copies"]
+    wanted = sized(materialize(candidates.select("first.id", "first.digest", *carried)))
     texts = attach(rows, wanted, KEY, "inner").dropDuplicates(["set_id"])
     shingles = text_function(partial(_shingles, width), "array<long>")("text")
-    points = materialize(texts.select("set_id", "copies", shingles.alias("shingles")))
-
-    links = materialize(_join(points, percent, block_shingles))
-    leaders = components(links.selectExpr("set_id AS a", "hub AS b")).withColumnRenamed("id", "set_id")
-    linked = links.groupBy("set_id").agg(F.sum("linked").alias("linked")).join(leaders, "set_id")
-    firsts = sets.join(leaders, "set_id").groupBy("leader").agg(F.min("first").alias("earliest"))
-    classes = attach(sets.drop("n_shingles"), attach(linked, firsts, ["leader"]), ["set_id"])
-    return attach(documents, materialize(classes), ["set_id"]).select(
-        *KEY,
-        "doc_id",
-        "n_shingles",
-        F.coalesce("earliest", "first", itself).alias("first"),
-        F.expr("nvl(copies - 1, 0) + nvl(linked, 0) AS n_links"),
-    )
+    return materialize(texts.select(*carried, shingles.alias("shingles")))
 
 
 def _summarize(width: int, texts: list[bytes]) -> pa.Array:
     sets = Sets.of_texts(texts, width)
-    return pa.StructArray.from_arrays([sets.ids(), sets.sizes], ["set_id", "n_shingles"])
+    columns = [sets.ids(), sets.sizes]
+    return pa.StructArray.from_arrays(columns, ["set_id", "n_shingles"])
 
 
 def _shingles(width: int, texts: list[bytes]) -> pa.Array:
@@ -129,24 +140,25 @@ def _join(points: DataFrame, percent: int, block_shingles: int) -> DataFrame:
         "island AS region", "set_id", "copies", "shingles", "true AS home", "false AS core"
     )
     members = materialize(members.withColumn("parent_load", F.lit(None).cast("long")))
-    found = []
+    leaves = []
     while True:
         regions = materialize(_measure_regions(members, block_shingles))
-        crowded, leaves = regions.where("crowded"), regions.where("NOT crowded")
-        found.append(_join_leaves(members, leaves, percent))
+        crowded = regions.where("crowded")
+        leaves.append(attach_evenly(members, regions.where("NOT crowded"), ["region"], ["set_id"]))
         if crowded.isEmpty():
-            return union_all(found)
+            return union_all(_join_leaves(level, percent) for level in leaves)
         members = materialize(_split_regions(members, crowded, percent))
 
 
 def _measure_regions(members: DataFrame, block_shingles: int) -> DataFrame:
     """Return the size of each region that can hold a link, and whether to split it further."""
+    loads = (f"sum(if({_KIND} = {kind}, {_LOAD}, 0))" for kind in range(_KINDS))
+    blocks = (f"ceil({load} / {block_shingles:d})" for load in loads)
     totals = members.groupBy("region").agg(
         F.expr("count(*) > 1 AND bool_or(home) AS alive"),
         F.expr(f"sum({_LOAD}) AS load"),
         F.expr("max(parent_load) AS before"),
-        F.expr(f"ceil(sum(if(core, 0, {_LOAD})) / {block_shingles:d}) AS rim_blocks"),
-        F.expr(f"ceil(sum(if(core, {_LOAD}, 0)) / {block_shingles:d}) AS core_blocks"),
+        F.expr(f"{array_of(blocks)} AS blocks"),
         F.expr("sum(if(core, copies, 0)) AS core_copies"),
         F.expr("min(if(core, set_id, NULL)) AS core_hub"),
     )
@@ -159,20 +171,21 @@ def _one_of(blocks: Column | str) -> Column:
 
 
 def _split_regions(members: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
-    """Split each region around pivots, in blocks that all get the same small sample to make them."""
-    sizes = regions.selectExpr("region", "load", "rim_blocks + core_blocks AS blocks")
-    inside = attach(members.drop("parent_load"), sized(sizes), ["region"], "inner")
+    """Split each region around pivots, in blocks that all make them from one small sample."""
+    sizes = regions.selectExpr("region", "load", "aggregate(blocks, 0L, (a, b) -> a + b) AS blocks")
+    inside = attach_evenly(members.drop("parent_load"), sizes, ["region"], ["set_id"])
     sample = (
         inside.where("home")
         .groupBy("region", "blocks", _one_of(F.lit(voronoi.PIVOT_SAMPLE)).alias("slot"))
         .agg(F.min_by("shingles", "set_id").alias("shingles"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
+    placed = f"{_MEMBER}, parent_load long, part long"
     return (
         inside.withColumn("block", _one_of("blocks"))
         .unionByName(sample, allowMissingColumns=True)
         .groupBy("region", "block")
-        .applyInArrow(lambda block: _split_block(block, percent), f"{_MEMBER}, parent_load long, part long")
+        .applyInArrow(lambda block: _split_block(block, percent), placed)
         .withColumn("region", F.xxhash64("region", "part"))
         .drop("part")
     )
@@ -196,21 +209,21 @@ def _split_block(block: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _join_leaves(members: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
-    """Join regions that are not split further. Blocks of the core do not meet each other."""
-    inside = attach(members, sized(regions), ["region"], "inner")
+def _join_leaves(inside: DataFrame, percent: int) -> DataFrame:
+    """Join the members of regions that are not split further, one pair of blocks at a time."""
     proven = inside.where("core AND core_copies > copies").selectExpr(
         "set_id", "core_hub AS hub", "if(home, core_copies - copies, 0) AS linked"
     )
-    in_core = F.col("rim_blocks") + _one_of("core_blocks")
-    block = F.when(F.col("core"), in_core).otherwise(_one_of("rim_blocks"))
-    met = F.expr("explode(sequence(0, rim_blocks + if(core, 0, core_blocks) - 1))")
+    block = _KINDS * _one_of(F.expr("blocks[kind]")) + F.col("kind")
+    met = f"""explode(flatten(transform(blocks, (n, other) -> if(
+        n > 0 AND (other & kind) = 0, sequence(other, {_KINDS} * n - 1, {_KINDS}), array()))))"""
     compared = (
-        inside.where("rim_blocks > 0")
-        .select("region", "set_id", "copies", "shingles", "home", block.alias("block"), met.alias("met"))
+        inside.withColumn("kind", F.expr(_KIND))
+        .withColumn("met", F.expr(met))
+        .select("region", "set_id", "copies", "shingles", "home", block.alias("block"), "met")
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
         .groupBy("region", "low", "high")
-        .applyInArrow(lambda pair: _join_blocks(pair, percent), "set_id long, hub long, linked long")
+        .applyInArrow(lambda pair: _join_blocks(pair, percent), _LINK)
     )
     return compared.unionByName(proven)
 
@@ -223,7 +236,7 @@ def _join_blocks(members: pa.Table, percent: int) -> pa.Table:
     if members["low"][0] == members["high"][0]:
         ones, others = voronoi.join_region(sets, home, percent)
     elif in_low.any() and not in_low.all():
-        lows, highs = voronoi.partners(sets, np.flatnonzero(in_low), np.flatnonzero(~in_low), percent)
+        lows, highs = voronoi.partners(sets, *map(np.flatnonzero, (in_low, ~in_low)), percent)
         ones, others = np.append(lows, highs), np.append(highs, lows)
     else:
         return pa.table({})
