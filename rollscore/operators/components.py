@@ -60,7 +60,8 @@ def _contract(edges: DataFrame, links_per_chunk: int) -> DataFrame:
     chunks = edges.count() // links_per_chunk + 1
     hot = F.xxhash64("b").isin(list(hot_keys(edges, "b")) if chunks > 1 else [])
     salt = F.when(hot, F.pmod(F.xxhash64("a"), F.lit(chunks)))
-    dealt = edges.withColumn("salt", salt).hint("rebalance", "b", "salt")
+    # Full chunks contract more than scattered links, and so leave fewer levels.
+    dealt = edges.withColumn("salt", salt).hint("rebalance", "b", "salt").coalesce(chunks)
     # In sorted order, a task that is run again after an executor is lost cuts the same chunks.
     ordered = dealt.sortWithinPartitions("b", "a")
     ranked = ordered.selectExpr("a", "b", "xxhash64(a) AS a_rank", "xxhash64(b) AS b_rank")
