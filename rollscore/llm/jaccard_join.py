@@ -146,7 +146,7 @@ def _join(points: DataFrame, percent: int, block_shingles: int) -> DataFrame:
         crowded = regions.where("crowded")
         leaves.append(attach_evenly(members, regions.where("NOT crowded"), ["region"], ["set_id"]))
         if crowded.isEmpty():
-            return union_all(_join_leaves(level, percent) for level in leaves)
+            return _join_leaves(union_all(leaves), percent)
         members = materialize(_split_regions(members, crowded, percent))
 
 
