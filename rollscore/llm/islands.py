@@ -3,7 +3,8 @@
 Unrelated texts share no shingle, so nearly all pairs are at distance 1, and a pivot at distance 1
 from two sets says nothing about them. Pivots are of use only among related sets. Two filters, both
 without loss, find these: a set with too many shingles of its own has no partner, and two partners
-share one of their rarest shingles.
+share one of their rarest shingles. Both need the frequencies of only some shingles of each set.
+These, the counted ones, are all whose hash is negative.
 """
 
 from __future__ import annotations
@@ -27,62 +28,67 @@ from rollscore.sources.folders import materialize
 BUCKET_SHINGLES = 500_000
 
 _MIN_BUCKETS = 64
-# The holder of a shingle that several sets have.
-_SEVERAL = 0
+# Stands for any shingle that a task has already seen in two sets.
+_KNOWN_SHARED = 0
 
 
-def private_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """Return each ``set_id`` with ``private``, a lower bound on the shingles that only it has.
+def shared_shingles(texts: DataFrame, width: int, total_counted: int) -> DataFrame:
+    """Return per ``set_id`` an upper bound on how many of its counted shingles are ``shared``.
 
-    The bound takes the shingles with an even hash, cut to 32 bits within their bucket. A task sends
-    a shingle once per slice of texts, however many sets hold it.
+    Shingles travel cut to 32 bits within their bucket. One that two sets of a slice hold is settled
+    there and sent once, so the commonest shingle does not crowd its bucket.
     """
-    buckets = max(total_shingles // (2 * BUCKET_SHINGLES), _MIN_BUCKETS)
+    buckets = max(total_counted // BUCKET_SHINGLES, _MIN_BUCKETS)
+    packed = "bucket long, shingles array<int>, holders array<long>"
     return (
-        texts.mapInArrow(
-            partial(_deal_shingles, width, buckets),
-            "bucket long, shingles array<int>, holders array<long>",
-        )
+        texts.mapInArrow(partial(_deal_shingles, width, buckets), packed)
         .groupBy("bucket")
-        .applyInArrow(_count_private, "set_id long, private long")
+        .applyInArrow(_count_shared, "set_id long, shared long")
         .groupBy("set_id")
-        .agg(F.sum("private").alias("private"))
+        .agg(F.sum("shared").alias("shared"))
     )
 
 
 def find_islands(points: DataFrame, percent: int) -> DataFrame:
     """Return the ``set_id`` and ``island`` of those sets of ``shingles`` that may have a partner.
 
-    Order all shingles from common to rare. Two partners share ``percent`` of the shingles of each,
-    so the rarest one that they share has at least that many up to it in both. Each set is tied to
-    the least holder of every shingle that lies so far back in it; the islands are what this connects.
+    Order the counted shingles from rare to common, and the others after them by hash. A partner
+    lacks only so many of a set's shingles, so the first one that two partners share lies within a
+    short prefix of both. Each set is tied to the least holder of every shingle in its prefix, and
+    the islands are what these ties connect.
     """
-    held = points.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = (
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("set_id").alias("hub"))
-        .where("holders > 1")
+    prefix = f"int(size(shingles) * {100 - percent:d}L DIV 100) + 1 AS prefix"
+    held = points.selectExpr("*", prefix).selectExpr(
+        "set_id", "prefix", "explode(slice(shingles, 1, greatest(counted, prefix))) AS shingle"
     )
-    common_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "hub")
+    holders = held.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("min(set_id) hub"))
+    rare_first = Window.partitionBy("set_id").orderBy("holders", "hub")
     ties = (
-        attach_salted(held, shared, ["shingle"], ["set_id"], "inner")
-        .groupBy("set_id", "size", "holders", "hub")
+        attach_salted(held, holders.where("holders > 1"), ["shingle"], ["set_id"])
+        .groupBy("set_id", "prefix", "holders", "hub")
         .count()
-        .withColumn("so_far", F.sum("count").over(common_first))
-        .where(f"100 * so_far >= {percent:d}L * size")
+        .withColumn("rarer", F.sum("count").over(rare_first) - F.col("count"))
+        .where("rarer < prefix AND hub IS NOT NULL")
         .selectExpr("set_id AS a", "hub AS b")
         .distinct()
     )
     return components(materialize(ties)).selectExpr("id AS set_id", "leader AS island")
 
 
-def _deal_shingles(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_shingles(
+    width: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
         sets = Sets.of_texts(utf8(texts), width)
-        counted = sets.values & 1 == 0
-        hashes = sets.values[counted].view(np.uint64) >> np.uint64(1)
-        keys = (hashes % np.uint64(buckets << 32)).view(np.int64)
-        keys, holders = _sole_holders(keys, np.repeat(sets.ids(), sets.sizes)[counted])
+        counted = sets.values < 0
+        if not counted.any():
+            continue
+        keys = sets.values[counted] % (buckets << 32)
+        holders = np.repeat(sets.ids(), sets.sizes)[counted]
+        first, shared = _first_and_shared(keys, holders)
+        # The holders of a shared shingle need only be counted, which any bucket can do.
+        settled = np.full(shared.sum(), (keys.sum() % buckets) << 32 | _KNOWN_SHARED)
+        keys, holders = np.append(keys[first], settled), np.append(holders[first], holders[shared])
         bucket = keys >> 32
         # A stable sort leaves each holder's shingles together, which the shuffle compresses well.
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
@@ -97,17 +103,17 @@ def _deal_shingles(width: int, buckets: int, batches: Iterator[pa.RecordBatch])
         )
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
+def _count_shared(bucket: pa.Table) -> pa.Table:
     shingles, holders = (Sets.of_column(bucket[name]).values for name in ("shingles", "holders"))
-    _, holders = _sole_holders(shingles, holders)
-    set_ids, counts = np.unique(holders[holders != _SEVERAL], return_counts=True)
-    return pa.table({"set_id": set_ids, "private": counts})
+    _, shared = _first_and_shared(shingles, holders)
+    set_ids, counts = np.unique(holders[shared | (shingles == _KNOWN_SHARED)], return_counts=True)
+    return pa.table({"set_id": set_ids, "shared": counts})
 
 
-def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct shingles in the order given, each with its only holder or ``_SEVERAL``."""
+def _first_and_shared(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the first entry of each shingle, and all entries of those with different holders."""
     codes, distinct = pd.factorize(shingles)
-    holder = np.empty(len(distinct), dtype=np.int64)
-    holder[codes] = holders
-    holder[codes[holder[codes] != holders]] = _SEVERAL
-    return distinct, holder
+    first = run_starts(np.maximum.accumulate(codes))
+    shared = np.zeros(len(distinct), dtype=bool)
+    shared[codes[holders != holders[first][codes]]] = True
+    return first, shared[codes]

@@ -21,7 +21,7 @@ from rollscore.functions.sql_text import array_of
 from rollscore.llm import voronoi
 from rollscore.llm.batches import lists_of, text_function
 from rollscore.llm.corpus import KEY, keyed
-from rollscore.llm.islands import find_islands, private_shingles
+from rollscore.llm.islands import find_islands, shared_shingles
 from rollscore.llm.shingles import Sets
 from rollscore.operators.components import components, least_connected
 from rollscore.operators.relational import attach, attach_evenly, attach_salted, sized, union_all
@@ -37,7 +37,7 @@ _LOAD = "greatest(size(shingles), 400)"
 # A bit for guests and one for the core. Blocks whose kinds share a bit need not be compared.
 _KIND = "int(NOT home) + 2 * int(core)"
 _KINDS = 4
-_SUMMARY = "struct<set_id: long, n_shingles: long>"
+_SUMMARY = "struct<set_id: long, n_shingles: long, counted: int>"
 _LINK = "set_id long, hub long, linked long"
 _MEMBER = "region long, set_id long, copies long, shingles array<long>, home boolean, core boolean"
 
@@ -87,7 +87,7 @@ def _classify(docs: DataFrame, width: int, percent: int, block_shingles: int) ->
     itself = F.struct(*KEY, "doc_id")
     sets = materialize(
         documents.where("n_shingles > 0")
-        .groupBy("set_id", "n_shingles")
+        .groupBy("set_id", "n_shingles", "counted")
         .agg(F.count("*").alias("copies"), F.min(itself).alias("first"))
     )
     links = materialize(_join(_points(rows, sets, width, percent), percent, block_shingles))
@@ -107,13 +107,13 @@ def _classify(docs: DataFrame, width: int, percent: int, block_shingles: int) ->
 
 def _points(rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Store the ``shingles`` of the distinct sets that share enough of them to have a partner."""
-    (total,) = sets.selectExpr("nvl(sum(n_shingles * copies), 0)").first()
+    (total_counted,) = sets.selectExpr("nvl(sum(counted * copies), 0)").first()
     # In sorted order, a task that is run again after an executor is lost cuts the same slices.
-    private = private_shingles(rows.sortWithinPartitions(*KEY).select("text"), width, total)
-    candidates = attach(sets, private, ["set_id"]).where(
-        f"100 * (n_shingles - nvl(private, 0)) >= {percent:d} * n_shingles"
+    shared = shared_shingles(rows.sortWithinPartitions(*KEY).select("text"), width, total_counted)
+    candidates = attach(sets, shared, ["set_id"]).where(
+        f"100 * (n_shingles - counted + nvl(shared, 0)) >= {percent:d} * n_shingles"
     )
-    carried = ["set_id", "copies"]
+    carried = ["set_id", "copies", "counted"]
     wanted = sized(materialize(candidates.select("first.id", "first.digest", *carried)))
     texts = attach(rows, wanted, KEY, "inner").dropDuplicates(["set_id"])
     shingles = text_function(partial(_shingles, width), "array<long>")("text")
@@ -122,8 +122,8 @@ def _points(rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataF
 
 def _summarize(width: int, texts: list[bytes]) -> pa.Array:
     sets = Sets.of_texts(texts, width)
-    columns = [sets.ids(), sets.sizes]
-    return pa.StructArray.from_arrays(columns, ["set_id", "n_shingles"])
+    columns = [sets.ids(), sets.sizes, sets.sums(sets.values < 0).astype(np.int32)]
+    return pa.StructArray.from_arrays(columns, ["set_id", "n_shingles", "counted"])
 
 
 def _shingles(width: int, texts: list[bytes]) -> pa.Array:
@@ -136,7 +136,7 @@ def _join(points: DataFrame, percent: int, block_shingles: int) -> DataFrame:
 
     Summed per set, ``linked`` is the number of documents among its partners.
     """
-    members = points.join(find_islands(points, percent), "set_id").selectExpr(
+    members = points.join(sized(find_islands(points, percent)), "set_id").selectExpr(
         "island AS region", "set_id", "copies", "shingles", "true AS home", "false AS core"
     )
     members = materialize(members.withColumn("parent_load", F.lit(None).cast("long")))

@@ -22,22 +22,27 @@ class Sets:
 
     @classmethod
     def of_texts(cls, texts: list[bytes], width: int) -> Sets:
-        """Take each text's distinct runs of ``width`` words, or all its words if it has fewer."""
+        """Take each text's distinct runs of ``width`` words, or all its words if it has fewer.
+
+        The hashes of a set are in ascending order.
+        """
         words = Words(texts, LOWER_CASE)
         hashes = words.hashes()
-        windows, shingles = window_hashes(hashes, width), []
+        windows, shingles = window_hashes(hashes, width).view(np.int64), []
         for start, end in pairwise(words.offsets.tolist()):
             if end - start >= width:
                 ordered = np.sort(windows[start : end - width + 1])
                 shingles.append(ordered[run_starts(ordered)])
+            elif end > start:
+                shingles.append(sequence_hashes(hashes[start:end, None]).view(np.int64))
             else:
-                shingles.append(sequence_hashes(hashes[start:end, None]) if end > start else hashes[:0])
+                shingles.append(windows[:0])
         return cls.of_arrays(shingles)
 
     @classmethod
     def of_arrays(cls, sets: list[np.ndarray]) -> Sets:
         """Put one or more sets together."""
-        return cls(np.concatenate(sets).view(np.int64), offsets_of([len(one) for one in sets]))
+        return cls(np.concatenate(sets), offsets_of([len(one) for one in sets]))
 
     @classmethod
     def of_column(cls, column: pa.ChunkedArray) -> Sets:
@@ -55,11 +60,16 @@ class Sets:
 
     def ids(self) -> np.ndarray:
         """Return a 64-bit fingerprint of each set."""
-        return np.diff(offsets_of(self.values)[self.offsets])
+        return self.sums(self.values)
+
+    def sums(self, terms: np.ndarray) -> np.ndarray:
+        """Add up for each set the terms that stand for its values, modulo 2 to the 64."""
+        return np.diff(offsets_of(terms)[self.offsets])
 
     def take(self, rows: np.ndarray) -> Sets:
         """Return one or more of the sets."""
-        return Sets.of_arrays([self.values[self.offsets[row] : self.offsets[row + 1]] for row in rows])
+        bounds = zip(self.offsets[rows], self.offsets[rows + 1], strict=True)
+        return Sets.of_arrays([self.values[start:end] for start, end in bounds])
 
     def compare(self, others: Sets) -> tuple[np.ndarray, np.ndarray]:
         """Return the matrices of intersection and union sizes. No set may be empty."""

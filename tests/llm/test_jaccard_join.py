@@ -51,6 +51,13 @@ def test_classes_and_links_are_those_of_all_pairs_however_regions_are_split(spar
     assert values(found, "*") == in_order(brute_force.similarity_classes(rows))
 
 
+@pytest.mark.parametrize(("width", "percent"), [(1, 80), (2, 50)])
+def test_no_filter_loses_a_link_between_small_sets(spark, width, percent):
+    rows = [(n, prose(n, 1 + n % 14, vocabulary=12 // width**2 + n % 3)) for n in range(400)]
+    found = similarity_classes(table(spark, rows), width, percent)
+    assert values(found, "*") == in_order(brute_force.similarity_classes(rows, width, percent))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (3, edited(text, 1, 0)), (None, text), (7, other), (7, other), (8, None)]
