@@ -91,7 +91,8 @@ def attach_salted(
     listed = ", ".join(f"{value}L, {count}" for value, count in hot.items())
     salts = F.expr(f"nvl(CAST(map({listed}) AS MAP<BIGINT, INT>)[{_hash_of(keys)}], 1)")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*quote_all(spread_by)), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    counted = lookup.withColumn("_salt", salts)
+    repeated = counted.withColumn("_salt", F.expr("explode(sequence(0, _salt - 1))"))
     return attach(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
