@@ -130,20 +130,23 @@ def _read_surroundings(shape: _Shape, batches: _Batches) -> _Batches:
         padded[places] = np.maximum(hashes.astype(np.uint32), 1)
         stretches = sliding_window_view(padded, shape.reach)
 
-        owner = rows["suffixes"].value_parent_indices().to_numpy()
-        position, parts = rows["suffixes"].flatten().flatten()
-        firsts = words.offsets[owner] + position.to_numpy()
-        seeds = sequence_hashes([hashes[firsts + place] for place in range(shape.seed)])
-        yield pa.record_batch(
-            {
-                **{name: rows[name].take(owner) for name in KEY},
-                "seed": seeds.view(np.int64),
-                "position": position,
-                "parts": parts,
-                "before": _packed(stretches[places[firsts] - shape.reach, ::-1]),
-                "after": _packed(stretches[places[firsts] + shape.seed]),
-            }
-        )
+        wanted = pa.RecordBatch.from_struct_array(rows["suffixes"].flatten())
+        owners = rows["suffixes"].value_parent_indices().to_numpy()
+        # In a text of one repeated word every suffix is wanted, so they leave a part at a time.
+        for done in range(0, len(wanted), PART_SUFFIXES):
+            some, owner = (whole[done : done + PART_SUFFIXES] for whole in (wanted, owners))
+            firsts = words.offsets[owner] + some["position"].to_numpy()
+            seeds = sequence_hashes([hashes[firsts + place] for place in range(shape.seed)])
+            yield pa.record_batch(
+                {
+                    **{name: rows[name].take(owner) for name in KEY},
+                    "seed": seeds.view(np.int64),
+                    "position": some["position"],
+                    "parts": some["parts"],
+                    "before": _packed(stretches[places[firsts] - shape.reach, ::-1]),
+                    "after": _packed(stretches[places[firsts] + shape.seed]),
+                }
+            )
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
