@@ -4,6 +4,9 @@ Why a splice is exact: a sequence of tokens is the byte-pair encoding of its tex
 every two neighbours are the encoding of their own text. If two encodings have the same token at the
 same offsets, then the first up to that token, followed by the second after it, has only neighbours
 from one of the two. So it is the encoding of the joined text.
+
+This is used twice. A task splices small chunks, which bounds the tokenizer's memory. A huge text is
+first cut into sections that go to different tasks, and Spark splices those from their edges alone.
 """
 
 from __future__ import annotations
@@ -11,15 +14,24 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rollscore.llm.batches import text_function
+from rollscore.llm.corpus import KEY, keyed
+from rollscore.operators.relational import attach, sized, union_all
+from rollscore.sources.folders import materialize
 
 CONTEXT_TOKENS = 4096
 CHUNK_CHARS = 8192
 OVERLAP_CHARS = 64
+# A text with more bytes than this is spread over tasks, in sections of as many characters.
+SECTION_SIZE = 1 << 18
+
+# Where two sections share no token, their text is cut again with this many times the overlap.
+_WIDENING = 32
+_SECTION = "struct<tokens: long, head: array<long>, tail: array<long>>"
 
 
 class ChunkedEncoder:
@@ -93,20 +105,90 @@ class ChunkedEncoder:
 
 
 def count_tokens(
-    docs: DataFrame, encoder: ChunkedEncoder, limit: int = CONTEXT_TOKENS
+    docs: DataFrame,
+    encoder: ChunkedEncoder,
+    limit: int = CONTEXT_TOKENS,
+    section_size: int = SECTION_SIZE,
 ) -> DataFrame:
-    """Report ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for every row, in one scan.
+    """Report ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for every row.
 
-    Each row is counted alone, whatever its id. A null text is empty, and special strings inside a
-    text are ordinary text.
+    Only texts of more than ``section_size`` bytes are shuffled; the counts do not depend on it.
+    Each row gets the count of its own text, whatever its id and however often it is repeated. A
+    null text is empty, and special strings inside a text are ordinary text.
     """
-    counted = docs.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        text_function(partial(_count, encoder), "long")("text").alias("n_tokens"),
-    )
+    n_bytes = "bigint(nvl(octet_length(row.text), 0)) AS n_bytes"
+    rows = keyed(docs).selectExpr(*KEY, "row.doc_id", n_bytes, "row.text")
+    is_huge = F.col("n_bytes") > section_size
+    n_tokens = text_function(partial(_count, encoder), "long")("text").alias("n_tokens")
+    in_place = rows.where(~is_huge).select("doc_id", "n_bytes", n_tokens)
+    spread = _count_in_sections(rows.where(is_huge), encoder, section_size)
+    counted = in_place.unionByName(spread.select(*in_place.columns))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def _count(encoder: ChunkedEncoder, texts: list[bytes]) -> list[int]:
     return [encoder.count(text.decode(errors="replace")) for text in texts]
+
+
+def _count_in_sections(rows: DataFrame, encoder: ChunkedEncoder, section_size: int) -> DataFrame:
+    """Give each row its ``n_tokens``, widening the overlaps of the texts that fail to align."""
+    settled, overlap = [], encoder.overlap_chars
+    while True:
+        # No section is shorter than an overlap, so its two seams cannot cross.
+        sections = _encode_sections(rows, encoder, max(section_size, overlap), overlap)
+        counts = materialize(_splice(sections))
+        settled.append(counts.where("aligned"))
+        failed = counts.where("NOT aligned").select(*KEY)
+        if failed.isEmpty():
+            return union_all(settled).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        rows, overlap = materialize(attach(rows, sized(failed), KEY, "semi")), overlap * _WIDENING
+
+
+def _encode_sections(
+    rows: DataFrame, encoder: ChunkedEncoder, stride: int, overlap: int
+) -> DataFrame:
+    """Deal out each text's sections, and return their ``tokens``, ``head`` and ``tail``."""
+    cut = text_function(partial(_cut, stride, overlap), "array<string>")("text")
+    sections = rows.select(*KEY, "doc_id", "n_bytes", F.posexplode(cut).alias("number", "section"))
+    dealt = sections.groupBy(*sections.columns).agg(F.count("*").alias("copies"))
+    edges = text_function(partial(_edges, encoder, stride, overlap), _SECTION)("section")
+    return dealt.withColumn("section", edges).select("*", "section.*").drop("section")
+
+
+def _cut(stride: int, overlap: int, texts: list[bytes]) -> list[list[str]]:
+    return [
+        [text[at : at + stride + overlap] for at in range(0, max(len(text) - overlap, 1), stride)]
+        for text in (data.decode(errors="replace") for data in texts)
+    ]
+
+
+def _edges(
+    encoder: ChunkedEncoder, stride: int, overlap: int, sections: list[bytes]
+) -> list[tuple]:
+    """Count tokens, and name those in either overlap by their id and where in it they end."""
+    results, vocabulary = [], len(encoder.widths)
+    for section in map(bytes.decode, sections):
+        ids = encoder.encode(section)
+        widths = encoder.widths[ids]
+        ends = np.cumsum(widths) - (widths.sum() - len(section))
+        names = ends * vocabulary + ids
+        # No seam may lie at the first token, with its added space, or inside a character.
+        head = np.where((widths > 0) & (ends > ends[0]), names, -1)[ends <= overlap]
+        tail = names[ends > stride] - stride * vocabulary
+        results.append((len(ids), head.tolist(), tail.tolist()))
+    return results
+
+
+def _splice(sections: DataFrame) -> DataFrame:
+    """Sum each text's tokens, less those beyond its seams, and say whether all are ``aligned``."""
+    following = F.lead("head").over(Window.partitionBy(*KEY, "doc_id").orderBy("number"))
+    surplus = "size(tail) - array_position(tail, seam) + array_position(following, seam)"
+    return (
+        sections.withColumn("following", following)
+        .withColumn("seam", F.expr("get(array_intersect(tail, following), 0)"))
+        .groupBy(*KEY, "doc_id", "n_bytes", "copies")
+        .agg(
+            F.expr(f"sum(tokens - nvl({surplus}, 0)) AS n_tokens"),
+            F.expr("bool_and(following IS NULL OR seam IS NOT NULL) AS aligned"),
+        )
+    )

@@ -20,17 +20,31 @@ def counted_whole(encoder, rows):
     return in_order((doc_id, len(text.encode()), n, n > 4096) for doc_id, text, n in counts)
 
 
-@pytest.mark.parametrize(("chunk", "overlap"), [(1, 1), (7, 2), (50, 8), (300, 64)])
-def test_spliced_chunks_give_the_tokens_of_the_whole_text(model_file, chunk, overlap):
-    encoder, rng = ChunkedEncoder(model_file, chunk, overlap), random.Random(chunk)
+def awkward_texts(seed):
+    """Return made-up texts with long runs of one piece, in which chunks often fail to align."""
+    rng = random.Random(seed)
     pieces = ["the", "inter", "national", "<s>", "12", *" \na=▁🧿語é\0"]
     texts = ["", "a" * 3001, " " * 999, "ab" * 700, "-" * 1000 + " end", "🧿" * 200]
     for _ in range(150):
         texts.append("".join(p * rng.choice([1, 1, 2, 37]) for p in rng.choices(pieces, k=40)))
-    for text in texts:
+    return texts
+
+
+@pytest.mark.parametrize(("chunk", "overlap"), [(1, 1), (7, 2), (50, 8), (300, 64)])
+def test_spliced_chunks_give_the_tokens_of_the_whole_text(model_file, chunk, overlap):
+    encoder = ChunkedEncoder(model_file, chunk, overlap)
+    for text in awkward_texts(chunk):
         assert encoder.encode(text).tolist() == encoder.model.encode(text)
 
 
+@pytest.mark.parametrize(("section", "overlap"), [(5, 1), (97, 16)])
+def test_sections_in_different_tasks_give_the_whole_count(spark, model_file, section, overlap):
+    encoder = ChunkedEncoder(model_file, overlap_chars=overlap)
+    rows = [*enumerate(awkward_texts(section)), *odd_rows(prose(1, 300))]
+    counted = count_tokens(table(spark, rows), encoder, section_size=section)
+    assert values(counted, "*") == counted_whole(encoder, rows)
+
+
 def test_odd_rows_and_an_empty_table(spark, model_file):
     encoder, rows = ChunkedEncoder(model_file), [(1, prose(1, 100_000)), *odd_rows("<s> </s>")]
     assert values(count_tokens(table(spark, rows), encoder), "*") == counted_whole(encoder, rows)
