@@ -1,7 +1,7 @@
 """Benchmark decontamination by Wu-Manber search, with words as the alphabet.
 
 The benchmark's patterns are broadcast in shards of bounded size, and the corpus is read once per
-shard and never shuffled.
+shard. Only the hits are stored between these passes, and with one shard nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -9,11 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollscore.llm.batches import text_function
-from rollscore.llm.words import ALPHANUMERIC, Words, merge_spans, sequence_hashes
+from rollscore.llm.batches import run_starts, text_function
+from rollscore.llm.corpus import KEY, keyed
+from rollscore.llm.words import ALPHANUMERIC, Words, merge_spans, sequence_hashes, window_hashes
+from rollscore.operators.relational import attach, evaluate_once, sized, union_all
 from rollscore.sources.folders import materialize
 
 WINDOW_WORDS = 13
@@ -85,17 +89,17 @@ class WuManber:
         for distance in reversed(range(longest_shift)):
             self.shift[self._slots(hashes, patterns - distance)] = distance
         keys = self._bucket_keys(hashes, patterns)
-        order = np.argsort(keys)
-        self.keys, self.patterns = keys[order], patterns[order]
+        self.numbers = np.argsort(keys)
+        self.keys = keys[self.numbers]
 
     def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Yield the first word in a text, and that of a pattern, wherever the two may be equal."""
+        """Yield the first word in a text, and the number of a pattern that may start there."""
         stops = self.stops(hashes)
         keys = self._bucket_keys(hashes, stops)
         lows, highs = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
         for stop in np.flatnonzero(lows < highs):
-            for pattern in self.patterns[lows[stop] : highs[stop]].tolist():
-                yield int(stops[stop]), pattern
+            for number in self.numbers[lows[stop] : highs[stop]].tolist():
+                yield int(stops[stop]), number
 
     def stops(self, hashes: np.ndarray) -> np.ndarray:
         """Return the alignments that the shift table cannot skip."""
@@ -123,55 +127,74 @@ class WuManber:
         return self._slots(hashes, firsts) << half | self._block_hashes(hashes, firsts) >> half
 
 
+class _Patterns:
+    """The distinct patterns of one length, so that a prompt of many items is compared only once."""
+
+    def __init__(
+        self, hashes: np.ndarray, codes: np.ndarray, firsts: np.ndarray, length: int
+    ) -> None:
+        self._firsts = firsts[np.argsort(window_hashes(hashes, length)[firsts])].astype(np.int32)
+        is_new = np.zeros(len(firsts), dtype=bool)
+        for place in range(length):
+            is_new |= run_starts(codes[self._firsts + place])
+        self._bounds = np.append(np.flatnonzero(is_new), len(firsts)).astype(np.int32)
+        self.table = WuManber(hashes, self._firsts[is_new], length)
+
+    def places(self, number: int) -> np.ndarray:
+        """Return the first word of every occurrence of a pattern in the items."""
+        return self._firsts[self._bounds[number] : self._bounds[number + 1]]
+
+
 class _Shard:
     """Some benchmark items, with a search table for each length that their patterns have."""
 
     def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int) -> None:
-        self.ids = [item_id for item_id, _ in items]
+        self.ids = np.array([item_id for item_id, _ in items], dtype=object)
         self.words = words = Words([text for _, text in items], ALPHANUMERIC)
-        hashes = words.hashes()
-        self.tables = []
+        spelled = pc.split_pattern_regex(pa.array([words.data.strip()]), " +").flatten()
+        hashes, codes = words.hashes(), spelled.dictionary_encode().indices.to_numpy()
+        self.patterns = []
         for length in range(1, window + 1):
             whole_items = words.offsets[:-1][words.counts == length]
             firsts = words.windows(window) if length == window else whole_items
             if len(firsts):
-                spelled = [hashes[firsts + place] for place in range(length)]
-                per_item = sequence_hashes([words.owner[firsts].astype(np.uint64), *spelled])
-                _, distinct = np.unique(per_item, return_index=True)
-                self.tables.append(WuManber(hashes, firsts[distinct], length))
+                self.patterns.append(_Patterns(hashes, codes, firsts, length))
 
     def search(self, texts: list[bytes]) -> list[tuple]:
         words = Words(texts, ALPHANUMERIC)
         hashes = words.hashes()
-        spans, items = [set() for _ in texts], [set() for _ in texts]
-        for table in self.tables:
-            for first, pattern in table.candidates(hashes):
-                text, length = words.owner[first], table.length
+        spans, quoted = [set() for _ in texts], [set() for _ in texts]
+        for patterns in self.patterns:
+            length = patterns.table.length
+            for first, number in patterns.table.candidates(hashes):
+                text, pattern = words.owner[first], patterns.places(number)[0]
                 equal = words.spelled(first, length) == self.words.spelled(pattern, length)
                 if equal and first + length <= words.offsets[text + 1]:
                     start = first - int(words.offsets[text])
                     spans[text].add((start, start + length))
-                    items[text].add(self.ids[self.words.owner[pattern]])
+                    quoted[text].add((patterns, number))
         return [
-            (count, merge_spans(hits), list(quoted - {None}))
-            for count, hits, quoted in zip(words.counts.tolist(), spans, items, strict=True)
+            (count, merge_spans(hits), self._items_with(found) if found else [])
+            for count, hits, found in zip(words.counts.tolist(), spans, quoted, strict=True)
         ]
 
+    def _items_with(self, quoted: set[tuple[_Patterns, int]]) -> list[str]:
+        places = np.concatenate([patterns.places(number) for patterns, number in quoted])
+        return list(set(self.ids[np.unique(self.words.owner[places])]) - {None})
+
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Return each input ``row`` with what all shards ``found`` in it, and ``n_hit``."""
-    rows = docs.select(F.struct("*").alias("row"))
+    rows, earlier = keyed(docs), []
     for number, items in enumerate(_in_shards(benchmark, shard_bytes)):
-        found = text_function(_Shard(items, window).search, _FOUND)("row.text")
         if number:
-            # Stored between the passes, so that no task needs two shards at once.
-            rows = materialize(rows)
-            found = F.struct(
-                "found.n_words",
-                F.array_sort(F.concat("found.spans", found["spans"])).alias("spans"),
-                F.array_union("found.items", found["items"]).alias("items"),
-            )
-        rows = rows.withColumn("found", found)
+            # Each pass runs by itself, so that no task needs two shards at once.
+            hits = rows.select(*KEY, "found.spans", "found.items")
+            earlier.append(materialize(evaluate_once(hits, "spans").where("size(spans) > 0")))
+        search = text_function(_Shard(items, window).search, _FOUND)
+        rows = keyed(docs).withColumn("found", search("row.text"))
+    if earlier:
+        rows = _with_hits(rows, union_all(earlier))
     words_hit = """aggregate(found.spans, named_struct('hit', 0L, 'end', 0L),
         (seen, span) -> named_struct(
             'hit', seen.hit + greatest(span.end - greatest(span.start, seen.end), 0L),
@@ -180,6 +203,16 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int
     return rows.withColumn("n_hit", F.expr(words_hit))
 
 
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add to what was ``found`` in each row the ``spans`` and ``items`` of other passes."""
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "items"))
+    per_document = materialize(hits.groupBy(*KEY).agg(*lists))
+    found = """struct(found.n_words,
+        array_sort(concat(found.spans, nvl(spans, array()))) AS spans,
+        array_union(found.items, nvl(items, array())) AS items)"""
+    return attach(rows, sized(per_document), KEY).withColumn("found", F.expr(found))
+
+
 def _in_shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """Stream the items in lists of at most ``shard_bytes`` or one item. There is always a list."""
     items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "binary(text)")

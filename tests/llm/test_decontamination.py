@@ -4,9 +4,11 @@ import hashlib
 
 import pytest
 
-from rollscore.llm import queries
+from rollscore.llm import decontamination, queries
+from rollscore.llm.corpus import KEY
 from rollscore.llm.decontamination import SHARD_BYTES, WuManber, decontaminate, find_contamination
 from rollscore.llm.words import ALPHANUMERIC, Words
+from rollscore.sources.folders import materialize
 from rollscore.sources.warehouse import read_table
 from tests.llm import brute_force
 from tests.llm.made_up import in_order, keeps_other_columns, odd_rows, prose, table, values
@@ -41,6 +43,33 @@ def test_the_search_finds_what_brute_force_does_in_any_number_of_shards(spark, s
     assert values(found, *REPORT) == in_order(brute_force.contamination(ROWS, ITEMS))
 
 
+def test_only_hits_are_stored_between_the_shards(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    docs, benchmark = table(spark, ROWS), table(spark, ITEMS, ITEM)
+    kept = decontaminate(docs, benchmark, shard_bytes=400)
+    assert values(kept, "*") == values(decontaminate(docs, benchmark), "*")
+    assert stored and all(set(hits.columns) == {*KEY, "spans", "items"} for hits in stored)
+    assert all(hits.where("size(spans) = 0").isEmpty() for hits in stored)
+
+
+def test_a_prompt_that_thousands_of_items_share_lists_them_all(spark):
+    items = [(number, f"{QUESTION} answer{number}") for number in range(3000)]
+    docs = table(spark, [(1, " ".join([QUESTION] * 500))])
+    found = find_contamination(docs, table(spark, items, ITEM))
+    assert values(found, "n_hit", "items") == [(15_000, sorted(map(str, range(3000))))]
+
+
+def test_dropping_rows_searches_each_text_once(spark, capsys):
+    decontaminate(table(spark, ROWS), table(spark, ITEMS, ITEM)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_shift_table_skips_nearly_all_of_a_clean_text():
     item, text = (Words([text.encode()], ALPHANUMERIC) for text in (QUESTION, prose(0, 10_000)))
     assert len(WuManber(item.hashes(), item.windows(13), 13).stops(text.hashes())) < 10
