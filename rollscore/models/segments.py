@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollscore.elections import Calendar
 from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of
-from rollscore.operators.relational import attach, sized
+from rollscore.operators.relational import attach, look_up, sized
 from rollscore.sources.folders import materialize
 
 _SEED = 1
@@ -37,7 +37,7 @@ def with_segments(history: DataFrame, calendar: Calendar, segments: int) -> Data
     placed = attach(assigned, sized(means, at_most=segments), ["segment"]).selectExpr(
         *pattern, "segment", f"aggregate({squares}, 0D, (sum, square) -> sum + square) AS distance"
     )
-    return attach(eligible, sized(materialize(placed)), pattern)
+    return look_up(eligible, materialize(placed), pattern)
 
 
 def _pattern_vectors(history: DataFrame, calendar: Calendar, pattern: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.sql_text import quote
 from rollscore.operators.history import profiles, with_history
-from rollscore.operators.relational import attach, sized
+from rollscore.operators.relational import look_up
 from rollscore.operators.scoring import ScoreModel, without_working_columns
 from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
@@ -70,7 +70,7 @@ def party_priors(counted: DataFrame, value: Column) -> DataFrame:
 
 def with_prior(rows: DataFrame, priors: DataFrame) -> DataFrame:
     """Add the ``alpha`` and ``beta`` of each row's party."""
-    return attach(rows, sized(priors.select("party", "alpha", "beta")), ["party"])
+    return look_up(rows, priors.select("party", "alpha", "beta"), ["party"])
 
 
 def impute_rates(voters: DataFrame, spec: ScoringSpec) -> tuple[DataFrame, DataFrame]:
@@ -178,4 +178,4 @@ def _with_estimate(
         name: F.when(is_recent(spec), blend).otherwise(observed),
         "score_source": F.when(is_recent(spec), "imputed").otherwise("observed"),
     }
-    return attach(by_party, sized(private), ["_party"]).withColumns(estimate).drop(*private.columns)
+    return look_up(by_party, private, ["_party"]).withColumns(estimate).drop(*private.columns)

@@ -8,7 +8,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DateType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from rollscore.functions.sql_text import quote, quote_all, total
 
@@ -21,6 +29,8 @@ SALTS_PER_PARTITION = 32
 # Where every key is salted, its rows are spread over this many tasks at most.
 SALTS = 1024
 
+_PLAIN_TYPES = (NumericType, StringType, DateType)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Count the rows and bytes of a stored table, and tell whether both are within the limits.
@@ -110,6 +120,18 @@ def attach_evenly(
     return attach_salted(rows, lookup.hint("merge"), keys, spread_by, how)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """Left-join a table of groups that is ``sized``, and salt large groups if it is not small.
+
+    The rows need no id: they are dealt out by all of their plain values.
+    """
+    small = None if at_most is None else at_most <= BROADCAST_ROWS
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)]
+    return attach_evenly(rows, table, keys, plain or keys, "left", small)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep for each key the row that is last in ``order``. Works on streams as well.
 

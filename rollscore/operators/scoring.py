@@ -4,8 +4,8 @@ An election weighs as much as the share of eligible voters who stayed away from
 ``weighted_turnout`` is the summed weight of the elections they voted in, and their
 ``normalized_turnout`` is that sum over the highest one in their cohort.
 
-Weights and cohort maxima are small aggregates that are joined back to the voters. The voters
-themselves are never shuffled, and a cohort of any size is as cheap as any other rows.
+Weights and cohort maxima are small aggregates that are joined back to the voters. The voters are
+shuffled only if there are too many groups to broadcast, and then the large groups are salted.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote, quote_all, total
 from rollscore.functions.voters import effective_date_text, year_of_birth
 from rollscore.operators.history import profiles, with_history
-from rollscore.operators.relational import attach, evaluate_once, sized
+from rollscore.operators.relational import evaluate_once, look_up
 from rollscore.operators.selection import chosen_voters
 from rollscore.sources.folders import materialize
 from rollscore.sources.parameters import local_table
@@ -230,7 +230,7 @@ def normalize(summed: DataFrame, maxima: DataFrame, groupings: Sequence[Grouping
     """Divide each sum by its cohort's highest; null if that is 0 or the cohort is not known."""
     keys = [grouping.column for grouping in groupings]
     rows = summed.drop("cohort_size", "max_weighted_turnout")
-    return attach(rows, sized(maxima, _most_groups(groupings)), keys).withColumn(
+    return look_up(rows, maxima, keys, _most_groups(groupings)).withColumn(
         "normalized_turnout", F.try_divide("weighted_turnout", "max_weighted_turnout")
     )
 
@@ -247,7 +247,7 @@ def _with_weighted_turnout(
     if within is None:
         weighed = history.withColumn("_weights", weights.scalar())
     else:
-        weighed = attach(history, sized(weights, within.at_most), [within.column])
+        weighed = look_up(history, weights, [within.column], within.at_most)
     votes = Votes(calendar)
     points = total(f"{votes.bit(e)} * {_weight(calendar, e)}" for e in calendar)
     return evaluate_once(weighed, weighted_turnout=F.expr(f"float({points})"))

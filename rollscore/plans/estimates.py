@@ -17,7 +17,7 @@ from rollscore.models.beta_binomial import fit_priors
 from rollscore.models.propensity import PropensityModel
 from rollscore.models.segments import with_segments
 from rollscore.operators import imputation
-from rollscore.operators.relational import attach, sized
+from rollscore.operators.relational import look_up
 from rollscore.sources.folders import materialize, new_folder
 from rollscore.sources.published import output_table
 from rollscore.sources.warehouse import GENERAL, ROLL, read_voters
@@ -83,7 +83,7 @@ def imputed_rate_intervals(
         beta_quantile((1 - coverage) / 2, *posterior).alias("rate_low"),
         beta_quantile((1 + coverage) / 2, *posterior).alias("rate_high"),
     )
-    intervals = attach(history.where("recent"), sized(materialize(bounds)), cell)
+    intervals = look_up(history.where("recent"), materialize(bounds), cell)
     return intervals.select("record_id", "n_eligible", "n_voted", "rate_low", "rate_high")
 
 

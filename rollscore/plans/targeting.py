@@ -20,6 +20,7 @@ from rollscore.operators.relational import (
     evaluate_once,
     hot_keys,
     latest,
+    look_up,
     sized,
 )
 from rollscore.operators.roll import standing_ballots
@@ -262,7 +263,7 @@ def _with_tenth(scored: DataFrame) -> DataFrame:
     middle = f"{SCORE_BANDS} * (2 * running_total - records) DIV (2 * group_total) AS tenth"
     ranks = _score_ranks(scored.withColumn("records", F.lit(1)), [])
     tenths = materialize(ranks.selectExpr("normalized_turnout", middle))
-    return attach(scored, sized(tenths), ["normalized_turnout"])
+    return look_up(scored, tenths, ["normalized_turnout"])
 
 
 def _score_ranks(scored_profiles: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rollscore import score, score_sheet
+from rollscore import Grouping, impute_scores, score, score_sheet
 from rollscore.operators import checks, relational
 from rollscore.operators.components import components
 from rollscore.operators.relational import (
@@ -158,6 +158,28 @@ def test_a_lookup_by_two_keys_that_is_not_small_is_salted(spark, settings):
     assert largest_task(attach_evenly(rows, lookup, ["a", "b"], ["id"], small=False)) < 1 / 6
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda voters: score(voters, ROLL, cohort=Grouping("party")),
+        lambda voters: score(voters, ROLL, within=Grouping("party")),
+        lambda voters: impute_scores(voters, ROLL)[0],
+    ],
+    ids=["maxima", "weights", "priors"],
+)
+def test_a_huge_group_is_salted_among_too_many_others(spark, odd_dir, settings, monkeypatch, job):
+    copies = copies_of(read_table(spark, odd_dir, "voter_file"), 10)
+    voters = copies.withColumn("party", F.expr("IF(copy > 5, 'AMBER', 'P' || record_id % 97)"))
+    compared = ["record_id", "copy", "cohort_size", "normalized_turnout"]
+    expected = tuples_of(job(voters), *compared)
+    settings(SHUFFLES_ONLY)
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", 20)
+    shuffled = job(voters)
+    assert tuples_of(shuffled, *compared) == expected
+    tasks = Counter(row[0] for row in shuffled.select(F.spark_partition_id(), "*").collect())
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_preparing_scans_twice_shuffles_rows_once_and_spreads_copies(spark, odd_dir, settings):
     settings(SHUFFLES_ONLY)
     voters = read_table(spark, odd_dir, "voter_file")
