@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from collections.abc import Callable, Iterable
+from functools import cache
+from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -34,6 +36,22 @@ _MODIFIERS = set("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, a tag or a declaration. One that is never closed runs to the end of the page, as in a
+# browser, so that no part of a broken page is scanned again and again.
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+        | (/?) ([A-Za-z][^\s/>]*) ((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))*) (?:>|\Z)
+        | [!?/][^>]*(?:>|\Z) )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile("&#([0-9]{9,})")
+# The elements whose content is not markup, and what ends each.
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+
 _PAGE, _MAIN, _ARTICLE = range(3)
 
 
@@ -51,11 +69,18 @@ class Page(NamedTuple):
 
 
 def parse_page(html: str) -> Page:
-    """Read any HTML, however broken. References are decoded and white space is collapsed."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
+    """Read any HTML in linear time. References are decoded and white space is collapsed."""
+    return parse_pages([html])[0]
+
+
+def parse_pages(pages: Iterable[str]) -> list[Page]:
+    """Parse several pages, working out only once what each of the tags that they share means."""
+    enter = cache(_enter)
+    return [_parse(html, _BlockParser(enter)) for html in pages]
+
+
+def _parse(html: str, parser: _BlockParser) -> Page:
+    parser.read(html)
     zone = parser.innermost
     allowed = [_may_be_main(block, zone) for block in parser.blocks]
     if zone == _PAGE and not any(allowed):
@@ -89,15 +114,38 @@ class _Block(NamedTuple):
     shared_depth: int
 
 
-class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
+class _BlockParser:
+    def __init__(self, enter: Callable[..., _Scope]) -> None:
+        self._enter = enter
         self.blocks: list[_Block] = []
         self.innermost = _PAGE
         self._scopes, self._open = [_Scope()], Counter()
         self._pieces, self._has_prose, self._shared_depth = [], False, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Gather the ``blocks`` of a whole page."""
+        done = 0
+        while markup := _MARKUP.search(html, done):
+            if markup.start() > done:
+                self._text(html[done : markup.start()])
+            done = markup.end()
+            slash, name, attributes = markup.groups()
+            if not name:
+                continue
+            tag = name.lower()
+            if not slash:
+                self._start_tag(tag, attributes)
+            if slash or (attributes.endswith("/") and _ATTRIBUTE.sub(" ", attributes)[-1] == "/"):
+                self._end_tag(tag)
+            elif tag in _RAW_TEXT_END:
+                end = _RAW_TEXT_END[tag].search(html, done)
+                done = end.start() if end else len(html)
+        self._text(html[done:])
+        while self._scopes[-1].unseen:
+            self._scopes.pop()
+        self.end_block()
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if _breaks_line(tag):
             self.end_block()
             # A block ends an open paragraph, and an item the one before it.
@@ -108,7 +156,7 @@ class _BlockParser(HTMLParser):
         if tag in _VOID:
             return
         outer = self._scopes[-1]
-        scope = _enter(outer, tag, dict(attrs))
+        scope = self._enter(outer, tag, attributes)
         if scope.furniture != outer.furniture:
             self.end_block()
         if not scope.furniture and not scope.unseen:
@@ -116,21 +164,18 @@ class _BlockParser(HTMLParser):
         self._scopes.append(scope)
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if _breaks_line(tag):
             self.end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, written: str) -> None:
         scope = self._scopes[-1]
         if not scope.unseen:
+            data = unescape(_LONG_NUMBER.sub(_shortened, written)) if "&" in written else written
             self._pieces.append(data)
             self._has_prose |= not scope.link and any(map(str.isalnum, data))
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do, rather than fail on an unknown keyword."""
-        return self.parse_bogus_comment(start, report)
-
     def end_block(self) -> None:
         """Finish the text that has been read since the last break."""
         scope = self._scopes[-1]
@@ -140,11 +185,6 @@ class _BlockParser(HTMLParser):
                 self._shared_depth = scope.depth
             self._pieces, self._has_prose = [], False
 
-    def close(self) -> None:
-        super().close()
-        while self._scopes[-1].unseen:
-            self._scopes.pop()
-
     def _close(self, tag: str) -> None:
         while self._open[tag]:
             if self._scopes[-1].furniture != self._scopes[-2].furniture or _breaks_line(tag):
@@ -160,7 +200,13 @@ def _breaks_line(tag: str) -> bool:
     return tag not in _INLINE and tag not in _UNSEEN
 
 
-def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
+def _shortened(reference: re.Match) -> str:
+    """Cut a number to eight digits, still beyond any character, as Python reads only so many."""
+    return "&#" + (reference[1].lstrip("0")[:8] or "0")
+
+
+def _enter(outer: _Scope, tag: str, written: str) -> _Scope:
+    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
     zone, furniture = outer.zone, outer.furniture
     if tag == "main" or attributes.get("role") == "main":
         zone, furniture = max(zone, _MAIN), frozenset()
@@ -200,7 +246,7 @@ def _nearness(blocks: list[_Block], allowed: list[bool]) -> list[int]:
     return [*reversed(before), *accumulate(shared[title + 1 :], min, initial=own)]
 
 
-def _furniture_names(attributes: dict[str, str | None]) -> set[str]:
+def _furniture_names(attributes: dict[str, str]) -> set[str]:
     found = set()
     for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]

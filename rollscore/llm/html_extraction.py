@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from rollscore.llm.batches import offsets_of, run_starts, text_function, utf8
-from rollscore.llm.html_blocks import Page, parse_page
+from rollscore.llm.html_blocks import Page, parse_pages
 from rollscore.llm.words import AS_WRITTEN, Words, covered, window_hashes
 from rollscore.operators.relational import attach_evenly
 from rollscore.sources.folders import materialize
@@ -147,7 +147,7 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _parse(pages: list[bytes]) -> list[tuple]:
-    return [parse_page(html.decode(errors="replace")) for html in pages]
+    return parse_pages(html.decode(errors="replace") for html in pages)
 
 
 def _nominate(shard: pa.Table, rule: TemplateRule) -> pa.Table:

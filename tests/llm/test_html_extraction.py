@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pytest
@@ -40,13 +41,23 @@ def by_markup(markup):
         ("<div>other</div><article></article>", ""),
         ("<![odd]>a<script>never closed", "a"),
         ("<div>" * 5000 + "deep" + "</b>" * 5000, "deep"),
+        (f"a &#{'9' * 5000}; &#{'0' * 5000}65;", "a \N{REPLACEMENT CHARACTER} A"),
+        ("<SCRIPT>a<b</Script >x<nav/>y<nav id=n/>z", "x y"),
+        ("<textarea><!-- </textarea>a<!-->b<?php c ?>d<p class='never closed", "abd"),
     ],
-    ids=range(14),
+    ids=range(17),
 )
 def test_what_the_markup_leaves(markup, text):
     assert by_markup(markup) == text
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", '<a b="', "<p a=b ", "<!--", "</", "<!["])
+def test_a_long_page_of_unclosed_markup_is_read_in_linear_time(unclosed):
+    started = time.process_time()
+    assert by_markup("<p>text" + unclosed * 100_000) == "text"
+    assert time.process_time() - started < 10
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>&#;'=/ x", "</", "<![", "<!--", "h1", "p", "nav", "script"])))
 def test_no_markup_breaks_the_parser(pieces):
