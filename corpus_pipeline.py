@@ -7,6 +7,8 @@ treated as the stage's operator says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from rollscore.llm.language import LanguageModel, drop_unidentified
 from rollscore.llm.line_dedup import dedup_lines
 from rollscore.llm.mixing import cyclic_weights, mix_sources
 from rollscore.llm.queries import WEIGHT_CYCLE, is_held_out
-from rollscore.sources.folders import materialize
+from rollscore.sources.folders import new_folder, scratch_scope
+from rollscore.sources.published import PublishedTable
 from rollscore.sources.warehouse import read_table
 
 
@@ -57,9 +60,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, and publish each result under its stage's name.
+
+    Stages that ``output`` already holds are not run again, so a stopped run can be resumed; other
+    input needs another folder. The default is a new one in the shared folder. A stage's
+    intermediate tables are removed as soon as it has finished.
+    """
+    results = PublishedTable(spark, output or new_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = results.child(name)
+        if not table.versions:
+            with scratch_scope(spark):
+                table.publish(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
+
+
+def main() -> None:
+    """Run the stages from the command line, and print how many rows each left, and where."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, arguments.tables, arguments.output)
+    for name, _ in STAGES:
+        table = PublishedTable(spark, arguments.output).child(name)
+        print(name, table.read().count(), table.folder(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from rollscore.sources.folders import materialize
+from rollscore.sources.folders import has_match, materialize
 from rollscore.sources.warehouse import read_table
 from tests.llm import brute_force
 from tests.llm.made_up import keeps_other_columns, odd_rows, table, values
@@ -50,3 +50,24 @@ def test_an_empty_corpus(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, [], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_and_leaves_no_intermediate_table(
+    spark, sample_dir, output, monkeypatch
+):
+    started, stored = [], []
+
+    def halve(spark, docs, data_dir):
+        started.append(docs.count())
+        if len(started) == 2:
+            raise InterruptedError
+        half = materialize(docs.orderBy("doc_id").limit(started[-1] // 2))
+        stored.extend(half.inputFiles())
+        return half
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, sample_dir, output)
+    assert corpus_pipeline.run(spark, sample_dir, output).count() == started[0] // 4
+    assert started[1:] == [started[0] // 2] * 2
+    assert stored and not any(has_match(spark, path) for path in stored)
