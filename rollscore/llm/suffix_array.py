@@ -3,6 +3,9 @@
 Prefix doubling ranks the suffixes by ever longer prefixes: the rank of a prefix follows from the
 ranks of its parts. Only distinct prefixes are sorted, so a suffix that a third of the corpus shares
 is one row there, and it is salted in the joins.
+
+A suffix is settled once no longer prefix can change its place. Only the stretches that still hold a
+tied suffix go on to the next level, so one very long repeat costs the others nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollscore.functions.sql_text import first_match
@@ -32,11 +35,13 @@ PLACE = [*KEY, "position"]
 class SuffixArray:
     """``suffixes`` has each suffix's ``PLACE``, ``length`` and ``rank``; equal ones share a rank.
 
-    ``levels`` holds, from short prefixes to long, the ranks of each rank's ``parts``.
-    ``hot_ranks`` are the most frequent ranks of each level.
+    ``levels`` holds, from short prefixes to long, the ranks of each prefix's ``parts``, and
+    ``hot_ranks`` those ranks of a level that the next one uses most. ``paths`` gives each final
+    ``rank`` its ``path``: its ranks in the levels up to the one that settled it.
     """
 
     suffixes: DataFrame
+    paths: DataFrame
     levels: list[DataFrame]
     hot_ranks: list[dict[int, int]]
     parts: list[str]
@@ -47,38 +52,41 @@ class SuffixArray:
 
         A suffix runs to the end of its document or to the first position that the table lacks.
         """
-        in_order = Window.partitionBy(*KEY).orderBy("position")
-        stretch = F.col("position") - F.row_number().over(in_order)
-        last = F.max("position").over(Window.partitionBy(*KEY, "stretch"))
-        suffixes = symbols.withColumn("stretch", stretch).select(
-            *PLACE, (last - F.col("position") + 1).alias("length"), F.col("symbol").alias("rank")
-        )
         parts = [f"part_{number}" for number in range(2**doublings)]
-        levels, hot_ranks, span = [], [], 1
-        while not levels or not levels[-1].where("tied").isEmpty():
-            ranks = {
-                part: F.when(F.col("length") > n * span, F.lead("rank", n * span).over(in_order))
-                for n, part in enumerate(parts)
-            }
-            prefixes = materialize(suffixes.withColumns(ranks).drop("rank"))
+        suffixes, span = _with_lengths(symbols), 1
+        levels, hot_ranks, entered, settled = [], [], [], []
+        while True:
+            prefixes = materialize(_with_parts(suffixes, parts, span))
             if levels:
                 hot_ranks.append(hot_keys(prefixes, parts[0]))
             span *= len(parts)
             tied = (F.count("*") > 1) & (F.max("length") > span)
-            levels.append(ranked(prefixes.groupBy(*parts).agg(tied.alias("tied")), *parts))
-            suffixes = attach_salted(prefixes, levels[-1], parts, PLACE).drop(*parts, "tied")
-        suffixes = materialize(suffixes)
-        return cls(suffixes, levels, [*hot_ranks, hot_keys(suffixes, "rank")], parts)
+            level = ranked(prefixes.groupBy("path", *parts).agg(tied.alias("tied")), *parts)
+            level = level.withColumn("path", F.array_append("path", F.col("rank")))
+            prefix = [F.lit(len(levels)).alias("depth"), *parts]
+            entered.append(prefixes.where("path IS NOT NULL").select(*prefix, *PLACE, "length"))
+            settled.append(level.where("path IS NOT NULL AND NOT tied").select(*prefix, "path"))
+            levels.append(level)
+            if level.where("tied").isEmpty():
+                break
+            suffixes = _unsettled(attach_salted(prefixes.drop("path"), level, parts, PLACE))
+        # Spark sorts faster by a number than by an array, and the first rank decides nearly always.
+        paths = ranked(union_all(settled), F.col("path")[0], "path")
+        placed = attach_salted(union_all(entered), paths, ["depth", *parts], PLACE, "inner")
+        suffixes = materialize(placed.select(*PLACE, "length", "rank"))
+        return cls(suffixes, paths.select("rank", "path"), levels, [*hot_ranks, {}], parts)
 
     def common_prefixes(self) -> DataFrame:
         """Return for each ``rank`` the ``lcp``: how many symbols it shares with the rank before.
 
-        Going down the levels, the equal parts of the two count whole, and the first unequal part is
-        looked into further.
+        Going down from the level that told the two apart, their equal parts count whole, and the
+        first unequal part is looked into further.
         """
-        pairs = self.levels[-1].selectExpr("rank", "rank - 1 AS a", "rank AS b", "0L AS lcp")
+        neighbours = materialize(self._neighbours())
         differing = [(f"NOT a_parts[{n}] <=> b_parts[{n}]", str(n)) for n in range(len(self.parts))]
+        pairs = neighbours.drop("depth").limit(0)
         for depth, level in reversed(list(enumerate(self.levels))):
+            pairs = pairs.unionByName(neighbours.where(F.col("depth") == depth).drop("depth"))
             for side in "ab":
                 parts = level.select("rank", F.array(*self.parts)).toDF(side, f"{side}_parts")
                 pairs = attach_salted(pairs, parts, [side], ["rank"], hot=self.hot_ranks[depth])
@@ -102,7 +110,7 @@ class SuffixArray:
         pending = firsts.join(self.common_prefixes(), "rank").selectExpr(
             "rank", "first.*", "lcp", "0L AS repeat", "true AS open"
         )
-        settled, reach, ranks = [], block_suffixes, self.levels[-1].count()
+        settled, reach, ranks = [], block_suffixes, self.paths.count()
         while True:
             blocks = pending.withColumn("block", F.expr(f"rank DIV {reach}")).groupBy("block")
             scanned = materialize(blocks.applyInArrow(_scan_block, pending.schema.toNullable()))
@@ -114,9 +122,51 @@ class SuffixArray:
         known = distinct.select("rank", F.struct(*PLACE).alias("first"), "repeat")
         is_first = F.struct(*PLACE) == F.col("first")
         repeat = F.when(is_first, F.col("repeat")).otherwise(F.col("length"))
-        joined = attach_salted(self.suffixes, known, ["rank"], PLACE, hot=self.hot_ranks[-1])
+        joined = attach_salted(self.suffixes, known, ["rank"], PLACE)
         return joined.select(*PLACE, repeat.alias("repeat"))
 
+    def _neighbours(self) -> DataFrame:
+        """Return the ``depth`` at which a rank parts from the one before, and their ranks there."""
+        before = self.paths.selectExpr("rank + 1 AS rank", "path AS before")
+        depth = "nvl(array_position(zip_with(before, path, (a, b) -> a <=> b), false) - 1, 0)"
+        return (
+            self.paths.join(before, "rank", "left")
+            .withColumn("depth", F.expr(depth))
+            .selectExpr("depth", "rank", "path[depth] - 1 AS a", "path[depth] AS b", "0L AS lcp")
+        )
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy(*KEY).orderBy("position")
+
+
+def _with_lengths(symbols: DataFrame) -> DataFrame:
+    """Give each suffix its ``length``, its first symbol as ``rank``, and an empty ``path``."""
+    stretch = F.col("position") - F.row_number().over(_in_order())
+    last = F.max("position").over(Window.partitionBy(*KEY, "stretch"))
+    return symbols.withColumn("stretch", stretch).select(
+        *PLACE,
+        (last - F.col("position") + 1).alias("length"),
+        F.col("symbol").alias("rank"),
+        F.array().cast("array<long>").alias("path"),
+    )
+
+
+def _with_parts(suffixes: DataFrame, parts: list[str], span: int) -> DataFrame:
+    """Replace the rank of each suffix's first ``span`` symbols by those of several such parts."""
+    ranks = {
+        part: F.when(F.col("length") > n * span, F.lead("rank", n * span).over(_in_order()))
+        for n, part in enumerate(parts)
+    }
+    return suffixes.withColumns(ranks).drop("rank")
+
+
+def _unsettled(suffixes: DataFrame) -> DataFrame:
+    """Keep the tied suffixes and, without a ``path``, the settled ones that are parts of them."""
+    tied_until = F.expr("max(if(tied, position + length, 0))").over(_in_order())
+    needed = suffixes.withColumn("tied_until", tied_until).where("position < tied_until")
+    return needed.selectExpr(*PLACE, "length", "rank", "if(tied, path, NULL) AS path")
+
 
 def _scan_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("rank")

@@ -32,6 +32,21 @@ def test_ranks_common_prefixes_and_repeats_are_those_of_a_plain_sort(spark, doub
     assert found == in_order((n, at, repeats[n][at]) for n, _, at, _ in rows)
 
 
+def test_a_long_repeat_takes_no_other_suffix_to_the_deep_levels(spark):
+    short = [[1000 + n // 2, 2000, 3000 + n // 2] for n in range(600)]
+    long = [list(range(70)), [2000, *range(70)], [*range(40), 2000, *range(41, 70)]]
+    sequences = short + long
+    rows = [(n, 0, at, symbol) for n, one in enumerate(sequences) for at, symbol in enumerate(one)]
+    symbols = spark.createDataFrame(rows, "id long, digest long, position int, symbol long")
+    array = SuffixArray.build(symbols)
+
+    first, *deeper = (level.count() for level in array.levels)
+    assert first > 900 and len(deeper) == 3 and max(deeper) <= sum(map(len, long))
+    repeats = brute_force.earlier_repeats(sequences)
+    found = values(array.earlier_repeats(), "id", "position", "repeat")
+    assert found == in_order((n, at, repeats[n][at]) for n, _, at, _ in rows)
+
+
 def test_deleted_lines_are_those_of_brute_force(spark):
     rng = random.Random(0)
     pool = ["", "}", "short one", "end.", LONG, OTHER]
