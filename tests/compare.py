@@ -6,8 +6,6 @@ from pathlib import Path
 
 import duckdb
 
-from tests.made_up import COLUMNS
-
 
 def rows_of(frame):
     """Return a DataFrame's rows as dictionaries."""
@@ -29,13 +27,12 @@ def keyed(frame, key):
 
 
 def run_sql(sql, data_dir):
-    """Run DuckDB SQL over a warehouse folder and return an Arrow table."""
+    """Run DuckDB SQL over the tables in a folder and return an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in COLUMNS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
