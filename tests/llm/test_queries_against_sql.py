@@ -1,12 +1,9 @@
 """The corpus jobs that SQL can state return what their DuckDB SQL says."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
 from rollscore.llm import queries, queries_sql
-from tests.compare import assert_same_table
+from tests.compare import assert_matches_sql
 
 
 @pytest.mark.parametrize(
@@ -19,8 +16,4 @@ from tests.compare import assert_same_table
     ids=["contamination", "near_duplicates", "repeated_lines"],
 )
 def test_job_matches_its_sql(spark, sample_dir, job, sql):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(str(Path(sample_dir, f"{table}.parquet"))).create_view(table)
-        expected = connection.sql(sql).to_arrow_table()
-    assert_same_table(job(spark, sample_dir).toArrow(), expected)
+    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
