@@ -18,6 +18,7 @@ from rollscore.llm.language import LanguageModel, drop_unidentified
 from rollscore.llm.line_dedup import dedup_lines
 from rollscore.llm.mixing import cyclic_weights, mix_sources
 from rollscore.llm.queries import WEIGHT_CYCLE, is_held_out
+from rollscore.runtime import short_lived_shuffles
 from rollscore.sources.folders import new_folder, scratch_scope
 from rollscore.sources.published import PublishedTable
 from rollscore.sources.warehouse import read_table
@@ -65,14 +66,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Stages that ``output`` already holds are not run again, so a stopped run can be resumed; other
     input needs another folder. The default is a new one in the shared folder. A stage's
-    intermediate tables are removed as soon as it has finished.
+    intermediate tables and shuffles are removed as soon as it has finished.
     """
     results = PublishedTable(spark, output or new_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         table = results.child(name)
         if not table.versions:
-            with scratch_scope(spark):
+            with scratch_scope(spark), short_lived_shuffles(spark):
                 table.publish(stage(spark, docs, sf_dir))
         docs = table.read()
     return docs

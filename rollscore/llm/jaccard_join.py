@@ -5,6 +5,9 @@ split around pivots, level by level, as ``voronoi`` describes; tasks go on split
 pivot can split is a group of near copies. Its core is linked by the triangle inequality alone, and
 the rest is compared block against block. Pairs never leave a task: only counts and a spanning
 forest do.
+
+The shingles are stored once, and regions list only the ids of their sets. Guests are limited, and
+blocks meet in waves whose shuffles are freed in turn, so the disk in use follows the input.
 """
 
 from __future__ import annotations
@@ -19,18 +22,24 @@ from pyspark.sql import functions as F
 
 from rollscore.functions.sql_text import array_of
 from rollscore.llm import voronoi
-from rollscore.llm.batches import lists_of, text_function
+from rollscore.llm.batches import lists_of, offsets_of, text_function
 from rollscore.llm.corpus import KEY, keyed
 from rollscore.llm.islands import find_islands, shared_shingles
 from rollscore.llm.shingles import Sets
 from rollscore.operators.components import components, least_connected
 from rollscore.operators.relational import attach, attach_evenly, attach_salted, sized, union_all
+from rollscore.runtime import short_lived_shuffles
 from rollscore.sources.folders import materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # How many shingles make a block. A task holds two blocks at most.
 BLOCK_SHINGLES = 250_000
+# A region stays whole if guests would make its island more than this many times as large.
+MAX_SPREAD = 3
+# A wave shuffles this many times the shingles of all sets, or this many blocks if that is more.
+WAVE_SHARE = 2
+WAVE_BLOCKS = 100
 
 # A small set counts as this many shingles, which bounds the pairs within a block.
 _LOAD = "greatest(size(shingles), 400)"
@@ -39,7 +48,10 @@ _KIND = "int(NOT home) + 2 * int(core)"
 _KINDS = 4
 _SUMMARY = "struct<set_id: long, n_shingles: long, counted: int>"
 _LINK = "set_id long, hub long, linked long"
-_MEMBER = "region long, set_id long, copies long, shingles array<long>, home boolean, core boolean"
+_PLACED = (
+    "region long, set_id long, copies long, weight int, home boolean, spread double, load long, "
+    "places array<struct<part: long, home: boolean, core: boolean>>"
+)
 
 
 def similarity_classes(
@@ -83,14 +95,16 @@ def _classify(docs: DataFrame, width: int, percent: int, block_shingles: int) ->
         raise ValueError("percent must be above 0 and at most 100")
     rows = keyed(docs).select(*KEY, "row.doc_id", "row.text")
     summary = text_function(partial(_summarize, width), _SUMMARY)("text")
-    documents = materialize(rows.withColumn("summary", summary).select(*KEY, "doc_id", "summary.*"))
     itself = F.struct(*KEY, "doc_id")
-    sets = materialize(
-        documents.where("n_shingles > 0")
-        .groupBy("set_id", "n_shingles", "counted")
-        .agg(F.count("*").alias("copies"), F.min(itself).alias("first"))
-    )
-    links = materialize(_join(_points(rows, sets, width, percent), percent, block_shingles))
+    with short_lived_shuffles(docs.sparkSession):
+        summarized = rows.withColumn("summary", summary)
+        documents = materialize(summarized.select(*KEY, "doc_id", "summary.*"))
+        sets = materialize(
+            documents.where("n_shingles > 0")
+            .groupBy("set_id", "n_shingles", "counted")
+            .agg(F.count("*").alias("copies"), F.min(itself).alias("first"))
+        )
+        links = _join(_points(rows, sets, width, percent), percent, block_shingles)
 
     edges = links.selectExpr("set_id AS a", "hub AS b")
     leaders = components(edges).withColumnRenamed("id", "set_id")
@@ -136,27 +150,34 @@ def _join(points: DataFrame, percent: int, block_shingles: int) -> DataFrame:
 
     Summed per set, ``linked`` is the number of documents among its partners.
     """
-    members = points.join(sized(find_islands(points, percent)), "set_id").selectExpr(
-        "island AS region", "set_id", "copies", "shingles", "true AS home", "false AS core"
+    weighed = points.selectExpr("set_id", "copies", f"{_LOAD} AS weight")
+    islands = find_islands(points, percent).selectExpr(
+        "island AS region", "set_id", "true AS home", "false AS core"
     )
-    members = materialize(members.withColumn("parent_load", F.lit(None).cast("long")))
+    unsplit = {"parent_load": F.lit(None).cast("long"), "spread": F.lit(1.0)}
+    members = materialize(islands.join(weighed, "set_id").withColumns(unsplit))
     leaves = []
     while True:
         regions = materialize(_measure_regions(members, block_shingles))
         crowded = regions.where("crowded")
         leaves.append(attach_evenly(members, regions.where("NOT crowded"), ["region"], ["set_id"]))
         if crowded.isEmpty():
-            return _join_leaves(union_all(leaves), percent)
-        members = materialize(_split_regions(members, crowded, percent))
+            return _join_leaves(materialize(union_all(leaves)), points, percent, block_shingles)
+        placed = materialize(_split_regions(members, crowded, points, percent))
+        members = materialize(_move_to_parts(placed))
+
+
+def _with_shingles(members: DataFrame, points: DataFrame) -> DataFrame:
+    return points.select("set_id", "copies", "shingles").join(sized(members), "set_id")
 
 
 def _measure_regions(members: DataFrame, block_shingles: int) -> DataFrame:
     """Return the size of each region that can hold a link, and whether to split it further."""
-    loads = (f"sum(if({_KIND} = {kind}, {_LOAD}, 0))" for kind in range(_KINDS))
+    loads = (f"sum(if({_KIND} = {kind}, weight, 0))" for kind in range(_KINDS))
     blocks = (f"ceil({load} / {block_shingles:d})" for load in loads)
     totals = members.groupBy("region").agg(
         F.expr("count(*) > 1 AND bool_or(home) AS alive"),
-        F.expr(f"sum({_LOAD}) AS load"),
+        F.expr("sum(weight) AS load"),
         F.expr("max(parent_load) AS before"),
         F.expr(f"{array_of(blocks)} AS blocks"),
         F.expr("sum(if(core, copies, 0)) AS core_copies"),
@@ -170,24 +191,24 @@ def _one_of(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("set_id", "region"), blocks)
 
 
-def _split_regions(members: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
-    """Split each region around pivots, in blocks that all make them from one small sample."""
+def _split_regions(
+    members: DataFrame, regions: DataFrame, points: DataFrame, percent: int
+) -> DataFrame:
+    """Give the members their ``places`` around pivots, which all blocks make from one sample."""
     sizes = regions.selectExpr("region", "load", "aggregate(blocks, 0L, (a, b) -> a + b) AS blocks")
-    inside = attach_evenly(members.drop("parent_load"), sizes, ["region"], ["set_id"])
+    crowded = attach_evenly(members, sizes, ["region"], ["set_id"])
+    inside = _with_shingles(crowded.drop("copies", "core", "parent_load"), points)
     sample = (
         inside.where("home")
         .groupBy("region", "blocks", _one_of(F.lit(voronoi.PIVOT_SAMPLE)).alias("slot"))
         .agg(F.min_by("shingles", "set_id").alias("shingles"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    placed = f"{_MEMBER}, parent_load long, part long"
     return (
         inside.withColumn("block", _one_of("blocks"))
         .unionByName(sample, allowMissingColumns=True)
         .groupBy("region", "block")
-        .applyInArrow(lambda block: _split_block(block, percent), placed)
-        .withColumn("region", F.xxhash64("region", "part"))
-        .drop("part")
+        .applyInArrow(lambda block: _split_block(block, percent), _PLACED)
     )
 
 
@@ -198,34 +219,74 @@ def _split_block(block: pa.Table, percent: int) -> pa.Table:
     sample = block.filter(pc.is_valid(block["slot"])).sort_by("slot")
     pivots = voronoi.choose_pivots(Sets.of_column(sample["shingles"]))
     sets, home = Sets.of_column(members["shingles"]), members["home"].to_numpy()
-    carried = members.select(["region", "set_id", "copies", "shingles", "load"])
-    return pa.concat_tables(
-        carried.rename_columns({"load": "parent_load"})
-        .take(region.rows)
-        .append_column("home", pa.array(region.home))
-        .append_column("core", pa.array(region.core))
-        .append_column("part", pa.array(np.full(len(region.rows), region.number)))
-        for region in voronoi.split(sets, home, pivots, percent)
+    numbers, rows, homes, cores = zip(*voronoi.split(sets, home, pivots, percent), strict=True)
+    fields = [np.repeat(numbers, list(map(len, rows))), *map(np.concatenate, (homes, cores))]
+    places, owners = pa.StructArray.from_arrays(fields, ["part", "home", "core"]), np.hstack(rows)
+    offsets = offsets_of(np.bincount(owners, minlength=len(sets)))
+    carried = members.select(["region", "set_id", "copies", "weight", "home", "spread", "load"])
+    return carried.append_column("places", lists_of(places.take(np.argsort(owners)), offsets))
+
+
+def _move_to_parts(placed: DataFrame) -> DataFrame:
+    """Return the members of the next level. A region whose parts overlap too much stays whole.
+
+    ``spread`` is the product of the factors by which guests have enlarged a region and those that
+    it came from. A region that stays whole takes the largest core of its parts for its own.
+    """
+    parts = (
+        placed.selectExpr("region", "weight", "spread / load AS unit", "inline(places)")
+        .groupBy("region", "unit", "part")
+        .agg(*map(F.expr, ["sum(weight) load", "count_if(core) cores", "bool_or(home) alive"]))
+        .where("alive")
+    )
+    splits = parts.groupBy("region").agg(
+        F.expr("sum(load) * max(unit) AS spread"),
+        F.expr("collect_list(part) AS parts"),
+        F.expr("max_by(part, struct(cores, part)) AS tightest"),
     )
+    places = f"""inline(if(spread <= {MAX_SPREAD},
+        filter(places, p -> array_contains(parts, p.part)),
+        array(struct(0L AS part, home, exists(places, p -> p.part = tightest AND p.core) core))))"""
+    return (
+        attach_evenly(placed.drop("spread"), materialize(splits), ["region"], ["set_id"])
+        .selectExpr("region", "set_id", "copies", "weight", "load AS parent_load", "spread", places)
+        .withColumn("region", F.xxhash64("region", "part"))
+        .drop("part")
+    )
+
 
+def _join_leaves(
+    inside: DataFrame, points: DataFrame, percent: int, block_shingles: int
+) -> DataFrame:
+    """Join the members of regions that are not split further, one pair of blocks at a time.
 
-def _join_leaves(inside: DataFrame, percent: int) -> DataFrame:
-    """Join the members of regions that are not split further, one pair of blocks at a time."""
+    A set travels once for each block that it meets, so the pairs of blocks are dealt out to waves.
+    """
     proven = inside.where("core AND core_copies > copies").selectExpr(
         "set_id", "core_hub AS hub", "if(home, core_copies - copies, 0) AS linked"
     )
     block = _KINDS * _one_of(F.expr("blocks[kind]")) + F.col("kind")
-    met = f"""explode(flatten(transform(blocks, (n, other) -> if(
-        n > 0 AND (other & kind) = 0, sequence(other, {_KINDS} * n - 1, {_KINDS}), array()))))"""
-    compared = (
-        inside.withColumn("kind", F.expr(_KIND))
-        .withColumn("met", F.expr(met))
-        .select("region", "set_id", "copies", "shingles", "home", block.alias("block"), "met")
-        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .groupBy("region", "low", "high")
-        .applyInArrow(lambda pair: _join_blocks(pair, percent), _LINK)
+    to_meet = f"""flatten(transform(blocks, (n, other) -> if(
+        n > 0 AND (other & kind) = 0, sequence(other, {_KINDS} * n - 1, {_KINDS}), array())))"""
+    members = inside.withColumn("kind", F.expr(_KIND)).withColumn("to_meet", F.expr(to_meet))
+    wave_load = f"greatest({WAVE_SHARE} * sum(weight * int(home)), {WAVE_BLOCKS * block_shingles})"
+    whole_load = "nvl(sum(bigint(weight) * size(to_meet)), 0)"
+    (waves,) = members.selectExpr(f"ceil({whole_load} / {wave_load})").first()
+    meetings = members.select(
+        "region", "set_id", "home", block.alias("block"), F.explode("to_meet").alias("met")
     )
-    return compared.unionByName(proven)
+    ends = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    wave = F.pmod(F.xxhash64("region", *ends.values()), F.lit(waves))
+    links = [proven]
+    for number in range(waves):
+        compared = (
+            _with_shingles(meetings.where(wave == number), points)
+            .withColumns(ends)
+            .groupBy("region", "low", "high")
+            .applyInArrow(lambda pair: _join_blocks(pair, percent), _LINK)
+        )
+        links.append(materialize(compared))
+    return union_all(links)
 
 
 def _join_blocks(members: pa.Table, percent: int) -> pa.Table:

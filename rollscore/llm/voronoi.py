@@ -22,6 +22,8 @@ SHRINK = 0.9
 
 # Sets further than this from every pivot are at home in one outer region.
 _REACH = 0.5
+# Sets this near to a cluster's leader get no pivot, whose window would hold the same guests again.
+_SHADOW = 0.75
 _LEAF_SETS = 16
 # Windows are widened by this much, so that rounding cannot lose a partner.
 _SLACK = 1e-9
@@ -40,15 +42,16 @@ class Region(NamedTuple):
 
 
 def choose_pivots(sample: Sets) -> Sets:
-    """Return one pivot for each cluster in a sample: the shingles that most of its sets hold."""
+    """Return pivots for a sample's clusters, largest first: the shingles that most members hold."""
     shared, united = sample.compare(sample)
+    near = shared >= (1 - _REACH) * united
     pivots, unclaimed = [], np.ones(len(sample), dtype=bool)
     while unclaimed.any():
-        leader = unclaimed.argmax()
-        cluster = np.flatnonzero(unclaimed & (shared[leader] >= (1 - _REACH) * united[leader]))
+        leader = (unclaimed * near[unclaimed].sum(axis=0)).argmax()
+        cluster = np.flatnonzero(unclaimed & near[leader])
         shingles, holders = np.unique(sample.take(cluster).values, return_counts=True)
         pivots.append(shingles[2 * holders > holders.max()])
-        unclaimed[cluster] = False
+        unclaimed &= shared[leader] < (1 - _SHADOW) * united[leader]
     return Sets.of_arrays(pivots)
 
 
