@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscore.llm.batches import lists_of, run_starts, slices, utf8
@@ -28,6 +28,7 @@ from rollscore.sources.folders import materialize
 BUCKET_SHINGLES = 500_000
 
 _MIN_BUCKETS = 64
+_BANDS_PER_DOUBLING = 3
 # Stands for any shingle that a task has already seen in two sets.
 _KNOWN_SHARED = 0
 
@@ -54,25 +55,37 @@ def find_islands(points: DataFrame, percent: int) -> DataFrame:
 
     Order the counted shingles from rare to common, and the others after them by hash. A partner
     lacks only so many of a set's shingles, so the first one that two partners share lies within a
-    short prefix of both. Each set is tied to the least holder of every shingle in its prefix, and
-    the islands are what these ties connect.
+    short prefix of both. A knot stands for the shingles with the same least and greatest holder,
+    and for a band of sizes. Each set is tied to the knots of its prefix, in the bands from that of
+    its smallest possible partner to its own, and the islands are what these ties connect. So a
+    short text does not join the islands of the long ones that quote it.
     """
-    prefix = f"int(size(shingles) * {100 - percent:d}L DIV 100) + 1 AS prefix"
-    held = points.selectExpr("*", prefix).selectExpr(
-        "set_id", "prefix", "explode(slice(shingles, 1, greatest(counted, prefix))) AS shingle"
+    prefix = f"int(size * {100 - percent:d}L DIV 100) + 1"
+    held = points.withColumn("size", F.size("shingles")).selectExpr(
+        "set_id", "size", f"explode(slice(shingles, 1, greatest(counted, {prefix}))) AS shingle"
     )
-    holders = held.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("min(set_id) hub"))
-    rare_first = Window.partitionBy("set_id").orderBy("holders", "hub")
-    ties = (
+    holders = held.groupBy("shingle").agg(
+        F.expr("count(*) AS holders"), F.expr("xxhash64(min(set_id), max(set_id)) AS ends")
+    )
+    rare_first = Window.partitionBy("set_id").orderBy("holders", "ends")
+    smallest_partner = F.expr(f"size + 1 - ({prefix})")
+    ties = materialize(
         attach_salted(held, holders.where("holders > 1"), ["shingle"], ["set_id"])
-        .groupBy("set_id", "prefix", "holders", "hub")
+        .groupBy("set_id", "size", "holders", "ends")
         .count()
         .withColumn("rarer", F.sum("count").over(rare_first) - F.col("count"))
-        .where("rarer < prefix AND hub IS NOT NULL")
-        .selectExpr("set_id AS a", "hub AS b")
+        .where(f"rarer < {prefix} AND ends IS NOT NULL")
+        .select("set_id", "size", "ends")
         .distinct()
+        .withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band("size"))))
+        .selectExpr("set_id AS a", "xxhash64(ends, band) AS b")
     )
-    return components(materialize(ties)).selectExpr("id AS set_id", "leader AS island")
+    islands = components(ties).join(ties.selectExpr("a AS id").distinct(), "id", "semi")
+    return islands.selectExpr("id AS set_id", "leader AS island")
+
+
+def _band(size: Column | str) -> Column:
+    return F.floor(_BANDS_PER_DOUBLING * F.log2(size))
 
 
 def _deal_shingles(

@@ -75,9 +75,13 @@ class Sets:
         """Return the matrices of intersection and union sizes. No set may be empty."""
         codes, distinct = pd.factorize(np.concatenate([self.values, others.values]))
         theirs, held = codes[len(self.values) :], np.zeros(len(distinct), dtype=np.int32)
+        # Only values that occur on both sides matter. Its first one keeps a set from being empty.
+        matters = theirs <= codes[: len(self.values)].max()
+        matters[others.offsets[:-1]] = True
+        theirs, starts = theirs[matters], offsets_of(matters)[others.offsets[:-1]]
         shared = np.empty((len(self), len(others)), dtype=np.int64)
         for row, (start, end) in enumerate(pairwise(self.offsets.tolist())):
             held[codes[start:end]] = 1
-            shared[row] = np.add.reduceat(held[theirs], others.offsets[:-1], dtype=np.int32)
+            shared[row] = np.add.reduceat(held[theirs], starts, dtype=np.int32)
             held[codes[start:end]] = 0
         return shared, self.sizes[:, None] + others.sizes - shared

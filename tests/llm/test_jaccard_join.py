@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rollscore.llm import queries, voronoi
+from rollscore.llm.islands import find_islands
 from rollscore.llm.jaccard_join import BLOCK_SHINGLES, drop_near_duplicates, similarity_classes
 from rollscore.llm.shingles import Sets
 from tests.llm import brute_force
@@ -58,6 +59,18 @@ def test_no_filter_loses_a_link_between_small_sets(spark, width, percent):
     assert values(found, "*") == in_order(brute_force.similarity_classes(rows, width, percent))
 
 
+def test_short_quotes_do_not_tie_unrelated_texts_into_one_island(spark):
+    originals = [prose(seed, 300) for seed in range(30)]
+    quotes = [f"{prose(seed, 20)} {prose(seed + 1, 20)}" for seed in range(29)]
+    texts = [*originals, *(text.split(" ", 20)[-1] for text in originals), *quotes]
+    sets = [Sets.of_texts([text.encode()], 5).values for text in texts]
+    rows = [(n, int((one < 0).sum()), one.tolist()) for n, one in enumerate(sets)]
+    points = spark.createDataFrame(rows, "set_id long, counted int, shingles array<long>")
+    islands = dict(find_islands(points, 50).collect())
+    assert all(islands[n] == islands[n + 30] for n in range(30))
+    assert len({islands[n] for n in range(30)}) == 30
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (3, edited(text, 1, 0)), (None, text), (7, other), (7, other), (8, None)]
