@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from rollscore.functions.cells import is_one_of
 from rollscore.functions.dates import utc_day
 from rollscore.functions.sql_text import date_literal, quote, quote_all, text_literal
 from rollscore.operators.history import per_election_totals
-from rollscore.operators.relational import latest
+from rollscore.operators.relational import aggregate_in_small_tasks, latest
 from rollscore.spec import ScoringSpec
 
 # Of several updates to a voter, or ballot records for a voter and election, the last one stands.
@@ -84,13 +85,15 @@ def election_day_rolls(
         return f"max_by({value}, IF({in_force}, struct({', '.join(UPDATE_ORDER)}), NULL))"
 
     events = entries.withColumn("day", utc_day("changed_at")).unionByName(votes, True)
-    standings = per_election_totals(
-        events.where("voter_id IS NOT NULL"),
-        spec.calendar,
+    per_voter = partial(
+        per_election_totals,
+        calendar=spec.calendar,
         by=["voter_id"],
         entry=entry,
         voted=lambda election: f"nvl({_last_ballot('voted', election.name)}, false)",
     )
+    identified = events.where("voter_id IS NOT NULL")
+    standings = aggregate_in_small_tasks(identified, "voter_id", per_voter)
     return standings.where("entry IS NOT NULL OR voted").selectExpr(
         "election", "voter_id", "entry IS NOT NULL AS on_roll", "voted", "entry.*"
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollscore import Grouping, impute_scores, score, score_sheet
-from rollscore.operators import checks, relational
+from rollscore.operators import checks, relational, roll
 from rollscore.operators.components import components
 from rollscore.operators.relational import (
     attach,
@@ -203,3 +203,33 @@ def test_a_giant_component_around_one_id_is_spread_over_tasks(spark, settings):
     assert tuples_of(leaders.groupBy("leader").count(), "count") == [(8000,)]
     per_file = leaders.groupBy("_metadata.file_path").count()
     assert max(tuples_of(per_file, "count")) < (8000 / 5,)
+
+
+@pytest.mark.parametrize("voters", [4000, 20_000])
+def test_no_task_of_the_election_day_rolls_grows_with_the_roll(spark, monkeypatch, voters):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1000, raising=False)
+    election = ROLL.calendar[-1].name
+    records = spark.range(voters).selectExpr(
+        "id AS record_id", "string(id) AS voter_id", "1L AS county_id", "'AMBER' AS party"
+    )
+    removals = records.where("record_id % 4 = 1").selectExpr(
+        "*", "record_id AS update_id", "'remove' AS change_type", "timestamp(0) AS changed_at"
+    )
+    ballots = spark.range(voters).selectExpr(
+        "id AS ballot_id",
+        "IF(id % 2 = 0, string(id), 'placeholder') AS voter_id",
+        f"'{election}' AS election",
+        "'Y' AS vote_code",
+        "timestamp(id) AS received_at",
+    )
+    rolls = roll.election_day_rolls(records, removals, ballots, ROLL)
+    day = rolls.where(F.col("election") == election).withColumn("task", F.spark_partition_id())
+    shuffled = rows_shuffled(executed_operators(day))
+    found = day.collect()
+    assert Counter((row.on_roll, row.voted) for row in found) == {
+        (True, True): voters / 2,
+        (True, False): voters / 4,
+        (False, True): 1,
+    }
+    assert max(Counter(row.task for row in found).values()) < 500
+    assert shuffled < 2 * voters
