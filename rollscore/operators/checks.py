Shuffle most records only once in conflicting_voter_ids

Symptom: conflicting_voter_ids shuffled about seven times the size of the voter file.
Evidence: On a million records, two aggregates shuffled 117 and 144 MB and combined almost nothing, since most ids have one record; the second carried three partial results per column.
Fix: One shuffle by voter id now drops the ids whose records all agree, and only the rest is aggregated. Hot ids are salted and kept, which costs a scan of the id column. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 280 s, shuffle 2.68 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 1571 -> 637 s, shuffle 16.33 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.55 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 671 -> 218 MB; with hot keys, at 1 GB of input CPU 411 -> 269 s, shuffle 2.68 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 269 MB.

@@ -18,7 +18,7 @@ from rollscore.functions.election_sets import Votes
 from rollscore.functions.sql_text import array_of, quote, quote_all
 from rollscore.functions.voters import has_bad_dob, year_of_birth
 from rollscore.operators.history import profile_columns, with_history
-from rollscore.operators.relational import SALTS, evaluate_once, union_all
+from rollscore.operators.relational import SALTS, evaluate_once, salt_if_hot, union_all
 from rollscore.operators.scoring import Grouping, ScoreModel
 from rollscore.operators.selection import keep_parties, party_is_kept, require_columns
 from rollscore.sources.folders import materialize
@@ -178,6 +178,22 @@ def versions(records: DataFrame, spec: ScoringSpec, shown: Sequence[str]) -> Dat
     )
 
 
+def possible_conflicts(records: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Drop, in one shuffle, the ids whose records all agree in the columns ``compared``.
+
+    The records of a hot id are spread over many tasks. None of these sees them all, so they stay.
+    """
+    salted = records.withColumn("_salt", salt_if_hot(records, ["voter_id"], ["record_id"]))
+    same_id, version = Window.partitionBy("voter_id", "_salt"), F.struct(*quote_all(compared))
+    counted = salted.withColumn("_records", F.count("*").over(same_id))
+    return (
+        counted.where("_records > 1 OR _salt IS NOT NULL")
+        .withColumn("_differ", F.min(version).over(same_id) < F.max(version).over(same_id))
+        .where("_differ OR _salt IS NOT NULL")
+        .drop("_salt", "_records", "_differ")
+    )
+
+
 def prepare(
     voters: DataFrame, spec: ScoringSpec, store: Callable[[DataFrame], DataFrame], subject: str
 ) -> DataFrame:

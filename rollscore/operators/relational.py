@@ -86,6 +86,16 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
     return {value: count for value, count in salts.items() if count > 1}
 
 
+def salt_if_hot(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Column:
+    """Return a salt from the columns ``spread_by`` for rows of ``hot_keys``, and null for others.
+
+    A window over the keys and this salt has all rows of an ordinary key, and a part of a hot one's.
+    """
+    listed = ", ".join(f"{value}L, {SALTS}" for value in hot_keys(rows, *keys))
+    salts = F.expr(f"CAST(map({listed}) AS MAP<BIGINT, INT>)[{_hash_of(keys)}]")
+    return F.pmod(F.hash(*quote_all(spread_by)), salts)
+
+
 def attach_salted(
     rows: DataFrame,
     lookup: DataFrame,

@@ -45,7 +45,8 @@ def conflicting_voter_ids(
     """Find ids whose records differ, and which so pass the duplicate check and get two scores."""
     records = read_voters(spark, data_dir, spec).where("voter_id IS NOT NULL")
     compared = sorted(set(spec.columns) - {spec.id_column})
-    versions = checks.versions(records, spec, ["voter_id", *compared])
+    suspects = checks.possible_conflicts(records, compared)
+    versions = checks.versions(suspects, spec, ["voter_id", *compared])
 
     def name_if_it_differs(name: str) -> str:
         column = quote(name)

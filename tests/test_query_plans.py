@@ -17,9 +17,10 @@ from rollscore.operators.relational import (
     latest,
     sized,
 )
-from rollscore.plans import scores, targeting
+from rollscore.plans import quality, scores, targeting
 from rollscore.sources.warehouse import ROLL, read_table
 from tests.compare import tuples_of
+from tests.made_up import voter, warehouse
 
 SHUFFLES_ONLY = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -233,3 +234,24 @@ def test_no_task_of_the_election_day_rolls_grows_with_the_roll(spark, monkeypatc
     }
     assert max(Counter(row.task for row in found).values()) < 500
     assert shuffled < 2 * voters
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_ids_without_a_conflict_are_shuffled_once_and_not_broadcast(spark, tmp_path, copies):
+    voters = [voter(i, voter_id=str(i // copies)) for i in range(4000)]
+    voters.append(voter(4000, voter_id="7", party="OLIVE"))
+    conflicts = quality.conflicting_voter_ids(spark, warehouse(tmp_path, voter_file=voters))
+    operators = executed_operators(conflicts)
+    assert tuples_of(conflicts) == [("7", copies + 1, 2, 4000, "party")]
+    assert rows_shuffled(operators) < 1.1 * len(voters)
+    assert "Broadcast" not in described(operators)
+
+
+def test_the_records_of_a_hot_id_are_spread_in_the_search_for_conflicts(spark, settings):
+    settings(SHUFFLES_ONLY)
+    records = spark.range(30_000).selectExpr(
+        "id AS record_id", "IF(id % 5 = 0, 'hot', string(id)) AS voter_id", "id = 5 AS party"
+    )
+    suspects = checks.possible_conflicts(records, ["party"])
+    assert Counter(tuples_of(suspects, "voter_id")) == {("hot",): 6000}
+    assert largest_task(suspects) < 1 / 5
