@@ -13,7 +13,7 @@ from rollscore.functions.cells import is_one_of
 from rollscore.functions.dates import utc_day
 from rollscore.functions.sql_text import date_literal, quote, quote_all, text_literal
 from rollscore.operators.history import per_election_totals
-from rollscore.operators.relational import aggregate_in_small_tasks, latest
+from rollscore.operators.relational import aggregate_in_small_tasks, latest, latest_of_wide
 from rollscore.spec import ScoringSpec
 
 # Of several updates to a voter, or ballot records for a voter and election, the last one stands.
@@ -28,7 +28,7 @@ def newest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each voter's ``voter_id`` and the ``columns`` of their newest record."""
     identified = records.where("voter_id IS NOT NULL")
     rivals = identified.select("voter_id", "record_id", *quote_all(columns))
-    return latest(rivals, ["voter_id"], ["record_id"]).drop("record_id")
+    return latest_of_wide(rivals, ["voter_id"], ["record_id"]).drop("record_id")
 
 
 def starting_roll(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,7 +60,7 @@ def apply_updates(roll: DataFrame, changes: DataFrame) -> DataFrame:
     Removed voters stay as rows marked ``removed``, so that an older update which arrives in a
     later merge cannot bring them back.
     """
-    return latest(roll.unionByName(changes), ["voter_id"], UPDATE_ORDER)
+    return latest_of_wide(roll.unionByName(changes), ["voter_id"], UPDATE_ORDER)
 
 
 def election_day_rolls(

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rollscore import Grouping, impute_scores, score, score_sheet
+from rollscore import Grouping, PublishedTable, impute_scores, score, score_sheet
 from rollscore.operators import checks, relational, roll
 from rollscore.operators.components import components
 from rollscore.operators.relational import (
@@ -17,10 +17,10 @@ from rollscore.operators.relational import (
     latest,
     sized,
 )
-from rollscore.plans import quality, scores, targeting
+from rollscore.plans import feeds, quality, scores, targeting
 from rollscore.sources.warehouse import ROLL, read_table
 from tests.compare import tuples_of
-from tests.made_up import voter, warehouse
+from tests.made_up import CELLS, update, voter, warehouse
 
 SHUFFLES_ONLY = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -255,3 +255,23 @@ def test_the_records_of_a_hot_id_are_spread_in_the_search_for_conflicts(spark, s
     suspects = checks.possible_conflicts(records, ["party"])
     assert Counter(tuples_of(suspects, "voter_id")) == {("hot",): 6000}
     assert largest_task(suspects) < 1 / 5
+
+
+def test_merging_shuffles_rows_narrower_than_their_texts_as_columns(spark, tmp_path, monkeypatch):
+    votes = dict.fromkeys(CELLS, "Y")
+    voters = [voter(i, **votes) for i in range(500)]
+    updates = [update(i, f"{i:010d}", **votes) for i in range(450, 550)]
+    publish, operators = PublishedTable.publish, []
+
+    def watch(table, rows):
+        operators.extend(executed_operators(rows))
+        return publish(table, rows)
+
+    monkeypatch.setattr(PublishedTable, "publish", watch)
+    feeds.merge_roll_updates(spark, warehouse(tmp_path, voter_file=voters, roll_updates=updates))
+    exchanges = [node for node in operators if node.nodeName() == "Exchange"]
+    assert len(exchanges) == 2
+    for node in exchanges:
+        row_bytes = node.metrics().apply("dataSize").value() / rows_shuffled([node])
+        assert row_bytes < 16 * len(ROLL.columns)
+    assert not re.search("Broadcast|InMemory", " ".join(node.nodeName() for node in operators))
