Compare small blocks in place in match_duplicate_persons

Symptom: match_duplicate_persons shuffled over three times the size of the voter file, and broadcast a table that grew with it.
Evidence: On a million records, counting four name halves per record shuffled 43 MB and the join on wildcard keys 44 MB, of 120 MB in all. The shared halves made a broadcast of 19 MB.
Fix: One shuffle by birth date and first name brings possible matches together, and groups of up to 100 records are compared right there. Only larger groups go on to the keyed joins, and hot ones are salted first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 668 -> 276 s, shuffle 3.96 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.31 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 2350 -> 970 s, shuffle 26.93 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.99 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 716 -> 326 s, shuffle 4.41 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.32 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollscore.functions.dates import DateFormat
 from rollscore.functions.sql_text import array_of
 from rollscore.functions.voters import folded_name
-from rollscore.operators.relational import SALTS, attach, evaluate_once, sized
+from rollscore.operators.relational import SALTS, attach, evaluate_once, salt_if_hot, sized
 from rollscore.sources.folders import materialize
 
 # The birth date that clerks enter when they do not know it.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
+# Up to this many records with one birth date and first name are compared each with each.
+SMALL_BLOCK = 100
 
 # Only records that agree in these columns, a block, can match.
 _BLOCK = ["born_on", "first"]
@@ -29,24 +31,15 @@ _WILDCARD_KEYS = """
 def similar_registrations(records: DataFrame, dob_format: DateFormat) -> DataFrame:
     """Pair records of different ids with one birth date and first name, and like last names.
 
-    Last names are alike if they are at most one edit apart. Names are matched before records, and
-    by equal keys rather than by comparing them all, so the work grows with the input and the true
-    matches only: neither a common first name nor a much repeated record makes it quadratic. Each
-    record has a ``salt``, which spreads those of one name or id over many tasks.
+    Last names are alike if they are at most one edit apart. One shuffle brings each block together,
+    and a small block is compared on the spot. Crowded ones are matched by keys instead, so the work
+    grows with the input and the true matches only: neither a common first name nor a much repeated
+    record makes it quadratic.
     """
-    people = materialize(_with_possible_match(_named_people(records, dob_format)))
-    side_a = people.selectExpr(*_BLOCK, *(f"{c} AS {c}_a" for c in people.drop(*_BLOCK).columns))
-    person_a = [*_BLOCK, "last_a", "voter_id_a"]
-    # Side a stays at one row per id until equal ids are ruled out, so copies never meet each other.
-    matches = (
-        side_a.groupBy(*person_a)
-        .agg(F.collect_set("salt_a").alias("salts_a"))
-        .join(_like_names(people), [*_BLOCK, "last_a"])
-        .join(people.hint("merge"), [*_BLOCK, "last", "salt"])
-        .where("IF(name_edits = 0, voter_id_a < voter_id, voter_id_a != voter_id)")
-        .withColumn("salt_a", F.explode("salts_a"))
-        .join(side_a.hint("merge"), [*person_a, "salt_a"])
-    )
+    people = _named_people(records, dob_format)
+    compared = materialize(_compare_small_blocks(people))
+    by_keys = _match_by_keys(compared.where("crowded").select(*people.columns))
+    matches = compared.where("NOT crowded").unionByName(by_keys, allowMissingColumns=True)
     return matches.selectExpr(
         "least(record_id_a, record_id) AS record_id_a",
         "greatest(record_id_a, record_id) AS record_id_b",
@@ -69,6 +62,52 @@ def _named_people(records: DataFrame, dob_format: DateFormat) -> DataFrame:
     )
 
 
+def _compare_small_blocks(people: DataFrame) -> DataFrame:
+    """Return a row per match in a small block, and one per record of a ``crowded`` block.
+
+    A hot block is dealt out to many tasks, and counts as crowded in each of them.
+    """
+    person = ["record_id", "voter_id", "county_id", "last"]
+    in_order = Window.partitionBy(*_BLOCK, "part").orderBy(*person)
+    block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = people.withColumn("part", salt_if_hot(people, _BLOCK, ["record_id"])).select(
+        "*",
+        F.count("*").over(block).alias("records"),
+        (F.row_number().over(in_order) > F.rank().over(in_order)).alias("repeated"),
+    )
+    member = F.when(~F.col("crowded"), F.struct(*(F.col(c).alias(f"{c}_a") for c in person)))
+    # The order of last names, then ids, picks one of the two ways in which a pair turns up.
+    is_pair = "IF(last_a = last, voter_id_a < voter_id, last_a < last AND voter_id_a != voter_id)"
+    return (
+        counted.withColumn("crowded", F.expr(f"records > {SMALL_BLOCK} OR part IS NOT NULL"))
+        .where("NOT repeated AND (crowded OR records > 1)")
+        .withColumn("members", F.collect_list(member).over(block))
+        .select(*people.columns, "crowded", F.inline_outer("members"))
+        .withColumn("name_edits", F.levenshtein("last_a", "last", 1))
+        .where(f"crowded OR ({is_pair} AND name_edits >= 0)")
+    )
+
+
+def _match_by_keys(crowded: DataFrame) -> DataFrame:
+    """Return a row per match. Names are matched before records, and by equal keys.
+
+    Each record has a ``salt``, which spreads those of one name or id over many tasks.
+    """
+    people = materialize(_with_possible_match(crowded))
+    side_a = people.selectExpr(*_BLOCK, *(f"{c} AS {c}_a" for c in people.drop(*_BLOCK).columns))
+    person_a = [*_BLOCK, "last_a", "voter_id_a"]
+    # Side a stays at one row per id until equal ids are ruled out, so copies never meet each other.
+    return (
+        side_a.groupBy(*person_a)
+        .agg(F.collect_set("salt_a").alias("salts_a"))
+        .join(_like_names(people), [*_BLOCK, "last_a"])
+        .join(people.hint("merge"), [*_BLOCK, "last", "salt"])
+        .where("IF(name_edits = 0, voter_id_a < voter_id, voter_id_a != voter_id)")
+        .withColumn("salt_a", F.explode("salts_a"))
+        .join(side_a.hint("merge"), [*person_a, "salt_a"])
+    )
+
+
 def _with_possible_match(people: DataFrame) -> DataFrame:
     """Keep only the few records that share half of their last name with another of their block.
 

@@ -5,6 +5,7 @@ from itertools import product
 
 import pytest
 
+from rollscore.operators import matching, relational
 from rollscore.operators.linking import LINKS_PER_CHUNK, resolve_persons
 from rollscore.plans.persons import match_duplicate_persons
 from rollscore.plans.persons_sql import MATCH_DUPLICATE_PERSONS
@@ -33,6 +34,16 @@ def test_chains_stars_and_cycles_resolve_however_the_links_are_split(spark, link
     assert tuples_of(resolve_persons(table, links_per_chunk)) == persons_by_brute_force(links)
 
 
+@pytest.fixture(params=["by size", "none hot", "all crowded"])
+def any_block_size(request, monkeypatch):
+    """Run a test once for each way in which a block can be matched."""
+    if request.param == "none hot":
+        monkeypatch.setattr(relational, "hot_keys", lambda rows, *keys: {})
+    if request.param == "all crowded":
+        monkeypatch.setattr(matching, "SMALL_BLOCK", 1, raising=False)
+
+
+@pytest.mark.usefixtures("any_block_size")
 def test_last_names_match_if_one_edit_apart_and_copies_do_not_match_each_other(spark, tmp_path):
     names = ["Meyer", " MEYER ", "Meier", "Meyers", "eyer", "Myeer", "Maier"]
     voters = [voter(i, first_name="Ann", last_name=name) for i, name in enumerate(names)]
@@ -45,6 +56,7 @@ def test_last_names_match_if_one_edit_apart_and_copies_do_not_match_each_other(s
     ]
 
 
+@pytest.mark.usefixtures("any_block_size")
 def test_no_pair_of_short_names_is_missed_when_it_is_alone_in_its_block(spark, tmp_path):
     names = ["".join(letters) for size in range(1, 6) for letters in product("a𝔸", repeat=size)]
     voters = [
@@ -54,3 +66,26 @@ def test_no_pair_of_short_names_is_missed_when_it_is_alone_in_its_block(spark, t
     ]
     data_dir = warehouse(tmp_path, voter_file=voters)
     assert_matches_sql(match_duplicate_persons(spark, data_dir), MATCH_DUPLICATE_PERSONS, data_dir)
+
+
+@pytest.mark.usefixtures("any_block_size")
+def test_incomplete_records_match_nobody_and_a_row_sent_twice_counts_once(spark, tmp_path):
+    ann = {"first_name": "Ann", "last_name": "Lee"}
+    twice = [voter(1, **ann), voter(2, first_name=" ANN", last_name="Le", dob="03/04/1970")]
+    same_id = voter(3, **ann, voter_id=twice[0]["voter_id"], county_id=None)
+    unusable = [
+        {"voter_id": None},
+        *({name: text} for name in ann for text in (None, "", " ")),
+        *({"dob": dob} for dob in (None, "", "2/30/1970", "1/1/1900")),
+    ]
+    others = [voter(i, **ann | values) for i, values in enumerate(unusable * 2, start=4)]
+    data_dir = warehouse(tmp_path, voter_file=[*twice, same_id, *others, *twice])
+    assert tuples_of(match_duplicate_persons(spark, data_dir)) == [
+        (1, 2, 1, True),
+        (2, 3, 1, False),
+    ]
+
+
+def test_an_empty_voter_file_has_no_matches(spark, empty_dir):
+    pairs = match_duplicate_persons(spark, empty_dir)
+    assert_matches_sql(pairs, MATCH_DUPLICATE_PERSONS, empty_dir)

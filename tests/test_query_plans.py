@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollscore import Grouping, PublishedTable, impute_scores, score, score_sheet
-from rollscore.operators import checks, relational, roll
+from rollscore.operators import checks, matching, relational, roll
 from rollscore.operators.components import components
 from rollscore.operators.relational import (
     attach,
@@ -18,6 +18,7 @@ from rollscore.operators.relational import (
     sized,
 )
 from rollscore.plans import feeds, quality, scores, targeting
+from rollscore.sources.folders import materialize
 from rollscore.sources.warehouse import ROLL, read_table
 from tests.compare import tuples_of
 from tests.made_up import CELLS, update, voter, warehouse
@@ -275,3 +276,44 @@ def test_merging_shuffles_rows_narrower_than_their_texts_as_columns(spark, tmp_p
         row_bytes = node.metrics().apply("dataSize").value() / rows_shuffled([node])
         assert row_bytes < 16 * len(ROLL.columns)
     assert not re.search("Broadcast|InMemory", " ".join(node.nodeName() for node in operators))
+
+
+def namesakes(spark, rows, first_name, last_name):
+    return spark.range(rows).selectExpr(
+        "id AS record_id",
+        "string(id) AS voter_id",
+        "1L AS county_id",
+        "'3/4/1970' AS dob",
+        f"{first_name} AS first_name",
+        f"{last_name} AS last_name",
+    )
+
+
+@pytest.fixture
+def matching_steps(monkeypatch):
+    """The intermediate tables that matching stores during a test, in their order."""
+    steps = []
+
+    def watch(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(matching, "materialize", watch)
+    return steps
+
+
+def test_matching_shuffles_the_records_of_small_blocks_once(spark, matching_steps):
+    records = namesakes(spark, 4000, "string(id div 2)", "IF(id % 2 = 0, 'Meyer', 'Meier')")
+    pairs = matching.similar_registrations(records, ROLL.dob_format)
+    assert pairs.count() == 2000
+    assert sum(rows_shuffled(executed_operators(step)) for step in [*matching_steps, pairs]) == 4000
+
+
+def test_matching_spreads_a_hot_block_and_does_not_pair_all_of_it(spark, settings, matching_steps):
+    settings(SHUFFLES_ONLY)
+    first_name = "IF(id < 2000, 'Unknown', string(id))"
+    records = namesakes(spark, 10_000, first_name, "left(md5(string(id div 2)), 12)")
+    assert matching.similar_registrations(records, ROLL.dob_format).count() == 1000
+    assert largest_task(matching_steps[0]) < 1 / 5
+    made = (node for node in executed_operators(matching_steps[0]) if node.nodeName() == "Generate")
+    assert max(node.metrics().apply("numOutputRows").value() for node in made) <= 10_000
